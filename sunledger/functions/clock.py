@@ -128,6 +128,14 @@ class Grid:
         """The earliest slot strictly after a time given by ``to_micros``."""
         return self.slot_at(micros) + 1
 
+    def next_due(self, timestamp: str) -> Column:
+        """The time of the earliest slot strictly after ``timestamp``.
+
+        This is many times cheaper per row than ``to_micros``, but Spark allows it only once in a
+        ``select`` and drops rows whose time is null.
+        """
+        return F.window(timestamp, f"{self.slot_minutes} minutes")["end"]
+
     def time_of(self, slot: Column | str) -> Column:
         return from_micros(as_column(slot).cast("long") * self.slot_micros)
 

@@ -56,36 +56,33 @@ def missing_runs(
 
     Runs are read off the spacing of neighbouring rows, so the grid of all slots is never built.
     """
-    in_time = Window.partitionBy(*series).orderBy("at")
+    in_time = Window.partitionBy(*series).orderBy("date_time")
     value = F.lit(None).cast("double") if bracket is None else bracket
     steps = readings.select(
-        *series, to_micros("date_time").alias("at"), value.alias("value")
+        *series, "date_time", grid.next_due("date_time").alias("next_due"), value.alias("value")
     ).select(
         "*",
-        F.lag("at").over(in_time).alias("previous_at"),
+        F.lag("next_due").over(in_time).alias("was_due"),
         F.lag("value").over(in_time).alias("previous_value"),
-        F.lead("at").over(in_time).isNull().alias("is_last"),
+        F.lead("date_time").over(in_time).isNull().alias("is_last"),
     )
 
-    since_previous = grid.slot_after(F.col("previous_at"))
-    until_this = grid.slot_before(F.col("at"))
+    is_late = F.col("was_due") < F.col("date_time")
+    first_missed = grid.slot_at(to_micros("was_due"))
+    last_missed = grid.slot_before(to_micros("date_time"))
     if period is None:
-        found = [_hole(since_previous, until_this, "previous_value", "value")]
+        steps = steps.where(is_late)
+        found = [_hole(first_missed, last_missed, "previous_value", "value")]
     else:
+        steps = steps.where(is_late | F.col("was_due").isNull() | F.col("is_last"))
         slots = grid.slots_in(period)
         start, end = F.lit(slots.start).cast("long"), F.lit(slots.stop - 1).cast("long")
-        since_last = F.when(F.col("is_last"), F.greatest(grid.slot_after(F.col("at")), start))
+        after_last = F.when(F.col("is_last"), F.greatest(grid.slot_at(to_micros("next_due")), start))
         found = [
-            _hole(
-                F.greatest(since_previous, start), F.least(until_this, end), "previous_value", "value"
-            ),
-            _hole(since_last, end, "value", None),
+            _hole(F.greatest(first_missed, start), F.least(last_missed, end), "previous_value", "value"),
+            _hole(after_last, end, "value", None),
         ]
-    holes = (
-        steps.where(F.coalesce(*found).isNotNull())
-        .select(*series, F.inline(F.array(*found)))
-        .where(F.col("first_slot").isNotNull())
-    )
+    holes = steps.select(*series, F.inline(F.array(*found))).where("first_slot <= last_slot")
 
     # Holes on either side of an off-grid row touch, and are one run.
     return (
@@ -102,11 +99,10 @@ def missing_runs(
 
 
 def _hole(first: Column, last: Column, before: str, after: str | None) -> Column:
-    """A range of empty slots with the values around it, or null if the range is empty."""
-    fields = F.struct(
+    """A range of empty slots with the values around it."""
+    return F.struct(
         first.alias("first_slot"),
         last.alias("last_slot"),
         F.col(before).alias("before"),
         (F.col(after) if after else F.lit(None)).alias("after"),
     )
-    return F.when(first <= last, fields)

@@ -25,15 +25,18 @@ def availability(up: Column, down: Column) -> Column:
     return F.try_divide(up, up + down)
 
 
-def sunny_intervals(
-    clean: DataFrame, gaps: DataFrame, weather: DataFrame, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """All sunny readings, plus a zero reading marked ``from_gap`` for each sunny outage slot."""
-    reported = clean.select(*INTERVAL_COLUMNS, F.lit(False).alias("from_gap"))
-    silent = with_weather(outage_readings(gaps, settings), weather, "inner").select(
-        *INTERVAL_COLUMNS, F.lit(True).alias("from_gap")
+def sunny_outages(gaps: DataFrame, weather: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """A zero reading, with its weather, for each sunny slot of a possible outage."""
+    silent = with_weather(outage_readings(gaps, settings), weather, "inner")
+    return silent.where(is_sunny(settings)).select(*INTERVAL_COLUMNS)
+
+
+def sunny_intervals(clean: DataFrame, outages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """All sunny readings together with the ``sunny_outages``, which are marked ``from_gap``."""
+    reported = clean.where(is_sunny(settings)).select(*INTERVAL_COLUMNS)
+    return reported.withColumn("from_gap", F.lit(False)).unionByName(
+        outages.withColumn("from_gap", F.lit(True))
     )
-    return reported.unionByName(silent).where(is_sunny(settings))
 
 
 def daily_availability(intervals: DataFrame) -> DataFrame:

@@ -23,10 +23,26 @@ def completeness(n_rows: Column | str, settings: Settings = DEFAULTS) -> Column:
     return as_column(n_rows) / settings.grid.slots_per_day
 
 
+def energy_totals(settings: Settings = DEFAULTS) -> list[Column]:
+    """The aggregates ``energy_kwh`` and ``n_readings``, over all readings, clean or not."""
+    return [total(interval_energy(settings)).alias("energy_kwh"), F.count("*").alias("n_readings")]
+
+
 def daily_energy(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Energy and number of readings per inverter and day, over all readings, clean or not."""
+    """Energy and number of readings per inverter and day."""
+    return readings.groupBy(*INVERTER, day_of()).agg(*energy_totals(settings))
+
+
+def daily_output(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """``daily_energy`` and, from the same pass, the sums on which efficiency rests.
+
+    Those are the AC and DC power while the array delivers. DC power must be corrected already.
+    """
+    converting = F.col("dc_power") > 0
     return readings.groupBy(*INVERTER, day_of()).agg(
-        total(interval_energy(settings)).alias("energy_kwh"), F.count("*").alias("n_readings")
+        *energy_totals(settings),
+        total(F.when(converting, F.col("ac_power"))).alias("converted_ac"),
+        total(F.when(converting, F.col("dc_power"))).alias("converted_dc"),
     )
 
 
@@ -38,38 +54,41 @@ def daily_insolation(weather: DataFrame, settings: Settings = DEFAULTS) -> DataF
     )
 
 
-def inverter_efficiency(readings: DataFrame) -> DataFrame:
-    """AC energy over DC energy while the array delivers. DC power must be corrected already."""
-    return (
-        readings.where(F.col("dc_power") > 0)
-        .groupBy(*INVERTER)
-        .agg(F.try_divide(total("ac_power"), F.sum("dc_power")).alias("efficiency"))
-    )
+def efficiency() -> Column:
+    """The aggregate that turns rows of ``daily_output`` into AC energy over DC energy."""
+    return F.try_divide(F.sum("converted_ac"), F.sum("converted_dc")).alias("efficiency")
 
 
-def inverter_days(
-    energy: DataFrame, insolation: DataFrame, uptime: DataFrame, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Set each inverter-day's energy beside its sunlight and availability.
+def inverter_efficiency(output: DataFrame) -> DataFrame:
+    """The efficiency of each inverter whose array ever delivered, from ``daily_output``."""
+    return output.where(F.col("converted_dc") > 0).groupBy(*INVERTER).agg(efficiency())
 
-    A day without any reading has no row. An outage of a whole day is therefore absent from
-    availability, although its lost energy is counted.
-    """
+
+def inverter_days(output: DataFrame, insolation: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Set ``daily_output`` beside the day's sunlight, and mark the days that are valid for PR."""
     is_complete = (completeness("n_readings", settings) >= settings.day_completeness) & (
         completeness("n_weather", settings) >= settings.day_completeness
     )
-    return (
-        attach(energy.join(uptime, INVERTER_DAY, "left"), insolation, PLANT_DAY, "left")
-        .fillna(0, ["sunny_intervals_up", "sunny_intervals_down"])
-        .withColumn("pr_valid", holds(is_complete))
-    )
+    return attach(output, insolation, PLANT_DAY, "left").withColumn("pr_valid", holds(is_complete))
+
 
+def _with_uptime(days: DataFrame, uptime: DataFrame) -> DataFrame:
+    """Add ``daily_availability`` to the days that have a reading.
 
-def kpi_daily(days: DataFrame, plants: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    An outage of a whole day is therefore absent from availability, although its energy is counted
+    as lost.
+    """
+    counts = ["sunny_intervals_up", "sunny_intervals_down"]
+    return days.join(uptime, INVERTER_DAY, "left").fillna(0, counts)
+
+
+def kpi_daily(
+    days: DataFrame, uptime: DataFrame, plants: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Daily KPIs for all inverters of the plants in ``plant_capacity``."""
     specific_yield = F.try_divide("energy_kwh", "capacity_kwp")
     pr = F.when(F.col("pr_valid"), F.try_divide(specific_yield, "insolation_kwh_m2"))
-    return attach(days, plants, PLANT).select(
+    return attach(_with_uptime(days, uptime), plants, PLANT).select(
         *INVERTER_DAY,
         "energy_kwh",
         "n_readings",
@@ -85,40 +104,62 @@ def kpi_daily(days: DataFrame, plants: DataFrame, settings: Settings = DEFAULTS)
     )
 
 
-def inverter_kpis(
-    days: DataFrame, capacity: DataFrame, efficiency: DataFrame, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Whole-period KPIs of each inverter that has a capacity sample and a valid day."""
+def inverter_yields(days: DataFrame, capacity: DataFrame) -> DataFrame:
+    """Whole-period PR, yield and efficiency of each inverter with a capacity and a valid day."""
     valid = F.col("pr_valid")
     totals = days.groupBy(*INVERTER).agg(
         F.count_if(valid).alias("valid_days"),
         F.sum(F.when(valid, F.col("energy_kwh"))).alias("energy_valid_kwh"),
         F.sum(F.when(valid, F.col("insolation_kwh_m2"))).alias("insolation_valid"),
         F.sum("energy_kwh").alias("energy_total_kwh"),
-        F.sum("sunny_intervals_up").alias("up"),
-        F.sum("sunny_intervals_down").alias("down"),
+        efficiency(),
     )
     lossless_kwh = F.col("capacity_kwp") * F.col("insolation_valid")
     specific_yield = F.try_divide("energy_valid_kwh", "capacity_kwp")
     return (
         totals.where(F.col("valid_days") > 0)
-        .join(efficiency, INVERTER, "left")
         .join(capacity, INVERTER)
-        .select(
-            *INVERTER,
-            "valid_days",
-            "energy_valid_kwh",
-            "insolation_valid",
-            "capacity_kwp",
-            "capacity_own_kwp",
-            F.try_divide("energy_valid_kwh", lossless_kwh).alias("pr"),
-            F.try_divide(specific_yield, "valid_days").alias("specific_yield_per_day"),
-            "energy_total_kwh",
-            availability(F.col("up"), F.col("down")).alias("availability"),
-            (F.col("down") * settings.grid.slot_hours).alias("downtime_hours"),
-            "efficiency",
+        .withColumns(
+            {
+                "pr": F.try_divide("energy_valid_kwh", lossless_kwh),
+                "specific_yield_per_day": F.try_divide(specific_yield, "valid_days"),
+            }
+        )
+    )
+
+
+def inverter_kpis(
+    yields: DataFrame, days: DataFrame, uptime: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """``inverter_yields`` with whole-period availability and downtime."""
+    up, down = F.sum("sunny_intervals_up"), F.sum("sunny_intervals_down")
+    uptimes = (
+        _with_uptime(days, uptime)
+        .groupBy(*INVERTER)
+        .agg(
+            availability(up, down).alias("availability"),
+            (down * settings.grid.slot_hours).alias("downtime_hours"),
         )
     )
+    return yields.join(uptimes, INVERTER, "left").select(
+        *INVERTER,
+        "valid_days",
+        "energy_valid_kwh",
+        "insolation_valid",
+        "capacity_kwp",
+        "capacity_own_kwp",
+        "pr",
+        "specific_yield_per_day",
+        "energy_total_kwh",
+        "availability",
+        "downtime_hours",
+        "efficiency",
+    )
+
+
+def with_pr_rank(inverters: DataFrame) -> DataFrame:
+    """Add each inverter's rank by PR within its plant."""
+    return with_rank(inverters, PLANT, comparable("pr"), "pr_rank")
 
 
 def weakest_first() -> list[Column]:
@@ -131,27 +172,35 @@ def rank_inverters(kpis: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     is_bottom = F.col("pr").isNotNull() & (F.col("from_bottom") <= settings.bottom_inverters)
     return (
         kpis.transform(with_position, PLANT, weakest_first(), "from_bottom")
-        .transform(with_rank, PLANT, comparable("pr"), "pr_rank")
+        .transform(with_pr_rank)
         .transform(with_rank, PLANT, comparable("availability"), "availability_rank")
         .withColumn("is_bottom_5", is_bottom)
         .drop("from_bottom")
     )
 
 
-def kpi_plant(kpis: DataFrame) -> DataFrame:
-    """Roll inverter KPIs up to the plant. Availability and efficiency are unweighted means."""
-    per_inverter = F.max("capacity_kwp")
-    installed = per_inverter * F.count("*")
-    return kpis.groupBy(*PLANT).agg(
-        per_inverter.alias("capacity_kwp_per_inverter"),
-        (F.sum("energy_total_kwh") / 1000).alias("energy_total_mwh"),
-        F.avg("availability").alias("availability"),
-        F.sum("downtime_hours").alias("downtime_hours"),
-        F.avg("efficiency").alias("efficiency"),
-        F.count("*").alias("n_inverters"),
-        F.try_divide(F.sum("energy_valid_kwh"), installed * F.avg("insolation_valid")).alias("pr"),
-        (installed / 1000).alias("capacity_mwp"),
-    )
+def _plant_figures() -> dict[str, Column]:
+    installed_kwp = F.max("capacity_kwp") * F.count("*")
+    lossless_kwh = installed_kwp * F.avg("insolation_valid")
+    return {
+        "capacity_kwp_per_inverter": F.max("capacity_kwp"),
+        "energy_total_mwh": F.sum("energy_total_kwh") / 1000,
+        "availability": F.avg("availability"),
+        "downtime_hours": F.sum("downtime_hours"),
+        "efficiency": F.avg("efficiency"),
+        "n_inverters": F.count("*"),
+        "pr": F.try_divide(F.sum("energy_valid_kwh"), lossless_kwh),
+        "capacity_mwp": installed_kwp / 1000,
+    }
+
+
+def kpi_plant(inverters: DataFrame, figures: list[str] | None = None) -> DataFrame:
+    """Roll ``inverter_kpis`` up to the plant. Availability and efficiency are unweighted means.
+
+    ``figures`` picks some columns; without availability and downtime ``inverter_yields`` will do.
+    """
+    available = _plant_figures()
+    return inverters.groupBy(*PLANT).agg(*[available[n].alias(n) for n in figures or available])
 
 
 def pr_range(kpis: DataFrame) -> DataFrame:

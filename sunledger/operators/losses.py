@@ -22,6 +22,9 @@ DOWNTIME = "downtime"
 CLIPPING = "clipping"
 RUNNING = "running"
 
+# The figures of ``kpi_plant`` on which the physics model rests.
+MODEL_CONSTANTS = ["capacity_kwp_per_inverter", "efficiency"]
+
 
 def in_category(category: str) -> Column:
     return F.col("category") == category
@@ -43,11 +46,6 @@ def shortfall_kwh(settings: Settings = DEFAULTS) -> Column:
     return (F.col("expected_kw") - F.col("ac_power")) * settings.grid.slot_hours
 
 
-def plant_constants(kpi_plant: DataFrame) -> DataFrame:
-    """The two figures per plant on which ``physics_expected`` rests."""
-    return kpi_plant.select(*PLANT, "capacity_kwp_per_inverter", "efficiency")
-
-
 def plant_peaks(clean: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each plant's highest sunny output, taken to be the limit of its inverters."""
     modelled = clean.where(can_be_modelled(settings))
@@ -56,7 +54,7 @@ def plant_peaks(clean: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 def plant_models(kpi_plant: DataFrame, peaks: DataFrame) -> DataFrame:
     """All that ``expected_power`` needs to know about a plant; constants are null without KPIs."""
-    return peaks.join(plant_constants(kpi_plant), PLANT, "left")
+    return peaks.join(kpi_plant.select(*PLANT, *MODEL_CONSTANTS), PLANT, "left")
 
 
 def with_expected_kw(

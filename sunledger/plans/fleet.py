@@ -1,13 +1,16 @@
 """A fleet's raw telemetry, and every table derived from it on demand."""
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sunledger.concurrency import computed_once, run_together
 from sunledger.functions.clock import Period
+from sunledger.functions.sizing import fits_broadcast
 from sunledger.operators import availability, capacity, cleaning, gaps, kpis, losses, models
 from sunledger.operators.audits import Evidence
+from sunledger.schemas import INVERTER, PLANT_TIME
 from sunledger.scratch import checkpoint
 from sunledger.settings import DEFAULTS, Settings
 from sunledger.sources.inputs import read_input
@@ -19,8 +22,7 @@ RAW_TABLES = ["generation", "weather", "dc_scale_factors"]
 class Fleet:
     """Ask for any derived table, and only what it needs is computed, straight from the raw tables.
 
-    Results that several steps read are checkpointed on first use; all of them have at most one row
-    per inverter and day. To keep tables for later sessions, run the jobs in ``plans.stages``.
+    Results that several steps read are checkpointed on first use. To keep tables for later sessions, run the jobs in ``plans.stages``.
     """
 
     generation: DataFrame
@@ -32,116 +34,162 @@ class Fleet:
     def from_folder(cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> "Fleet":
         return cls(*[read_input(spark, data_dir, name) for name in RAW_TABLES], settings)
 
-    @cached_property
+    @property
+    def spark(self) -> SparkSession:
+        return self.generation.sparkSession
+
+    @computed_once
     def evidence(self) -> Evidence:
         return Evidence(self.generation, self.weather, self.scale_factors, self.settings)
 
-    @cached_property
+    @computed_once
     def period(self) -> Period:
         return Period.of(self.generation)
 
-    @cached_property
+    @computed_once
     def generation_clean(self) -> DataFrame:
         return cleaning.generation_clean(
             self.generation, self.weather, self.scale_factors, self.settings
         )
 
-    @cached_property
+    @computed_once
     def data_gaps(self) -> DataFrame:
         return gaps.data_gaps(self.generation, self.period, self.settings)
 
-    @cached_property
+    @computed_once
     def gap_events(self) -> DataFrame:
         """``data_gaps`` without the scope, which saves a pass over the readings."""
         return gaps.gap_events(self.generation, self.period, self.settings)
 
-    @cached_property
+    @computed_once
     def inner_gaps(self) -> DataFrame:
         """The gaps between two readings, which are all that outages can come from."""
         return gaps.gap_events(self.generation, None, self.settings)
 
-    @cached_property
+    @computed_once
+    def sunny_readings(self) -> DataFrame:
+        """The part of ``generation_clean`` that capacity, availability and losses each read.
+
+        While the weather can be broadcast it is cheapest to join it anew for each of them. Beyond
+        that every join would shuffle all readings, so it is made once and kept.
+        """
+        sunny = self.generation_clean.where(availability.is_sunny(self.settings))
+        needed = sunny.select(*availability.INTERVAL_COLUMNS, "dc_power", "is_clean")
+        if fits_broadcast(self.weather.select(*PLANT_TIME, "irradiation", "module_temperature")):
+            return needed
+        return checkpoint(needed.repartition(*INVERTER))
+
+    @computed_once
+    def sunny_outages(self) -> DataFrame:
+        return checkpoint(availability.sunny_outages(self.inner_gaps, self.weather, self.settings))
+
+    @computed_once
     def sunny_intervals(self) -> DataFrame:
-        return availability.sunny_intervals(
-            self.generation_clean, self.inner_gaps, self.weather, self.settings
-        )
+        reported, silent = self._together("sunny_readings", "sunny_outages")
+        return availability.sunny_intervals(reported, silent, self.settings)
 
-    @cached_property
+    @computed_once
     def own_capacity(self) -> DataFrame:
-        return checkpoint(capacity.own_capacity(self.generation_clean, self.settings))
+        return checkpoint(capacity.own_capacity(self.sunny_readings, self.settings))
 
-    @cached_property
+    @computed_once
     def plant_capacity(self) -> DataFrame:
         return capacity.plant_capacity(self.own_capacity)
 
-    @cached_property
+    @computed_once
     def inverter_capacity(self) -> DataFrame:
         return capacity.inverter_capacity(self.own_capacity, self.plant_capacity)
 
-    @cached_property
-    def inverter_efficiency(self) -> DataFrame:
-        return kpis.inverter_efficiency(cleaning.rescale_dc(self.generation, self.scale_factors))
+    @computed_once
+    def daily_output(self) -> DataFrame:
+        corrected = cleaning.rescale_dc(self.generation, self.scale_factors)
+        return kpis.daily_output(corrected, self.settings)
 
-    @cached_property
+    @computed_once
     def inverter_days(self) -> DataFrame:
-        return kpis.inverter_days(
-            kpis.daily_energy(self.generation, self.settings),
-            kpis.daily_insolation(self.weather, self.settings),
-            availability.daily_availability(self.sunny_intervals),
-            self.settings,
-        )
+        insolation = kpis.daily_insolation(self.weather, self.settings)
+        return checkpoint(kpis.inverter_days(self.daily_output, insolation, self.settings))
+
+    @computed_once
+    def daily_availability(self) -> DataFrame:
+        return availability.daily_availability(self.sunny_intervals)
 
-    @cached_property
+    @computed_once
     def kpi_daily(self) -> DataFrame:
-        return kpis.kpi_daily(self.inverter_days, self.plant_capacity, self.settings)
+        days, uptime, plants = self._together("inverter_days", "daily_availability", "plant_capacity")
+        return kpis.kpi_daily(days, uptime, plants, self.settings)
 
-    @cached_property
+    @computed_once
+    def inverter_yields(self) -> DataFrame:
+        """The part of ``kpi_inverter`` that needs no gaps, which is all that the models rest on."""
+        days, capacities = self._together("inverter_days", "inverter_capacity")
+        return kpis.inverter_yields(days, capacities)
+
+    @computed_once
     def inverter_kpis(self) -> DataFrame:
         """``kpi_inverter`` without the ranks."""
-        return kpis.inverter_kpis(
-            self.inverter_days, self.inverter_capacity, self.inverter_efficiency, self.settings
-        )
+        yields, uptime = self._together("inverter_yields", "daily_availability")
+        return kpis.inverter_kpis(yields, self.inverter_days, uptime, self.settings)
 
-    @cached_property
+    @computed_once
     def kpi_inverter(self) -> DataFrame:
         return kpis.rank_inverters(checkpoint(self.inverter_kpis), self.settings)
 
-    @cached_property
+    @computed_once
     def kpi_plant(self) -> DataFrame:
         return kpis.kpi_plant(self.inverter_kpis)
 
-    @cached_property
+    @computed_once
     def plant_constants(self) -> DataFrame:
-        return checkpoint(losses.plant_constants(self.kpi_plant))
+        return checkpoint(kpis.kpi_plant(self.inverter_yields, losses.MODEL_CONSTANTS))
+
+    @computed_once
+    def plant_peaks(self) -> DataFrame:
+        return checkpoint(losses.plant_peaks(self.sunny_readings, self.settings))
 
-    @cached_property
+    @computed_once
+    def plant_models(self) -> DataFrame:
+        yields, peaks = self._together("inverter_yields", "plant_peaks")
+        constants = kpis.kpi_plant(yields, losses.MODEL_CONSTANTS)
+        return checkpoint(losses.plant_models(constants, peaks))
+
+    @computed_once
     def modelled_readings(self) -> DataFrame:
         """The reported rows of ``expected_power``, without their category."""
-        return losses.with_expected_kw(self.generation_clean, self.plant_constants, self.settings)
+        constants = self.plant_constants
+        return losses.with_expected_kw(self.sunny_readings, constants, self.settings)
 
-    @cached_property
+    @computed_once
     def modelled_intervals(self) -> DataFrame:
         """``expected_power`` without the category, which saves the pass that finds the peaks."""
-        return losses.with_expected_kw(self.sunny_intervals, self.plant_constants, self.settings)
+        intervals, constants = self._together("sunny_intervals", "plant_constants")
+        return losses.with_expected_kw(intervals, constants, self.settings)
 
-    @cached_property
+    @computed_once
     def expected_power(self) -> DataFrame:
-        peaks = losses.plant_peaks(self.generation_clean, self.settings)
-        plants = checkpoint(losses.plant_models(self.kpi_plant, peaks))
-        return losses.expected_power(self.sunny_intervals, plants, self.settings)
+        intervals, plants = self._together("sunny_intervals", "plant_models")
+        return losses.expected_power(intervals, plants, self.settings)
 
-    @cached_property
+    @computed_once
     def expected_daily(self) -> DataFrame:
         return losses.expected_daily(self.expected_power, self.settings)
 
-    @cached_property
+    @computed_once
     def expected_inverter(self) -> DataFrame:
         return losses.expected_inverter(self.expected_daily, self.settings)
 
-    @cached_property
+    @computed_once
+    def pr_ranks(self) -> DataFrame:
+        return kpis.with_pr_rank(checkpoint(self.inverter_yields.select(*INVERTER, "pr")))
+
+    @computed_once
     def healthy_readings(self) -> DataFrame:
-        return models.healthy_readings(self.modelled_readings, self.kpi_inverter)
+        return models.healthy_readings(*self._together("modelled_readings", "pr_ranks"))
 
-    @cached_property
+    @computed_once
     def model_validation(self) -> DataFrame:
         return models.model_validation(self.healthy_readings, self.settings)
+
+    def _together(self, *names: str) -> list[DataFrame]:
+        """Several of the tables above, with the checkpoints behind them computed side by side."""
+        return run_together(self.spark, *[partial(getattr, self, name) for name in names])

@@ -9,7 +9,6 @@ import logging
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -49,28 +48,25 @@ def _validate(fleet: Fleet, warehouse: Warehouse, store: Store) -> None:
 
 
 def _sunny_intervals(fleet: Fleet, warehouse: Warehouse) -> DataFrame:
-    clean, gaps = warehouse.read("generation_clean"), warehouse.read("data_gaps")
-    return availability.sunny_intervals(clean, gaps, fleet.weather, fleet.settings)
+    outages = availability.sunny_outages(warehouse.read("data_gaps"), fleet.weather, fleet.settings)
+    return availability.sunny_intervals(warehouse.read("generation_clean"), outages, fleet.settings)
 
 
 def _compute_kpis(fleet: Fleet, warehouse: Warehouse, store: Store) -> None:
     settings, clean = fleet.settings, warehouse.read("generation_clean")
-    own = checkpoint(capacity.own_capacity(clean, settings))
-    plants = capacity.plant_capacity(own)
-    days = kpis.inverter_days(
-        kpis.daily_energy(clean, settings),
-        kpis.daily_insolation(fleet.weather, settings),
-        availability.daily_availability(_sunny_intervals(fleet, warehouse)),
-        settings,
-    )
-    daily = store("kpi_daily", kpis.kpi_daily(days, plants, settings))
-    inverters = checkpoint(
-        kpis.inverter_kpis(
-            daily, capacity.inverter_capacity(own, plants), kpis.inverter_efficiency(clean), settings
-        )
+    insolation = kpis.daily_insolation(fleet.weather, settings)
+    own, days, uptime = run_together(
+        warehouse.spark,
+        lambda: checkpoint(capacity.own_capacity(clean, settings)),
+        lambda: checkpoint(kpis.inverter_days(kpis.daily_output(clean, settings), insolation, settings)),
+        lambda: checkpoint(availability.daily_availability(_sunny_intervals(fleet, warehouse))),
     )
+    plants = capacity.plant_capacity(own)
+    yields = kpis.inverter_yields(days, capacity.inverter_capacity(own, plants))
+    inverters = checkpoint(kpis.inverter_kpis(yields, days, uptime, settings))
     run_together(
         warehouse.spark,
+        lambda: store("kpi_daily", kpis.kpi_daily(days, uptime, plants, settings)),
         lambda: store("kpi_inverter", kpis.rank_inverters(inverters, settings)),
         lambda: store("kpi_plant", kpis.kpi_plant(inverters)),
     )
@@ -132,12 +128,14 @@ def run_stage(
         log.info("Stage %s is up to date", stage.name)
         return False
 
-    def export(name: str) -> None:
-        warehouse.export(name).replace(warehouse.read(name), label)
+    def store(name: str, rows: DataFrame) -> DataFrame:
+        stored = warehouse.table(name).replace(rows, label)
+        if name in stage.exports:
+            warehouse.export(name).replace(stored, label)
+        return stored
 
     log.info("Running stage %s", stage.name)
-    stage.build(fleet, warehouse, lambda name, rows: warehouse.table(name).replace(rows, label))
-    run_together(warehouse.spark, *[partial(export, name) for name in stage.exports])
+    stage.build(fleet, warehouse, store)
     return True
 
 

@@ -18,7 +18,7 @@ def plant_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inverter_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each inverter's AC energy over its corrected DC energy."""
-    return Fleet.from_folder(spark, data_dir).inverter_efficiency
+    return kpis.inverter_efficiency(Fleet.from_folder(spark, data_dir).daily_output)
 
 
 def interval_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def kpi_plant(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pr_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lowest, median and highest inverter performance ratio of each plant."""
-    return kpis.pr_range(Fleet.from_folder(spark, data_dir).kpi_inverter)
+    return kpis.pr_range(Fleet.from_folder(spark, data_dir).pr_ranks)
 
 
 def plant_daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,8 @@ def plant_daily_insolation(spark: SparkSession, data_dir: str) -> DataFrame:
 def plant_daily_pr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plant's daily performance ratio, marking the days complete enough to trust."""
     fleet = Fleet.from_folder(spark, data_dir)
-    return reports.plant_daily_pr(fleet.generation, fleet.weather, fleet.kpi_plant)
+    capacities = kpis.kpi_plant(fleet.inverter_yields, ["capacity_mwp"])
+    return reports.plant_daily_pr(fleet.generation, fleet.weather, capacities)
 
 
 def plant_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,4 +86,4 @@ def bottom_inverters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pr_vs_plant_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each inverter's performance ratio lies from its plant's average."""
-    return reports.pr_vs_plant_average(Fleet.from_folder(spark, data_dir).kpi_inverter)
+    return reports.pr_vs_plant_average(Fleet.from_folder(spark, data_dir).pr_ranks)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunledger.operators import charts, losses, patterns, reports, valuation
+from sunledger.operators import charts, diagnosis, losses, patterns, reports, valuation
 from sunledger.plans.fleet import Fleet
 from sunledger.scratch import checkpoint
 from sunledger.sources.inputs import read_input
@@ -76,6 +76,12 @@ def loss_value_eur(spark: SparkSession, data_dir: str) -> DataFrame:
     return valuation.loss_value_eur(fleet.expected_power, checkpoint(prices))
 
 
+def root_cause_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely cause of each inverter's losses, such as trips, shade or soiling, with evidence."""
+    fleet = Fleet.from_folder(spark, data_dir)
+    return diagnosis.root_cause_diagnosis(fleet.expected_power, fleet.generation)
+
+
 def performance_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slope of each inverter's daily performance index, to catch slow decline early."""
     return patterns.performance_trend(Fleet.from_folder(spark, data_dir).expected_daily)
@@ -94,7 +100,7 @@ def peer_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_fit_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart data: actual against expected power for each plant's best inverter."""
     fleet = Fleet.from_folder(spark, data_dir)
-    return charts.model_fit_points(fleet.healthy_readings, fleet.kpi_inverter)
+    return charts.model_fit_points(fleet.healthy_readings, fleet.pr_ranks)
 
 
 def worst_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:

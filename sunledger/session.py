@@ -7,6 +7,8 @@ SUGGESTED_CONF = {
     "spark.ui.enabled": "false",
     # Telemetry compresses to a few bytes a row, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
+    # A full run, and every micro-batch, reuses several hundred generated classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

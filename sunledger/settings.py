@@ -1,10 +1,17 @@
 """The assumptions and thresholds of the analysis, in one place."""
 
-from dataclasses import dataclass, field
-from datetime import timedelta
+from dataclasses import dataclass, field, replace
+from datetime import time, timedelta
 
 from sunledger.functions.clock import Grid
 
+_PARSERS = {
+    int: int,
+    float: float,
+    time: time.fromisoformat,
+    timedelta: lambda hours: timedelta(hours=float(hours)),
+}
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -55,5 +62,17 @@ class Settings:
         if self.sustained_days < 1:
             raise ValueError("sustained_days must be at least 1")
 
+    def with_text(self, name: str, text: str) -> "Settings":
+        """These settings with one changed to a value given as text, as on a command line.
+
+        The fields of the grid can be named directly. Times are HH:MM and durations are in hours.
+        """
+        owner = self.grid if name in vars(self.grid) else self
+        parse = _PARSERS.get(type(owner).__annotations__.get(name))
+        if parse is None:
+            raise ValueError(f"There is no setting called {name!r}")
+        changed = replace(owner, **{name: parse(text)})
+        return changed if owner is self else replace(self, grid=changed)
+
 
 DEFAULTS = Settings()

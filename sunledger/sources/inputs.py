@@ -1,6 +1,8 @@
 """The input tables, kept as ``<name>.parquet`` files or folders under one data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sunledger.files import Location
 from sunledger.schemas import INPUT_SCHEMAS
@@ -15,6 +17,20 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 
+def read_list(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A hand-kept input such as the manifest, from Parquet or from a headed ``.csv`` file."""
+    rows = spark.read.csv(path, header=True) if path.endswith(".csv") else spark.read.parquet(path)
+    columns = StructType.fromDDL(INPUT_SCHEMAS[name])
+    return rows.select(*[F.col(c.name).cast(c.dataType).alias(c.name) for c in columns])
+
+
+def register_views(spark: SparkSession, data_dir: str) -> None:
+    """Make the input tables that the folder has available to ``spark.sql`` under their names."""
+    for name in INPUT_SCHEMAS:
+        if Location(spark, input_path(data_dir, name)).exists():
+            read_input(spark, data_dir, name).createOrReplaceTempView(name)
+
+
 def input_version(spark: SparkSession, data_dir: str, names: list[str]) -> str:
     """Text that changes whenever the files of one of the named tables do."""
     return " ".join(Location(spark, input_path(data_dir, name)).fingerprint() for name in names)

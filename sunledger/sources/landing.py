@@ -4,35 +4,44 @@ Spark's CSV reader binds every file of a scan to one header and hides which line
 are read as text instead. One scan covers any number of files, and large files are split over tasks.
 """
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sunledger.scratch import checkpoint
 
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+PATTERN_CHARACTER = re.compile(r"[][{}*?\\]")
 
-def read_landed(spark: SparkSession, folder: str) -> DataFrame:
-    """The text of all files in a folder."""
-    return _with_origin(spark.read.text(folder))
-
-
-def stream_landed(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """The text of each file once, as it lands. A file must appear complete, as by a rename."""
-    reader = spark.readStream
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return _with_origin(reader.text(folder))
 
-
-def _with_origin(text: DataFrame) -> DataFrame:
+def read_landed(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The text of a folder or of some files, each line with its file's name and block."""
     # Spark reports the name as part of a URI, in which a plus stands for itself.
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return text.select(
+    return spark.read.text(paths).select(
         name.alias("landed_as"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("line_text"),
     )
 
 
+def stream_arrivals(spark: SparkSession, folder: str, max_files: int = 100_000) -> DataFrame:
+    """The ``path`` of each file once, as it lands. A file must appear complete, as by a rename.
+
+    The stream carries paths rather than text because Spark's file source repeats all files of a
+    batch when one name contains a character such as "[", and repeated text can't be told apart.
+    """
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+    return reader.option("maxFilesPerTrigger", max_files).load(folder).select("path")
+
+
+def read_arrivals(batch: DataFrame) -> DataFrame:
+    """``read_landed`` for one batch of ``stream_arrivals``, which has at most ``max_files``."""
+    paths = [row.path for row in batch.distinct().collect()]
+    return read_landed(batch.sparkSession, [PATTERN_CHARACTER.sub(r"\\\g<0>", path) for path in paths])
+
+
 def number_lines(text: DataFrame, manifest: DataFrame) -> DataFrame:
     """``file_id``, ``line_no`` and ``line_text`` of the landed files that ``manifest`` lists.
 

@@ -8,7 +8,7 @@ A job that stops early leaves only a folder that nobody reads. Nothing is ever d
 
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -98,15 +98,13 @@ class Table:
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        self._commit(rows, self._write(rows), label)
+        base = self.version
+        self._commit(base, rows, base.folders, label)
         return self.read()
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
-        if self.has_applied(label):
-            return
-        stored = self.version.folders
-        grown = {day: stored.get(day, []) + new for day, new in self._write(rows).items()}
-        self._commit(rows, stored | grown, label)
+        if not self.has_applied(label):
+            self._commit(self.version, rows, [], label)
 
     def merge(
         self,
@@ -120,8 +118,9 @@ class Table:
         """
         if self.has_applied(label):
             return
-        days = self.days_of(changes) if self.exists() else []
-        self._replace_days(days, combine(self.read_or_empty(changes, days), changes), label)
+        base = self.version
+        days = self.days_of(changes) if base.number else []
+        self._commit(base, combine(self.read_or_empty(changes, days), changes), days, label)
 
     def upsert(
         self,
@@ -146,10 +145,10 @@ class Table:
 
     def compact(self, max_folders: int = 24) -> None:
         """Rewrite the days that appends have scattered over more than ``max_folders`` folders."""
-        version = self.version
-        days = [day for day, folders in version.folders.items() if len(folders) > max_folders]
+        base = self.version
+        days = [day for day, folders in base.folders.items() if len(folders) > max_folders]
         if days:
-            self._replace_days(days, self.read(days), version.label)
+            self._commit(base, self.read(days), days, base.label)
 
     def unused_folders(self) -> list[str]:
         """Folders that the table no longer needs. Expire them only while no job is running."""
@@ -170,24 +169,29 @@ class Table:
             return F.lit(UNDATED)
         return F.coalesce(F.col(self.dated_by).cast("date").cast("string"), F.lit(UNDATED))
 
-    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
-        folder = f"data/{self.version.number + 1:06d}-{uuid.uuid4().hex[:12]}"
+    def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
+        """Write ``rows`` to a new folder, and tell where each day went."""
         target = f"{self.path}/{folder}"
         if self.dated_by is None:
             rows.write.save(target, **self.storage)
-            return {UNDATED: [folder]}
+            return {UNDATED: folder}
         rows.withColumn("on", self._day()).write.save(target, partitionBy="on", **self.storage)
         names = [name for name in Location(self.spark, target).children() if name.startswith("on=")]
-        return {name.removeprefix("on="): [f"{folder}/{name}"] for name in names}
+        return {name.removeprefix("on="): f"{folder}/{name}" for name in names}
 
-    def _replace_days(self, days: list[str], rows: DataFrame, label: str | None) -> None:
-        kept = {day: folders for day, folders in self.version.folders.items() if day not in days}
-        self._commit(rows, kept | self._write(rows), label)
+    def _commit(
+        self, base: Version, rows: DataFrame, dropped: Collection[str], label: str | None
+    ) -> None:
+        """Publish ``base`` without the ``dropped`` days and with ``rows`` as the next version.
 
-    def _commit(self, rows: DataFrame, folders: dict[str, list[str]], label: str | None) -> None:
-        # Numbering from the version that the change started on makes a second writer fail here.
-        version = Version(self._latest.number + 1, label, rows.schema.jsonValue(), folders)
-        self._version_file(version.number).publish_text(json.dumps(asdict(version)))
+        If another writer has published that version in the meantime, this fails and loses nothing.
+        """
+        number = base.number + 1
+        folders = {day: kept for day, kept in base.folders.items() if day not in dropped}
+        for day, new in self._write(rows, f"data/{number:06d}-{uuid.uuid4().hex[:12]}").items():
+            folders[day] = [*folders.get(day, []), new]
+        version = Version(number, label, rows.schema.jsonValue(), folders)
+        self._version_file(number).publish_text(json.dumps(asdict(version)))
         self._latest = version
 
     def _version_file(self, number: int) -> Location:
@@ -221,11 +225,15 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
-    def table_names(self) -> list[str]:
-        names = Location(self.spark, f"{self.root}/tables").children()
-        return sorted(name for name in names if self.table(name).exists())
+    def contents(self) -> list[Table]:
+        """All tables and exports that have been started here."""
+        return [*map(self.table, self._names("tables")), *map(self.export, self._names("exports"))]
 
     def register_views(self) -> None:
         """Make every stored table available to ``spark.sql`` under its name."""
-        for name in self.table_names():
-            self.read(name).createOrReplaceTempView(name)
+        for name in self._names("tables"):
+            if self.table(name).exists():
+                self.read(name).createOrReplaceTempView(name)
+
+    def _names(self, kind: str) -> list[str]:
+        return sorted(Location(self.spark, f"{self.root}/{kind}").children())

@@ -16,7 +16,7 @@ from sunledger.schemas import TELEMETRY_TABLES
 from sunledger.scratch import checkpoint
 from sunledger.sources.csv_lines import LOAD_KEY, device_of, parse_lines
 from sunledger.sources.deliveries import FILE, OVERLAP, screen_files
-from sunledger.sources.landing import number_lines
+from sunledger.sources.landing import number_lines, read_arrivals
 from sunledger.sources.tables import Warehouse
 from sunledger.streaming.runner import start_stream
 
@@ -68,9 +68,9 @@ class _FileLoader:
             reduce(DataFrame.unionByName, parts), files.select(*FILE), FILE, "left_anti", "date_time"
         )
 
-    def apply_batch(self, text: DataFrame, label: str) -> None:
+    def apply_batch(self, arrivals: DataFrame, label: str) -> None:
         manifest = self._read_manifest()
-        lines = number_lines(text, manifest)
+        lines = number_lines(read_arrivals(arrivals), manifest)
         landed = manifest.join(lines.where(F.col("line_no") == 1), FILE, "left_semi")
         rows = checkpoint(parse_lines(lines, manifest))
         delivery = screen_files(rows, landed, self._earlier_keys(rows, landed))
@@ -86,16 +86,16 @@ class _FileLoader:
 
 
 def follow_deliveries(
-    landed: DataFrame,
+    arrivals: DataFrame,
     read_manifest: Callable[[], DataFrame],
     warehouse: Warehouse,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append each accepted file of ``stream_landed`` to the raw tables, whole and once.
+    """Append each accepted file of ``stream_arrivals`` to the raw tables, whole and once.
 
     Every file's status goes to the table ``delivered_files``. The manifest is read afresh for each
     batch; a file must be listed before it lands. Of two files with a common key in different
     batches the one that landed first wins, so they should land in the order of their ids.
     """
     loader = _FileLoader(read_manifest, warehouse)
-    return start_stream(DELIVERED_FILES, landed, warehouse, loader.apply_batch, every)
+    return start_stream(DELIVERED_FILES, arrivals, warehouse, loader.apply_batch, every)

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sunledger.functions.clock import Period, day_of, hour_start
-from sunledger.functions.numeric import total
 from sunledger.operators.cleaning import interval_energy, with_weather
-from sunledger.operators.kpis import completeness
-from sunledger.operators.losses import plant_constants, with_expected_kw
+from sunledger.operators.kpis import completeness, energy_totals
+from sunledger.operators.losses import MODEL_CONSTANTS, with_expected_kw
 from sunledger.schemas import INVERTER, INVERTER_DAY, PLANT, READING
 from sunledger.scratch import checkpoint
 from sunledger.settings import DEFAULTS, Settings
@@ -40,9 +39,7 @@ def follow_daily_energy(
 
     def apply_batch(batch: DataFrame, label: str) -> None:
         sums = batch.groupBy(*INVERTER, day_of()).agg(
-            total(interval_energy(settings)).alias("energy_kwh"),
-            F.count("*").alias("n_readings"),
-            F.max("date_time").alias("last_reading"),
+            *energy_totals(settings), F.max("date_time").alias("last_reading")
         )
         table.merge(checkpoint(sums), add_up, label)
 
@@ -91,7 +88,7 @@ def follow_hourly_performance(
     def apply_batch(batch: DataFrame, label: str) -> None:
         period = Period.of(batch)
         weather_then = weather.where(day_of().between(period.first_day, period.last_day))
-        constants = plant_constants(warehouse.read("kpi_plant"))
+        constants = warehouse.read("kpi_plant").select(*PLANT, *MODEL_CONSTANTS)
         modelled = with_expected_kw(with_weather(batch, weather_then, "inner"), constants, settings)
         table.merge(checkpoint(_hourly_sums(modelled, settings)), _add_hours, label)
 

@@ -94,11 +94,12 @@ def gap_events(
 def _numbered_plant_slots(generation: DataFrame, period: Period, grid: Grid) -> DataFrame:
     """The slots in which each plant reported, numbered in time and closed by the period's end."""
     slots = grid.slots_in(period)
+    # Testing an aggregate keeps the filters above the grouping, where far fewer rows are left.
     reported = (
-        generation.select(*PLANT_TIME)
-        .distinct()
-        .where(grid.is_on_grid("date_time"))
-        .select(*PLANT, grid.slot_at(to_micros("date_time")).alias("slot"))
+        generation.groupBy(*PLANT_TIME)
+        .agg(F.max("date_time").alias("time"))
+        .where(grid.is_on_grid("time"))
+        .select(*PLANT, grid.slot_at(to_micros("time")).alias("slot"))
         .where(F.col("slot").between(slots.start, slots.stop - 1))
     )
     ends = generation.select(*PLANT).distinct().withColumn("slot", F.lit(slots.stop))

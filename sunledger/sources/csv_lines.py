@@ -4,15 +4,16 @@ Line 1 of a file is its header, and fields bind to columns by name, in any order
 may be double-quoted and are never trimmed.
 """
 
-from functools import reduce
-from operator import or_
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.functions.joins import attach
+from sunledger.functions.numeric import holds
 from sunledger.operators.constraints import label_is_too_long
-from sunledger.schemas import GENERATION, REQUIRED_COLUMNS, TELEMETRY_TABLES
+from sunledger.schemas import GENERATION, REQUIRED_COLUMNS, TELEMETRY_TABLES, TelemetryTable
+from sunledger.scratch import checkpoint
 
 # The ways in which loggers write "no value".
 NULL_MARKERS = ["", "NA", "N/A", "NaN", "NULL"]
@@ -22,11 +23,10 @@ FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
 INTEGER = r"\A[+-]?[0-9]++\z"
 DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
-# The strftime directives that a time format may use, from year to second; all are zero-padded.
-TIME_DIRECTIVES = ["%Y", "%m", "%d", "%H", "%M", "%S"]
-
-MEASUREMENTS = [name for table in TELEMETRY_TABLES for name in table.measurements]
-COLUMNS = REQUIRED_COLUMNS + MEASUREMENTS
+# The strftime directives that a time format may use, all zero-padded, in the order of ISO 8601.
+DATE_DIRECTIVES = ["%Y", "%m", "%d"]
+CLOCK_DIRECTIVES = ["%H", "%M", "%S"]
+DIRECTIVES = DATE_DIRECTIVES + CLOCK_DIRECTIVES
 
 # One key for the rows of both tables. The device is blank for weather, of which a plant has one.
 LOAD_KEY = ["target_table", "plant_id", "date_time", "device"]
@@ -47,24 +47,25 @@ def split_fields(line: Column) -> Column:
 def time_layout(time_format: Column) -> Column:
     """What ``parse_time`` needs of a format: its shape in zeros, and where each part starts."""
     to_scale = F.replace(time_format, F.lit("%Y"), F.lit("%Y00"))
-    return F.struct(
-        F.regexp_replace(to_scale, "|".join(TIME_DIRECTIVES), "00").alias("shape"),
-        F.array(*[F.instr(to_scale, directive) for directive in TIME_DIRECTIVES]).alias("starts"),
-    )
+    # A part that the format lacks, such as the seconds, is read from zeros appended to the text.
+    starts = [F.instr(F.concat(to_scale, F.lit(directive)), directive) for directive in DIRECTIVES]
+    shape = F.regexp_replace(to_scale, "|".join(DIRECTIVES), "00")
+    return F.struct(shape.alias("shape"), F.array(*starts).alias("starts"))
 
 
 def parse_time(text: Column, layout: Column) -> Column:
     """The wall-clock time in ``text``; null unless it is a real time written exactly so."""
+    padded = F.concat(text, F.lit("00"))
 
-    def part(index: int, width: int) -> Column:
-        start = layout["starts"][index]
-        return F.when(start > 0, F.substring(text, start, width).try_cast("int")).otherwise(0)
+    def part(directive: str) -> Column:
+        start = layout["starts"][DIRECTIVES.index(directive)]
+        return F.substring(padded, start, 4 if directive == "%Y" else 2)
 
-    year, *middle, second = [part(0, 4)] + [part(index, 2) for index in range(1, 6)]
+    day = F.concat_ws("-", *map(part, DATE_DIRECTIVES))
+    clock = F.concat_ws(":", *map(part, CLOCK_DIRECTIVES))
     has_shape = F.translate(text, "123456789", "000000000") == layout["shape"]
-    return F.when(
-        has_shape & (year > 0) & (second < 60), F.try_make_timestamp_ntz(year, *middle, second)
-    )
+    parsed = F.concat_ws(" ", day, clock).try_cast("timestamp_ntz")
+    return F.when(has_shape & (part("%Y") >= "0001"), parsed)
 
 
 def parse_number(text: Column) -> Column:
@@ -77,12 +78,18 @@ def device_of(target_table: Column) -> Column:
     return F.when(target_table == GENERATION.name, F.col("source_key")).otherwise("")
 
 
+def table_columns(table: TelemetryTable) -> list[Column]:
+    """The columns of ``table``, taken from rows of ``parse_lines`` that are meant for it."""
+    measurements = [F.get("values", n).alias(name) for n, name in enumerate(table.measurements)]
+    return [*map(F.col, REQUIRED_COLUMNS), *measurements]
+
+
 def _file_layouts(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     """Per listed file: whether its header is usable, and where each column and time part sits."""
     headers = lines.where(F.col("line_no") == 1).select(
-        "file_id", split_fields(F.lower("line_text")).alias("names")
+        "file_id", split_fields(F.col("line_text")).alias("names")
     )
-    names = F.col("names")
+    names = F.transform("names", lambda name: F.translate(name, ascii_uppercase, ascii_lowercase))
     known = F.coalesce(
         *[F.when(F.col("target_table") == t.name, F.lit(t.columns)) for t in TELEMETRY_TABLES]
     )
@@ -91,48 +98,47 @@ def _file_layouts(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     return manifest.join(headers, "file_id", "left").select(
         "file_id",
         "target_table",
-        F.coalesce(is_usable, F.lit(False)).alias("header_is_usable"),
+        holds(is_usable).alias("header_is_usable"),
         F.array_size(names).alias("n_names"),
-        F.array(*[F.array_position(names, name).cast("int") - 1 for name in COLUMNS]).alias("places"),
+        F.transform(known, lambda name: F.array_position(names, name).cast("int") - 1).alias("places"),
         time_layout(F.col("time_format")).alias("time_layout"),
     )
 
 
 def parse_lines(lines: DataFrame, manifest: DataFrame) -> DataFrame:
-    """One row per non-empty data line: the columns of both tables, and the line's own ``fault``.
+    """One row per non-empty data line: its key, its measurements as ``values`` and its ``fault``.
 
     Repeated keys are not a fault of a single line and are left to the caller.
     """
     data = lines.where((F.col("line_no") != 1) & (F.col("line_text") != ""))
-    split = attach(data, _file_layouts(lines, manifest), ["file_id"], spread_by="line_no").withColumn(
-        "fields", split_fields(F.col("line_text"))
-    )
+    layouts = checkpoint(_file_layouts(lines, manifest))
 
-    def field(index: int) -> Column:
-        written = F.get("fields", F.col("places")[index])
+    def text_at(place: Column) -> Column:
+        written = F.get("fields", place)
         return F.when(~written.isin(NULL_MARKERS), written)
 
-    text = {name: F.col(f"{name}_text") for name in COLUMNS}
-    values = {
-        "date_time": parse_time(text["date_time"], F.col("time_layout")),
-        "plant_id": F.when(text["plant_id"].rlike(INTEGER), text["plant_id"].try_cast("long")),
-        "source_key": text["source_key"],
-    } | {name: parse_number(text[name]) for name in MEASUREMENTS}
-
-    def unreadable(*names: str) -> Column:
-        return reduce(or_, [text[name].isNotNull() & F.col(name).isNull() for name in names])
-
+    time_text, plant_text, label = (F.col("texts")[n] for n in range(len(REQUIRED_COLUMNS)))
+    value_texts = F.slice("texts", len(REQUIRED_COLUMNS) + 1, F.size("texts"))
+    parsed = {
+        "date_time": parse_time(time_text, F.col("time_layout")),
+        "plant_id": F.when(plant_text.rlike(INTEGER), plant_text.try_cast("long")),
+        "source_key": label,
+        "values": F.transform(value_texts, parse_number),
+    }
+    lost_a_value = F.size(F.array_compact("values")) < F.size(F.array_compact(value_texts))
     fault = (
         F.when(~F.col("header_is_usable"), "bad_header")
         .when(F.size("fields") > F.col("n_names"), "extra_fields")
-        .when(reduce(or_, [text[name].isNull() for name in REQUIRED_COLUMNS]), "null_key")
-        .when(unreadable("date_time"), "bad_time")
-        .when(unreadable("plant_id", *MEASUREMENTS), "bad_number")
+        .when(time_text.isNull() | plant_text.isNull() | label.isNull(), "null_key")
+        .when(F.col("date_time").isNull(), "bad_time")
+        .when(F.col("plant_id").isNull() | lost_a_value, "bad_number")
         .when(label_is_too_long(), "key_too_long")
     )
     return (
-        split.withColumns({f"{name}_text": field(index) for index, name in enumerate(COLUMNS)})
-        .withColumns(values)
+        attach(data, layouts, ["file_id"], spread_by="line_no")
+        .withColumn("fields", split_fields(F.col("line_text")))
+        .withColumn("texts", F.transform("places", text_at))
+        .withColumns(parsed)
         .withColumns({"device": device_of(F.col("target_table")), "fault": fault})
-        .select("file_id", "line_no", "target_table", "device", *COLUMNS, "fault")
+        .select("file_id", "line_no", "target_table", "device", *parsed, "fault")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sunledger.functions.joins import attach
 from sunledger.schemas import TelemetryTable
 from sunledger.scratch import checkpoint
-from sunledger.sources.csv_lines import LOAD_KEY, parse_lines
+from sunledger.sources.csv_lines import LOAD_KEY, parse_lines, table_columns
 from sunledger.sources.landing import number_lines, read_landed
 
 LOADED = "loaded"
@@ -46,8 +46,8 @@ class Delivery:
 
     def accepted(self, table: TelemetryTable) -> DataFrame:
         """The rows that go into ``table``, each with the ``file_id`` that it came from."""
-        loaded = self.rows_with_status(LOADED)
-        return loaded.where(F.col("target_table") == table.name).select(*table.columns, *FILE)
+        loaded = self.rows_with_status(LOADED).where(F.col("target_table") == table.name)
+        return loaded.select(*table_columns(table), *FILE)
 
 
 def _rows_of(rows: DataFrame, files: DataFrame) -> DataFrame:

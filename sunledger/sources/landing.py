@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sunledger.scratch import checkpoint
 
+LISTING_TASKS_KEY = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 PATTERN_CHARACTER = re.compile(r"[][{}*?\\]")
 
@@ -32,6 +33,9 @@ def stream_arrivals(spark: SparkSession, folder: str, max_files: int = 100_000)
     The stream carries paths rather than text because Spark's file source repeats all files of a
     batch when one name contains a character such as "[", and repeated text can't be told apart.
     """
+    # Spark looks up a batch's files with a task for each, which takes longer than reading them.
+    if spark.conf.get(LISTING_TASKS_KEY, None) is None:
+        spark.conf.set(LISTING_TASKS_KEY, spark.sparkContext.defaultParallelism)
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
     return reader.option("maxFilesPerTrigger", max_files).load(folder).select("path")
 

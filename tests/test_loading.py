@@ -1,16 +1,14 @@
 """Reading and loading delivered CSV files. All file contents are made up, faults included."""
 
-import pyarrow.parquet as pq
-
 from sunledger import Warehouse
 from sunledger.plans.loading import analyse_files, load_files
 from sunledger.queries.definitions import definition
 from sunledger.queries.intake import source_line_faults
 from sunledger.schemas import TELEMETRY_TABLES
 from sunledger.sources.deliveries import line_faults, parse_folder
-from sunledger.sources.inputs import input_path, read_input
+from sunledger.sources.inputs import read_input
 from sunledger.sources.landing import number_lines, read_landed
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.crashes import crash_before_commit_of
 from tests.csv_rules import load_by_hand
 from tests.deliveries import FILES, HEADER, ISO, archive, land, manifest_of
@@ -58,10 +56,6 @@ LINES = {
 }
 
 
-def rows_of(data_dir: str, name: str) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(input_path(data_dir, name)).to_pylist()]
-
-
 def test_each_line_gets_the_first_fault_that_applies(any_spark, tmp_path):
     files = [("lines.csv", "generation", ISO, [HEADER, *LINES])]
     rows = parse_folder(land(tmp_path, files), manifest_of(any_spark, files))
@@ -122,13 +116,4 @@ def test_tables_written_as_csv_give_the_same_analysis(spark, sample_dir, warehou
         files.append((f"{table.name}.csv", table.name, ISO, lines))
     factors = read_input(spark, sample_dir, "dc_scale_factors")
     summary = analyse_files(land(tmp_path / "in", files), manifest_of(spark, files), factors, warehouse)
-    expected = f"""
-        SELECT
-            plant_id, n_rows AS n_readings, round(clean_share * n_rows)::BIGINT AS clean_readings,
-            gap_events, capacity_mwp, pr, availability, sum(expected_mwh) AS expected_mwh,
-            sum(actual_mwh) AS actual_mwh, sum(total_loss_mwh) AS total_loss_mwh
-        FROM ({definition("validate_readings")})
-        LEFT JOIN ({definition("kpi_plant")}) USING (plant_id)
-        LEFT JOIN ({definition("expected_inverter")}) USING (plant_id)
-        GROUP BY ALL"""
-    assert_same_rows(summary, run_sql(expected, sample_dir))
+    assert_same_rows(summary, run_sql(definition("plant_summary"), sample_dir))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sunledger.plans import loading, stages, summaries
 from sunledger.plans.fleet import RAW_TABLES, Fleet
 from sunledger.queries.catalog import JOBS, QUERIES
+from sunledger.scratch import temporary_checkpoints
 from sunledger.session import build_session
 from sunledger.settings import DEFAULTS
 from sunledger.sources import deliveries, inputs
@@ -22,7 +23,9 @@ STAGES = {stage.name: stage for stage in stages.STAGES}
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     result = QUERIES[args.name](spark, args.data)
-    return Warehouse.open(spark, args.output).table(args.name).replace(result) if args.output else result
+    if args.output is None:
+        return result
+    return Warehouse.open(spark, args.output).table(args.name).replace(result)
 
 
 def _job(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -84,6 +87,7 @@ OPTIONS = {
     "manifest": "list of those files, as CSV or Parquet",
     "scale-factors": "list of DC corrections, as CSV or Parquet; with it all stages are run too",
     "every": 'keep running and look for new files this often, such as "1 minute"',
+    "set": "change a threshold, such as good_sun=0.25; may be repeated",
 }
 
 
@@ -98,7 +102,7 @@ def _parser() -> argparse.ArgumentParser:
         for option in (*required, *optional):
             sub.add_argument(f"--{option}", required=option in required, help=OPTIONS[option])
         if tunable:
-            sub.add_argument("--set", action="append", metavar="NAME=VALUE", help="change a setting")
+            sub.add_argument("--set", action="append", metavar="NAME=VALUE", help=OPTIONS["set"])
         sub.add_argument("--rows", type=int, default=40, help="how many result rows to print")
         return sub
 
@@ -111,8 +115,9 @@ def _parser() -> argparse.ArgumentParser:
 
     files = ["landing", "manifest"]
     command("check-files", _check_files, "list the CSV lines that would fail a load", files)
-    command("load-files", _load_files, "load CSV files", [*files, "output"], ["scale-factors"], True)
-    command("follow-files", _follow_files, "load only new CSV files", [*files, "output"], ["every"])
+    load = [*files, "output"]
+    command("load-files", _load_files, "load CSV files", load, ["scale-factors"], tunable=True)
+    command("follow-files", _follow_files, "load only new CSV files", load, ["every"])
 
     sql = command("sql", _sql, "run SQL on input and stored tables", optional=["data", "output"])
     sql.add_argument("statement")
@@ -140,9 +145,10 @@ def main(argv: list[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("sunledger").setLevel(logging.INFO)
-    try:
-        result = args.run(build_session(), args)
-    except (stages.UnfinishedStageError, FileNotFoundError) as error:
-        parser.exit(1, f"sunledger: {error}\n")
-    if result is not None:
-        result.show(args.rows, truncate=False)
+    with temporary_checkpoints():
+        try:
+            result = args.run(build_session(), args)
+        except (stages.UnfinishedStageError, FileNotFoundError) as error:
+            parser.exit(1, f"sunledger: {error}\n")
+        if result is not None:
+            result.show(args.rows, truncate=False)

@@ -3,6 +3,7 @@
 import threading
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import cached_property
 from typing import TypeVar
 
@@ -17,10 +18,12 @@ Result = TypeVar("Result")
 def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Call every job, wait for all of them and return their results in order.
 
-    The jobs inherit the caller's job group and tags, so cancelling the caller cancels them.
+    The jobs inherit the caller's context and job group, so cancelling the caller cancels them.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs
+        ]
     return [job.result() for job in running]
 
 

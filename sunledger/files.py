@@ -14,6 +14,11 @@ class Location:
         self._handle = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._store = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The full address, which other file-system clients resolve to the same place."""
+        return self._store.makeQualified(self._handle).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._store.exists(self._handle)
 
@@ -32,6 +37,10 @@ class Location:
         modified = self._store.getFileStatus(self._handle).getModificationTime()
         return f"{self.path}:{summary.getFileCount()}:{summary.getLength()}:{modified}"
 
+    def remove(self) -> None:
+        """Delete this folder. Only for scratch folders that the same run has made."""
+        self._store.delete(self._handle, True)
+
     def read_text(self) -> str:
         stream = self._store.open(self._handle)
         try:

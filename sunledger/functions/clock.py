@@ -18,8 +18,8 @@ MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_DAY = MINUTES_PER_DAY * MICROS_PER_MINUTE
 
 
-def _epoch() -> Column:
-    return F.expr(f"TIMESTAMP_NTZ '{EPOCH}'")
+def _midnight(day: date) -> Column:
+    return F.expr(f"TIMESTAMP_NTZ '{day}'")
 
 
 def _microsecond() -> Column:
@@ -37,12 +37,12 @@ def _micros_since_midnight(clock: time) -> int:
 
 def to_micros(timestamp: Column | str) -> Column:
     """Microseconds on the wall clock since the start of 1970."""
-    return F.call_function("div", as_column(timestamp) - _epoch(), _microsecond())
+    return F.call_function("div", as_column(timestamp) - _midnight(EPOCH), _microsecond())
 
 
 def from_micros(micros: Column) -> Column:
     """The wall-clock time that ``to_micros`` turns into ``micros``."""
-    return _epoch() + _microsecond() * micros
+    return _midnight(EPOCH) + _microsecond() * micros
 
 
 def day_of(timestamp: Column | str = "date_time") -> Column:
@@ -78,6 +78,10 @@ class Period:
         n_days = (self.last_day - self.first_day).days + 1
         return [self.first_day + timedelta(days=offset) for offset in range(n_days)]
 
+    def contains(self, timestamp: Column | str) -> Column:
+        start, end = _midnight(self.first_day), _midnight(self.last_day + timedelta(days=1))
+        return (as_column(timestamp) >= start) & (as_column(timestamp) < end)
+
     @classmethod
     def of(cls, readings: DataFrame) -> "Period":
         """The days that ``date_time`` spans over all rows; no days if there are no rows."""

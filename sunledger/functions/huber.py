@@ -54,7 +54,8 @@ def fit_huber(points: DataFrame, by: list[str]) -> DataFrame:
         fits = checkpoint(fits.where("done").unionByName(improved))
     else:
         log.warning("Huber fit stopped after %d passes with some groups unconverged", MAX_PASSES)
-    return fits.select(*by, "n_rows", "b1", "b2", (F.col("loss") / F.col("n_rows")).alias("mean_loss"))
+    mean_loss = F.col("loss") / F.col("n_rows")
+    return fits.select(*by, "n_rows", "b1", "b2", mean_loss.alias("mean_loss"))
 
 
 def _ridge_solve(

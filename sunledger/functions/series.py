@@ -77,10 +77,11 @@ def missing_runs(
         steps = steps.where(is_late | F.col("was_due").isNull() | F.col("is_last"))
         slots = grid.slots_in(period)
         start, end = F.lit(slots.start).cast("long"), F.lit(slots.stop - 1).cast("long")
-        after_last = F.when(F.col("is_last"), F.greatest(grid.slot_at(to_micros("next_due")), start))
+        first_missed, last_missed = F.greatest(first_missed, start), F.least(last_missed, end)
+        next_slot = F.greatest(grid.slot_at(to_micros("next_due")), start)
         found = [
-            _hole(F.greatest(first_missed, start), F.least(last_missed, end), "previous_value", "value"),
-            _hole(after_last, end, "value", None),
+            _hole(first_missed, last_missed, "previous_value", "value"),
+            _hole(F.when(F.col("is_last"), next_slot), end, "value", None),
         ]
     holes = steps.select(*series, F.inline(F.array(*found))).where("first_slot <= last_slot")
 

@@ -1,5 +1,6 @@
 """Summaries of the raw tables that several audits draw on."""
 
+from dataclasses import dataclass, replace
 from datetime import timedelta
 from functools import cached_property, partial
 
@@ -14,6 +15,8 @@ from sunledger.schemas import INVERTER, PLANT, PLANT_TIME, READING
 from sunledger.scratch import checkpoint
 from sunledger.settings import DEFAULTS, Settings
 
+SUMMARIES = ["plants", "inverters", "plant_times", "irregular_steps", "standstills"]
+
 
 def acdc_ratio() -> Column:
     """AC over DC power as reported; null unless the array delivers."""
@@ -24,40 +27,35 @@ def was_silent_for(duration: timedelta) -> Column:
     return further_apart_than("previous_date_time", "date_time", duration)
 
 
+@dataclass
 class Evidence:
     """The raw tables as reported, and the passes over the readings that the audits need.
 
-    The summaries are lazy, so a single audit computes only the columns that it uses. Before running
-    many audits call ``compute_once``, and they share five passes instead of making one each.
+    The summaries are lazy, so a single audit computes only the columns that it uses. Audits that
+    run together should share ``checkpointed`` evidence, which makes five passes for all of them.
     """
 
-    def __init__(
-        self,
-        generation: DataFrame,
-        weather: DataFrame,
-        scale_factors: DataFrame,
-        settings: Settings = DEFAULTS,
-        period: Period | None = None,
-    ):
-        self.generation = generation
-        self.weather = weather
-        self.scale_factors = scale_factors
-        self.settings = settings
-        self._period = period
-
-    def compute_once(self) -> "Evidence":
-        """Checkpoint all summaries side by side."""
-        lazy = [self.plants, self.inverters, self.plant_times, self.irregular_steps, self.standstills]
-        self.plants, self.inverters, self.plant_times, self.irregular_steps, self.standstills = (
-            run_together(self.generation.sparkSession, *[partial(checkpoint, rows) for rows in lazy])
-        )
-        self._period = self._period or Period.of(self.plant_times)
-        return self
+    generation: DataFrame
+    weather: DataFrame
+    scale_factors: DataFrame
+    settings: Settings = DEFAULTS
+    given_period: Period | None = None
+
+    def checkpointed(self) -> "Evidence":
+        """A copy with all summaries computed, side by side, and kept."""
+        copy = replace(self)
+
+        def keep(summary: str) -> None:
+            setattr(copy, summary, checkpoint(getattr(self, summary)))
+
+        jobs = [partial(keep, summary) for summary in SUMMARIES]
+        run_together(self.generation.sparkSession, lambda: copy.period, *jobs)
+        return copy
 
     @cached_property
     def period(self) -> Period:
         """The days on which readings are due: those given, or else all that generation spans."""
-        return self._period or Period.of(self.generation)
+        return self.given_period or Period.of(self.generation)
 
     @property
     def n_slots(self) -> int:
@@ -106,7 +104,8 @@ class Evidence:
     @cached_property
     def irregular_steps(self) -> DataFrame:
         """The readings that end a silence or show a lower counter than the one before them."""
-        steps = with_previous(self.generation, INVERTER, ["date_time", "daily_yield", "total_yield"])
+        compared = ["date_time", "daily_yield", "total_yield"]
+        steps = with_previous(self.generation, INVERTER, compared)
         same_day = day_of("previous_date_time") == day_of("date_time")
         return steps.select(
             *READING,

@@ -27,7 +27,10 @@ def power_without_sun(evidence: Evidence) -> DataFrame:
         with_weather(producing, evidence.weather, "inner")
         .where(F.col("irradiation") == 0)
         .groupBy(*PLANT, F.hour("date_time").alias("hour"))
-        .agg(F.sum("producing_rows").alias("n_rows"), rounded(F.max("max_ac"), 1).alias("max_ac_kw"))
+        .agg(
+            F.sum("producing_rows").alias("n_rows"),
+            rounded(F.max("max_ac"), 1).alias("max_ac_kw"),
+        )
     )
 
 

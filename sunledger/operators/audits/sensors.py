@@ -46,7 +46,11 @@ def weather_missing(evidence: Evidence) -> DataFrame:
 
 def weather_ranges(evidence: Evidence) -> DataFrame:
     """The lowest and highest value of each measure per plant, and the count of null irradiation."""
-    measures = {"ambient": "ambient_temperature", "module": "module_temperature", "irr": "irradiation"}
+    measures = {
+        "ambient": "ambient_temperature",
+        "module": "module_temperature",
+        "irr": "irradiation",
+    }
     extremes = [
         extreme
         for short, name in measures.items()

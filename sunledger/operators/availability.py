@@ -7,11 +7,11 @@ possible outage. Anything else, such as a lost link or a null, says nothing and
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.functions.clock import day_of
+from sunledger.functions.clock import Period, day_of
 from sunledger.functions.joins import attach
 from sunledger.operators.cleaning import with_weather
-from sunledger.operators.gaps import outage_readings
-from sunledger.schemas import INVERTER, PLANT, READING
+from sunledger.operators.gaps import POSSIBLE_OUTAGE, expand_gaps, outage_readings
+from sunledger.schemas import INVERTER, PLANT, PLANT_TIME, READING
 from sunledger.settings import DEFAULTS, Settings
 
 INTERVAL_COLUMNS = [*READING, "irradiation", "module_temperature", "ac_power"]
@@ -31,7 +31,9 @@ def sunny_outages(gaps: DataFrame, weather: DataFrame, settings: Settings = DEFA
     return silent.where(is_sunny(settings)).select(*INTERVAL_COLUMNS)
 
 
-def sunny_intervals(clean: DataFrame, outages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def sunny_intervals(
+    clean: DataFrame, outages: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """All sunny readings together with the ``sunny_outages``, which are marked ``from_gap``."""
     reported = clean.where(is_sunny(settings)).select(*INTERVAL_COLUMNS)
     return reported.withColumn("from_gap", F.lit(False)).unionByName(
@@ -54,26 +56,34 @@ def daily_availability(intervals: DataFrame) -> DataFrame:
 
 
 def interval_status(
-    generation: DataFrame, gaps: DataFrame, weather: DataFrame, settings: Settings = DEFAULTS
+    generation: DataFrame,
+    gaps: DataFrame,
+    weather: DataFrame,
+    period: Period,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The state of every inverter at every sunny weather reading of its plant.
 
-    This is the audit trail behind the counts, with the excluded intervals spelled out. The sunny
-    times travel as one array per plant and day, and become rows only beside their inverter.
+    This is the audit trail behind the counts, with the excluded intervals spelled out. Every slot
+    of the period is either a reading or part of one of its ``gaps``, so inverters are paired with
+    times only for the few weather readings that lie outside those slots.
     """
-    sunny_days = (
-        weather.where(is_sunny(settings))
-        .groupBy(*PLANT, day_of())
-        .agg(F.collect_list("date_time").alias("times"))
-    )
+    sunny = weather.where(is_sunny(settings)).select(*PLANT_TIME)
+    reported = generation.select(*READING, "ac_power")
+    was_down = F.when(F.col("classification") == POSSIBLE_OUTAGE, 0.0)
+    missing = expand_gaps(gaps, settings).select(*READING, was_down.alias("ac_power"))
+    on_record = reported.unionByName(missing).join(sunny, PLANT_TIME, "left_semi")
+
+    is_no_slot = ~(settings.grid.is_on_grid("date_time") & period.contains("date_time"))
     inverters = generation.select(*INVERTER).distinct()
-    due = attach(inverters, sunny_days, PLANT).select(
-        *INVERTER, F.explode("times").alias("date_time")
+    never_due = attach(inverters, sunny.where(is_no_slot), PLANT).join(
+        reported.where(is_no_slot), READING, "left_anti"
     )
-    output = generation.select(*READING, "ac_power").unionByName(outage_readings(gaps, settings))
+
     state = (
         F.when(F.col("ac_power") > 0, "up")
         .when(F.col("ac_power") == 0, "down")
         .otherwise("excluded")
     )
-    return due.join(output, READING, "left").select(*READING, state.alias("state"))
+    intervals = on_record.unionByName(never_due, allowMissingColumns=True)
+    return intervals.select(*READING, state.alias("state"))

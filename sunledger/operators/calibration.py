@@ -95,8 +95,9 @@ def _improve_gamma(inverters: DataFrame, spacing: float) -> DataFrame:
     slope = F.sum(capacity * (t2 - capacity * drift))
     curvature = F.sum(capacity * capacity * (s22 - F.try_divide(drift * drift, _shape_norm())))
     step = F.when(curvature > 0, clamp(slope / curvature, -spacing, spacing)).otherwise(0.0)
+    trials = F.sequence(F.lit(-GAMMA_STEPS), F.lit(GAMMA_STEPS))
     return (
-        inverters.withColumn("trial", F.explode(F.sequence(F.lit(-GAMMA_STEPS), F.lit(GAMMA_STEPS))))
+        inverters.withColumn("trial", F.explode(trials))
         .withColumn("gamma", clamp(gamma + F.col("trial") * spacing, *GAMMA_RANGE))
         .withColumn("capacity", _best_capacity())
         .groupBy(*PLANT, "trial", "gamma")

@@ -57,7 +57,8 @@ def rescale_dc(readings: DataFrame, scale_factors: DataFrame) -> DataFrame:
         "dc_power": F.col("dc_power") / F.coalesce(factor, F.lit(1.0)),
         "flag_dc_rescaled": factor.isNotNull(),
     }
-    return attach(readings, scale_factors, PLANT, "left").withColumns(corrected).drop("scale_factor")
+    listed = attach(readings, scale_factors, PLANT, "left")
+    return listed.withColumns(corrected).drop("scale_factor")
 
 
 def flag_counter_faults(readings: DataFrame) -> DataFrame:

@@ -199,6 +199,7 @@ def _running_faults(history: DataFrame, signatures: Signatures) -> DataFrame:
 def _evidence_by_cause() -> dict[str, Column]:
     """For each cause, the observation behind it as a sentence."""
     say = F.format_string
+    step, best = 100 * F.col("step_depth"), 100 * F.col("best")
     return {
         "dead_inverter": say("no output in %.1f sunny hours, nor at any other time", "hours_alone"),
         "grid_outage": say("down for %.1f sunny hours along with its plant", "hours_together"),
@@ -211,10 +212,8 @@ def _evidence_by_cause() -> dict[str, Column]:
         ),
         "sensor_fault": say("the plant's inverters shifted together on %d days", "shifted_days"),
         "soiling": say("the level sinks by %.1f points a day", 100 * F.col("soiling_rate")),
-        "failed_strings": say(
-            "%.0f points below its own best level on %d days", 100 * F.col("step_depth"), "step_days"
-        ),
-        "weak_array": say("reaches only %.0f%% of the standard on its best days", 100 * F.col("best")),
+        "failed_strings": say("%.0f points below its own best level on %d days", step, "step_days"),
+        "weak_array": say("reaches only %.0f%% of the standard on its best days", best),
     }
 
 

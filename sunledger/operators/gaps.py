@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.functions.clock import Grid, Period, further_apart_than, to_micros
+from sunledger.functions.joins import attach
 from sunledger.functions.series import missing_runs, with_previous
 from sunledger.schemas import INVERTER, PLANT, PLANT_TIME, READING
 from sunledger.settings import DEFAULTS, Settings
@@ -36,10 +37,11 @@ def missing_intervals(
     """Every slot of the period that an inverter left empty, marked plant-wide and daylight."""
     grid = settings.grid
     missing = grid.expand(missing_runs(generation, INVERTER, grid, period))
-    reported = generation.select(*PLANT_TIME).distinct().withColumn("reported", F.lit(True))
-    return missing.join(reported, PLANT_TIME, "left").select(
+    plant_silences = missing_runs(generation.select(*PLANT_TIME).distinct(), PLANT, grid, period)
+    silent = grid.expand(plant_silences).select(*PLANT_TIME, F.lit(True).alias("is_silent"))
+    return attach(missing, silent, PLANT_TIME, "left").select(
         *READING,
-        F.col("reported").isNull().alias("plant_wide"),
+        F.col("is_silent").isNotNull().alias("plant_wide"),
         grid.is_daylight("date_time").alias("daylight"),
     )
 
@@ -98,9 +100,8 @@ def _numbered_plant_slots(generation: DataFrame, period: Period, grid: Grid) ->
     reported = (
         generation.groupBy(*PLANT_TIME)
         .agg(F.max("date_time").alias("time"))
-        .where(grid.is_on_grid("time"))
+        .where(grid.is_on_grid("time") & period.contains("time"))
         .select(*PLANT, grid.slot_at(to_micros("time")).alias("slot"))
-        .where(F.col("slot").between(slots.start, slots.stop - 1))
     )
     ends = generation.select(*PLANT).distinct().withColumn("slot", F.lit(slots.stop))
     in_time = Window.partitionBy(*PLANT).orderBy("slot")

@@ -64,7 +64,9 @@ def inverter_efficiency(output: DataFrame) -> DataFrame:
     return output.where(F.col("converted_dc") > 0).groupBy(*INVERTER).agg(efficiency())
 
 
-def inverter_days(output: DataFrame, insolation: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def inverter_days(
+    output: DataFrame, insolation: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Set ``daily_output`` beside the day's sunlight, and mark the days that are valid for PR."""
     is_complete = (completeness("n_readings", settings) >= settings.day_completeness) & (
         completeness("n_weather", settings) >= settings.day_completeness

@@ -125,9 +125,9 @@ def model_validation(
         scored("regression", regression_prediction(settings), F.max(gamma_estimate())),
     )
     test_rows = attach(healthy.select("*", day_of()), fits, PLANT_DAY)
+    dates = F.sort_array(F.collect_list("day")).cast("array<string>")
     listed_days = fits.groupBy(*PLANT).agg(
-        F.count("*").alias("n_test_days"),
-        F.concat_ws(",", F.sort_array(F.collect_list("day")).cast("array<string>")).alias("test_days"),
+        F.count("*").alias("n_test_days"), F.concat_ws(",", dates).alias("test_days")
     )
     return (
         test_rows.groupBy(*PLANT)

@@ -88,8 +88,8 @@ def inverter_ranking(kpi_inverter: DataFrame) -> DataFrame:
 def bottom_inverters(kpis: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each plant's inverters with the lowest PR, worst first."""
     rated = kpis.where(F.col("pr").isNotNull())
-    worst = first_per_group(rated, PLANT, weakest_first(), settings.bottom_inverters, "worst_position")
-    return worst.select(
+    k = settings.bottom_inverters
+    return first_per_group(rated, PLANT, weakest_first(), k, "worst_position").select(
         *PLANT,
         "worst_position",
         "source_key",
@@ -174,12 +174,13 @@ def top_loss_inverters(losses: DataFrame, k: int = 10) -> DataFrame:
     ]
     order = ["negated_loss", *INVERTER]
     top = losses.withColumn("negated_loss", -comparable("total_loss_mwh")).orderBy(*order).limit(k)
+    shown = [rounded(name, 2) for name in figures]
     in_order = F.sort_array(F.collect_list(F.struct(*order, *figures, "sustained_days")))
     return (
         top.agg(in_order.alias("top"))
         .select(F.posexplode("top").alias("index", "inverter"))
         .select((F.col("index") + 1).cast("long").alias("loss_position"), "inverter.*")
-        .select("loss_position", *INVERTER, *[rounded(name, 2) for name in figures], "sustained_days")
+        .select("loss_position", *INVERTER, *shown, "sustained_days")
     )
 
 

@@ -8,16 +8,19 @@ from pyspark.sql import DataFrame
 from sunledger.concurrency import run_together
 from sunledger.operators.audits import POST_LOAD_AUDITS, Evidence
 from sunledger.plans.summaries import table_sizes
+from sunledger.scratch import temporary_checkpoints
 from sunledger.sources.tables import Warehouse
 
 
 def run_audits(evidence: Evidence, warehouse: Warehouse) -> DataFrame:
     """Replace each audit's stored report, and list how many rows and plants each has."""
 
-    def store(audit: Callable[[Evidence], DataFrame]) -> str:
-        warehouse.table(audit.__name__).replace(audit(evidence))
+    def store(audit: Callable[[Evidence], DataFrame], shared: Evidence) -> str:
+        warehouse.table(audit.__name__).replace(audit(shared))
         return audit.__name__
 
-    evidence.compute_once()
-    names = run_together(warehouse.spark, *[partial(store, audit) for audit in POST_LOAD_AUDITS])
+    with temporary_checkpoints():
+        shared = evidence.checkpointed()
+        jobs = [partial(store, audit, shared) for audit in POST_LOAD_AUDITS]
+        names = run_together(warehouse.spark, *jobs)
     return table_sizes(warehouse, names, "report")

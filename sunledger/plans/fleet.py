@@ -22,7 +22,8 @@ RAW_TABLES = ["generation", "weather", "dc_scale_factors"]
 class Fleet:
     """Ask for any derived table, and only what it needs is computed, straight from the raw tables.
 
-    Results that several steps read are checkpointed on first use. To keep tables for later sessions, run the jobs in ``plans.stages``.
+    Results that several steps read are checkpointed on first use. To keep tables for later
+    sessions, run the jobs in ``plans.stages``.
     """
 
     generation: DataFrame
@@ -31,7 +32,9 @@ class Fleet:
     settings: Settings = DEFAULTS
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> "Fleet":
+    def from_folder(
+        cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    ) -> "Fleet":
         return cls(*[read_input(spark, data_dir, name) for name in RAW_TABLES], settings)
 
     @property
@@ -116,8 +119,8 @@ class Fleet:
 
     @computed_once
     def kpi_daily(self) -> DataFrame:
-        days, uptime, plants = self._together("inverter_days", "daily_availability", "plant_capacity")
-        return kpis.kpi_daily(days, uptime, plants, self.settings)
+        parts = self._together("inverter_days", "daily_availability", "plant_capacity")
+        return kpis.kpi_daily(*parts, self.settings)
 
     @computed_once
     def inverter_yields(self) -> DataFrame:

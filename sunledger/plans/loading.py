@@ -8,9 +8,10 @@ from sunledger.concurrency import run_together
 from sunledger.plans.fleet import Fleet
 from sunledger.plans.stages import run_stages
 from sunledger.plans.summaries import load_report, plant_summary
-from sunledger.schemas import GENERATION, TELEMETRY_TABLES, WEATHER
+from sunledger.schemas import GENERATION, TELEMETRY_TABLES, WEATHER, TelemetryTable
+from sunledger.scratch import temporary_checkpoints
 from sunledger.settings import DEFAULTS, Settings
-from sunledger.sources.deliveries import read_delivery
+from sunledger.sources.deliveries import Delivery, read_delivery
 from sunledger.sources.tables import Warehouse
 
 
@@ -19,15 +20,14 @@ def load_files(folder: str, manifest: DataFrame, warehouse: Warehouse) -> DataFr
 
     The report is stored too, as ``load_report``.
     """
-    delivery = read_delivery(folder, manifest)
-    run_together(
-        warehouse.spark,
-        *[
-            partial(warehouse.table(table.name, "date_time").replace, delivery.accepted(table))
-            for table in TELEMETRY_TABLES
-        ],
-    )
-    return warehouse.table("load_report").replace(load_report(delivery.files, warehouse))
+
+    def store(table: TelemetryTable, delivery: Delivery) -> None:
+        warehouse.table(table.name, "date_time").replace(delivery.accepted(table))
+
+    with temporary_checkpoints():
+        delivery = read_delivery(folder, manifest)
+        run_together(warehouse.spark, *[partial(store, t, delivery) for t in TELEMETRY_TABLES])
+        return warehouse.table("load_report").replace(load_report(delivery.files, warehouse))
 
 
 def stored_fleet(
@@ -53,5 +53,6 @@ def analyse_files(
 ) -> DataFrame:
     """Load the files, run all stages on them and give one result line per plant."""
     load_files(folder, manifest, warehouse)
-    run_stages(stored_fleet(warehouse, scale_factors, settings), warehouse, stored_version(warehouse))
+    fleet = stored_fleet(warehouse, scale_factors, settings)
+    run_stages(fleet, warehouse, stored_version(warehouse))
     return plant_summary(warehouse)

@@ -13,9 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from sunledger.concurrency import run_together
-from sunledger.operators import availability, capacity, kpis, losses, models
+from sunledger.operators import availability, capacity, cleaning, gaps, kpis, losses, models
 from sunledger.plans.fleet import Fleet
-from sunledger.scratch import checkpoint
+from sunledger.scratch import checkpoint, temporary_checkpoints
 from sunledger.sources.tables import Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -40,11 +40,16 @@ class Stage:
 
 
 def _validate(fleet: Fleet, warehouse: Warehouse, store: Store) -> None:
-    run_together(
-        warehouse.spark,
-        lambda: store("generation_clean", fleet.generation_clean),
-        lambda: store("data_gaps", fleet.data_gaps),
-    )
+    generation, settings = fleet.generation, fleet.settings
+
+    def clean() -> None:
+        rows = cleaning.generation_clean(generation, fleet.weather, fleet.scale_factors, settings)
+        store("generation_clean", rows)
+
+    def find_gaps() -> None:
+        store("data_gaps", gaps.data_gaps(generation, fleet.period, settings))
+
+    run_together(warehouse.spark, clean, find_gaps)
 
 
 def _sunny_intervals(fleet: Fleet, warehouse: Warehouse) -> DataFrame:
@@ -54,11 +59,12 @@ def _sunny_intervals(fleet: Fleet, warehouse: Warehouse) -> DataFrame:
 
 def _compute_kpis(fleet: Fleet, warehouse: Warehouse, store: Store) -> None:
     settings, clean = fleet.settings, warehouse.read("generation_clean")
+    output = kpis.daily_output(clean, settings)
     insolation = kpis.daily_insolation(fleet.weather, settings)
     own, days, uptime = run_together(
         warehouse.spark,
         lambda: checkpoint(capacity.own_capacity(clean, settings)),
-        lambda: checkpoint(kpis.inverter_days(kpis.daily_output(clean, settings), insolation, settings)),
+        lambda: checkpoint(kpis.inverter_days(output, insolation, settings)),
         lambda: checkpoint(availability.daily_availability(_sunny_intervals(fleet, warehouse))),
     )
     plants = capacity.plant_capacity(own)
@@ -135,13 +141,14 @@ def run_stage(
         return stored
 
     log.info("Running stage %s", stage.name)
-    stage.build(fleet, warehouse, store)
+    with temporary_checkpoints():
+        stage.build(fleet, warehouse, store)
     return True
 
 
 def run_stages(
     fleet: Fleet, warehouse: Warehouse, input_version: str | None = None, last: Stage = LOSSES
 ) -> list[str]:
-    """Run the stages from the first unfinished one up to ``last``. Returns the names of those run."""
+    """Run the stages from the first unfinished one up to ``last``, and return their names."""
     wanted = STAGES[: STAGES.index(last) + 1]
     return [stage.name for stage in wanted if run_stage(stage, fleet, warehouse, input_version)]

@@ -29,8 +29,8 @@ def table_sizes(warehouse: Warehouse, names: list[str], label: str = "table_name
 
 
 def _gap_totals(warehouse: Warehouse) -> DataFrame:
-    gaps = warehouse.read("data_gaps").groupBy(*PLANT)
-    return gaps.agg(F.count("*").alias("gap_events"), F.sum("n_intervals").alias("missing_intervals"))
+    totals = [F.count("*").alias("gap_events"), F.sum("n_intervals").alias("missing_intervals")]
+    return warehouse.read("data_gaps").groupBy(*PLANT).agg(*totals)
 
 
 def validation_summary(warehouse: Warehouse) -> DataFrame:
@@ -68,7 +68,7 @@ def plant_summary(warehouse: Warehouse) -> DataFrame:
         *PLANT, F.col("n_rows").alias("n_readings"), F.col("clean_rows").alias("clean_readings")
     )
     figures = warehouse.read("kpi_plant").select(*PLANT, "capacity_mwp", "pr", "availability")
-    energies = [F.sum(name).alias(name) for name in ("expected_mwh", "actual_mwh", "total_loss_mwh")]
+    energies = [F.sum(mwh).alias(mwh) for mwh in ("expected_mwh", "actual_mwh", "total_loss_mwh")]
     return (
         readings.join(_gap_totals(warehouse).drop("missing_intervals"), PLANT, "left")
         .fillna(0, "gap_events")

@@ -4,5 +4,5 @@ The data folder holds the input tables as ``<name>.parquet``. Entry points that
 an ``output_dir`` too, and use a new scratch folder without one. For other settings or other
 sources, use ``Fleet`` and the operators directly.
 
-``sql/`` states the same results in plain SQL, as a readable definition that the tests check against.
+``sql/`` states the same results in plain SQL, as readable definitions for the tests to check.
 """

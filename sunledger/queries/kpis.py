@@ -24,7 +24,9 @@ def inverter_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
 def interval_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sunny interval of every inverter as up, down or excluded."""
     fleet = Fleet.from_folder(spark, data_dir)
-    return availability.interval_status(fleet.generation, fleet.inner_gaps, fleet.weather)
+    return availability.interval_status(
+        fleet.generation, fleet.gap_events, fleet.weather, fleet.period
+    )
 
 
 def daily_availability(spark: SparkSession, data_dir: str) -> DataFrame:

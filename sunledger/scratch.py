@@ -2,9 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sunledger.files import Location
+
+_made_in_this_block: ContextVar[list[Location] | None] = ContextVar("checkpoints", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path under the folder that the cluster names in ``spark.checkpoint.dir``.
@@ -31,4 +38,22 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark, "checkpoint")
     rows.write.parquet(path)
+    if (made := _made_in_this_block.get()) is not None:
+        made.append(Location(spark, path))
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary_checkpoints() -> Iterator[None]:
+    """Remove the checkpoints made inside the block, and nothing else, when it ends.
+
+    Use it around work whose results are stored by then, such as a stage or a micro-batch.
+    """
+    made: list[Location] = []
+    token = _made_in_this_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_this_block.reset(token)
+        for folder in made:
+            folder.remove()

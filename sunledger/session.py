@@ -1,6 +1,5 @@
 """A Spark session with settings that suit this library. Any other session works too."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 SUGGESTED_CONF = {
@@ -16,7 +15,5 @@ SUGGESTED_CONF = {
 
 def build_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Leave ``master`` out when ``spark-submit`` names the cluster."""
-    wanted = SparkConf().setAppName("sunledger").setAll(list((SUGGESTED_CONF | (conf or {})).items()))
-    if master:
-        wanted.setMaster(master)
-    return SparkSession.builder.config(conf=wanted).getOrCreate()
+    builder = SparkSession.builder.appName("sunledger").config(map=SUGGESTED_CONF | (conf or {}))
+    return (builder.master(master) if master else builder).getOrCreate()

@@ -41,7 +41,8 @@ def split_fields(line: Column) -> Column:
         return F.when(is_quoted, inside).otherwise(field)
 
     as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD_AND_COMMA))
-    return F.when(line.contains('"'), F.transform(as_written, unquote)).otherwise(F.split(line, ","))
+    unquoted = F.transform(as_written, unquote)
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
 
 
 def time_layout(time_format: Column) -> Column:
@@ -95,12 +96,13 @@ def _file_layouts(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     )
     # The intersection drops unknown names and repeats alike.
     is_usable = F.size(F.array_intersect(names, known)) == F.array_size(names)
+    places = F.transform(known, lambda name: F.array_position(names, name).cast("int") - 1)
     return manifest.join(headers, "file_id", "left").select(
         "file_id",
         "target_table",
         holds(is_usable).alias("header_is_usable"),
         F.array_size(names).alias("n_names"),
-        F.transform(known, lambda name: F.array_position(names, name).cast("int") - 1).alias("places"),
+        places.alias("places"),
         time_layout(F.col("time_format")).alias("time_layout"),
     )
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from sunledger.functions.clock import Period
 from sunledger.schemas import TelemetryTable
@@ -29,16 +30,12 @@ class Database:
     max_connections: int = 16
     batch_size: int = 10_000
 
-    def read_telemetry(self, spark: SparkSession, table: TelemetryTable, period: Period) -> DataFrame:
+    def read(self, spark: SparkSession, table: TelemetryTable, period: Period) -> DataFrame:
         """A raw table's readings of a period, fetched day by day over parallel connections."""
-        rows = spark.read.jdbc(
-            self.url,
-            table.name,
-            predicates=day_predicates(period),
-            properties={"preferTimestampNTZ": "true", "fetchsize": str(self.batch_size)}
-            | self.properties,
-        )
-        return rows.coalesce(self.max_connections).to(spark.createDataFrame([], table.schema).schema)
+        reader = spark.read.options(preferTimestampNTZ=True, fetchsize=self.batch_size)
+        days = day_predicates(period)
+        rows = reader.jdbc(self.url, table.name, predicates=days, properties=self.properties)
+        return rows.coalesce(self.max_connections).to(StructType.fromDDL(table.schema))
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the content of a database table, in batched inserts."""

@@ -42,8 +42,8 @@ def stream_arrivals(spark: SparkSession, folder: str, max_files: int = 100_000)
 
 def read_arrivals(batch: DataFrame) -> DataFrame:
     """``read_landed`` for one batch of ``stream_arrivals``, which has at most ``max_files``."""
-    paths = [row.path for row in batch.distinct().collect()]
-    return read_landed(batch.sparkSession, [PATTERN_CHARACTER.sub(r"\\\g<0>", path) for path in paths])
+    escaped = [PATTERN_CHARACTER.sub(r"\\\g<0>", row.path) for row in batch.distinct().collect()]
+    return read_landed(batch.sparkSession, escaped)
 
 
 def number_lines(text: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -58,7 +58,8 @@ def number_lines(text: DataFrame, manifest: DataFrame) -> DataFrame:
     # Serial numbers run on through each block, and the checkpoint fixes them for both readers.
     lines = checkpoint(text.withColumn("serial", F.monotonically_increasing_id()))
     block = ["landed_as", "block"]
-    lines_before = F.sum("size").over(Window.partitionBy("landed_as").orderBy("block")) - F.col("size")
+    in_file_order = Window.partitionBy("landed_as").orderBy("block")
+    lines_before = F.sum("size").over(in_file_order) - F.col("size")
     blocks = (
         lines.groupBy(*block)
         .agg(F.count("*").alias("size"), F.min("serial").alias("first_serial"))

@@ -77,6 +77,8 @@ class Table:
 
     def days_of(self, rows: DataFrame) -> list[str]:
         """The days of this table into which ``rows`` fall."""
+        if self.dated_by is None:
+            return [UNDATED]
         return [row.day for row in rows.select(self._day().alias("day")).distinct().collect()]
 
     def folders(self, days: Iterable[str] | None = None) -> list[str]:
@@ -165,8 +167,6 @@ class Table:
         return sorted(f"{self.path}/{folder}" for folder in found if folder not in in_use)
 
     def _day(self) -> Column:
-        if self.dated_by is None:
-            return F.lit(UNDATED)
         return F.coalesce(F.col(self.dated_by).cast("date").cast("string"), F.lit(UNDATED))
 
     def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:

@@ -6,37 +6,24 @@ from pyspark.sql import functions as F
 from sunledger.concurrency import run_together
 from sunledger.functions.clock import day_of
 from sunledger.functions.series import with_previous
-from sunledger.schemas import INVERTER, READING
+from sunledger.schemas import INVERTER, INVERTER_DAY, READING
+from sunledger.scratch import checkpoint
 from sunledger.sources.tables import Warehouse
 
 HISTORY_COLUMNS = [*READING, "total_yield"]
 
 
-def _day_edges(readings: DataFrame) -> DataFrame:
-    """The first and the last reading of each inverter and day."""
-    first = F.struct(
-        F.min("date_time").alias("date_time"),
-        F.min_by("total_yield", "date_time").alias("total_yield"),
-    )
-    last = F.struct(
-        F.max("date_time").alias("date_time"),
-        F.max_by("total_yield", "date_time").alias("total_yield"),
-    )
-    edges = readings.groupBy(*INVERTER, day_of()).agg(F.array(first, last).alias("edges"))
-    return edges.select(*INVERTER, F.inline(F.array_distinct("edges")))
-
-
 class ReadingHistory:
-    """All readings by day, and beside them only the first and last of each inverter-day.
+    """All readings by day, and an index of each inverter's latest reading and days with readings.
 
-    A new reading's neighbour is either on its own day or at the edge of another. A batch thus
-    reads its own days in full and two rows per inverter of the others, however late it is.
+    A reading that comes in order needs only the index. For a late one the index names the three
+    days on which its neighbours can lie, so a batch never reads more as the history grows.
     """
 
     def __init__(self, warehouse: Warehouse, name: str):
         self._spark = warehouse.spark
         self._readings = warehouse.table(f"{name}_history", "date_time")
-        self._edges = warehouse.table(f"{name}_day_edges", "date_time")
+        self._index = warehouse.table(f"{name}_index")
 
     def changed_steps(self, new: DataFrame) -> DataFrame:
         """The readings that are new or now follow a new one, each with its predecessor.
@@ -44,26 +31,52 @@ class ReadingHistory:
         Call this before ``record``.
         """
         timeline = new.withColumn("is_new", F.lit(True))
-        if self._readings.exists():
-            days = self._readings.days_of(new)
-            other_days = self._edges.version.folders.keys() - days
-            known = self._readings.read(days).unionByName(self._edges.read(other_days))
-            timeline = timeline.unionByName(known.withColumn("is_new", F.lit(False)))
+        if self._index.exists():
+            timeline = timeline.unionByName(self._around(new).withColumn("is_new", F.lit(False)))
         steps = with_previous(timeline, INVERTER, ["date_time", "total_yield", "is_new"])
         return steps.where(F.col("is_new") | F.col("previous_is_new"))
 
     def last_readings(self, new: DataFrame) -> DataFrame:
         """The time of every inverter's latest reading so far, ``new`` included."""
-        seen = self._edges.read_or_empty(new).unionByName(new)
+        seen = self._index.read_or_empty(new).select(*HISTORY_COLUMNS).unionByName(new)
         return seen.groupBy(*INVERTER).agg(F.max("date_time").alias("date_time"))
 
     def record(self, new: DataFrame, label: str) -> None:
-        def widen(stored: DataFrame, added: DataFrame) -> DataFrame:
-            return _day_edges(stored.unionByName(added))
+        latest = [
+            F.max("date_time").alias("date_time"),
+            F.max_by("total_yield", "date_time").alias("total_yield"),
+        ]
+        by_day = new.groupBy(*INVERTER, day_of()).agg(*latest)
+        entries = by_day.select(*HISTORY_COLUMNS, F.array("day").alias("days"))
+        all_days = F.array_distinct(F.flatten(F.collect_list("days"))).alias("days")
+
+        def extend(stored: DataFrame, added: DataFrame) -> DataFrame:
+            return stored.unionByName(added).groupBy(*INVERTER).agg(*latest, all_days)
 
         run_together(
             self._spark,
             lambda: self._readings.append(new, label),
-            lambda: self._edges.merge(new, widen, label),
+            lambda: self._index.merge(entries, extend, label),
         )
         self._readings.compact()
+
+    def _around(self, new: DataFrame) -> DataFrame:
+        """Earlier readings that include the neighbours of all new ones."""
+        index, day = self._index.read(), F.col("day")
+        near_days = F.array(
+            F.array_max(F.filter("days", lambda other: other < day)),
+            day,
+            F.array_min(F.filter("days", lambda other: other > day)),
+        )
+        wanted = checkpoint(
+            new.groupBy(*INVERTER, day_of())
+            .agg(F.min("date_time").alias("earliest_new"))
+            .join(index, INVERTER)
+            .where(F.col("earliest_new") < F.col("date_time"))
+            .select(*INVERTER, F.explode(F.array_compact(near_days)).alias("day"))
+        )
+        days = self._readings.days_of(wanted.withColumnRenamed("day", "date_time"))
+        near_late_ones = (
+            self._readings.read(days).select("*", day_of()).join(wanted, INVERTER_DAY, "left_semi")
+        )
+        return index.select(*HISTORY_COLUMNS).unionByName(near_late_ones.drop("day")).distinct()

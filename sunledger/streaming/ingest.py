@@ -12,7 +12,7 @@ from sunledger.functions.joins import attach
 from sunledger.operators.constraints import has_valid_key
 from sunledger.operators.feed import latest_readings
 from sunledger.plans.upserts import quarantine
-from sunledger.schemas import TELEMETRY_TABLES
+from sunledger.schemas import READING, TELEMETRY_TABLES
 from sunledger.scratch import checkpoint
 from sunledger.sources.csv_lines import LOAD_KEY, device_of, parse_lines
 from sunledger.sources.deliveries import FILE, OVERLAP, screen_files
@@ -25,11 +25,13 @@ DELIVERED_FILES = "delivered_files"
 
 
 def follow_feed(feed: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Keep each reading's latest valid message in ``latest_readings``, and quarantine the invalid."""
+    """Keep each reading's latest valid message in ``latest_readings``; quarantine the invalid."""
     table = warehouse.table(LATEST_READINGS, "date_time")
 
     def keep_latest(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return latest_readings(stored.unionByName(new))
+        keys = new.select(*READING).distinct()
+        contested = stored.join(keys, READING, "left_semi").unionByName(new)
+        return latest_readings(contested).unionByName(stored.join(keys, READING, "left_anti"))
 
     def apply_batch(batch: DataFrame, label: str) -> None:
         run_together(
@@ -63,10 +65,9 @@ class _FileLoader:
                 {"target_table": F.lit(name), "device": device_of(F.lit(name))}
             )
             parts.append(keyed.select(*LOAD_KEY, *FILE))
+        keys = reduce(DataFrame.unionByName, parts)
         # After a stop in mid-batch some of this batch's own rows may be stored already.
-        return attach(
-            reduce(DataFrame.unionByName, parts), files.select(*FILE), FILE, "left_anti", "date_time"
-        )
+        return attach(keys, files.select(*FILE), FILE, "left_anti", spread_by="date_time")
 
     def apply_batch(self, arrivals: DataFrame, label: str) -> None:
         manifest = self._read_manifest()

@@ -19,7 +19,10 @@ HOURLY_PERFORMANCE = "hourly_performance"
 
 
 def follow_daily_energy(
-    readings: DataFrame, warehouse: Warehouse, settings: Settings = DEFAULTS, every: str | None = None
+    readings: DataFrame,
+    warehouse: Warehouse,
+    settings: Settings = DEFAULTS,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep each inverter's energy and completeness per day in the table ``live_daily_energy``."""
     table = warehouse.table(DAILY_ENERGY, "day")
@@ -86,8 +89,7 @@ def follow_hourly_performance(
     table = warehouse.table(HOURLY_PERFORMANCE, "hour_start")
 
     def apply_batch(batch: DataFrame, label: str) -> None:
-        period = Period.of(batch)
-        weather_then = weather.where(day_of().between(period.first_day, period.last_day))
+        weather_then = weather.where(Period.of(batch).contains("date_time"))
         constants = warehouse.read("kpi_plant").select(*PLANT, *MODEL_CONSTANTS)
         modelled = with_expected_kw(with_weather(batch, weather_then, "inner"), constants, settings)
         table.merge(checkpoint(_hourly_sums(modelled, settings)), _add_hours, label)

@@ -99,7 +99,7 @@ def _feed(generation: list[tuple]):
     readings = [
         *resent,
         *[(*row[:3], 1.0, None, math.nan, 2.0) for row in resent[:8]],
-        *[(time, BUSY, "patchy", 9.0, rng.choice([8.0, math.nan, None]), 1.0, 2.0) for time in late],
+        *[(t, BUSY, "patchy", 9.0, rng.choice([8.0, math.nan, None]), 1.0, 2.0) for t in late],
         *[(START, 99, "\U0001f31e" * 15, 1.0, float(version), 1.0, 1.0) for version in range(40)],
         (None, None, None, 1.0, 1.0, 1.0, 1.0),
         (None, BUSY, "x" * 16, 1.0, math.nan, 1.0, 1.0),
@@ -111,9 +111,8 @@ def _feed(generation: list[tuple]):
 
 
 def awkward_tables() -> dict[str, list[tuple]]:
-    generation = [
-        row for plant, labels in LABELS.items() for label in labels for row in _inverter(plant, label)
-    ]
+    inverters = [(plant, label) for plant, labels in LABELS.items() for label in labels]
+    generation = [row for inverter in inverters for row in _inverter(*inverter)]
     with_sensor = sorted({*LABELS, NO_INVERTERS} - {NO_WEATHER})
     price_hours = [*range(34, 60), *range(130, 150)]
     return {

@@ -7,6 +7,7 @@ from tests.frames import frame
 
 ISO, DAY_FIRST = "%Y-%m-%d %H:%M:%S", "%d-%m-%Y %H:%M"
 HEADER = "DATE_TIME,PLANT_ID,SOURCE_KEY,DC_POWER,AC_POWER,DAILY_YIELD,TOTAL_YIELD"
+KEYS = "plant_id,date_time,source_key"
 
 
 def readings(*hours: int) -> list[str]:
@@ -35,8 +36,8 @@ FILES = [
             "A,.5,7,01-04-2025 01:00",
         ],
     ),
-    ("sun.csv", "weather", ISO, ["plant_id,date_time,source_key,irradiation", "7,2025-04-01 01:00:00,a,-1"]),
-    ("other sensor.csv", "weather", ISO, ["plant_id,date_time,source_key", "7,2025-04-01 01:00:00,b"]),
+    ("sun.csv", "weather", ISO, [f"{KEYS},irradiation", "7,2025-04-01 01:00:00,a,-1"]),
+    ("other sensor.csv", "weather", ISO, [KEYS, "7,2025-04-01 01:00:00,b"]),
     ("wrong table.csv", "weather", ISO, readings(9)),
     ("repeated column.csv", "generation", ISO, [f"{HEADER},ac_power", *readings(9)[1:]]),
     ("blank header.csv", "generation", ISO, ["", *readings(9)]),

@@ -42,9 +42,7 @@ def test_rounding_goes_away_from_zero_and_ignores_summation_noise(spark):
 
 def test_clock_arithmetic_ignores_daylight_saving(spark):
     rows = frame(spark, "a timestamp_ntz, b timestamp_ntz", [(at("01:45"), at("02:30:00.9"))])
-    assert tuples(rows.select(seconds_between("a", "b").alias("s"), hour_start("b").alias("h"))) == [
-        (2700, at("02:00"))
-    ]
+    assert rows.select(seconds_between("a", "b"), hour_start("b")).first() == (2700, at("02:00"))
     slots = time_grid(spark, Period(MIDNIGHT.date(), MIDNIGHT.date()), Grid())
     assert tuples(slots) == [(MIDNIGHT + n * SLOT,) for n in range(96)]
 
@@ -63,13 +61,15 @@ def test_slots_must_divide_a_day():
 
 @settings(max_examples=6, deadline=None, database=None, derandomize=True)
 @given(
-    devices=st.lists(st.sets(st.integers(-10, 155), min_size=1, max_size=90), min_size=6, max_size=9),
+    devices=st.lists(
+        st.sets(st.integers(-10, 155), min_size=1, max_size=90), min_size=6, max_size=9
+    ),
     first_day=st.sampled_from([date(1969, 12, 31), MIDNIGHT.date()]),
 )
 def test_missing_runs_equal_a_walk_over_every_slot(spark, devices, first_day):
     grid = Grid(slot_minutes=60, daylight_start=time(5, 30), daylight_end=time(19, 10))
     start, step = datetime.combine(first_day, time()), timedelta(minutes=20)
-    rows = [(n, start + tick * step, float(tick)) for n, ticks in enumerate(devices) for tick in ticks]
+    rows = [(n, start + t * step, float(t)) for n, ticks in enumerate(devices) for t in ticks]
     readings = frame(spark, "device bigint, date_time timestamp_ntz, tick double", rows)
     period = Period(first_day, first_day + timedelta(days=1))
     runs = missing_runs(readings, ["device"], grid, period, bracket=F.col("tick"))
@@ -130,7 +130,8 @@ def test_positions_have_no_holes(any_spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_attach_equals_a_plain_join(any_spark, how):
     rows = frame(any_spark, VALUES, [*skewed_values(4), (None, None, 1.0)])
-    lookup = frame(any_spark, "plant_id bigint, tag string", [(0, "x"), (0, "y"), (3, "z"), (9, "w")])
+    tags = [(0, "x"), (0, "y"), (3, "z"), (9, "w")]
+    lookup = frame(any_spark, "plant_id bigint, tag string", tags)
     expected = rows.join(lookup, "plant_id", how)
     assert tuples(attach(rows, lookup, ["plant_id"], how)) == tuples(expected)
 

@@ -64,14 +64,16 @@ def test_each_line_gets_the_first_fault_that_applies(any_spark, tmp_path):
 
 
 def test_faults_in_the_archived_sample(spark, sample_dir):
-    expected = load_by_hand(rows_of(sample_dir, "source_files"), rows_of(sample_dir, "source_lines"))
+    manifest, lines = rows_of(sample_dir, "source_files"), rows_of(sample_dir, "source_lines")
+    expected = load_by_hand(manifest, lines)
     assert tuples(source_line_faults(spark, sample_dir)) == expected.faults
 
 
 def test_lines_keep_their_numbers_when_a_file_is_split_over_tasks(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "700")
-    files = [("long.csv", "generation", ISO, [f"line {n}" * (n % 3) for n in range(1, 999)]), *FILES]
+    lines = [f"line {n}" * (n % 3) for n in range(1, 999)]
+    files = [("long.csv", "generation", ISO, lines), *FILES]
     folder = land(tmp_path, [*files, ("unlisted.csv", "", "", ["ignored"])], "\r\n")
     text = read_landed(session, folder)
     assert text.select("block").distinct().count() > 10
@@ -112,8 +114,9 @@ def test_tables_written_as_csv_give_the_same_analysis(spark, sample_dir, warehou
     files = []
     for table in TELEMETRY_TABLES:
         rows = [table.columns, *rows_of(sample_dir, table.name)]
-        lines = [",".join("" if value is None else str(value) for value in row[::-1]) for row in rows]
+        lines = [",".join("" if cell is None else str(cell) for cell in row[::-1]) for row in rows]
         files.append((f"{table.name}.csv", table.name, ISO, lines))
     factors = read_input(spark, sample_dir, "dc_scale_factors")
-    summary = analyse_files(land(tmp_path / "in", files), manifest_of(spark, files), factors, warehouse)
+    folder = land(tmp_path / "in", files)
+    summary = analyse_files(folder, manifest_of(spark, files), factors, warehouse)
     assert_same_rows(summary, run_sql(definition("plant_summary"), sample_dir))

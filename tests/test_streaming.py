@@ -3,6 +3,7 @@
 import random
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,6 +14,7 @@ from sunledger.queries.definitions import definition
 from sunledger.schemas import INPUT_SCHEMAS
 from sunledger.sources.inputs import stream_input
 from sunledger.sources.landing import stream_arrivals
+from sunledger.sources.tables import Table
 from sunledger.streaming import alerts, ingest, totals
 from tests.awkward_fleet import awkward_tables
 from tests.comparison import assert_same_rows, run_sql
@@ -45,7 +47,7 @@ def waves(name: str, rows: list[tuple]) -> list[list[tuple]]:
     [
         ("stream_daily_energy", ["generation"], totals.DAILY_ENERGY),
         ("stream_hourly_performance", ["generation"], totals.HOURLY_PERFORMANCE),
-        ("stream_counter_faults", ["generation"], "counter_faults_day_edges"),
+        ("stream_counter_faults", ["generation"], "counter_faults_index"),
         ("stream_silence_alerts", ["generation"], "silence_alerts_history"),
         ("stream_quality_alerts", ["generation", "weather"], "quality_alerts_parked"),
         ("stream_latest_readings", ["generation_feed"], "rejected_messages"),
@@ -78,17 +80,15 @@ def reading(time, counter, label="a"):
     return time, 1, label, 0.0, 4.0, 0.0, counter
 
 
-def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(spark, warehouse, tmp_path, monkeypatch):
+def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(spark, warehouse, tmp_path):
     arrive(tmp_path, "generation", [reading(at("10:00"), 1.0)])
-    table_type = type(warehouse.table(totals.DAILY_ENERGY))
-    merge = table_type.merge
+    merge = Table.merge
 
     def merge_then_crash(*arguments):
         merge(*arguments)
         raise OSError("simulated crash")
 
-    with monkeypatch.context() as patched, pytest.raises(Exception, match="simulated crash"):
-        patched.setattr(table_type, "merge", merge_then_crash)
+    with patch.object(Table, "merge", merge_then_crash), pytest.raises(Exception, match="crash"):
         streams.stream_daily_energy(spark, str(tmp_path), warehouse.root)
     result = streams.stream_daily_energy(spark, str(tmp_path), warehouse.root)
     assert tuples(result, "energy_kwh", "n_readings") == [(1.0, 1)]
@@ -116,8 +116,8 @@ def test_a_running_stream_opens_closes_splits_and_withdraws_an_alert(spark, ware
         (draft,) = (tmp_path / "draft" / "generation.parquet").iterdir()
         draft.rename(tmp_path / "generation.parquet" / f"{label}-{clock[:2]}.parquet")
         query.processAllAvailable()
-        stored = warehouse.read(alerts.SILENCE_ALERTS)
-        return [(timedelta(seconds=s), is_open) for s, is_open in tuples(stored, "silent_seconds", "is_open")]
+        stored = tuples(warehouse.read(alerts.SILENCE_ALERTS), "silent_seconds", "is_open")
+        return [(timedelta(seconds=seconds), is_open) for seconds, is_open in stored]
 
     try:
         assert alerts_after("01:30", "b") == [(timedelta(hours=2.5), True)]
@@ -129,8 +129,8 @@ def test_a_running_stream_opens_closes_splits_and_withdraws_an_alert(spark, ware
 
 
 def follow(spark, folder, warehouse):
-    landed = stream_arrivals(spark, folder)
-    ingest.follow_deliveries(landed, lambda: manifest_of(spark, FILES), warehouse).awaitTermination()
+    arrivals, manifest = stream_arrivals(spark, folder), manifest_of(spark, FILES)
+    ingest.follow_deliveries(arrivals, lambda: manifest, warehouse).awaitTermination()
 
 
 def test_files_loaded_in_batches_equal_one_full_load(spark, warehouse, tmp_path):
@@ -144,13 +144,16 @@ def test_files_loaded_in_batches_equal_one_full_load(spark, warehouse, tmp_path)
         assert tuples(warehouse.read(name)) == sorted(rows)
     refused = warehouse.read(ingest.DELIVERED_FILES).where("status != 'loaded'")
     assert tuples(refused) == [row[:6] for row in expected.report if row[5] != "loaded"]
-    assert tuples(loaded_plants(warehouse).where("plant_id = 7"), "target_table", "n_files", "n_rows") == [
+    summary = loaded_plants(warehouse).where("plant_id = 7")
+    assert tuples(summary, "target_table", "n_files", "n_rows") == [
         ("generation", 3, 6),
         ("weather", 1, 1),
     ]
 
 
 def test_a_file_that_lands_out_of_turn_doubles_no_key(spark, warehouse, tmp_path):
+    only_empty = [file for file in FILES if not file[3]]
+    follow(spark, land(tmp_path / "in", only_empty), warehouse)
     follow(spark, land(tmp_path / "in", FILES[1:2]), warehouse)
     follow(spark, land(tmp_path / "in", FILES[:1]), warehouse)
     statuses = tuples(warehouse.read(ingest.DELIVERED_FILES), "file_id", "status")

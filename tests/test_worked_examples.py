@@ -42,7 +42,8 @@ def test_flags_and_corrections(spark):
     for row, (_, dc, ac, _, _, flags, is_clean) in zip(rows, cases, strict=True):
         raised = {name[5:] for name, value in row.asDict().items() if name[:5] == "flag_" and value}
         assert (raised, row.is_clean) == (flags | {"dc_rescaled"}, is_clean)
-        assert (row.dc_power_raw, row.dc_power, row.energy_kwh) == (dc, dc and dc / 10, ac and ac / 4)
+        assert (row.dc_power_raw, row.dc_power) == (dc, dc and dc / 10)
+        assert row.energy_kwh == (ac and ac / 4)
 
 
 def test_gap_scope_and_classification(spark):
@@ -61,7 +62,7 @@ def test_gap_scope_and_classification(spark):
     counter = dict.fromkeys(slots, 100.0)
     for first, last, before, after, *_ in cases:
         counter.update({at(first) - SLOT: before, at(last) + SLOT: after})
-        counter = {t: v for t, v in counter.items() if t in slots and not at(first) <= t <= at(last)}
+        counter = {t: counter[t] for t in counter.keys() & slots if not at(first) <= t <= at(last)}
     # Off the grid: one reading gives the counter before the gap, one inside doesn't split it.
     counter |= {at("09:45"): 100.0, at("09:50"): 150.0, at("10:20"): 300.0}
     rows = [(t, 1, "A", 0.0, 0.0, 0.0, value) for t, value in counter.items()]
@@ -69,7 +70,8 @@ def test_gap_scope_and_classification(spark):
 
     found = fleet_of(spark, rows).data_gaps
     columns = ["gap_start", "gap_end", "total_before", "total_after", "n_intervals"]
-    assert tuples(found, "source_key", *columns, "daylight_intervals", "scope", "classification") == [
+    columns += ["daylight_intervals", "scope", "classification"]
+    assert tuples(found, "source_key", *columns) == [
         *[("A", at(first), at(last), *rest) for first, last, *rest in cases],
         ("B", at("02:00"), at("02:15"), 1.0, 1.0, 2, 0, "plant_wide", gaps.NIGHT_ONLY),
     ]
@@ -84,8 +86,8 @@ def steady_plant(plant, n_days=1, zero=(), absent=(), counter_runs=False):
         output = float(sunny and n not in zero)
         weather.append((MIDNIGHT + n * SLOT, plant, "s", 20.0, 25.0, 0.5 * sunny))
         if n not in absent:
-            counter = 100.0 + n * counter_runs
-            generation.append((MIDNIGHT + n * SLOT, plant, "a", 500 * output, 490 * output, 0.0, counter))
+            measurements = (500 * output, 490 * output, 0.0, 100.0 + n * counter_runs)
+            generation.append((MIDNIGHT + n * SLOT, plant, "a", *measurements))
     return generation, weather
 
 
@@ -181,8 +183,8 @@ def test_only_unbroken_runs_of_three_low_days_are_sustained(spark):
 def test_regression_recovers_gamma_unless_the_temperature_is_constant(spark):
     points = [(1, 0.5, 25.0, 500.0), (1, 1.0, 50.0, 900.0), (1, 0.8, 35.0, 768.0)]
     points += [(2, 0.5, 31.7, 500.0), (2, 0.9, 31.7, 880.0), (3, 0.5, 25.0, 500.0)]
-    healthy = frame(spark, HEALTHY, [(plant, "a", MIDNIGHT, *rest, None) for plant, *rest in points])
-    assert tuples(models.power_model_fit(healthy)) == [
+    rows = [(plant, "a", MIDNIGHT, *rest, None) for plant, *rest in points]
+    assert tuples(models.power_model_fit(frame(spark, HEALTHY, rows))) == [
         pytest.approx((1, 3, 1000, -4, -0.004)),
         (2, 2, None, None, None),
         (3, 1, None, None, None),
@@ -192,7 +194,7 @@ def test_regression_recovers_gamma_unless_the_temperature_is_constant(spark):
 def test_test_days_are_scored_and_never_trained_on(spark):
     training = [(0.5, 25.0, 500.0, 1.0), (1.0, 50.0, 900.0, 1.0)]
     test = [(0.2, 25.0, 100.0, 110.0), (0.2, 25.0, 200.0, 190.0), (0.2, 25.0, 300.0, 270.0)]
-    rows = [(1, "a", at("12:00", n), *row) for n, part in enumerate([training, test]) for row in part]
+    rows = [(1, "a", at("12:00", n), *r) for n, part in enumerate([training, test]) for r in part]
     chosen = frame(spark, "plant_id bigint, day date", [(1, day(1))])
     assert tuples(models.model_validation(frame(spark, HEALTHY, rows), test_days=chosen)) == [
         pytest.approx((1, "physics", 3, 50 / 3, 1 / 12, 10, 0.945, -0.004, 1, "2025-03-31")),
@@ -215,8 +217,9 @@ def test_three_tenths_of_the_days_are_held_out_whatever_the_row_order(spark):
 
 
 def test_ranks_ignore_summation_noise(spark):
-    rows = [(1, "a", 0.9, 1.0), (1, "b", 0.9 + 1e-13, None), (1, "c", 0.8, 0.5), (1, "d", None, 1.0)]
-    inverters = frame(spark, "plant_id bigint, source_key string, pr double, availability double", rows)
+    rows = [("a", 0.9, 1.0), ("b", 0.9 + 1e-13, None), ("c", 0.8, 0.5), ("d", None, 1.0)]
+    schema = "plant_id bigint, source_key string, pr double, availability double"
+    inverters = frame(spark, schema, [(1, *row) for row in rows])
     ranked = kpis.rank_inverters(inverters, Settings(bottom_inverters=2))
     assert tuples(ranked, "source_key", "pr_rank", "availability_rank", "is_bottom_5") == [
         ("a", 1, 1, True),
@@ -250,7 +253,7 @@ def test_audit_thresholds(spark):
 def test_audits_can_be_held_to_a_given_period(spark):
     fleet = fleet_of_plants(spark, steady_plant(1, n_days=2, absent=[5, 100]))
     evidence = Evidence(
-        fleet.generation, fleet.weather, fleet.scale_factors, period=Period(day(1), day(2))
+        fleet.generation, fleet.weather, fleet.scale_factors, given_period=Period(day(1), day(2))
     )
     assert tuples(coverage.plant_missing_by_day(evidence)) == [(1, day(1), 1), (1, day(2), 96)]
 

@@ -5,6 +5,7 @@ import inspect
 import logging
 from argparse import Namespace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.plans import loading, stages, summaries
@@ -148,7 +149,7 @@ def main(argv: list[str] | None = None) -> None:
     with temporary_checkpoints():
         try:
             result = args.run(build_session(), args)
-        except (stages.UnfinishedStageError, FileNotFoundError) as error:
+        except (AnalysisException, FileNotFoundError, stages.UnfinishedStageError) as error:
             parser.exit(1, f"sunledger: {error}\n")
         if result is not None:
             result.show(args.rows, truncate=False)

@@ -11,7 +11,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self._spark = spark
-        self._handle = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._handle = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._store = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property

@@ -6,7 +6,7 @@ random draws are hashes of the row keys. Only the centres, a few numbers, leave
 
 import json
 import logging
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ log = logging.getLogger(__name__)
 Centres = list[list[float]]
 
 # Seedings that are refined side by side, in the same passes over the points.
-N_STARTS = 4
+N_STARTS = 10
 # The search ends when no more than this share of the points would change cluster.
 SETTLED_SHARE = 0.002
 MAX_PASSES = 300
@@ -26,8 +26,8 @@ MAX_PASSES = 300
 class Clustering:
     """Each point belongs to the nearest of ``centres``; ``means`` are those clusters' means."""
 
-    centres: Centres
-    means: Centres
+    centres: Centres = field(default_factory=list)
+    means: Centres = field(default_factory=list)
 
 
 def k_means(points: DataFrame, key: list[str], k: int, seed: int = 0) -> DataFrame:
@@ -36,45 +36,50 @@ def k_means(points: DataFrame, key: list[str], k: int, seed: int = 0) -> DataFra
     There are ``k`` clusters, none of them empty, unless fewer than ``k`` points differ. They are
     numbered in the order of their means. ``points`` is read once per pass, so checkpoint it.
     """
-    starts = [Clustering([], centres) for centres in _draw_centres(points, key, k, seed)]
-    best = _refine(points, starts) if starts[0].means else starts[0]
-    order = sorted(range(len(best.means)), key=best.means.__getitem__)
-    numbers = F.lit([order.index(cluster) for cluster in range(len(order))]).cast("array<int>")
-    nearest = _nearest(best.centres)
-    return points.withColumns(
-        {
-            "cluster_id": F.get(numbers, nearest),
-            "distance": F.sqrt(F.get(_squared_distances(best.means), nearest)),
-        }
+    starts = _draw_starts(points, key, k, seed)
+    best = _refine(points, starts) if starts[0].means else Clustering()
+    numbers = F.lit([sorted(best.means).index(mean) for mean in best.means]).cast("array<int>")
+    nearest = _index_of_least("to_centres")
+    return _with_distances(points, [best]).select(
+        *points.columns,
+        F.get(numbers, nearest).alias("cluster_id"),
+        F.sqrt(F.get("to_means", nearest)).alias("distance"),
     )
 
 
-def _squared_distances(centres: Centres) -> Column:
-    def to_centre(centre: Column) -> Column:
+def _with_distances(points: DataFrame, starts: list[Clustering]) -> DataFrame:
+    """Each point once per ``start``, with its squared distances ``to_centres`` and ``to_means``."""
+
+    def squared_distance(centre: Column) -> Column:
         offsets = F.zip_with("point", centre, lambda a, b: a - b)
         return F.aggregate(offsets, F.lit(0.0), lambda so_far, offset: so_far + offset * offset)
 
-    return F.transform(F.from_json(F.lit(json.dumps(centres)), "array<array<double>>"), to_centre)
+    states = F.from_json(
+        F.lit(json.dumps([asdict(start) for start in starts])),
+        "array<struct<centres: array<array<double>>, means: array<array<double>>>>",
+    )
+    return points.select("*", F.posexplode(states).alias("start", "state")).withColumns(
+        {
+            "to_centres": F.transform("state.centres", squared_distance),
+            "to_means": F.transform("state.means", squared_distance),
+        }
+    )
 
 
-def _nearest(centres: Centres) -> Column:
-    distances = _squared_distances(centres)
+def _index_of_least(distances: str) -> Column:
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _draw_centres(points: DataFrame, key: list[str], k: int, seed: int) -> list[Centres]:
+def _draw_starts(points: DataFrame, key: list[str], k: int, seed: int) -> list[Clustering]:
     """K-means++ for all starts at once: far-off points are likelier to become the next centre."""
-    starts: list[Centres] = [[] for _ in range(N_STARTS)]
-    for draw in range(k):
-        picks = []
-        for start, centres in enumerate(starts):
-            lot = F.xxhash64(F.lit(seed), F.lit(start), F.lit(draw), *key)
-            uniform = (F.pmod(lot, 2**52) + 1) / 2**52
-            weight = F.array_min(_squared_distances(centres)) if centres else F.lit(1.0)
-            picks.append(F.min_by("point", F.try_divide(-F.log(uniform), weight)))
-        for centres, point in zip(starts, points.agg(*picks).first()):
+    starts = [Clustering() for _ in range(N_STARTS)]
+    lot = F.xxhash64(F.lit(seed), "start", F.size("to_means"), *key)
+    weight = F.coalesce(F.array_min("to_means"), F.lit(1.0))
+    pick = F.min_by("point", F.try_divide(-F.log((F.pmod(lot, 2**52) + 1) / 2**52), weight))
+    for _ in range(k):
+        for start, point in _with_distances(points, starts).groupBy("start").agg(pick).collect():
             if point is not None:
-                centres.append(point)
+                starts[start].means.append(point)
     return starts
 
 
@@ -86,33 +91,24 @@ def _refine(points: DataFrame, starts: list[Clustering]) -> Clustering:
         leader = min(outcomes, key=lambda outcome: float(f"{outcome.error:.9e}"))
         if leader.moved_share <= SETTLED_SHARE:
             return starts[leader.start]
-        starts = [
-            _advance(points, start, outcome.means) for start, outcome in zip(starts, outcomes)
-        ]
+        starts = [_advance(points, starts[outcome.start], outcome.means) for outcome in outcomes]
     log.warning("k-means stopped after %d passes with points still moving", MAX_PASSES)
     return starts[leader.start]
 
 
 def _reassign(points: DataFrame, starts: list[Clustering]) -> list[Row]:
     """Move every point to its nearest mean. Gives one row per start, with the new means."""
-    moves = [
-        F.struct(
-            _nearest(start.means).alias("cluster"),
-            _nearest(start.centres).alias("cluster_before"),
-            F.array_min(_squared_distances(start.means)).alias("error"),
-        )
-        for start in starts
-    ]
     mean = F.array(*[F.avg(F.col("point")[axis]) for axis in range(len(starts[0].means[0]))])
+    stays = F.col("cluster").eqNullSafe(_index_of_least("to_centres"))
     outcomes = (
-        points.select("point", F.posexplode(F.array(*moves)).alias("start", "move"))
-        .select("point", "start", "move.*")
+        _with_distances(points, starts)
+        .withColumn("cluster", _index_of_least("to_means"))
         .groupBy("start", "cluster")
         .agg(
             mean.alias("mean"),
-            F.sum("error").alias("error"),
+            F.sum(F.array_min("to_means")).alias("error"),
             F.count("*").alias("size"),
-            F.count_if(~F.col("cluster").eqNullSafe(F.col("cluster_before"))).alias("moved"),
+            F.count_if(~stays).alias("moved"),
         )
         .groupBy("start")
         .agg(
@@ -128,7 +124,8 @@ def _advance(points: DataFrame, start: Clustering, means: Centres) -> Clustering
     """The next state of a start. A cluster that ran empty begins again at the farthest point."""
     if len(means) == len(start.means):
         return Clustering(start.means, means)
-    while len(means) < len(start.means):
-        remoteness = F.struct(F.array_min(_squared_distances(means)), "point")
-        means = [*means, points.agg(F.max_by("point", remoteness)).first()[0]]
-    return Clustering([], means)
+    restart = Clustering(means=means)
+    farthest = F.max_by("point", F.struct(F.array_min("to_means"), "point"))
+    while len(restart.means) < len(start.means):
+        restart.means.append(_with_distances(points, [restart]).agg(farthest).first()[0])
+    return restart

@@ -25,7 +25,9 @@ TOLERANCE = 1e-8
 NEGLIGIBLE_MEAN_LOSS = 1e-12
 # Keeps a step defined when the features are proportional and every point of a line is a minimum.
 RIDGE = 1e-11
-MAX_PASSES = 200
+# Once the unfinished groups hold less than this share of the points, the rest are no longer read.
+SHRINK_BELOW = 0.02
+MAX_PASSES = 500
 
 PRODUCTS = {"11": ("x1", "x1"), "12": ("x1", "x2"), "22": ("x2", "x2")}
 
@@ -41,10 +43,16 @@ def fit_huber(points: DataFrame, by: list[str]) -> DataFrame:
     least_squares = checkpoint(sums.select(*by, b1.alias("b1"), b2.alias("b2")))
     fits = checkpoint(_best_trial(points, least_squares, by).withColumn("done", _has_converged()))
 
+    rows_read = None
     for _ in range(MAX_PASSES):
         unfinished = fits.where(~F.col("done"))
-        if unfinished.isEmpty():
+        (rows_left,) = unfinished.agg(F.sum("n_rows")).first()
+        if not rows_left:
             break
+        rows_read = rows_read or rows_left
+        if rows_left < SHRINK_BELOW * rows_read:
+            points = checkpoint(attach(points, unfinished.select(*by), by, "left_semi", "y"))
+            rows_read = rows_left
         improved = (
             _best_trial(points, _trials(unfinished, by), by)
             .join(unfinished.select(*by, F.col("loss").alias("loss_before")), by)

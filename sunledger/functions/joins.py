@@ -49,6 +49,7 @@ def asof_join(
 
     Both sides are sorted together one key and day at a time, so that no task sees a whole key.
     Each day starts from the match that the days before it hand on, worked out on one row a day.
+    That reads both sides twice, so checkpoint them if they are costly.
     """
     if direction not in ("backward", "forward"):
         raise ValueError(f"direction must be 'backward' or 'forward', not {direction!r}")

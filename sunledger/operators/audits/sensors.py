@@ -1,4 +1,7 @@
-"""Is the weather data complete, plausible and in step with the inverter data?"""
+"""Is the weather data complete, plausible and in step with the inverter data?
+
+A plant has one sensor however large it is, so its weather is a single time series.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F

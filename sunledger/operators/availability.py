@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sunledger.functions.clock import Period, day_of
 from sunledger.functions.joins import attach
+from sunledger.functions.series import with_previous
 from sunledger.operators.cleaning import with_weather
 from sunledger.operators.gaps import POSSIBLE_OUTAGE, expand_gaps, outage_readings
 from sunledger.schemas import INVERTER, PLANT, PLANT_TIME, READING
@@ -55,6 +56,29 @@ def daily_availability(intervals: DataFrame) -> DataFrame:
     )
 
 
+def inverter_reliability(intervals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """How often each inverter stops, and its mean sunny hours between stops and until recovery.
+
+    The same availability can mean many brief trips or one long repair. A stop lasts until the
+    inverter is next seen producing, so nights and excluded intervals don't split it.
+    """
+    known = intervals.where(F.col("ac_power") >= 0).withColumn("is_up", F.col("ac_power") > 0)
+    is_up, hours = F.col("is_up"), settings.grid.slot_hours
+    stops = F.count_if(~is_up & F.coalesce("previous_is_up", F.lit(True)))
+    up, down = F.count_if(is_up) * hours, F.count_if(~is_up) * hours
+    return (
+        with_previous(known, INVERTER, ["is_up"])
+        .groupBy(*INVERTER)
+        .agg(
+            stops.alias("stops"),
+            up.alias("up_hours"),
+            down.alias("down_hours"),
+            F.try_divide(up, stops).alias("hours_between_stops"),
+            F.try_divide(down, stops).alias("hours_to_recover"),
+        )
+    )
+
+
 def interval_status(
     generation: DataFrame,
     gaps: DataFrame,

@@ -49,16 +49,18 @@ def with_weather(readings: DataFrame, weather: DataFrame, how: str = "left") ->
     return readings.join(weather.select(*PLANT_TIME, *WEATHER.measurements), PLANT_TIME, how)
 
 
-def rescale_dc(readings: DataFrame, scale_factors: DataFrame) -> DataFrame:
-    """Divide DC power by the plant's listed factor, keeping the reported value beside it."""
+def rescale_dc(rows: DataFrame, scale_factors: DataFrame, column: str = "dc_power") -> DataFrame:
+    """Divide DC power by the plant's listed factor, keeping the reported value beside it.
+
+    ``column`` may also be anything that scales with DC power, such as its sum or median.
+    """
     factor = F.col("scale_factor")
     corrected = {
-        "dc_power_raw": F.col("dc_power"),
-        "dc_power": F.col("dc_power") / F.coalesce(factor, F.lit(1.0)),
+        f"{column}_raw": F.col(column),
+        column: F.col(column) / F.coalesce(factor, F.lit(1.0)),
         "flag_dc_rescaled": factor.isNotNull(),
     }
-    listed = attach(readings, scale_factors, PLANT, "left")
-    return listed.withColumns(corrected).drop("scale_factor")
+    return attach(rows, scale_factors, PLANT, "left").withColumns(corrected).drop("scale_factor")
 
 
 def flag_counter_faults(readings: DataFrame) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.functions.clock import Grid, Period, further_apart_than, to_micros
-from sunledger.functions.joins import attach
+from sunledger.functions.joins import asof_join, attach
 from sunledger.functions.series import missing_runs, with_previous
 from sunledger.schemas import INVERTER, PLANT, PLANT_TIME, READING
+from sunledger.scratch import checkpoint
 from sunledger.settings import DEFAULTS, Settings
 
 NIGHT_ONLY = "night_only_no_energy_impact"
@@ -158,6 +159,27 @@ def gap_summary(gaps: DataFrame, with_fleet_total: bool = False) -> DataFrame:
     )
 
 
+def nearest_weather(generation: DataFrame, weather: DataFrame) -> DataFrame:
+    """Each time at which a plant's readings lack irradiation, with the measurements around it.
+
+    The distance to those tells a clock that is slightly off from a sensor that was down for days.
+    """
+    measured = weather.where(F.col("irradiation").isNotNull())
+    found = (
+        generation.groupBy(*PLANT_TIME)
+        .agg(F.count("*").alias("n_readings"))
+        .join(measured, PLANT_TIME, "left_anti")
+    )
+    for side, direction in (("before", "backward"), ("after", "forward")):
+        offered = measured.select(
+            *PLANT,
+            F.col("date_time").alias(f"time_{side}"),
+            F.col("irradiation").alias(f"irradiation_{side}"),
+        )
+        found = asof_join(checkpoint(found), offered, PLANT, "date_time", f"time_{side}", direction)
+    return found
+
+
 def weather_gap_fill(
     weather: DataFrame, longest: timedelta = timedelta(hours=1), settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -36,7 +36,7 @@ def daily_energy(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFram
 def daily_output(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """``daily_energy`` and, from the same pass, the sums on which efficiency rests.
 
-    Those are the AC and DC power while the array delivers. DC power must be corrected already.
+    Those are the AC and DC power while the array delivers.
     """
     converting = F.col("dc_power") > 0
     return readings.groupBy(*INVERTER, day_of()).agg(

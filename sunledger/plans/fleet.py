@@ -71,14 +71,18 @@ class Fleet:
 
     @computed_once
     def sunny_readings(self) -> DataFrame:
-        """The part of ``generation_clean`` that capacity, availability and losses each read.
+        """The uncorrected readings in sunshine, which capacity, availability and losses each read.
 
         While the weather can be broadcast it is cheapest to join it anew for each of them. Beyond
         that every join would shuffle all readings, so it is made once and kept.
         """
-        sunny = self.generation_clean.where(availability.is_sunny(self.settings))
-        needed = sunny.select(*availability.INTERVAL_COLUMNS, "dc_power", "is_clean")
-        if fits_broadcast(self.weather.select(*PLANT_TIME, "irradiation", "module_temperature")):
+        sunshine = self.weather.where(availability.is_sunny(self.settings))
+        needed = (
+            cleaning.with_weather(self.generation, sunshine, "inner")
+            .transform(cleaning.flag_quality, self.settings)
+            .select(*availability.INTERVAL_COLUMNS, "dc_power", "is_clean")
+        )
+        if fits_broadcast(sunshine.select(*PLANT_TIME, "irradiation", "module_temperature")):
             return needed
         return checkpoint(needed.repartition(*INVERTER))
 
@@ -93,7 +97,8 @@ class Fleet:
 
     @computed_once
     def own_capacity(self) -> DataFrame:
-        return checkpoint(capacity.own_capacity(self.sunny_readings, self.settings))
+        as_reported = capacity.own_capacity(self.sunny_readings, self.settings)
+        return checkpoint(self._corrected(as_reported, "capacity_own_kwp"))
 
     @computed_once
     def plant_capacity(self) -> DataFrame:
@@ -105,8 +110,7 @@ class Fleet:
 
     @computed_once
     def daily_output(self) -> DataFrame:
-        corrected = cleaning.rescale_dc(self.generation, self.scale_factors)
-        return kpis.daily_output(corrected, self.settings)
+        return self._corrected(kpis.daily_output(self.generation, self.settings), "converted_dc")
 
     @computed_once
     def inverter_days(self) -> DataFrame:
@@ -193,6 +197,10 @@ class Fleet:
     def model_validation(self) -> DataFrame:
         return models.model_validation(self.healthy_readings, self.settings)
 
+    def _corrected(self, totals: DataFrame, column: str) -> DataFrame:
+        """Apply the DC correction to an aggregate, which spares the readings that join."""
+        return cleaning.rescale_dc(totals, self.scale_factors, column).select(*totals.columns)
+
     def _together(self, *names: str) -> list[DataFrame]:
         """Several of the tables above, with the checkpoints behind them computed side by side."""
         return run_together(self.spark, *[partial(getattr, self, name) for name in names])

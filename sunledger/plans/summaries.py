@@ -1,10 +1,11 @@
 """What each job reports when it is done. Every figure is read back from the stored tables."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sunledger.concurrency import run_together
 from sunledger.operators import cleaning, kpis, reports
 from sunledger.schemas import PLANT, TELEMETRY_TABLES
 from sunledger.scratch import checkpoint
@@ -13,8 +14,12 @@ from sunledger.sources.tables import Warehouse
 
 def _stacked(warehouse: Warehouse, names: list[str], label: str, *columns: str) -> DataFrame:
     """The same columns of several tables in one, with the table's name in column ``label``."""
-    parts = [warehouse.read(name).select(F.lit(name).alias(label), *columns) for name in names]
-    return reduce(DataFrame.unionByName, parts)
+
+    def labelled(name: str) -> DataFrame:
+        return warehouse.read(name).select(F.lit(name).alias(label), *columns)
+
+    parts = run_together(warehouse.spark, *[partial(labelled, name) for name in names])
+    return reduce(DataFrame.union, parts)
 
 
 def table_sizes(warehouse: Warehouse, names: list[str], label: str = "table_name") -> DataFrame:

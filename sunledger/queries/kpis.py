@@ -34,6 +34,11 @@ def daily_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     return availability.daily_availability(Fleet.from_folder(spark, data_dir).sunny_intervals)
 
 
+def inverter_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each inverter's number of stops, and its mean sunny hours between them and to recover."""
+    return availability.inverter_reliability(Fleet.from_folder(spark, data_dir).sunny_intervals)
+
+
 def kpi_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Energy, insolation, yield, performance ratio and availability per inverter and day."""
     return Fleet.from_folder(spark, data_dir).kpi_daily

@@ -37,6 +37,12 @@ def outage_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.outage_readings(Fleet.from_folder(spark, data_dir).inner_gaps)
 
 
+def nearest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest irradiation measured before and after each time at which readings lack one."""
+    fleet = Fleet.from_folder(spark, data_dir)
+    return gaps.nearest_weather(fleet.generation, fleet.weather)
+
+
 def weather_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Irradiation interpolated across sensor dropouts of up to an hour."""
     return gaps.weather_gap_fill(Fleet.from_folder(spark, data_dir).weather)

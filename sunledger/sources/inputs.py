@@ -7,6 +7,9 @@ from pyspark.sql.types import StructType
 from sunledger.files import Location
 from sunledger.schemas import INPUT_SCHEMAS
 
+# By default a stream skips a file that is a week older than the newest, as a restored backup is.
+ANY_FILE_AGE = "36500d"
+
 
 def input_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -47,5 +50,5 @@ def stream_input(
     if Location(spark, path).is_file():
         # The file source accepts a single file only as a pattern that matches it.
         path = input_path(data_dir, f"{{{name}}}")
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
-    return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(path)
+    reader = spark.readStream.options(maxBytesPerTrigger=max_batch_bytes, maxFileAge=ANY_FILE_AGE)
+    return reader.schema(INPUT_SCHEMAS[name]).parquet(path)

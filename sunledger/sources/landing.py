@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sunledger.scratch import checkpoint
+from sunledger.sources.inputs import ANY_FILE_AGE
 
 LISTING_TASKS_KEY = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -36,8 +37,8 @@ def stream_arrivals(spark: SparkSession, folder: str, max_files: int = 100_000)
     # Spark looks up a batch's files with a task for each, which takes longer than reading them.
     if spark.conf.get(LISTING_TASKS_KEY, None) is None:
         spark.conf.set(LISTING_TASKS_KEY, spark.sparkContext.defaultParallelism)
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-    return reader.option("maxFilesPerTrigger", max_files).load(folder).select("path")
+    reader = spark.readStream.options(maxFilesPerTrigger=max_files, maxFileAge=ANY_FILE_AGE)
+    return reader.load(folder, "binaryFile", BINARY_FILE_SCHEMA).select("path")
 
 
 def read_arrivals(batch: DataFrame) -> DataFrame:

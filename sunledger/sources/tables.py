@@ -41,12 +41,16 @@ class Version:
     schema: dict = field(default_factory=dict)
     folders: dict[str, list[str]] = field(default_factory=dict)
 
+    def folders_of(self, days: Iterable[str] | None = None) -> list[str]:
+        wanted = self.folders if days is None else days
+        return [folder for day in wanted for folder in self.folders.get(day, [])]
+
 
 class Table:
     """A table under ``path``. With ``dated_by``, a date or time column, it is kept day by day.
 
     A change to a dated table reads and rewrites only the days that it touches. A change whose
-    ``label`` equals that of the last one is skipped, so a replayed batch doubles no row.
+    ``label`` equals the last one given is skipped, so a replayed batch doubles no row.
     """
 
     def __init__(
@@ -56,17 +60,20 @@ class Table:
         self.path = path
         self.dated_by = dated_by
         self.storage = storage
-        self._latest: Version | None = None
+        self._latest = Version()
 
     @property
     def version(self) -> Version:
         """The latest complete version; number 0 if there is none."""
-        if self._latest is None:
-            names = Location(self.spark, f"{self.path}/_versions").children()
-            numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-            self._latest = self._load(max(numbers)) if numbers else Version()
-        while self._version_file(self._latest.number + 1).exists():
-            self._latest = self._load(self._latest.number + 1)
+        # Versions are numbered without holes, so the last is found without listing them all.
+        number, step = self._latest.number, 1
+        while step:
+            if self._version_file(number + step).exists():
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        if number > self._latest.number:
+            self._latest = Version(**json.loads(self._version_file(number).read_text()))
         return self._latest
 
     def exists(self) -> bool:
@@ -83,16 +90,16 @@ class Table:
 
     def folders(self, days: Iterable[str] | None = None) -> list[str]:
         """Where the current files of the given days, or of all, are."""
-        by_day = self.version.folders
-        wanted = by_day if days is None else days
-        return [f"{self.path}/{folder}" for day in wanted for folder in by_day.get(day, [])]
+        return [f"{self.path}/{folder}" for folder in self.version.folders_of(days)]
 
     def read(self, days: Iterable[str] | None = None) -> DataFrame:
         """The current rows of the given days, or of all. Later changes don't affect the result."""
-        if not self.exists():
+        version = self.version
+        if not version.number:
             raise FileNotFoundError(f"No table has been stored at {self.path}")
-        schema, folders = StructType.fromJson(self.version.schema), self.folders(days)
-        return self.spark.read.load(folders, schema=schema, **self.storage)
+        paths = [f"{self.path}/{folder}" for folder in version.folders_of(days)]
+        schema = StructType.fromJson(version.schema)
+        return self.spark.read.load(paths, schema=schema, **self.storage)
 
     def read_or_empty(self, like: DataFrame, days: Iterable[str] | None = None) -> DataFrame:
         """As ``read``, but no rows with the columns of ``like`` before the first write."""
@@ -106,7 +113,8 @@ class Table:
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         if not self.has_applied(label):
-            self._commit(self.version, rows, [], label)
+            base = self.version
+            self._commit(base, rows, [], label or base.label)
 
     def merge(
         self,
@@ -122,7 +130,8 @@ class Table:
             return
         base = self.version
         days = self.days_of(changes) if base.number else []
-        self._commit(base, combine(self.read_or_empty(changes, days), changes), days, label)
+        combined = combine(self.read_or_empty(changes, days), changes)
+        self._commit(base, combined, days, label or base.label)
 
     def upsert(
         self,
@@ -154,7 +163,7 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders that the table no longer needs. Expire them only while no job is running."""
-        in_use = {folder for folders in self.version.folders.values() for folder in folders}
+        in_use = set(self.version.folders_of())
         partly_used = {folder.rpartition("/")[0] for folder in in_use}
         found = []
         for name in Location(self.spark, f"{self.path}/data").children():
@@ -197,9 +206,6 @@ class Table:
     def _version_file(self, number: int) -> Location:
         return Location(self.spark, f"{self.path}/_versions/{number:06d}.json")
 
-    def _load(self, number: int) -> Version:
-        return Version(**json.loads(self._version_file(number).read_text()))
-
 
 @dataclass(frozen=True)
 class Warehouse:

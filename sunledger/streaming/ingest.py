@@ -15,7 +15,7 @@ from sunledger.plans.upserts import quarantine
 from sunledger.schemas import READING, TELEMETRY_TABLES
 from sunledger.scratch import checkpoint
 from sunledger.sources.csv_lines import LOAD_KEY, device_of, parse_lines
-from sunledger.sources.deliveries import FILE, OVERLAP, screen_files
+from sunledger.sources.deliveries import FILE, OVERLAP, Delivery, screen_files
 from sunledger.sources.landing import number_lines, read_arrivals
 from sunledger.sources.tables import Warehouse
 from sunledger.streaming.runner import start_stream
@@ -54,28 +54,35 @@ class _FileLoader:
         self._refused_keys = warehouse.table("overlap_keys", "date_time")
         self._files = warehouse.table(DELIVERED_FILES)
 
-    def _earlier_keys(self, rows: DataFrame, files: DataFrame) -> DataFrame | None:
-        """The keys of earlier files on the days of ``rows``; None before the first batch."""
-        if not self._files.exists():
+    def _stored_keys(self, rows: DataFrame) -> DataFrame | None:
+        """The keys and files already stored for the days of ``rows``; None in a new warehouse."""
+        tables = [table for table in (*self._raw.values(), self._refused_keys) if table.exists()]
+        if not tables:
             return None
-        days = self._refused_keys.days_of(rows)
-        parts = [self._refused_keys.read(days)]
+        days = tables[0].days_of(rows)
+        parts = [self._refused_keys.read_or_empty(rows, days)]
         for name, table in self._raw.items():
-            keyed = table.read(days).withColumns(
-                {"target_table": F.lit(name), "device": device_of(F.lit(name))}
-            )
-            parts.append(keyed.select(*LOAD_KEY, *FILE))
-        keys = reduce(DataFrame.unionByName, parts)
-        # After a stop in mid-batch some of this batch's own rows may be stored already.
-        return attach(keys, files.select(*FILE), FILE, "left_anti", spread_by="date_time")
+            origin = {"target_table": F.lit(name), "device": device_of(F.lit(name))}
+            parts.append(table.read_or_empty(rows, days).withColumns(origin))
+        return reduce(DataFrame.unionByName, [part.select(*LOAD_KEY, *FILE) for part in parts])
 
-    def apply_batch(self, arrivals: DataFrame, label: str) -> None:
+    def _screen(self, arrivals: DataFrame) -> Delivery:
+        """The batch's files with their status, and those of their rows that aren't stored yet."""
         manifest = self._read_manifest()
         lines = number_lines(read_arrivals(arrivals), manifest)
         landed = manifest.join(lines.where(F.col("line_no") == 1), FILE, "left_semi")
         rows = checkpoint(parse_lines(lines, manifest))
-        delivery = screen_files(rows, landed, self._earlier_keys(rows, landed))
+        stored = self._stored_keys(rows)
+        if stored is None:
+            return screen_files(rows, landed)
+        # A file of this batch may be stored already, by a full load or before a stop in mid-batch.
+        of_other_files = attach(stored, landed.select(*FILE), FILE, "left_anti", "date_time")
+        stored_files = checkpoint(stored.select(*FILE).distinct())
+        unstored = attach(rows, stored_files, FILE, "left_anti", "line_no")
+        return Delivery(unstored, screen_files(rows, landed, of_other_files).files)
 
+    def apply_batch(self, arrivals: DataFrame, label: str) -> None:
+        delivery = self._screen(arrivals)
         additions = {self._raw[t.name]: delivery.accepted(t) for t in TELEMETRY_TABLES}
         additions[self._refused_keys] = delivery.rows_with_status(OVERLAP).select(*LOAD_KEY, *FILE)
         run_together(

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from sunledger.functions import clustering
 from sunledger.functions.clustering import k_means
 from sunledger.functions.huber import fit_huber
 from sunledger.operators import calibration, sketches
@@ -174,6 +175,12 @@ def test_k_means_with_few_distinct_points(spark, points, clusters):
     assert clustered(spark, points) == [(n, cluster, 0.0) for n, cluster in enumerate(clusters)]
 
 
+def test_k_means_refills_a_cluster_that_runs_empty(spark, monkeypatch):
+    stranded = [clustering.Clustering(means=[[0.0], [5.0], [1000.0]])]
+    monkeypatch.setattr(clustering, "_draw_starts", lambda *_: stranded)
+    assert clustered(spark, [[0.0], [4.0], [9.0]]) == [(0, 0, 0.0), (1, 1, 0.0), (2, 2, 0.0)]
+
+
 def test_shape_clusters_are_k_means_of_the_hourly_indexes(spark, awkward_dir):
     power = run_sql(definition("expected_power"), awkward_dir).to_pandas()
     running = power.assign(hour=power.date_time.dt.hour).query(

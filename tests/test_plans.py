@@ -55,3 +55,17 @@ def test_a_dominant_plant_is_spread_over_tasks(cramped_spark):
     joined = attach(rows, session.range(3).toDF("plant_id"), ["plant_id"])
     per_task = joined.groupBy(F.spark_partition_id()).count()
     assert per_task.agg(F.max("count")).first()[0] < 3000
+
+
+def test_adaptive_execution_can_split_a_salted_join_that_feeds_a_grouping(spark, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    rows = session.range(0, 90_000, numPartitions=6).selectExpr(
+        "id div 100000 AS plant_id", "string(id div 100000) AS source_key", "id"
+    )
+    joined = attach(rows, session.range(3).toDF("plant_id"), ["plant_id"], "left")
+    totals = joined.groupBy("plant_id", "source_key").sum("id")
+    totals.collect()
+    assert "skew=true" in plan_of(totals)

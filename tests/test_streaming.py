@@ -1,5 +1,6 @@
 """Streams must end with the batch result, whatever the arrival order, batches and stops."""
 
+import os
 import random
 from datetime import timedelta
 from pathlib import Path
@@ -8,6 +9,7 @@ from unittest.mock import patch
 import pyarrow.parquet as pq
 import pytest
 
+from sunledger.plans.loading import load_files
 from sunledger.plans.summaries import loaded_plants
 from sunledger.queries import streams
 from sunledger.queries.definitions import definition
@@ -27,8 +29,12 @@ from tests.frames import arrow_table, at, tuples
 def arrive(data_dir: Path, name: str, rows: list[tuple]) -> None:
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    part = folder / f"part-{len(list(folder.iterdir()))}.parquet"
+    number = len(list(folder.iterdir()))
+    part = folder / f"part-{number}.parquet"
     pq.write_table(arrow_table(INPUT_SCHEMAS[name], rows), part)
+    # Each file looks a month older than the one before, and must be taken all the same.
+    modified = part.stat().st_mtime - timedelta(days=30 * number).total_seconds()
+    os.utime(part, (modified, modified))
 
 
 def waves(name: str, rows: list[tuple]) -> list[list[tuple]]:
@@ -158,3 +164,10 @@ def test_a_file_that_lands_out_of_turn_doubles_no_key(spark, warehouse, tmp_path
     follow(spark, land(tmp_path / "in", FILES[:1]), warehouse)
     statuses = tuples(warehouse.read(ingest.DELIVERED_FILES), "file_id", "status")
     assert statuses == [(0, "overlap"), (1, "loaded")]
+
+
+def test_following_a_folder_after_a_full_load_doubles_no_row(spark, warehouse, tmp_path):
+    load_files(land(tmp_path / "in", FILES[:2]), manifest_of(spark, FILES[:2]), warehouse)
+    follow(spark, land(tmp_path / "in", FILES[2:]), warehouse)
+    for name, rows in load_by_hand(*archive(FILES)).rows.items():
+        assert tuples(warehouse.read(name)) == sorted(rows)

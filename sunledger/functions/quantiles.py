@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sunledger.functions.joins import attach
 from sunledger.functions.ranking import with_total_before
+from sunledger.functions.series import has_flooded_series
 from sunledger.functions.sizing import fits_one_task, large_groups
 from sunledger.scratch import checkpoint
 
@@ -31,7 +32,7 @@ def _interpolate(value_at: Callable[[Column], Column], n: Column, p: float) -> C
     return F.when(low == high, low).otherwise((1 - weight) * low + weight * high)
 
 
-def quantile_of_sorted(values: Column, p: float) -> Column:
+def _of_sorted(values: Column, p: float) -> Column:
     """The quantile of an ascending array; null if it is empty."""
     return _interpolate(lambda index: F.get(values, index.cast("int")), F.size(values), p)
 
@@ -61,9 +62,16 @@ def group_median(rows: DataFrame, by: list[str], value: Column, name: str) -> Da
     return group_quantiles(rows, by, value, {name: 0.5}).drop("n_values")
 
 
+def series_median(readings: DataFrame, series: list[str], value: Column, name: str) -> DataFrame:
+    """``n_values`` and the exact median of each device's readings, behind a cheaper size check."""
+    if has_flooded_series(readings, series):
+        return group_quantiles(readings, series, value, {name: 0.5})
+    return _by_sorting(readings.select(*series, value.alias("value")), series, {name: 0.5})
+
+
 def _by_sorting(values: DataFrame, by: list[str], quantiles: dict[str, float]) -> DataFrame:
     ordered = values.groupBy(*by).agg(F.sort_array(F.collect_list("value")).alias("values"))
-    results = [quantile_of_sorted(F.col("values"), p).alias(name) for name, p in quantiles.items()]
+    results = [_of_sorted(F.col("values"), p).alias(name) for name, p in quantiles.items()]
     return ordered.select(*by, F.size("values").cast("long").alias("n_values"), *results)
 
 

@@ -16,6 +16,16 @@ def _sum_before(weight: Column, by: list[str], order: list[Column]) -> Column:
     return F.coalesce(F.sum(weight).over(earlier), F.lit(0))
 
 
+def cut_into_ranges(rows: DataFrame, by: list[str], order: list[Column]) -> DataFrame:
+    """Add ``_range``, which numbers pieces of about equal size along each group's sort order.
+
+    The cuts are estimated anew on every run, so a checkpoint gives all readers the same ones.
+    """
+    n_ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = rows.repartitionByRange(n_ranges, *by, *order)
+    return checkpoint(ranged.withColumn("_range", F.spark_partition_id()))
+
+
 def with_total_before(
     rows: DataFrame, by: list[str], order: list[Column], weight: Column, name: str
 ) -> DataFrame:
@@ -27,11 +37,7 @@ def with_total_before(
     if not has_large_group(rows, by):
         return rows.withColumn(name, _sum_before(weight, by, order))
 
-    n_ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # The range bounds come from a sample; the checkpoint gives both readers the same ones.
-    ranged = checkpoint(
-        rows.repartitionByRange(n_ranges, *by, *order).withColumn("_range", F.spark_partition_id())
-    )
+    ranged = cut_into_ranges(rows, by, order)
     piece = [*by, "_range"]
     offsets = (
         ranged.groupBy(*piece)

@@ -1,14 +1,19 @@
 """Operators on time series: neighbours, runs of consecutive rows and runs of missing slots.
 
-A series is the rows of one device, which has one row per time. Its length is therefore bounded by
-the calendar and not by the size of the fleet, and one task can sort it.
+A series is the rows of one device, which has one row per time. As long as it reports on schedule
+the calendar bounds its length, whatever the size of the fleet, and one task can sort it. A device
+that floods the table is detected and spread over tasks.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sunledger.functions.clock import Grid, Period, to_micros
 from sunledger.functions.numeric import holds
+from sunledger.functions.ranking import cut_into_ranges
+from sunledger.functions.sizing import has_large_group
 
 
 def time_grid(spark: SparkSession, period: Period, grid: Grid) -> DataFrame:
@@ -17,10 +22,45 @@ def time_grid(spark: SparkSession, period: Period, grid: Grid) -> DataFrame:
     return spark.range(slots.start, slots.stop).select(grid.time_of("id").alias("date_time"))
 
 
-def with_previous(readings: DataFrame, series: list[str], columns: list[str]) -> DataFrame:
-    """Add ``previous_<column>`` from the series' previous row in time, however long ago."""
-    in_time = Window.partitionBy(*series).orderBy("date_time")
-    return readings.withColumns({f"previous_{name}": F.lag(name).over(in_time) for name in columns})
+def has_flooded_series(readings: DataFrame, series: list[str]) -> bool:
+    """Whether a series is too long for one task.
+
+    The calendar bounds the rows on whole minutes, so only the others are counted. That filter is
+    pushed down to the scan, which keeps the check cheap even behind joins.
+    """
+    minute = F.window("date_time", "1 minute")["start"]
+    timed = readings.select(*series, "date_time", minute.alias("minute"))
+    return has_large_group(timed.where(F.col("date_time") != F.col("minute")), series)
+
+
+def with_neighbours(
+    readings: DataFrame, series: list[str], previous: Sequence[str], following: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``previous_<column>`` and ``next_<column>`` from the adjacent rows, however far away."""
+
+    def look_around(rows: DataFrame, by: list[str]) -> DataFrame:
+        in_time = Window.partitionBy(*by).orderBy("date_time")
+        return rows.withColumns(
+            {f"previous_{name}": F.lag(name).over(in_time) for name in previous}
+            | {f"next_{name}": F.lead(name).over(in_time) for name in following}
+        )
+
+    if not has_flooded_series(readings, series):
+        return look_around(readings, series)
+
+    # Each piece of a series borrows the nearest row from the pieces on either side of it.
+    ranged, piece = cut_into_ranges(readings, series, [F.asc("date_time")]), [*series, "_range"]
+    row = F.struct(*sorted({"date_time", *previous, *following}))
+    in_order = Window.partitionBy(*series).orderBy("_range")
+    outside = F.array(F.lag("last").over(in_order), F.lead("first").over(in_order))
+    borrowed = (
+        ranged.groupBy(*piece)
+        .agg(F.min_by(row, "date_time").alias("first"), F.max_by(row, "date_time").alias("last"))
+        .withColumn("outside", outside)
+        .select(*piece, F.inline(F.array_compact("outside")), F.lit(True).alias("_borrowed"))
+    )
+    extended = look_around(ranged.unionByName(borrowed, allowMissingColumns=True), piece)
+    return extended.where(F.col("_borrowed").isNull()).drop("_range", "_borrowed")
 
 
 def with_run_number(
@@ -29,6 +69,7 @@ def with_run_number(
     """Add ``run``, which stays the same while each row follows the last by at most ``max_step``.
 
     ``start`` is a row's position as a whole number; ``end`` is where it stops, if it is a range.
+    A series must have at most one row per slot.
     """
     in_order = Window.partitionBy(*series).orderBy("_start")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -56,32 +97,28 @@ def missing_runs(
 
     Runs are read off the spacing of neighbouring rows, so the grid of all slots is never built.
     """
-    in_time = Window.partitionBy(*series).orderBy("date_time")
     value = F.lit(None).cast("double") if bracket is None else bracket
-    steps = readings.select(
-        *series, "date_time", grid.next_due("date_time").alias("next_due"), value.alias("value")
-    ).select(
-        "*",
-        F.lag("next_due").over(in_time).alias("was_due"),
-        F.lag("value").over(in_time).alias("previous_value"),
-        F.lead("date_time").over(in_time).isNull().alias("is_last"),
+    needed = readings.select(
+        *series, "date_time", grid.next_due("date_time").alias("due"), value.alias("value")
     )
+    steps = with_neighbours(needed, series, ["due", "value"], ["date_time"])
 
-    is_late = F.col("was_due") < F.col("date_time")
-    first_missed = grid.slot_at(to_micros("was_due"))
+    is_late = F.col("previous_due") < F.col("date_time")
+    first_missed = grid.slot_at(to_micros("previous_due"))
     last_missed = grid.slot_before(to_micros("date_time"))
     if period is None:
         steps = steps.where(is_late)
         found = [_hole(first_missed, last_missed, "previous_value", "value")]
     else:
-        steps = steps.where(is_late | F.col("was_due").isNull() | F.col("is_last"))
+        is_first, is_last = F.col("previous_due").isNull(), F.col("next_date_time").isNull()
+        steps = steps.where(is_late | is_first | is_last)
         slots = grid.slots_in(period)
         start, end = F.lit(slots.start).cast("long"), F.lit(slots.stop - 1).cast("long")
         first_missed, last_missed = F.greatest(first_missed, start), F.least(last_missed, end)
-        next_slot = F.greatest(grid.slot_at(to_micros("next_due")), start)
+        next_slot = F.greatest(grid.slot_at(to_micros("due")), start)
         found = [
             _hole(first_missed, last_missed, "previous_value", "value"),
-            _hole(F.when(F.col("is_last"), next_slot), end, "value", None),
+            _hole(F.when(is_last, next_slot), end, "value", None),
         ]
     holes = steps.select(*series, F.inline(F.array(*found))).where("first_slot <= last_slot")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sunledger.concurrency import run_together
 from sunledger.functions.clock import Period, day_of, further_apart_than
-from sunledger.functions.series import with_previous
+from sunledger.functions.series import with_neighbours
 from sunledger.operators.cleaning import is_zero_output_in_sun, with_weather
 from sunledger.schemas import INVERTER, PLANT, PLANT_TIME, READING
 from sunledger.scratch import checkpoint
@@ -105,7 +105,7 @@ class Evidence:
     def irregular_steps(self) -> DataFrame:
         """The readings that end a silence or show a lower counter than the one before them."""
         compared = ["date_time", "daily_yield", "total_yield"]
-        steps = with_previous(self.generation, INVERTER, compared)
+        steps = with_neighbours(self.generation, INVERTER, compared)
         same_day = day_of("previous_date_time") == day_of("date_time")
         return steps.select(
             *READING,

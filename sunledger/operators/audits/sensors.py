@@ -3,11 +3,11 @@
 A plant has one sensor however large it is, so its weather is a single time series.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.functions.numeric import holds
-from sunledger.functions.series import missing_runs
+from sunledger.functions.series import missing_runs, with_neighbours
 from sunledger.operators.audits.coverage import count_missing_slots
 from sunledger.operators.audits.evidence import Evidence
 from sunledger.schemas import PLANT, PLANT_TIME
@@ -68,17 +68,16 @@ def weather_ranges(evidence: Evidence) -> DataFrame:
 
 def frozen_sensors(evidence: Evidence) -> DataFrame:
     """Readings equal to both of their neighbours. Zero irradiation is just night."""
-    in_time = Window.partitionBy(*PLANT).orderBy("date_time")
 
     def is_stuck(name: str) -> Column:
-        value = F.col(name)
-        return (value == F.lag(value).over(in_time)) & (value == F.lead(value).over(in_time))
+        return (F.col(name) == F.col(f"previous_{name}")) & (F.col(name) == F.col(f"next_{name}"))
 
     frozen = {
         "frozen_module_temp": is_stuck("module_temperature"),
         "frozen_irradiation": is_stuck("irradiation") & (F.col("irradiation") > 0),
     }
-    marked = evidence.weather.withColumns(frozen)
+    watched = ["module_temperature", "irradiation"]
+    marked = with_neighbours(evidence.weather, PLANT, watched, watched).withColumns(frozen)
     return marked.groupBy(*PLANT).agg(*[F.count_if(name).alias(name) for name in frozen])
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sunledger.functions.clock import Period, day_of
 from sunledger.functions.joins import attach
-from sunledger.functions.series import with_previous
+from sunledger.functions.series import with_neighbours
 from sunledger.operators.cleaning import with_weather
 from sunledger.operators.gaps import POSSIBLE_OUTAGE, expand_gaps, outage_readings
 from sunledger.schemas import INVERTER, PLANT, PLANT_TIME, READING
@@ -67,7 +67,7 @@ def inverter_reliability(intervals: DataFrame, settings: Settings = DEFAULTS) ->
     stops = F.count_if(~is_up & F.coalesce("previous_is_up", F.lit(True)))
     up, down = F.count_if(is_up) * hours, F.count_if(~is_up) * hours
     return (
-        with_previous(known, INVERTER, ["is_up"])
+        with_neighbours(known, INVERTER, ["is_up"])
         .groupBy(*INVERTER)
         .agg(
             stops.alias("stops"),

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.functions.joins import attach
-from sunledger.functions.quantiles import group_median, quantile_of_sorted
+from sunledger.functions.quantiles import group_median, series_median
 from sunledger.schemas import INVERTER, PLANT
 from sunledger.settings import DEFAULTS, Settings
 
@@ -26,22 +26,11 @@ def capacity_samples(clean: DataFrame, settings: Settings = DEFAULTS) -> DataFra
 
 
 def own_capacity(clean: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Per inverter with a sample: the median of its DC power scaled to standard conditions.
-
-    An inverter gives at most one sample per time, so its samples fit one task at any fleet size.
-    """
+    """Per inverter with a sample: the median of its DC power scaled to standard conditions."""
     at_standard = F.try_divide("dc_power", F.col("irradiation") * temperature_factor(settings))
-    return (
-        capacity_samples(clean, settings)
-        .select(*INVERTER, at_standard.alias("kwp"))
-        .groupBy(*INVERTER)
-        .agg(F.sort_array(F.collect_list("kwp")).alias("kwp"))
-        .select(
-            *INVERTER,
-            F.size("kwp").cast("long").alias("n_samples"),
-            quantile_of_sorted(F.col("kwp"), 0.5).alias("capacity_own_kwp"),
-        )
-    )
+    samples = capacity_samples(clean, settings)
+    medians = series_median(samples, INVERTER, at_standard, "capacity_own_kwp")
+    return medians.withColumnRenamed("n_values", "n_samples")
 
 
 def plant_capacity(own: DataFrame) -> DataFrame:

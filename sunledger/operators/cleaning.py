@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sunledger.functions.joins import attach
 from sunledger.functions.numeric import holds
-from sunledger.functions.series import with_previous
+from sunledger.functions.series import with_neighbours
 from sunledger.schemas import GENERATION, INVERTER, PLANT, PLANT_TIME, WEATHER
 from sunledger.settings import DEFAULTS, Settings
 
@@ -66,7 +66,7 @@ def rescale_dc(rows: DataFrame, scale_factors: DataFrame, column: str = "dc_powe
 def flag_counter_faults(readings: DataFrame) -> DataFrame:
     """Add ``flag_counter_fault``, comparing each reading with the inverter's previous one."""
     return (
-        with_previous(readings, INVERTER, ["total_yield"])
+        with_neighbours(readings, INVERTER, ["total_yield"])
         .withColumn("flag_counter_fault", holds(is_counter_fault()))
         .drop("previous_total_yield")
     )

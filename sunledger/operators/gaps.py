@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sunledger.functions.clock import Grid, Period, further_apart_than, to_micros
 from sunledger.functions.joins import asof_join, attach
-from sunledger.functions.series import missing_runs, with_previous
+from sunledger.functions.series import missing_runs, with_neighbours
 from sunledger.schemas import INVERTER, PLANT, PLANT_TIME, READING
 from sunledger.scratch import checkpoint
 from sunledger.settings import DEFAULTS, Settings
@@ -192,7 +192,7 @@ def weather_gap_fill(
     measured = weather.where(F.col("irradiation").isNotNull())
     before, after = to_micros("time_before"), to_micros("time_after")
     dropouts = (
-        with_previous(measured, PLANT, ["date_time", "irradiation"])
+        with_neighbours(measured, PLANT, ["date_time", "irradiation"])
         .withColumnsRenamed({"previous_date_time": "time_before", "date_time": "time_after"})
         .withColumns({"first_slot": grid.slot_after(before), "last_slot": grid.slot_before(after)})
         .where(F.col("first_slot") <= F.col("last_slot"))

@@ -168,10 +168,10 @@ def expected_inverter(daily: DataFrame, settings: Settings = DEFAULTS) -> DataFr
 
 def downtime_events(power: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Merge downtime intervals that follow each other, reported or silent, into events."""
-    down = power.where(F.col("ac_power") == 0)
-    return (
-        with_run_number(down, INVERTER, to_micros("date_time"), settings.grid.slot_micros)
-        .groupBy(*INVERTER, "run")
+    # Intervals of one slot always belong to one event, so they are merged first.
+    slots = (
+        power.where(F.col("ac_power") == 0)
+        .groupBy(*INVERTER, settings.grid.next_due("date_time"))
         .agg(
             F.min("date_time").alias("event_start"),
             F.max("date_time").alias("event_end"),
@@ -179,6 +179,16 @@ def downtime_events(power: DataFrame, settings: Settings = DEFAULTS) -> DataFram
             F.count_if("from_gap").alias("silent_intervals"),
             total(shortfall_kwh(settings)).alias("lost_kwh"),
         )
+    )
+    start, end = to_micros("event_start"), to_micros("event_end")
+    return (
+        with_run_number(slots, INVERTER, start, settings.grid.slot_micros, end)
+        .groupBy(*INVERTER, "run")
+        .agg(
+            F.min("event_start").alias("event_start"),
+            F.max("event_end").alias("event_end"),
+            *[F.sum(name).alias(name) for name in ("n_intervals", "silent_intervals", "lost_kwh")],
+        )
         .drop("run")
     )
 

@@ -43,20 +43,24 @@ class Fleet:
 
     @computed_once
     def evidence(self) -> Evidence:
+        """The input of every audit in ``operators.audits``."""
         return Evidence(self.generation, self.weather, self.scale_factors, self.settings)
 
     @computed_once
     def period(self) -> Period:
+        """The days on which readings are due: from the first to the last of the whole fleet."""
         return Period.of(self.generation)
 
     @computed_once
     def generation_clean(self) -> DataFrame:
+        """Every reading with its weather, corrections and quality flags."""
         return cleaning.generation_clean(
             self.generation, self.weather, self.scale_factors, self.settings
         )
 
     @computed_once
     def data_gaps(self) -> DataFrame:
+        """Every run of missing slots, with its scope and classification."""
         return gaps.data_gaps(self.generation, self.period, self.settings)
 
     @computed_once
@@ -84,7 +88,7 @@ class Fleet:
         )
         if fits_broadcast(sunshine.select(*PLANT_TIME, "irradiation", "module_temperature")):
             return needed
-        return checkpoint(needed.repartition(*INVERTER))
+        return checkpoint(needed.hint("rebalance", *INVERTER))
 
     @computed_once
     def sunny_outages(self) -> DataFrame:
@@ -92,6 +96,7 @@ class Fleet:
 
     @computed_once
     def sunny_intervals(self) -> DataFrame:
+        """Sunny readings, and zero readings for the sunny slots of possible outages."""
         reported, silent = self._together("sunny_readings", "sunny_outages")
         return availability.sunny_intervals(reported, silent, self.settings)
 
@@ -106,6 +111,7 @@ class Fleet:
 
     @computed_once
     def inverter_capacity(self) -> DataFrame:
+        """Each inverter's own capacity beside that of its plant."""
         return capacity.inverter_capacity(self.own_capacity, self.plant_capacity)
 
     @computed_once
@@ -114,6 +120,7 @@ class Fleet:
 
     @computed_once
     def inverter_days(self) -> DataFrame:
+        """Output and sunlight per inverter and day."""
         insolation = kpis.daily_insolation(self.weather, self.settings)
         return checkpoint(kpis.inverter_days(self.daily_output, insolation, self.settings))
 
@@ -123,6 +130,7 @@ class Fleet:
 
     @computed_once
     def kpi_daily(self) -> DataFrame:
+        """KPIs per inverter and day."""
         parts = self._together("inverter_days", "daily_availability", "plant_capacity")
         return kpis.kpi_daily(*parts, self.settings)
 
@@ -140,14 +148,17 @@ class Fleet:
 
     @computed_once
     def kpi_inverter(self) -> DataFrame:
+        """Whole-period KPIs per inverter, ranked within the plant."""
         return kpis.rank_inverters(checkpoint(self.inverter_kpis), self.settings)
 
     @computed_once
     def kpi_plant(self) -> DataFrame:
+        """Whole-period KPIs per plant."""
         return kpis.kpi_plant(self.inverter_kpis)
 
     @computed_once
     def plant_constants(self) -> DataFrame:
+        """The physics model's capacity and efficiency for each plant."""
         return checkpoint(kpis.kpi_plant(self.inverter_yields, losses.MODEL_CONSTANTS))
 
     @computed_once
@@ -156,6 +167,7 @@ class Fleet:
 
     @computed_once
     def plant_models(self) -> DataFrame:
+        """``plant_constants`` and the peak output at which each plant clips."""
         yields, peaks = self._together("inverter_yields", "plant_peaks")
         constants = kpis.kpi_plant(yields, losses.MODEL_CONSTANTS)
         return checkpoint(losses.plant_models(constants, peaks))
@@ -174,27 +186,33 @@ class Fleet:
 
     @computed_once
     def expected_power(self) -> DataFrame:
+        """Expected power, shortfall and category of every sunny interval."""
         intervals, plants = self._together("sunny_intervals", "plant_models")
         return losses.expected_power(intervals, plants, self.settings)
 
     @computed_once
     def expected_daily(self) -> DataFrame:
+        """Losses by cause per inverter and day."""
         return losses.expected_daily(self.expected_power, self.settings)
 
     @computed_once
     def expected_inverter(self) -> DataFrame:
+        """Whole-period losses by cause per inverter."""
         return losses.expected_inverter(self.expected_daily, self.settings)
 
     @computed_once
     def pr_ranks(self) -> DataFrame:
+        """Only the PR and its rank from ``kpi_inverter``, which saves the search for gaps."""
         return kpis.with_pr_rank(checkpoint(self.inverter_yields.select(*INVERTER, "pr")))
 
     @computed_once
     def healthy_readings(self) -> DataFrame:
+        """The producing readings of each plant's better half of inverters."""
         return models.healthy_readings(*self._together("modelled_readings", "pr_ranks"))
 
     @computed_once
     def model_validation(self) -> DataFrame:
+        """The physics model and a regression, scored on held-out days."""
         return models.model_validation(self.healthy_readings, self.settings)
 
     def _corrected(self, totals: DataFrame, column: str) -> DataFrame:

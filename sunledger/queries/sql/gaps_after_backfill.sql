@@ -10,7 +10,7 @@ SELECT
     CASE count(message_id) WHEN n_intervals THEN 'closed' WHEN 0 THEN 'open' ELSE 'partial' END
         AS status
 FROM data_gaps AS gap
-LEFT JOIN (SELECT * FROM stream_latest_readings SEMI JOIN period_slots USING (date_time)) AS late
+LEFT JOIN (SELECT * FROM latest_readings SEMI JOIN period_slots USING (date_time)) AS late
     ON late.plant_id = gap.plant_id
     AND late.source_key = gap.source_key
     AND late.date_time BETWEEN gap_start AND gap_end

@@ -32,7 +32,7 @@ SELECT
     coalesce(up, 0) AS sunny_intervals_up,
     coalesce(down, 0) AS sunny_intervals_down,
     up / nullif(up + down, 0) AS availability
-FROM stream_daily_energy
+FROM daily_energy
 JOIN plant_capacity USING (plant_id)
 LEFT JOIN sunlight USING (plant_id, day)
 LEFT JOIN states USING (plant_id, source_key, day)

@@ -11,4 +11,4 @@ SELECT
         OR old.total_yield IS DISTINCT FROM new.total_yield AS differs,
     coalesce(CASE WHEN was_sent THEN new.ac_power ELSE old.ac_power END, 0) / 4 AS energy_kwh
 FROM generation AS old
-FULL JOIN stream_latest_readings AS new USING (plant_id, source_key, date_time)
+FULL JOIN latest_readings AS new USING (plant_id, source_key, date_time)

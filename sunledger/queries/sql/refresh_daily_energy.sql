@@ -18,4 +18,4 @@ FROM (
     GROUP BY ALL
     HAVING bool_or(was_sent)
 ) AS fresh
-LEFT JOIN stream_daily_energy AS stale USING (plant_id, source_key, day)
+LEFT JOIN daily_energy AS stale USING (plant_id, source_key, day)

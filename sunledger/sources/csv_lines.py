@@ -4,6 +4,8 @@ Line 1 of a file is its header, and fields bind to columns by name, in any order
 may be double-quoted and are never trimmed.
 """
 
+from functools import reduce
+from operator import or_
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -28,6 +30,10 @@ DATE_DIRECTIVES = ["%Y", "%m", "%d"]
 CLOCK_DIRECTIVES = ["%H", "%M", "%S"]
 DIRECTIVES = DATE_DIRECTIVES + CLOCK_DIRECTIVES
 
+# Lines of both tables are parsed together, so measurements go by their place in the table.
+VALUES = [f"value_{n}" for n in range(max(len(table.measurements) for table in TELEMETRY_TABLES))]
+COLUMNS = REQUIRED_COLUMNS + VALUES
+
 # One key for the rows of both tables. The device is blank for weather, of which a plant has one.
 LOAD_KEY = ["target_table", "plant_id", "date_time", "device"]
 
@@ -81,8 +87,7 @@ def device_of(target_table: Column) -> Column:
 
 def table_columns(table: TelemetryTable) -> list[Column]:
     """The columns of ``table``, taken from rows of ``parse_lines`` that are meant for it."""
-    measurements = [F.get("values", n).alias(name) for n, name in enumerate(table.measurements)]
-    return [*map(F.col, REQUIRED_COLUMNS), *measurements]
+    return [F.col(parsed).alias(name) for parsed, name in zip(COLUMNS, table.columns)]
 
 
 def _file_layouts(lines: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -108,7 +113,7 @@ def _file_layouts(lines: DataFrame, manifest: DataFrame) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame, manifest: DataFrame) -> DataFrame:
-    """One row per non-empty data line: its key, its measurements as ``values`` and its ``fault``.
+    """One row per non-empty data line: its key, its ``VALUES`` and its ``fault``.
 
     Repeated keys are not a fault of a single line and are left to the caller.
     """
@@ -119,21 +124,19 @@ def parse_lines(lines: DataFrame, manifest: DataFrame) -> DataFrame:
         written = F.get("fields", place)
         return F.when(~written.isin(NULL_MARKERS), written)
 
-    time_text, plant_text, label = (F.col("texts")[n] for n in range(len(REQUIRED_COLUMNS)))
-    value_texts = F.slice("texts", len(REQUIRED_COLUMNS) + 1, F.size("texts"))
+    text = {name: F.get("texts", place) for place, name in enumerate(COLUMNS)}
     parsed = {
-        "date_time": parse_time(time_text, F.col("time_layout")),
-        "plant_id": F.when(plant_text.rlike(INTEGER), plant_text.try_cast("long")),
-        "source_key": label,
-        "values": F.transform(value_texts, parse_number),
-    }
-    lost_a_value = F.size(F.array_compact("values")) < F.size(F.array_compact(value_texts))
+        "date_time": parse_time(text["date_time"], F.col("time_layout")),
+        "plant_id": F.when(text["plant_id"].rlike(INTEGER), text["plant_id"].try_cast("long")),
+        "source_key": text["source_key"],
+    } | {name: parse_number(text[name]) for name in VALUES}
+    unreadable = [text[name].isNotNull() & F.col(name).isNull() for name in ["plant_id", *VALUES]]
     fault = (
         F.when(~F.col("header_is_usable"), "bad_header")
         .when(F.size("fields") > F.col("n_names"), "extra_fields")
-        .when(time_text.isNull() | plant_text.isNull() | label.isNull(), "null_key")
+        .when(reduce(or_, [text[name].isNull() for name in REQUIRED_COLUMNS]), "null_key")
         .when(F.col("date_time").isNull(), "bad_time")
-        .when(F.col("plant_id").isNull() | lost_a_value, "bad_number")
+        .when(reduce(or_, unreadable), "bad_number")
         .when(label_is_too_long(), "key_too_long")
     )
     return (

@@ -72,7 +72,7 @@ def _overlapping_files(candidates: DataFrame, earlier_keys: DataFrame | None) ->
         rivals = claims.unionByName(earlier_keys.select(*LOAD_KEY), allowMissingColumns=True)
     # A key from an earlier delivery has no owner among these files.
     owner = F.when(F.count("file_id") == F.count("*"), F.min("file_id"))
-    contested = (
+    contested = checkpoint(
         rivals.groupBy(*LOAD_KEY)
         .agg(owner.alias("owner"), F.count("*").alias("n_claims"))
         .where(F.col("n_claims") > 1)

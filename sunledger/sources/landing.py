@@ -56,9 +56,11 @@ def number_lines(text: DataFrame, manifest: DataFrame) -> DataFrame:
     """
     landed_as = "landed_as" if "landed_as" in manifest.columns else "file_name"
     listed = manifest.select("file_id", F.col(landed_as).alias("landed_as"))
-    # Serial numbers run on through each block, and the checkpoint fixes them for both readers.
-    lines = checkpoint(text.withColumn("serial", F.monotonically_increasing_id()))
     block = ["landed_as", "block"]
+    # Serial numbers run on through each block, and the checkpoint fixes them for both readers.
+    # Spark packs small files into tasks by size, so without a shuffle one task gets the largest.
+    serial = F.monotonically_increasing_id()
+    lines = checkpoint(text.withColumn("serial", serial).hint("rebalance", *block))
     in_file_order = Window.partitionBy("landed_as").orderBy("block")
     lines_before = F.sum("size").over(in_file_order) - F.col("size")
     blocks = (

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sunledger.concurrency import run_together
 from sunledger.functions.clock import day_of
-from sunledger.functions.series import with_previous
+from sunledger.functions.series import with_neighbours
 from sunledger.schemas import INVERTER, INVERTER_DAY, READING
 from sunledger.scratch import checkpoint
 from sunledger.sources.tables import Warehouse
@@ -33,7 +33,7 @@ class ReadingHistory:
         timeline = new.withColumn("is_new", F.lit(True))
         if self._index.exists():
             timeline = timeline.unionByName(self._around(new).withColumn("is_new", F.lit(False)))
-        steps = with_previous(timeline, INVERTER, ["date_time", "total_yield", "is_new"])
+        steps = with_neighbours(timeline, INVERTER, ["date_time", "total_yield", "is_new"])
         return steps.where(F.col("is_new") | F.col("previous_is_new"))
 
     def last_readings(self, new: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ def spark(tmp_path_factory):
     conf = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # The clocks change here on 2025-03-30, inside the test data. No result may notice.

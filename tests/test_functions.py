@@ -14,9 +14,9 @@ from sunledger import Grid, Period
 from sunledger.functions.clock import hour_start, seconds_between
 from sunledger.functions.joins import asof_join, attach
 from sunledger.functions.numeric import rounded
-from sunledger.functions.quantiles import group_quantiles
+from sunledger.functions.quantiles import group_quantiles, series_median
 from sunledger.functions.ranking import first_per_group, with_position, with_rank
-from sunledger.functions.series import missing_runs, time_grid
+from sunledger.functions.series import has_flooded_series, missing_runs, time_grid, with_neighbours
 from tests.frames import MIDNIGHT, SLOT, at, frame, tuples
 
 
@@ -88,6 +88,34 @@ def test_missing_runs_equal_a_walk_over_every_slot(spark, devices, first_day):
     assert tuples(grid.expand(runs), "device", "date_time", "before", "after", "lit") == expected
 
 
+def flooded_readings(spark):
+    """One device that reports every second, beside one that reports twice."""
+    rng = random.Random(6)
+    rows = [(1, MIDNIGHT + timedelta(seconds=n), rng.choice([None, n / 2])) for n in range(500)]
+    rows += [(2, MIDNIGHT, 7.0), (2, MIDNIGHT + SLOT, 8.0)]
+    return rows, frame(spark, "device bigint, date_time timestamp_ntz, value double", rows)
+
+
+def test_neighbours_are_found_across_the_cuts_of_a_flooded_series(any_spark):
+    rows, readings = flooded_readings(any_spark)
+    expected = []
+    for device in (1, 2):
+        own = [row for row in rows if row[0] == device]
+        values = [None, *[value for *_, value in own], None]
+        expected += [(*row, values[n], values[n + 2]) for n, row in enumerate(own)]
+    assert tuples(with_neighbours(readings, ["device"], ["value"], ["value"])) == expected
+
+
+def test_only_a_flood_makes_a_series_split(spark, cramped_spark):
+    rows, readings = flooded_readings(cramped_spark)
+    assert has_flooded_series(readings, ["device"])
+    assert not has_flooded_series(readings.where("second(date_time) = 0"), ["device"])
+    assert not has_flooded_series(flooded_readings(spark)[1], ["device"])
+    values = [value for device, _, value in rows if device == 1 and value is not None]
+    medians = series_median(readings, ["device"], F.col("value"), "median")
+    assert tuples(medians) == [(1, len(values), np.median(values)), (2, 2, 7.5)]
+
+
 def test_quantiles_are_exact(any_spark):
     rows, wanted = skewed_values(1), {"low": 0.0, "p05": 0.05, "mid": 0.5, "p80": 0.8, "high": 1.0}
     found = group_quantiles(frame(any_spark, VALUES, rows), ["plant_id"], F.col("value"), wanted)

@@ -31,8 +31,11 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _job(spark: SparkSession, args: Namespace) -> DataFrame:
     job = JOBS[args.name]
-    tuning = {"settings": args.settings} if "settings" in inspect.signature(job).parameters else {}
-    return job(spark, args.data, args.output, **tuning)
+    options = {"settings": args.settings} if args.set else {}
+    options |= {"every": args.every} if args.every else {}
+    if not options.keys() <= inspect.signature(job).parameters.keys():
+        raise SystemExit(f"sunledger: {args.name} doesn't take these options")
+    return job(spark, args.data, args.output, **options)
 
 
 def _stage(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -82,7 +85,7 @@ def _folders(spark: SparkSession, args: Namespace) -> None:
 
 
 OPTIONS = {
-    "data": "folder with the input tables, as <name>.parquet",
+    "data": "folder with the input tables as <name>.parquet, or the output folder of a load",
     "output": "folder in which tables are stored",
     "landing": "folder with the delivered CSV files",
     "manifest": "list of those files, as CSV or Parquet",
@@ -107,9 +110,9 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--rows", type=int, default=40, help="how many result rows to print")
         return sub
 
-    query = command("query", _query, "compute one result from the raw tables", ["data"], ["output"])
+    query = command("query", _query, "compute one result", ["data"], ["output"])
     query.add_argument("name", choices=QUERIES, metavar="NAME")
-    job = command("job", _job, "run a job that stores tables", ["data", "output"], tunable=True)
+    job = command("job", _job, "run a job", ["data", "output"], ["every"], tunable=True)
     job.add_argument("name", choices=JOBS, metavar="NAME")
     stage = command("stage", _stage, "run one stage alone", ["data", "output"], tunable=True)
     stage.add_argument("name", choices=STAGES)

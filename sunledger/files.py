@@ -35,7 +35,7 @@ class Location:
         """Text that changes when files are added here, removed or rewritten."""
         summary = self._store.getContentSummary(self._handle)
         modified = self._store.getFileStatus(self._handle).getModificationTime()
-        return f"{self.path}:{summary.getFileCount()}:{summary.getLength()}:{modified}"
+        return f"{self.uri}:{summary.getFileCount()}:{summary.getLength()}:{modified}"
 
     def remove(self) -> None:
         """Delete this folder. Only for scratch folders that the same run has made."""

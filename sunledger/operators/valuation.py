@@ -11,10 +11,12 @@ from sunledger.schemas import PLANT
 def prices_in_force(times: DataFrame, prices: DataFrame) -> DataFrame:
     """The latest known price at each distinct ``date_time``; null before the first.
 
-    The fleet shares one price and one clock, so this table grows with the calendar only.
+    The fleet shares one market and one clock, so this table grows with the calendar only.
     """
-    known = prices.where(F.col("eur_per_mwh").isNotNull())
-    priced = asof_join(times.select("date_time").distinct(), known, [], "date_time", "valid_from")
+    market = F.lit("fleet").alias("market")
+    known = prices.where(F.col("eur_per_mwh").isNotNull()).select("*", market)
+    asked = times.select("date_time", market).distinct()
+    priced = asof_join(asked, known, ["market"], "date_time", "valid_from")
     return priced.select("date_time", "eur_per_mwh")
 
 

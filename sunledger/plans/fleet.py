@@ -1,21 +1,30 @@
 """A fleet's raw telemetry, and every table derived from it on demand."""
 
+import logging
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sunledger.concurrency import computed_once, run_together
 from sunledger.functions.clock import Period
 from sunledger.functions.sizing import fits_broadcast
 from sunledger.operators import availability, capacity, cleaning, gaps, kpis, losses, models
 from sunledger.operators.audits import Evidence
-from sunledger.schemas import INVERTER, PLANT_TIME
+from sunledger.schemas import INVERTER, PLANT, PLANT_TIME, TELEMETRY_TABLES
 from sunledger.scratch import checkpoint
 from sunledger.settings import DEFAULTS, Settings
-from sunledger.sources.inputs import read_input
+from sunledger.sources.inputs import has_input, read_input
+
+log = logging.getLogger(__name__)
 
 RAW_TABLES = ["generation", "weather", "dc_scale_factors"]
+# Tables that exist only because they are cheaper than the whole, which can stand in for them.
+PARTS_OF = {
+    "data_gaps": ["gap_events", "inner_gaps"],
+    "kpi_inverter": ["inverter_kpis", "inverter_yields", "pr_ranks"],
+}
 
 
 @dataclass
@@ -35,7 +44,19 @@ class Fleet:
     def from_folder(
         cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
     ) -> "Fleet":
-        return cls(*[read_input(spark, data_dir, name) for name in RAW_TABLES], settings)
+        """The fleet in a data folder. Without a list of DC scale factors nothing is corrected."""
+        generation, weather = (read_input(spark, data_dir, t.name) for t in TELEMETRY_TABLES)
+        if has_input(spark, data_dir, "dc_scale_factors"):
+            scale_factors = read_input(spark, data_dir, "dc_scale_factors")
+        else:
+            log.warning("%s has no dc_scale_factors, so DC power is taken as reported", data_dir)
+            scale_factors = generation.limit(0).select(*PLANT, F.lit(1.0).alias("scale_factor"))
+        return cls(generation, weather, scale_factors, settings)
+
+    def reuse(self, name: str, stored: DataFrame) -> None:
+        """Take a derived table as given, in place of computing it or any part of it."""
+        for table in (name, *PARTS_OF.get(name, [])):
+            setattr(self, table, stored)
 
     @property
     def spark(self) -> SparkSession:

@@ -5,20 +5,21 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from sunledger.concurrency import run_together
-from sunledger.plans.fleet import Fleet
+from sunledger.plans.fleet import RAW_TABLES, Fleet
 from sunledger.plans.stages import run_stages
 from sunledger.plans.summaries import load_report, plant_summary
-from sunledger.schemas import GENERATION, TELEMETRY_TABLES, WEATHER, TelemetryTable
+from sunledger.schemas import TELEMETRY_TABLES, TelemetryTable
 from sunledger.scratch import temporary_checkpoints
 from sunledger.settings import DEFAULTS, Settings
 from sunledger.sources.deliveries import Delivery, read_delivery
+from sunledger.sources.inputs import input_version
 from sunledger.sources.tables import Warehouse
 
 
 def load_files(folder: str, manifest: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the stored raw tables with the accepted files' rows, and report on every file.
 
-    The report is stored too, as ``load_report``.
+    The report is stored too, as ``load_report``. The warehouse can then serve as a data folder.
     """
 
     def store(table: TelemetryTable, delivery: Delivery) -> None:
@@ -30,20 +31,6 @@ def load_files(folder: str, manifest: DataFrame, warehouse: Warehouse) -> DataFr
         return warehouse.table("load_report").replace(load_report(delivery.files, warehouse))
 
 
-def stored_fleet(
-    warehouse: Warehouse, scale_factors: DataFrame, settings: Settings = DEFAULTS
-) -> Fleet:
-    """The fleet whose raw tables a load has stored in the warehouse."""
-    generation = warehouse.read(GENERATION.name).select(*GENERATION.columns)
-    weather = warehouse.read(WEATHER.name).select(*WEATHER.columns)
-    return Fleet(generation, weather, scale_factors, settings)
-
-
-def stored_version(warehouse: Warehouse) -> str:
-    """Text that changes whenever one of the warehouse's raw tables does."""
-    return str([(t.name, warehouse.table(t.name).version.number) for t in TELEMETRY_TABLES])
-
-
 def analyse_files(
     folder: str,
     manifest: DataFrame,
@@ -52,7 +39,12 @@ def analyse_files(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Load the files, run all stages on them and give one result line per plant."""
-    load_files(folder, manifest, warehouse)
-    fleet = stored_fleet(warehouse, scale_factors, settings)
-    run_stages(fleet, warehouse, stored_version(warehouse))
+    spark, root = warehouse.spark, warehouse.root
+    run_together(
+        spark,
+        lambda: load_files(folder, manifest, warehouse),
+        lambda: warehouse.table("dc_scale_factors").replace(scale_factors),
+    )
+    fleet = Fleet.from_folder(spark, root, settings)
+    run_stages(fleet, warehouse, input_version(spark, root, RAW_TABLES))
     return plant_summary(warehouse)

@@ -10,13 +10,15 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.concurrency import run_together
 from sunledger.operators import availability, capacity, cleaning, gaps, kpis, losses, models
-from sunledger.plans.fleet import Fleet
+from sunledger.plans.fleet import RAW_TABLES, Fleet
 from sunledger.scratch import checkpoint, temporary_checkpoints
-from sunledger.sources.tables import Table, Warehouse
+from sunledger.settings import DEFAULTS, Settings
+from sunledger.sources import inputs
+from sunledger.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -35,8 +37,9 @@ class Stage:
     exports: list[str]
     build: Callable[[Fleet, Warehouse, Store], None]
 
-    def outputs(self, warehouse: Warehouse) -> list[Table]:
-        return [*map(warehouse.table, self.tables), *map(warehouse.export, self.exports)]
+    def is_finished(self, warehouse: Warehouse, label: str) -> bool:
+        outputs = [*map(warehouse.table, self.tables), *map(warehouse.export, self.exports)]
+        return all(table.has_applied(label) for table in outputs)
 
 
 def _validate(fleet: Fleet, warehouse: Warehouse, store: Store) -> None:
@@ -130,7 +133,7 @@ def run_stage(
     has already finished on the same inputs and settings is skipped. Returns whether it ran.
     """
     label = _label(stage, fleet, warehouse, input_version or uuid.uuid4().hex)
-    if all(table.has_applied(label) for table in stage.outputs(warehouse)):
+    if stage.is_finished(warehouse, label):
         log.info("Stage %s is up to date", stage.name)
         return False
 
@@ -152,3 +155,17 @@ def run_stages(
     """Run the stages from the first unfinished one up to ``last``, and return their names."""
     wanted = STAGES[: STAGES.index(last) + 1]
     return [stage.name for stage in wanted if run_stage(stage, fleet, warehouse, input_version)]
+
+
+def open_fleet(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> Fleet:
+    """The fleet in a data folder, with the tables that up-to-date stages have stored in it."""
+    fleet, warehouse = Fleet.from_folder(spark, data_dir, settings), Warehouse.open(spark, data_dir)
+    if not warehouse.table(DERIVED_TABLES[0]).exists():
+        return fleet
+    version = inputs.input_version(spark, data_dir, RAW_TABLES)
+    for stage in STAGES:
+        if not stage.is_finished(warehouse, _label(stage, fleet, warehouse, version)):
+            break
+        for name in stage.tables:
+            fleet.reuse(name, warehouse.read(name))
+    return fleet

@@ -1,8 +1,8 @@
 """Ready-made entry points. Each takes a session and a data folder, and returns a DataFrame.
 
-The data folder holds the input tables as ``<name>.parquet``. Entry points that store tables take
-an ``output_dir`` too, and use a new scratch folder without one. For other settings or other
-sources, use ``Fleet`` and the operators directly.
+Queries compute what they need from the folder's input tables, unless the stages have stored it in
+that same folder. Entry points that store tables take an ``output_dir`` too, and use a new scratch
+folder without one. For other settings or sources, use ``Fleet`` and the operators directly.
 
 ``sql/`` states the same results in plain SQL, as readable definitions for the tests to check.
 """

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.operators import sketches
 from sunledger.operators.audits import Evidence, counters, coverage, power, sensors
-from sunledger.plans.fleet import Fleet
+from sunledger.plans.stages import open_fleet
 
 
 def _evidence(spark: SparkSession, data_dir: str) -> Evidence:
-    return Fleet.from_folder(spark, data_dir).evidence
+    return open_fleet(spark, data_dir).evidence
 
 
 def generation_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,10 +143,10 @@ def peer_energy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_acdc_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """AC to DC ratio quantiles per plant in one pass, within 0.02 percent of the true rank."""
-    return sketches.approx_acdc_quantiles(Fleet.from_folder(spark, data_dir).generation)
+    return sketches.approx_acdc_quantiles(open_fleet(spark, data_dir).generation)
 
 
 def approx_daily_inverter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many inverters reported each day, and how many stood still in good sun."""
-    fleet = Fleet.from_folder(spark, data_dir)
+    fleet = open_fleet(spark, data_dir)
     return sketches.approx_daily_inverter_counts(fleet.generation, fleet.weather)

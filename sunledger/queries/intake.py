@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.operators import constraints, feed
-from sunledger.plans.fleet import Fleet
+from sunledger.plans.stages import open_fleet
 from sunledger.schemas import GENERATION
 from sunledger.scratch import checkpoint
 from sunledger.sources.csv_lines import parse_lines
@@ -32,4 +32,4 @@ def feed_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def gaps_after_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which gaps the feed's late readings close, and how much energy they bring back."""
     late = feed.latest_readings(read_input(spark, data_dir, "generation_feed"))
-    return feed.gaps_after_backfill(Fleet.from_folder(spark, data_dir).gap_events, late)
+    return feed.gaps_after_backfill(open_fleet(spark, data_dir).gap_events, late)

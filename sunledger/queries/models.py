@@ -3,45 +3,45 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.operators import calibration, models, reports
-from sunledger.plans.fleet import Fleet
+from sunledger.plans.stages import open_fleet
 
 
 def healthy_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The producing readings of each plant's better half of inverters."""
-    return Fleet.from_folder(spark, data_dir).healthy_readings
+    return open_fleet(spark, data_dir).healthy_readings
 
 
 def holdout_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable 70 to 30 split of each plant's days into training and test days."""
-    return models.holdout_days(Fleet.from_folder(spark, data_dir).healthy_readings)
+    return models.holdout_days(open_fleet(spark, data_dir).healthy_readings)
 
 
 def power_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plant's AC power fitted to sunlight and temperature, giving its own gamma."""
-    return models.power_model_fit(Fleet.from_folder(spark, data_dir).healthy_readings)
+    return models.power_model_fit(open_fleet(spark, data_dir).healthy_readings)
 
 
 def model_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The physics model and a regression trained on other days, scored on the same test days."""
-    return Fleet.from_folder(spark, data_dir).model_validation
+    return open_fleet(spark, data_dir).model_validation
 
 
 def model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accuracy of both models on unseen days, rounded for reading."""
-    return reports.model_accuracy(Fleet.from_folder(spark, data_dir).model_validation)
+    return reports.model_accuracy(open_fleet(spark, data_dir).model_validation)
 
 
 def daily_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both models' errors with every day held out in turn, so that no one split decides."""
-    return models.daily_cross_validation(Fleet.from_folder(spark, data_dir).healthy_readings)
+    return models.daily_cross_validation(open_fleet(spark, data_dir).healthy_readings)
 
 
 def robust_power_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plant's power model fitted on all producing inverters, resisting faulty readings."""
-    return calibration.robust_power_model(Fleet.from_folder(spark, data_dir).modelled_readings)
+    return calibration.robust_power_model(open_fleet(spark, data_dir).modelled_readings)
 
 
 def capacity_gamma_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inverter capacities and each plant's temperature coefficient, fitted together."""
-    fleet = Fleet.from_folder(spark, data_dir)
+    fleet = open_fleet(spark, data_dir)
     return calibration.capacity_gamma_calibration(fleet.generation_clean)

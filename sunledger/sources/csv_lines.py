@@ -34,7 +34,7 @@ DIRECTIVES = DATE_DIRECTIVES + CLOCK_DIRECTIVES
 VALUES = [f"value_{n}" for n in range(max(len(table.measurements) for table in TELEMETRY_TABLES))]
 COLUMNS = REQUIRED_COLUMNS + VALUES
 
-# One key for the rows of both tables. The device is blank for weather, of which a plant has one.
+# One key for the rows of both tables.
 LOAD_KEY = ["target_table", "plant_id", "date_time", "device"]
 
 
@@ -81,8 +81,9 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL) & (F.abs(number) < float("inf")), number)
 
 
-def device_of(target_table: Column) -> Column:
-    return F.when(target_table == GENERATION.name, F.col("source_key")).otherwise("")
+def device() -> Column:
+    """The label as part of ``LOAD_KEY``: blank for weather, of which a plant has one per time."""
+    return F.when(F.col("target_table") == GENERATION.name, F.col("source_key")).otherwise("")
 
 
 def table_columns(table: TelemetryTable) -> list[Column]:
@@ -144,6 +145,6 @@ def parse_lines(lines: DataFrame, manifest: DataFrame) -> DataFrame:
         .withColumn("fields", split_fields(F.col("line_text")))
         .withColumn("texts", F.transform("places", text_at))
         .withColumns(parsed)
-        .withColumns({"device": device_of(F.col("target_table")), "fault": fault})
+        .withColumns({"device": device(), "fault": fault})
         .select("file_id", "line_no", "target_table", "device", *parsed, "fault")
     )

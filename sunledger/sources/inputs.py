@@ -1,4 +1,7 @@
-"""The input tables, kept as ``<name>.parquet`` files or folders under one data folder."""
+"""The input tables of a data folder.
+
+Each is a file or folder called ``<name>.parquet``, or else a table that a load has stored there.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from sunledger.files import Location
 from sunledger.schemas import INPUT_SCHEMAS
+from sunledger.sources.tables import Table, Warehouse
 
 # By default a stream skips a file that is a week older than the newest, as a restored backup is.
 ANY_FILE_AGE = "36500d"
@@ -15,8 +19,22 @@ def input_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def _loaded_table(spark: SparkSession, data_dir: str, name: str) -> Table | None:
+    if Location(spark, input_path(data_dir, name)).exists():
+        return None
+    table = Warehouse.open(spark, data_dir).table(name)
+    return table if table.exists() else None
+
+
+def has_input(spark: SparkSession, data_dir: str, name: str) -> bool:
+    as_file = Location(spark, input_path(data_dir, name))
+    return as_file.exists() or _loaded_table(spark, data_dir, name) is not None
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan an input table with its declared schema."""
+    if table := _loaded_table(spark, data_dir, name):
+        return table.read().to(StructType.fromDDL(INPUT_SCHEMAS[name]))
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 
@@ -30,19 +48,25 @@ def read_list(spark: SparkSession, path: str, name: str) -> DataFrame:
 def register_views(spark: SparkSession, data_dir: str) -> None:
     """Make the input tables that the folder has available to ``spark.sql`` under their names."""
     for name in INPUT_SCHEMAS:
-        if Location(spark, input_path(data_dir, name)).exists():
+        if has_input(spark, data_dir, name):
             read_input(spark, data_dir, name).createOrReplaceTempView(name)
 
 
 def input_version(spark: SparkSession, data_dir: str, names: list[str]) -> str:
-    """Text that changes whenever the files of one of the named tables do."""
-    return " ".join(Location(spark, input_path(data_dir, name)).fingerprint() for name in names)
+    """Text that changes whenever one of the named tables does."""
+
+    def version(name: str) -> str:
+        if table := _loaded_table(spark, data_dir, name):
+            return f"{Location(spark, table.path).uri}:{table.version.number}"
+        return Location(spark, input_path(data_dir, name)).fingerprint()
+
+    return " ".join(version(name) for name in names if has_input(spark, data_dir, name))
 
 
 def stream_input(
     spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int = 64 * 2**30
 ) -> DataFrame:
-    """Follow an input table as a stream, taking each of its files once.
+    """Follow ``<name>.parquet`` as a stream, taking each of its files once.
 
     A backlog is worked off in batches of about ``max_batch_bytes``, and of at least one file.
     """

@@ -14,7 +14,7 @@ from sunledger.operators.feed import latest_readings
 from sunledger.plans.upserts import quarantine
 from sunledger.schemas import READING, TELEMETRY_TABLES
 from sunledger.scratch import checkpoint
-from sunledger.sources.csv_lines import LOAD_KEY, device_of, parse_lines
+from sunledger.sources.csv_lines import LOAD_KEY, device, parse_lines
 from sunledger.sources.deliveries import FILE, OVERLAP, Delivery, screen_files
 from sunledger.sources.landing import number_lines, read_arrivals
 from sunledger.sources.tables import Warehouse
@@ -62,8 +62,8 @@ class _FileLoader:
         days = tables[0].days_of(rows)
         parts = [self._refused_keys.read_or_empty(rows, days)]
         for name, table in self._raw.items():
-            origin = {"target_table": F.lit(name), "device": device_of(F.lit(name))}
-            parts.append(table.read_or_empty(rows, days).withColumns(origin))
+            stored = table.read_or_empty(rows, days).withColumn("target_table", F.lit(name))
+            parts.append(stored.withColumn("device", device()))
         return reduce(DataFrame.unionByName, [part.select(*LOAD_KEY, *FILE) for part in parts])
 
     def _screen(self, arrivals: DataFrame) -> Delivery:

@@ -47,13 +47,15 @@ def test_a_stage_out_of_turn_says_what_to_run_first(run, sample_dir, warehouse,
     assert "Run the validation stage before losses" in capsys.readouterr().err
 
 
-def test_files_are_checked_against_a_csv_manifest(run, tmp_path):
+def test_files_are_checked_loaded_and_queried(run, tmp_path, warehouse):
     manifest = tmp_path / "manifest.csv"
     with manifest.open("w", encoding="utf-8", newline="") as out:
         header = ("file_id", "file_name", "target_table", "time_format")
         csv.writer(out).writerows([header, *archive(FILES)[0]])
-    landing = land(tmp_path / "in", FILES)
-    assert "duplicate_key" in run("check-files", "--landing", landing, "--manifest", str(manifest))
+    files = ["--landing", land(tmp_path / "in", FILES), "--manifest", str(manifest)]
+    assert "duplicate_key" in run("check-files", *files)
+    assert "overlap" in run("load-files", *files, "--output", warehouse.root)
+    assert "-9223372036854775808" in run("query", "flag_summary", "--data", warehouse.root)
 
 
 def test_settings_are_parsed_by_their_type():

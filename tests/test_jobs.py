@@ -8,13 +8,14 @@ from sunledger import Fleet, Settings, Warehouse
 from sunledger.operators.kpis import daily_energy
 from sunledger.plans import stages, upserts
 from sunledger.plans.fleet import RAW_TABLES
+from sunledger.queries import jobs, validation
 from sunledger.queries.definitions import definition
 from sunledger.schemas import GENERATION
 from sunledger.sources.inputs import input_version, read_input
 from tests.awkward_fleet import awkward_tables, write_tables
 from tests.comparison import assert_same_rows, run_sql
 from tests.crashes import crash_before_commit_of
-from tests.frames import tuples
+from tests.frames import at, tuples
 
 
 @pytest.fixture(scope="module")
@@ -68,6 +69,19 @@ def test_no_stage_starts_from_missing_or_mismatched_tables(spark, sample_dir, wa
         stages.run_stage(stages.KPIS, fleet, warehouse)
 
 
+def test_queries_reuse_stored_tables_only_while_they_are_up_to_date(spark, tmp_path):
+    def dc_power_and_whether_stored():
+        clean = validation.generation_clean(spark, str(tmp_path))
+        return clean.first().dc_power, any("/tables/" in path for path in clean.inputFiles())
+
+    tables = {"generation": [(at("12:00"), 1, "a", 50.0, 4.9, 0.0, 1.0)]}
+    write_tables(tmp_path, tables)
+    jobs.validate_readings(spark, str(tmp_path), str(tmp_path))
+    assert dc_power_and_whether_stored() == (50.0, True)
+    write_tables(tmp_path, tables | {"dc_scale_factors": [(1, 10.0)]})
+    assert dc_power_and_whether_stored() == (5.0, False)
+
+
 def test_the_input_version_follows_the_files(spark, tmp_path: Path):
     write_tables(tmp_path, {})
     first = input_version(spark, str(tmp_path), RAW_TABLES)

@@ -2,6 +2,7 @@
 
 from sunledger import Warehouse
 from sunledger.plans.loading import analyse_files, load_files
+from sunledger.queries.catalog import QUERIES
 from sunledger.queries.definitions import definition
 from sunledger.queries.intake import source_line_faults
 from sunledger.schemas import TELEMETRY_TABLES
@@ -120,3 +121,8 @@ def test_tables_written_as_csv_give_the_same_analysis(spark, sample_dir, warehou
     folder = land(tmp_path / "in", files)
     summary = analyse_files(folder, manifest_of(spark, files), factors, warehouse)
     assert_same_rows(summary, run_sql(definition("plant_summary"), sample_dir))
+
+    for name in ["gap_summary", "bottom_inverters", "plant_losses", "worst_day_profile"]:
+        result = QUERIES[name](spark, warehouse.root)
+        assert not any("/tables/generation/" in path for path in result.inputFiles())
+        assert_same_rows(result, run_sql(definition(name), sample_dir))

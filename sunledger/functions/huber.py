@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sunledger.functions.joins import attach
 from sunledger.functions.numeric import holds
-from sunledger.functions.regression import normal_sums, solve
+from sunledger.functions.regression import NORMAL_SUMS, normal_sums, solve
 from sunledger.scratch import checkpoint
 
 log = logging.getLogger(__name__)
@@ -39,7 +39,7 @@ def fit_huber(points: DataFrame, by: list[str]) -> DataFrame:
     which the loss turns from squared to linear. It is read once per pass, so checkpoint it.
     """
     sums = points.groupBy(*by).agg(*normal_sums(F.col("x1"), F.col("x2"), F.col("y")))
-    b1, b2 = _ridge_solve(*map(F.col, ["s11", "s12", "s22", "t1", "t2"]))
+    b1, b2 = _ridge_solve(*map(F.col, NORMAL_SUMS))
     least_squares = checkpoint(sums.select(*by, b1.alias("b1"), b2.alias("b2")))
     fits = checkpoint(_best_trial(points, least_squares, by).withColumn("done", _has_converged()))
 

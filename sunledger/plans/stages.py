@@ -8,12 +8,12 @@ import hashlib
 import logging
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.concurrency import run_together
-from sunledger.operators import availability, capacity, cleaning, gaps, kpis, losses, models
+from sunledger.operators import availability, capacity, kpis, losses, models
 from sunledger.plans.fleet import RAW_TABLES, Fleet
 from sunledger.scratch import checkpoint, temporary_checkpoints
 from sunledger.settings import DEFAULTS, Settings
@@ -32,6 +32,8 @@ class UnfinishedStageError(RuntimeError):
 
 @dataclass(frozen=True)
 class Stage:
+    """A job that stores some ``tables``, of which the ``exports`` get a CSV copy."""
+
     name: str
     tables: list[str]
     exports: list[str]
@@ -43,16 +45,11 @@ class Stage:
 
 
 def _validate(fleet: Fleet, warehouse: Warehouse, store: Store) -> None:
-    generation, settings = fleet.generation, fleet.settings
-
-    def clean() -> None:
-        rows = cleaning.generation_clean(generation, fleet.weather, fleet.scale_factors, settings)
-        store("generation_clean", rows)
-
-    def find_gaps() -> None:
-        store("data_gaps", gaps.data_gaps(generation, fleet.period, settings))
-
-    run_together(warehouse.spark, clean, find_gaps)
+    run_together(
+        warehouse.spark,
+        lambda: store("generation_clean", fleet.generation_clean),
+        lambda: store("data_gaps", fleet.data_gaps),
+    )
 
 
 def _sunny_intervals(fleet: Fleet, warehouse: Warehouse) -> DataFrame:
@@ -145,7 +142,8 @@ def run_stage(
 
     log.info("Running stage %s", stage.name)
     with temporary_checkpoints():
-        stage.build(fleet, warehouse, store)
+        # On a copy, so that the caller's fleet keeps no table whose checkpoint is then removed.
+        stage.build(replace(fleet), warehouse, store)
     return True
 
 

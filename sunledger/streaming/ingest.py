@@ -70,8 +70,8 @@ class _FileLoader:
         """The batch's files with their status, and those of their rows that aren't stored yet."""
         manifest = self._read_manifest()
         lines = number_lines(read_arrivals(arrivals), manifest)
-        landed = manifest.join(lines.where(F.col("line_no") == 1), FILE, "left_semi")
-        rows = checkpoint(parse_lines(lines, manifest))
+        landed = checkpoint(manifest.join(lines.where(F.col("line_no") == 1), FILE, "left_semi"))
+        rows = checkpoint(parse_lines(lines, landed))
         stored = self._stored_keys(rows)
         if stored is None:
             return screen_files(rows, landed)

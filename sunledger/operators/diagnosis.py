@@ -1,16 +1,16 @@
 """Why an inverter lost energy, told from the pattern that each cause leaves in its output.
 
-=================  ===========================================================================
+=================  ===============================================================================
 dead_inverter      no output at all in the whole period
 grid_outage        no output, together with nearly all other inverters of the plant
 trips              no output while the others kept running, or where there are no others
 clipping           output held at the plant's ceiling
 shade              the same part of the day is weak, day after day
-sensor_fault       all inverters shift together on some days, so the yardstick is suspect
+sensor_fault       the sensor is stuck or impossible, or all inverters shift together on some days
 soiling            the daily level sinks a little on most days
 failed_strings     the daily level drops by a step on some days, and the neighbours' doesn't
 weak_array         even the best days stay below the plant's standard
-=================  ===========================================================================
+=================  ===============================================================================
 
 The shortfall is split among these in kWh, and the largest share names the likely cause. Shade is
 taken out before the daily level is judged, and plant-wide shifts before the inverter's own, so an
@@ -25,14 +25,19 @@ from pyspark.sql import functions as F
 from sunledger.functions.clock import day_of
 from sunledger.functions.joins import attach
 from sunledger.functions.numeric import total
+from sunledger.functions.series import with_neighbours
+from sunledger.operators.availability import is_sunny
 from sunledger.operators.losses import CLIPPING, DOWNTIME, RUNNING, in_category
-from sunledger.schemas import INVERTER, INVERTER_DAY, PLANT_DAY, PLANT_TIME
+from sunledger.schemas import INVERTER, INVERTER_DAY, PLANT, PLANT_DAY, PLANT_TIME
 from sunledger.scratch import checkpoint
 from sunledger.settings import DEFAULTS, Settings
 
 NO_FINDING = "no_significant_loss"
 NOT_ASSESSABLE = "not_assessable"
 
+# Stands in for the category of a producing interval whose expected power can't be believed.
+MISMEASURED = "mismeasured"
+
 # An inverter's best level is this quantile of its daily levels, which one freak day can't move far.
 BEST_DAYS_QUANTILE = 0.9
 
@@ -45,6 +50,7 @@ class Signatures:
     midday_hours: tuple[int, int] = (10, 14)
     # Something affects the plant if it affects this share of its inverters, and at least two.
     plant_share: float = 0.8
+    possible_module_temperatures: tuple[float, float] = (-50.0, 100.0)
     shade_depth: float = 0.05
     common_shift: float = 0.07
     daily_noise: float = 0.02
@@ -53,17 +59,33 @@ class Signatures:
     string_step: float = 0.1
     weak_level: float = 0.95
     # A cause is named only if it cost this share of the inverter's expected energy.
-    significant_loss: float = 0.02
+    significant_loss: float = 0.01
+
 
+def _bad_weather_times(weather: DataFrame, signatures: Signatures, settings: Settings) -> DataFrame:
+    """The sunny times at which a sensor is stuck or gives an impossible temperature."""
+    sun = F.col("irradiation")
+    is_stuck = (sun == F.col("previous_irradiation")) & (sun == F.col("next_irradiation"))
+    is_possible = F.col("module_temperature").between(*signatures.possible_module_temperatures)
+    return (
+        with_neighbours(weather, PLANT, ["irradiation"], ["irradiation"])
+        .where(is_sunny(settings) & (is_stuck | ~is_possible))
+        .select(*PLANT_TIME, F.lit(True).alias("sensor_is_bad"))
+    )
 
-def _cells(power: DataFrame, signatures: Signatures, settings: Settings) -> DataFrame:
+
+def _cells(
+    power: DataFrame, bad_times: DataFrame, signatures: Signatures, settings: Settings
+) -> DataFrame:
     """Sum the intervals up to parts of days in one pass. Only downtime keeps its exact times."""
     hour, (midday, evening) = F.hour("date_time"), signatures.midday_hours
     part = F.when(hour < midday, "morning").when(hour < evening, "midday").otherwise("evening")
-    down_at = F.when(in_category(DOWNTIME), F.col("date_time")).alias("date_time")
+    is_down = in_category(DOWNTIME)
+    category = F.when(F.col("sensor_is_bad") & ~is_down, MISMEASURED).otherwise(F.col("category"))
+    down_at = F.when(is_down, F.col("date_time")).alias("date_time")
     return (
-        power.dropna(subset=["ac_power", "expected_kw"])
-        .groupBy(*INVERTER, day_of(), part.alias("part"), "category", down_at)
+        attach(power.dropna(subset=["ac_power", "expected_kw"]), bad_times, PLANT_TIME, "left")
+        .groupBy(*INVERTER, day_of(), part.alias("part"), category.alias("category"), down_at)
         .agg(
             (F.sum("ac_power") * settings.grid.slot_hours).alias("actual"),
             (F.sum("expected_kw") * settings.grid.slot_hours).alias("expected"),
@@ -76,12 +98,14 @@ def _affects_plant(n_affected: Column, n_inverters: Column, signatures: Signatur
 
 
 def _energies(cells: DataFrame) -> DataFrame:
-    """Per inverter: expected energy, whether it ever produced, and what clipping cost."""
-    clipped = F.when(in_category(CLIPPING), F.col("expected") - F.col("actual"))
+    """Per inverter: expected energy, whether it ever produced, and the shortfalls plain to see."""
+    shortfall = F.col("expected") - F.col("actual")
     return cells.groupBy(*INVERTER).agg(
         F.sum("expected").alias("expected_kwh"),
         (F.max("actual") > 0).alias("has_produced"),
-        total(clipped).alias("clipping_kwh"),
+        total(F.when(in_category(CLIPPING), shortfall)).alias("clipping_kwh"),
+        total(F.when(in_category(MISMEASURED) & (shortfall > 0), shortfall)).alias("misread_kwh"),
+        F.count_distinct(F.when(in_category(MISMEASURED), F.col("day"))).alias("misread_days"),
     )
 
 
@@ -183,7 +207,7 @@ def _running_faults(history: DataFrame, signatures: Signatures) -> DataFrame:
     weakness = F.when(best < signatures.weak_level, 1 - best)
     return history.groupBy(*INVERTER).agg(
         F.sum("shade_kwh").alias("shade_kwh"),
-        F.sum(F.col("expected") * seeming_deficit).alias("sensor_fault_kwh"),
+        F.sum(F.col("expected") * seeming_deficit).alias("shifted_kwh"),
         F.sum(true_expected * soiled).alias("soiling_kwh"),
         F.sum(true_expected * step).alias("failed_strings_kwh"),
         F.sum(true_expected * weakness).alias("weak_array_kwh"),
@@ -210,9 +234,13 @@ def _evidence_by_cause() -> dict[str, Column]:
             F.col("darkest.part"),
             100 * (1 - F.col("darkest.lit")),
         ),
-        "sensor_fault": say("the plant's inverters shifted together on %d days", "shifted_days"),
+        "sensor_fault": say(
+            "stuck or impossible weather on %d day(s); all inverters shifted together on %d day(s)",
+            "misread_days",
+            F.coalesce("shifted_days", F.lit(0)),
+        ),
         "soiling": say("the level sinks by %.1f points a day", 100 * F.col("soiling_rate")),
-        "failed_strings": say("%.0f points below its own best level on %d days", step, "step_days"),
+        "failed_strings": say("%.0f points below its best level on %d day(s)", step, "step_days"),
         "weak_array": say("reaches only %.0f%% of the standard on its best days", best),
     }
 
@@ -250,6 +278,7 @@ def _verdicts(inverters: DataFrame, signatures: Signatures) -> DataFrame:
 def root_cause_diagnosis(
     power: DataFrame,
     generation: DataFrame,
+    weather: DataFrame,
     signatures: Signatures = Signatures(),
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
@@ -257,7 +286,8 @@ def root_cause_diagnosis(
 
     An inverter without any expected power, as in a plant without weather, is not assessable.
     """
-    cells = checkpoint(_cells(power, signatures, settings))
+    bad_times = checkpoint(_bad_weather_times(weather, signatures, settings))
+    cells = checkpoint(_cells(power, bad_times, signatures, settings))
     days = checkpoint(_daily_levels(cells, signatures))
     lost_alone, has_produced = F.col("lost_alone_kwh"), F.col("has_produced")
     inverters = (
@@ -266,6 +296,8 @@ def root_cause_diagnosis(
         .join(_energies(cells), INVERTER, "left")
         .join(_stoppages(cells, signatures, settings), INVERTER, "left")
         .join(_running_faults(_own_levels(days, signatures), signatures), INVERTER, "left")
+        .fillna(0.0, "shifted_kwh")
+        .withColumn("sensor_fault_kwh", F.col("misread_kwh") + F.col("shifted_kwh"))
         .withColumn("trips_kwh", F.when(has_produced, lost_alone))
         .withColumn("dead_inverter_kwh", F.when(~has_produced, lost_alone))
     )

@@ -79,7 +79,7 @@ def loss_value_eur(spark: SparkSession, data_dir: str) -> DataFrame:
 def root_cause_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likely cause of each inverter's losses, such as trips or shade, with the evidence."""
     fleet = open_fleet(spark, data_dir)
-    return diagnosis.root_cause_diagnosis(fleet.expected_power, fleet.generation)
+    return diagnosis.root_cause_diagnosis(fleet.expected_power, fleet.generation, fleet.weather)
 
 
 def performance_trend(spark: SparkSession, data_dir: str) -> DataFrame:

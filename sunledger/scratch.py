@@ -1,16 +1,19 @@
 """Working space on shared storage, for results that several steps of one job read."""
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.files import Location
 
-_made_in_this_block: ContextVar[list[Location] | None] = ContextVar("checkpoints", default=None)
+_made_outside_blocks: list[Location] = []
+_made_in_this_block = ContextVar("checkpoints", default=_made_outside_blocks)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -33,13 +36,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and continue from a Parquet copy on shared storage.
 
     The copy outlives any executor. Unlike an RDD checkpoint it can be read column by column, and
-    it tells the planner its true size, on which later joins choose their strategy.
+    it tells the planner its true size, on which later joins choose their strategy. It is removed
+    when the enclosing ``temporary_checkpoints`` block ends, or else when the program does.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "checkpoint")
     rows.write.parquet(path)
-    if (made := _made_in_this_block.get()) is not None:
-        made.append(Location(spark, path))
+    _made_in_this_block.get().append(Location(spark, path))
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -57,3 +60,11 @@ def temporary_checkpoints() -> Iterator[None]:
         _made_in_this_block.reset(token)
         for folder in made:
             folder.remove()
+
+
+@atexit.register
+def _remove_remaining_checkpoints() -> None:
+    # If the JVM has gone first, the folders are left to the cluster's own clean-up.
+    with suppress(Py4JError, OSError):
+        for folder in _made_outside_blocks:
+            folder.remove()

@@ -19,21 +19,24 @@ HEALTH = {
     "small": lambda day, hour: 0.8,
     "east string": lambda day, hour: (0.6 if hour < 10 else 1.0) * (0.6 if day >= 7 else 1.0),
 }
-MIXED, BLACKOUT, BAD_SENSOR, UNDERSIZED, NO_SENSOR = range(5)
+MIXED, BLACKOUT, BAD_SENSOR, STUCK_SENSOR, ABSURD_SENSOR, UNDERSIZED, NO_SENSOR = range(7)
 FINE = [f"fine#{n}" for n in range(8)]
 
 
 def simulate():
     rng = random.Random(0)
     generation, weather = [], []
-    for plant in range(5):
-        labels = [*FINE, *HEALTH] if plant == MIXED else FINE[:4]
+    for plant in range(7):
+        labels = {MIXED: [*FINE, *HEALTH], STUCK_SENSOR: FINE[:1]}.get(plant, FINE[:4])
         for slot in range(14 * 96):
             time, day, hour = MIDNIGHT + slot * SLOT, slot // 96, slot % 96 / 4
             sun = max(0.0, math.sin(math.pi * (hour - 6) / 12)) * rng.uniform(0.8, 1)
             measured = sun * (1.25 if plant == BAD_SENSOR and 3 <= day < 7 else 1)
+            if plant == STUCK_SENSOR and day in (2, 9) and 12 <= hour < 18:
+                measured = 0.95
+            temperature = -99.9 if plant == ABSURD_SENSOR and day == 5 else 25.0
             if plant != NO_SENSOR:
-                weather.append((time, plant, "s", 20.0, 25.0, measured))
+                weather.append((time, plant, "s", 20.0, temperature, measured))
             grid_is_up = not (plant == BLACKOUT and day == 6)
             for label in labels:
                 health = HEALTH[label.partition("#")[0]](day, hour) * grid_is_up
@@ -46,7 +49,7 @@ def simulate():
 @pytest.fixture(scope="module")
 def verdicts(spark):
     fleet = fleet_of(spark, *simulate())
-    rows = root_cause_diagnosis(fleet.expected_power, fleet.generation).collect()
+    rows = root_cause_diagnosis(fleet.expected_power, fleet.generation, fleet.weather).collect()
     return {(row.plant_id, row.source_key): row for row in rows}
 
 
@@ -58,10 +61,12 @@ def verdicts(spark):
         (MIXED, "east", "shade", "morning output is usually 45%"),
         (MIXED, "west", "shade", "evening output is usually 45%"),
         (MIXED, "dusty", "soiling", "1.2 points a day"),
-        (MIXED, "string", "failed_strings", "30 points below its own best level on 5 days"),
+        (MIXED, "string", "failed_strings", "30 points below its best level on 5 day(s)"),
         (MIXED, "small", "weak_array", "% of the standard"),
         (BLACKOUT, "fine#0", "grid_outage", "along with its plant"),
-        (BAD_SENSOR, "fine#0", "sensor_fault", "on 4 days"),
+        (BAD_SENSOR, "fine#0", "sensor_fault", "shifted together on 4 day(s)"),
+        (STUCK_SENSOR, "fine#0", "sensor_fault", "impossible weather on 2 day(s)"),
+        (ABSURD_SENSOR, "fine#0", "sensor_fault", "impossible weather on 1 day(s)"),
         (UNDERSIZED, "fine#0", "clipping", "highest output"),
     ],
 )

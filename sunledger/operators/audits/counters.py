@@ -65,7 +65,7 @@ def energy_vs_counter(evidence: Evidence) -> DataFrame:
 
 def counter_across_long_gaps(evidence: Evidence) -> DataFrame:
     """Each long silence, bounded by the readings around it, and the counter's rise across it."""
-    return evidence.irregular_steps.where(was_silent_for(evidence.settings.long_silence)).select(
+    return evidence.silences.where(was_silent_for(evidence.settings.long_silence)).select(
         *INVERTER,
         F.col("previous_date_time").alias("gap_start"),
         F.col("date_time").alias("gap_end"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sunledger.functions.clock import Grid, day_of, seconds_between
 from sunledger.functions.joins import attach
 from sunledger.functions.series import missing_runs
-from sunledger.operators.audits.evidence import Evidence, was_silent_for
+from sunledger.operators.audits.evidence import Evidence
 from sunledger.schemas import INVERTER, PLANT, PLANT_TIME
 
 
@@ -81,8 +81,7 @@ def longest_gaps(evidence: Evidence, k: int = 20) -> DataFrame:
     """The fleet's ``k`` longest silences between two readings of one inverter."""
     length = F.col("date_time") - F.col("previous_date_time")
     return (
-        evidence.irregular_steps.where(was_silent_for(evidence.settings.silence))
-        .orderBy(length.desc(), *INVERTER, "date_time")
+        evidence.silences.orderBy(length.desc(), *INVERTER, "date_time")
         .limit(k)
         .select(
             *INVERTER,

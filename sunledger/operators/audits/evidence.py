@@ -115,6 +115,10 @@ class Evidence:
             ((F.col("daily_yield") < F.col("previous_daily_yield")) & same_day).alias("daily_fell"),
         ).where(F.col("total_fell") | F.col("daily_fell") | was_silent_for(self.settings.silence))
 
+    @property
+    def silences(self) -> DataFrame:
+        return self.irregular_steps.where(was_silent_for(self.settings.silence))
+
     @cached_property
     def standstills(self) -> DataFrame:
         """How often each inverter reported zero output in good sun, if it ever did."""

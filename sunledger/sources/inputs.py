@@ -42,7 +42,7 @@ def read_list(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A hand-kept input such as the manifest, from Parquet or from a headed ``.csv`` file."""
     rows = spark.read.csv(path, header=True) if path.endswith(".csv") else spark.read.parquet(path)
     columns = StructType.fromDDL(INPUT_SCHEMAS[name])
-    return rows.select(*[F.col(c.name).cast(c.dataType).alias(c.name) for c in columns])
+    return rows.withColumns({c.name: F.col(c.name).cast(c.dataType) for c in columns})
 
 
 def register_views(spark: SparkSession, data_dir: str) -> None:

@@ -12,20 +12,15 @@ from sunledger.scratch import checkpoint
 from sunledger.sources.tables import Warehouse
 
 
-def _stacked(warehouse: Warehouse, names: list[str], label: str, *columns: str) -> DataFrame:
-    """The same columns of several tables in one, with the table's name in column ``label``."""
-
-    def labelled(name: str) -> DataFrame:
-        return warehouse.read(name).select(F.lit(name).alias(label), *columns)
-
-    parts = run_together(warehouse.spark, *[partial(labelled, name) for name in names])
-    return reduce(DataFrame.union, parts)
-
-
 def table_sizes(warehouse: Warehouse, names: list[str], label: str = "table_name") -> DataFrame:
     """Rows and distinct plants of each named table, empty ones included."""
+
+    def plants_of(name: str) -> DataFrame:
+        return warehouse.read(name).select(F.lit(name).alias(label), *PLANT)
+
+    parts = run_together(warehouse.spark, *[partial(plants_of, name) for name in names])
     counts = (
-        _stacked(warehouse, names, label, *PLANT)
+        reduce(DataFrame.union, parts)
         .groupBy(label)
         .agg(F.count("*").alias("n_rows"), F.count_distinct(*PLANT).alias("n_plants"))
     )
@@ -82,19 +77,29 @@ def plant_summary(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _loaded_rows(warehouse: Warehouse) -> DataFrame:
+    """Where each row of the two raw tables came from; no rows before the first file has landed."""
+    schema = "plant_id bigint, date_time timestamp_ntz, file_id bigint"
+    nothing = warehouse.spark.createDataFrame([], schema)
+    parts = [
+        warehouse.table(table.name)
+        .read_or_empty(nothing)
+        .select(F.lit(table.name).alias("target_table"), *nothing.columns)
+        for table in TELEMETRY_TABLES
+    ]
+    return reduce(DataFrame.union, parts)
+
+
 def load_report(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Each delivered file's status, and how many of its rows the raw tables hold."""
-    names = [table.name for table in TELEMETRY_TABLES]
-    stored = _stacked(warehouse, names, "target_table", "file_id").groupBy("file_id")
-    counts = stored.agg(F.count("*").alias("rows_loaded"))
+    counts = _loaded_rows(warehouse).groupBy("file_id").agg(F.count("*").alias("rows_loaded"))
     return files.join(counts, "file_id", "left").fillna(0, "rows_loaded")
 
 
 def loaded_plants(warehouse: Warehouse) -> DataFrame:
     """Files, rows and time range that each raw table holds of each plant."""
-    names = [table.name for table in TELEMETRY_TABLES]
     return (
-        _stacked(warehouse, names, "target_table", *PLANT, "file_id", "date_time")
+        _loaded_rows(warehouse)
         .groupBy("target_table", *PLANT)
         .agg(
             F.count_distinct("file_id").alias("n_files"),

@@ -1,0 +1,50 @@
+"""Joins that give each key as many tasks as its share of the rows calls for."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from sunledger.functions.sizing import fits_broadcast
+
+
+def salts_by_key(rows: DataFrame, on: list[str], weight: Column | None = None) -> dict[int, int]:
+    """How many shuffle partitions each heavy key would fill, by the ``xxhash64`` of the key.
+
+    A key is heavy if it holds more than one partition's share of the rows, or of ``weight``. So
+    there are fewer heavy keys than shuffle partitions, however large the table is.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = F.sum(F.lit(1) if weight is None else weight).alias("size")
+    sizes = rows.groupBy(F.xxhash64(*on).alias("key")).agg(size)
+    share = F.try_divide("size", sizes.agg(F.sum("size")).scalar())
+    salts = sizes.select("key", F.ceil(share * partitions).alias("salts"))
+    return dict(salts.where("salts > 1").collect())
+
+
+def salt_count(salts: dict[int, int], on: list[str]) -> Column:
+    """The number of salts of each row's key: as listed in ``salts``, or else one."""
+    if not salts:
+        return F.lit(1)
+    listed = F.expr("map(" + ", ".join(f"{key}L, {n}" for key, n in salts.items()) + ")")
+    return F.coalesce(F.try_element_at(listed, F.xxhash64(*on)), F.lit(1))
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: list[str], how: str, salts: Column, spread_by: str
+) -> DataFrame:
+    """Deal each key's ``rows`` out over ``salts`` tasks, and copy its ``lookup`` rows to each."""
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
+def spread_join(
+    rows: DataFrame, lookup: DataFrame, on: list[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows``, of which one key may hold any share, to a ``lookup`` with few rows per key.
+
+    A small ``lookup`` is broadcast. Otherwise the keys of ``rows`` are counted, so pass a stored
+    table, and the heavy ones are salted with ``spread_by``. Both sides must agree in key types.
+    """
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), on, how)
+    return salted_join(rows, lookup, on, how, salt_count(salts_by_key(rows, on), on), spread_by)

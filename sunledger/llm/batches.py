@@ -24,7 +24,7 @@ class Words(NamedTuple):
 def text_chunks(
     batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Runs of whole rows with about ``chunk_bytes`` in their ``text`` column, which has no nulls."""
+    """Runs of whole rows with about ``chunk_bytes`` of ``text``, which must not be null."""
     for batch in batches:
         starts = offsets_of(pc.binary_length(batch["text"]).to_numpy())[:-1]
         cuts = np.flatnonzero(first_of_run(starts // chunk_bytes))

@@ -44,7 +44,7 @@ def keyed(docs: DataFrame, key: Column) -> DataFrame:
 
 
 def take_documents(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
-    """For each (key, copies) of ``wanted``, that many copies of one row of ``docs`` with the key."""
+    """For each (key, copies) of ``wanted``, that many copies of one row with that key."""
     any_fixed_order = F.xxhash64(F.col("document").dropFields("text").cast("string"))
     distinct = first_per_group(keyed(docs, key), ["key"], [any_fixed_order], 1, "place")
     chosen = distinct.join(wanted.where("copies > 0").select("key", "copies"), "key")

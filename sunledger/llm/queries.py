@@ -4,12 +4,22 @@ The folder holds ``documents.parquet`` (doc_id, text, lang, source) and, for the
 ``labels.parquet`` (doc_id, quality).
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunledger.llm import exact_dedup, packing, token_store
+from sunledger.llm import (
+    exact_dedup,
+    packing,
+    pseudo_likelihood,
+    quality_rules,
+    secret_scan,
+    site_quality,
+    token_store,
+)
 from sunledger.llm.documents import read_table
+from sunledger.llm.jaccard import JaccardJoin
 from sunledger.llm.mixing import Mix
+from sunledger.llm.shingles import Similarity
 from sunledger.llm.tokenizer import Vocabulary
 from sunledger.scratch import scratch_folder
 
@@ -23,6 +33,12 @@ def range_coded_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's component of texts that share 85 % of their four-word shingles."""
+    docs = read_table(spark, sf_dir, "documents")
+    return JaccardJoin(docs, Similarity(width=4, percent=85)).components()
+
+
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 1,024 tokens."""
     return packing.layout(read_table(spark, sf_dir, "documents"), Vocabulary.load(end_id=2))
@@ -33,7 +49,48 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return Mix(read_table(spark, sf_dir, "documents")).report()
 
 
+def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's rule statistics, and whether the rules and the isolation forest keep it."""
+    docs, labels = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
+    verdicts = quality_rules.apply_rules(docs, labels)
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", "anomaly")
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's pseudo-likelihood under a window network trained on the whole corpus."""
+    docs = read_table(spark, sf_dir, "documents")
+    return pseudo_likelihood.score(docs, pseudo_likelihood.train(docs))
+
+
 def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group of copies, white space aside, and the one of them that stays."""
     groups = exact_dedup.exact_duplicates(read_table(spark, sf_dir, "documents"))
     return groups.withColumnRenamed("digest", "text_sha256").drop("key")
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's chance of being good, given its text, its source and its language there."""
+    docs, labels = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
+    return site_quality.classify(docs, labels).drop("key")
+
+
+def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's secrets: counts and a digest of the patterns' matches, and all spans."""
+    docs = read_table(spark, sf_dir, "documents")
+    found = secret_scan.find_secrets(docs, secret_scan.train(secret_scan.labelled_samples(docs)))
+    kinds = [rule.kind for rule in secret_scan.RULES]
+
+    def of_kind(*wanted: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*wanted))
+
+    def spelled(spans: Column) -> Column:
+        each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(each, ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(spelled(of_kind(*kinds)), 256).alias("base_sha256"),
+        spelled(F.col("spans")).alias("spans"),
+    )

@@ -1,8 +1,8 @@
 """A tokenised corpus as range-coded blocks, in ascending order of ``doc_id``.
 
 The blocks are rows of Parquet files, so Spark's commit protocol deals with lost executors and any
-store that Spark can write will do. Each row has its place (shard, shard_offset), its n_tokens, the
-doc_ids and lengths of its documents, and the ``code`` described in ``range_coder``.
+store that Spark can write will do. Each row has its place (shard, shard_offset), its n_tokens,
+the doc_ids and lengths of its documents, and the ``code`` described in ``range_coder``.
 """
 
 from collections.abc import Iterator

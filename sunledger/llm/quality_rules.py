@@ -33,7 +33,8 @@ class Rules:
     min_words: int = 50
     max_repeat_percent: int = 50
     n_trees: int = 200
-    tree_rows: int = 256
+    good_per_tree: int = 250
+    bad_per_tree: int = 6
     max_sample: int = 20_000
     seed: int = 0
 
@@ -41,19 +42,22 @@ class Rules:
 class IsolationForest:
     """Complete binary trees in arrays, where node i has the children 2i and 2i + 1.
 
-    A cut takes a column of ``sample`` with a probability in proportion to its ``weights``.
+    Anomalies that come in crowds hide each other, so a tree gets only a few of the rows of
+    ``sample`` that are not ``good``.
     """
 
-    def __init__(self, sample: np.ndarray, weights: np.ndarray, rules: Rules = Rules()):
-        random, self._weights = np.random.default_rng(rules.seed), weights
-        n_rows = min(rules.tree_rows, len(sample))
+    def __init__(self, sample: np.ndarray, good: np.ndarray, rules: Rules = Rules()):
+        random, self._weights = np.random.default_rng(rules.seed), _relevance(sample, good)
+        pools = [(sample[good == 1], rules.good_per_tree), (sample[good == 0], rules.bad_per_tree)]
+        n_rows = sum(min(len(pool), n) for pool, n in pools)
         self._depth = max(n_rows - 1, 1).bit_length()
         self._usual_path = max(_mean_path(n_rows), 1)
         shape = (rules.n_trees, 2 << self._depth)
         self._feature, self._cut = np.zeros(shape, np.int64), np.full(shape, np.inf)
         self._path = np.zeros(shape)
         for tree in range(rules.n_trees):
-            self._grow(tree, 1, sample[random.permutation(len(sample))[:n_rows]], random)
+            drawn = [pool[random.permutation(len(pool))[:n]] for pool, n in pools]
+            self._grow(tree, 1, np.concatenate(drawn), random)
 
     def _grow(self, tree: int, node: int, rows: np.ndarray, random: np.random.Generator) -> None:
         level = node.bit_length() - 1
@@ -105,7 +109,7 @@ def apply_rules(docs: DataFrame, labels: DataFrame, rules: Rules = Rules()) -> D
     rows = numbered(text_statistics(docs, doc_id()).withColumn("base_failed", base_failed))
     labelled = checkpoint(with_labels(rows, labels).where("label IS NOT NULL AND NOT base_failed"))
     sample, good = labelled_sample(labelled, rules.max_sample, rules.seed)
-    forest = IsolationForest(sample, _relevance(sample, good), rules)
+    forest = IsolationForest(sample, good, rules)
 
     @F.arrow_udf("double")
     def anomaly(column: pa.Array) -> pa.Array:

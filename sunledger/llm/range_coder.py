@@ -2,7 +2,8 @@
 
 A block is cut into lanes of consecutive ids. Each lane has its own range coder, and all lanes
 advance together, so a step is a few array operations. The lanes share one model that starts from
-nothing and is re-estimated from all ids coded so far whenever their number has grown fourfold. It mixes
+nothing and is re-estimated from all ids coded so far whenever their number has grown fourfold.
+It mixes
 
 * order 0: how often each id has occurred,
 * order 1: which ids followed the previous id, trusted more the fewer of them were new, and

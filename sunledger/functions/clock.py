@@ -86,7 +86,10 @@ class Period:
     def of(cls, readings: DataFrame) -> "Period":
         """The days that ``date_time`` spans over all rows; no days if there are no rows."""
         first, last = readings.agg(day_of(F.min("date_time")), day_of(F.max("date_time"))).first()
-        return cls(first, last) if first else cls(EPOCH, EPOCH - timedelta(days=1))
+        return cls(first, last) if first else NO_DAYS
+
+
+NO_DAYS = Period(EPOCH, EPOCH - timedelta(days=1))
 
 
 @dataclass(frozen=True)
@@ -163,18 +166,25 @@ class Grid:
 
         return before(last + 1) - before(first)
 
+    def cut_into_days(self, runs: DataFrame) -> DataFrame:
+        """Each run from ``first_slot`` to ``last_slot`` as a piece a day, with its ``midnight``."""
+        first, last, per_day = F.col("first_slot"), F.col("last_slot"), self.slots_per_day
+        midnights = F.sequence(first - F.pmod(first, per_day), last, F.lit(per_day).cast("long"))
+        midnight = F.col("midnight")
+        bounds = {
+            "first_slot": F.greatest(first, midnight),
+            "last_slot": F.least(last, midnight + (per_day - 1)),
+        }
+        return runs.withColumn("midnight", F.explode(midnights)).withColumns(bounds)
+
     def expand(self, runs: DataFrame) -> DataFrame:
         """One row for each slot from ``first_slot`` to ``last_slot``, with its ``date_time``.
 
         A run is cut into days first, so that however long it is no large array is built.
         """
-        first, last, per_day = F.col("first_slot"), F.col("last_slot"), self.slots_per_day
-        midnights = F.sequence(first - F.pmod(first, per_day), last, F.lit(per_day).cast("long"))
-        midnight = F.col("_midnight")
-        slots = F.sequence(F.greatest(first, midnight), F.least(last, midnight + (per_day - 1)))
         return (
-            runs.withColumn("_midnight", F.explode(midnights))
-            .withColumn("_slot", F.explode(slots))
+            self.cut_into_days(runs)
+            .withColumn("_slot", F.explode(F.sequence("first_slot", "last_slot")))
             .withColumn("date_time", self.time_of("_slot"))
-            .drop("first_slot", "last_slot", "_midnight", "_slot")
+            .drop("first_slot", "last_slot", "midnight", "_slot")
         )

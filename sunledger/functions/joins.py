@@ -7,7 +7,21 @@ from pyspark.sql import functions as F
 
 from sunledger.functions.sizing import fits_broadcast
 
-SALTS = 16
+# Salts fall on partitions at random, so only several small ones per partition load them evenly.
+SALTS_PER_PARTITION = 4
+
+
+def salts_by_key(rows: DataFrame, on: list[str]) -> dict[int, int]:
+    """The number of salts that each heavy key's size calls for, by the ``xxhash64`` of the key.
+
+    A key is heavy if it holds more than one partition's share of the rows. So there are fewer
+    heavy keys than shuffle partitions, however large the table is.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = rows.groupBy(F.xxhash64(*on).alias("key")).count()
+    share = F.col("count") / sizes.agg(F.sum("count")).scalar()
+    salts = sizes.select("key", F.ceil(share * partitions * SALTS_PER_PARTITION).alias("salts"))
+    return dict(salts.where(F.col("salts") > SALTS_PER_PARTITION).collect())
 
 
 def attach(
@@ -19,15 +33,25 @@ def attach(
 ) -> DataFrame:
     """Join ``rows`` to a coarser table, such as readings to their plant's constants.
 
-    A ``lookup`` within the session's broadcast limit is broadcast. A larger one is joined on a
-    salt taken from ``spread_by`` as well, which spreads every key over ``SALTS`` tasks. The salt
-    also keeps later steps from inheriting a partitioning by the skewed key, and so leaves adaptive
-    execution free to split whatever is still too large.
+    A ``lookup`` within the session's broadcast limit is broadcast. Beyond it the keys of ``rows``
+    are counted first, so checkpoint them if they are costly. Each heavy key is then dealt out by
+    ``spread_by`` over as many tasks as it fills, and only its own ``lookup`` rows are copied. The
+    salt also keeps later steps from inheriting a partitioning by the skewed key, and so leaves
+    adaptive execution free to split whatever is still too large.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on, how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), SALTS))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    heavy = salts_by_key(rows, on)
+    if not heavy:
+        return rows.join(lookup, on, how)
+
+    # Equal keys of different types would hash differently.
+    retyped = {name: kind for name, kind in set(rows.dtypes) - set(lookup.dtypes) if name in on}
+    lookup = lookup.withColumns({name: F.col(name).try_cast(to) for name, to in retyped.items()})
+    listed = F.expr("map(" + ", ".join(f"{key}L, {n}" for key, n in heavy.items()) + ")")
+    salts = F.coalesce(F.try_element_at(listed, F.xxhash64(*on)), F.lit(1))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 

@@ -62,9 +62,11 @@ def group_median(rows: DataFrame, by: list[str], value: Column, name: str) -> Da
     return group_quantiles(rows, by, value, {name: 0.5}).drop("n_values")
 
 
-def series_median(readings: DataFrame, series: list[str], value: Column, name: str) -> DataFrame:
+def series_median(
+    readings: DataFrame, series: list[str], value: Column, name: str, may_flood: bool = True
+) -> DataFrame:
     """``n_values`` and the exact median of each device's readings, behind a cheaper size check."""
-    if has_flooded_series(readings, series):
+    if may_flood and has_flooded_series(readings, series):
         return group_quantiles(readings, series, value, {name: 0.5})
     return _by_sorting(readings.select(*series, value.alias("value")), series, {name: 0.5})
 

@@ -6,14 +6,17 @@ that floods the table is detected and spread over tasks.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sunledger.functions.clock import Grid, Period, to_micros
+from sunledger.functions.clock import NO_DAYS, Grid, Period, day_of, to_micros
+from sunledger.functions.joins import attach
 from sunledger.functions.numeric import holds
 from sunledger.functions.ranking import cut_into_ranges
-from sunledger.functions.sizing import has_large_group
+from sunledger.functions.sizing import has_large_group, large_groups, max_group_rows
+from sunledger.scratch import checkpoint
 
 
 def time_grid(spark: SparkSession, period: Period, grid: Grid) -> DataFrame:
@@ -22,11 +25,31 @@ def time_grid(spark: SparkSession, period: Period, grid: Grid) -> DataFrame:
     return spark.range(slots.start, slots.stop).select(grid.time_of("id").alias("date_time"))
 
 
+@dataclass(frozen=True)
+class Extent:
+    """The days that a table spans, and whether any of its series is too long for one task."""
+
+    period: Period
+    may_flood: bool
+
+    @classmethod
+    def of(cls, readings: DataFrame, series: list[str]) -> "Extent":
+        """Measure both in one pass over the key columns."""
+        each = readings.groupBy(*series).agg(
+            F.min("date_time").alias("first"), F.max("date_time").alias("last"), F.count("*")
+        )
+        first, last, longest = each.agg(
+            day_of(F.min("first")), day_of(F.max("last")), F.max(each.columns[-1])
+        ).first()
+        if first is None:
+            return cls(NO_DAYS, False)
+        return cls(Period(first, last), longest > max_group_rows(readings))
+
+
 def has_flooded_series(readings: DataFrame, series: list[str]) -> bool:
-    """Whether a series is too long for one task.
+    """Whether a series is too long for one task. This reads the key columns of all rows.
 
-    The calendar bounds the rows on whole minutes, so only the others are counted. That filter is
-    pushed down to the scan, which keeps the check cheap even behind joins.
+    The calendar bounds the rows on whole minutes, so only the others are joined and counted.
     """
     minute = F.window("date_time", "1 minute")["start"]
     timed = readings.select(*series, "date_time", minute.alias("minute"))
@@ -34,9 +57,16 @@ def has_flooded_series(readings: DataFrame, series: list[str]) -> bool:
 
 
 def with_neighbours(
-    readings: DataFrame, series: list[str], previous: Sequence[str], following: Sequence[str] = ()
+    readings: DataFrame,
+    series: list[str],
+    previous: Sequence[str],
+    following: Sequence[str] = (),
+    may_flood: bool = True,
 ) -> DataFrame:
-    """Add ``previous_<column>`` and ``next_<column>`` from the adjacent rows, however far away."""
+    """Add ``previous_<column>`` and ``next_<column>`` from the adjacent rows, however far away.
+
+    Looking for flooded series takes a pass over their keys, unless ``may_flood`` rules them out.
+    """
 
     def look_around(rows: DataFrame, by: list[str]) -> DataFrame:
         in_time = Window.partitionBy(*by).orderBy("date_time")
@@ -45,11 +75,16 @@ def with_neighbours(
             | {f"next_{name}": F.lead(name).over(in_time) for name in following}
         )
 
-    if not has_flooded_series(readings, series):
+    if not (may_flood and has_flooded_series(readings, series)):
         return look_around(readings, series)
 
-    # Each piece of a series borrows the nearest row from the pieces on either side of it.
-    ranged, piece = cut_into_ranges(readings, series, [F.asc("date_time")]), [*series, "_range"]
+    flooded = checkpoint(large_groups(readings, series))
+    calm, flood = (
+        attach(readings, flooded, series, how, "date_time").select(*readings.columns)
+        for how in ("left_anti", "left_semi")
+    )
+    # Each piece of a flooded series borrows the nearest row from the pieces on either side of it.
+    ranged, piece = cut_into_ranges(flood, series, [F.asc("date_time")]), [*series, "_range"]
     row = F.struct(*sorted({"date_time", *previous, *following}))
     in_order = Window.partitionBy(*series).orderBy("_range")
     outside = F.array(F.lag("last").over(in_order), F.lead("first").over(in_order))
@@ -60,7 +95,8 @@ def with_neighbours(
         .select(*piece, F.inline(F.array_compact("outside")), F.lit(True).alias("_borrowed"))
     )
     extended = look_around(ranged.unionByName(borrowed, allowMissingColumns=True), piece)
-    return extended.where(F.col("_borrowed").isNull()).drop("_range", "_borrowed")
+    own_rows = extended.where(F.col("_borrowed").isNull()).drop("_range", "_borrowed")
+    return look_around(calm, series).unionByName(own_rows)
 
 
 def with_run_number(
@@ -86,14 +122,15 @@ def missing_runs(
     readings: DataFrame,
     series: list[str],
     grid: Grid,
-    period: Period | None,
+    period: Period,
     bracket: Column | None = None,
+    may_flood: bool = True,
 ) -> DataFrame:
     """Each series' maximal runs of slots without a row, as ``first_slot`` and ``last_slot``.
 
-    With a ``period`` the runs are limited to it and reach out to its ends; without one only runs
-    between two rows are found. An off-grid row fills no slot and so splits no run. ``before`` and
-    ``after`` are the values of ``bracket`` on the nearest rows outside the run.
+    The runs are limited to ``period`` and reach out to its ends. An off-grid row fills no slot and
+    so splits no run. ``before`` and ``after`` are the values of ``bracket`` on the nearest rows
+    outside the run.
 
     Runs are read off the spacing of neighbouring rows, so the grid of all slots is never built.
     """
@@ -101,26 +138,24 @@ def missing_runs(
     needed = readings.select(
         *series, "date_time", grid.next_due("date_time").alias("due"), value.alias("value")
     )
-    steps = with_neighbours(needed, series, ["due", "value"], ["date_time"])
+    steps = with_neighbours(needed, series, ["due", "value"], ["date_time"], may_flood)
 
     is_late = F.col("previous_due") < F.col("date_time")
-    first_missed = grid.slot_at(to_micros("previous_due"))
-    last_missed = grid.slot_before(to_micros("date_time"))
-    if period is None:
-        steps = steps.where(is_late)
-        found = [_hole(first_missed, last_missed, "previous_value", "value")]
-    else:
-        is_first, is_last = F.col("previous_due").isNull(), F.col("next_date_time").isNull()
-        steps = steps.where(is_late | is_first | is_last)
-        slots = grid.slots_in(period)
-        start, end = F.lit(slots.start).cast("long"), F.lit(slots.stop - 1).cast("long")
-        first_missed, last_missed = F.greatest(first_missed, start), F.least(last_missed, end)
-        next_slot = F.greatest(grid.slot_at(to_micros("due")), start)
-        found = [
-            _hole(first_missed, last_missed, "previous_value", "value"),
-            _hole(F.when(is_last, next_slot), end, "value", None),
-        ]
-    holes = steps.select(*series, F.inline(F.array(*found))).where("first_slot <= last_slot")
+    is_first, is_last = F.col("previous_due").isNull(), F.col("next_date_time").isNull()
+    slots = grid.slots_in(period)
+    start, end = F.lit(slots.start).cast("long"), F.lit(slots.stop - 1).cast("long")
+    first_missed = F.greatest(grid.slot_at(to_micros("previous_due")), start)
+    last_missed = F.least(grid.slot_before(to_micros("date_time")), end)
+    next_slot = F.greatest(grid.slot_at(to_micros("due")), start)
+    found = F.array(
+        _hole(first_missed, last_missed, "previous_value", "value"),
+        _hole(F.when(is_last, next_slot), end, "value", None),
+    )
+    holes = (
+        steps.where(is_late | is_first | is_last)
+        .select(*series, F.inline(found))
+        .where("first_slot <= last_slot")
+    )
 
     # Holes on either side of an off-grid row touch, and are one run.
     return (

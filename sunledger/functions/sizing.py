@@ -1,5 +1,7 @@
 """Size checks that decide between the direct way to do something and the way that always scales."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,12 +10,17 @@ MAX_GROUP_ROWS_KEY = "spark.sunledger.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 1_000_000
 
 
-def planned_bytes(rows: DataFrame) -> int:
+def planned_bytes(rows: DataFrame) -> float:
     """The planner's size for ``rows``, from the files behind them.
 
-    It takes no credit for filters or grouping and multiplies across joins, so it errs high.
+    It takes no credit for filters or grouping and multiplies across joins, so it errs high. But
+    it does not see the rows that a generator such as ``explode`` adds, so above one it is infinite.
     """
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    patterns = getattr(rows.sparkSession._jvm, "org.apache.spark.sql.catalyst.trees.TreePattern")
+    if plan.containsPattern(patterns.GENERATE()):
+        return math.inf
+    return int(str(plan.stats().sizeInBytes()))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

@@ -7,9 +7,9 @@ from functools import cached_property, partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.concurrency import run_together
+from sunledger.concurrency import computed_once, run_together
 from sunledger.functions.clock import Period, day_of, further_apart_than
-from sunledger.functions.series import with_neighbours
+from sunledger.functions.series import Extent, with_neighbours
 from sunledger.operators.cleaning import is_zero_output_in_sun, with_weather
 from sunledger.schemas import INVERTER, PLANT, PLANT_TIME, READING
 from sunledger.scratch import checkpoint
@@ -39,23 +39,26 @@ class Evidence:
     weather: DataFrame
     scale_factors: DataFrame
     settings: Settings = DEFAULTS
-    given_period: Period | None = None
 
     def checkpointed(self) -> "Evidence":
         """A copy with all summaries computed, side by side, and kept."""
         copy = replace(self)
 
         def keep(summary: str) -> None:
-            setattr(copy, summary, checkpoint(getattr(self, summary)))
+            setattr(copy, summary, checkpoint(getattr(copy, summary)))
 
         jobs = [partial(keep, summary) for summary in SUMMARIES]
-        run_together(self.generation.sparkSession, lambda: copy.period, *jobs)
+        run_together(self.generation.sparkSession, *jobs)
         return copy
 
-    @cached_property
+    @computed_once
+    def extent(self) -> Extent:
+        return Extent.of(self.generation, INVERTER)
+
+    @property
     def period(self) -> Period:
-        """The days on which readings are due: those given, or else all that generation spans."""
-        return self.given_period or Period.of(self.generation)
+        """The days on which readings are due: those set, or else all that generation spans."""
+        return self.settings.period(self.extent.period)
 
     @property
     def n_slots(self) -> int:
@@ -105,7 +108,7 @@ class Evidence:
     def irregular_steps(self) -> DataFrame:
         """The readings that end a silence or show a lower counter than the one before them."""
         compared = ["date_time", "daily_yield", "total_yield"]
-        steps = with_neighbours(self.generation, INVERTER, compared)
+        steps = with_neighbours(self.generation, INVERTER, compared, (), self.extent.may_flood)
         same_day = day_of("previous_date_time") == day_of("date_time")
         return steps.select(
             *READING,

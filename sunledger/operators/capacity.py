@@ -25,11 +25,13 @@ def capacity_samples(clean: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     return clean.where(F.col("is_clean") & in_strong_sun & (F.col("dc_power") > 0))
 
 
-def own_capacity(clean: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def own_capacity(
+    clean: DataFrame, settings: Settings = DEFAULTS, may_flood: bool = True
+) -> DataFrame:
     """Per inverter with a sample: the median of its DC power scaled to standard conditions."""
     at_standard = F.try_divide("dc_power", F.col("irradiation") * temperature_factor(settings))
     samples = capacity_samples(clean, settings)
-    medians = series_median(samples, INVERTER, at_standard, "capacity_own_kwp")
+    medians = series_median(samples, INVERTER, at_standard, "capacity_own_kwp", may_flood)
     return medians.withColumnRenamed("n_values", "n_samples")
 
 

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from sunledger.functions.joins import attach
 from sunledger.functions.numeric import holds
-from sunledger.functions.series import with_neighbours
+from sunledger.functions.series import has_flooded_series, with_neighbours
+from sunledger.functions.sizing import fits_broadcast
 from sunledger.schemas import GENERATION, INVERTER, PLANT, PLANT_TIME, WEATHER
+from sunledger.scratch import checkpoint
 from sunledger.settings import DEFAULTS, Settings
 
 CLEAN_COLUMNS = [
@@ -54,19 +56,23 @@ def rescale_dc(rows: DataFrame, scale_factors: DataFrame, column: str = "dc_powe
 
     ``column`` may also be anything that scales with DC power, such as its sum or median.
     """
+    return _divide_by_factor(attach(rows, scale_factors, PLANT, "left"), column)
+
+
+def _divide_by_factor(rows: DataFrame, column: str) -> DataFrame:
     factor = F.col("scale_factor")
     corrected = {
         f"{column}_raw": F.col(column),
         column: F.col(column) / F.coalesce(factor, F.lit(1.0)),
         "flag_dc_rescaled": factor.isNotNull(),
     }
-    return attach(rows, scale_factors, PLANT, "left").withColumns(corrected).drop("scale_factor")
+    return rows.withColumns(corrected).drop("scale_factor")
 
 
-def flag_counter_faults(readings: DataFrame) -> DataFrame:
+def flag_counter_faults(readings: DataFrame, may_flood: bool = True) -> DataFrame:
     """Add ``flag_counter_fault``, comparing each reading with the inverter's previous one."""
     return (
-        with_neighbours(readings, INVERTER, ["total_yield"])
+        with_neighbours(readings, INVERTER, ["total_yield"], may_flood=may_flood)
         .withColumn("flag_counter_fault", holds(is_counter_fault()))
         .drop("previous_total_yield")
     )
@@ -95,14 +101,19 @@ def generation_clean(
 ) -> DataFrame:
     """Every reading with its weather, corrected DC power, interval energy and quality flags.
 
-    The counter check comes after the joins, so the rows end up grouped by inverter and in time
+    The counter check comes after the weather, so the rows end up grouped by inverter and in time
     order. Stored that way they compress well and later sums per inverter need almost no shuffle.
+    Factors too many to broadcast are listed per inverter, so that they share that check's shuffle.
     """
+    may_flood = has_flooded_series(generation, INVERTER)
+    checked = flag_counter_faults(with_weather(generation, weather), may_flood)
+    if fits_broadcast(scale_factors):
+        corrected = rescale_dc(checked, scale_factors)
+    else:
+        factors = attach(checkpoint(generation.select(*INVERTER).distinct()), scale_factors, PLANT)
+        corrected = _divide_by_factor(checked.join(factors, INVERTER, "left"), "dc_power")
     return (
-        generation.transform(with_weather, weather)
-        .transform(rescale_dc, scale_factors)
-        .transform(flag_counter_faults)
-        .transform(flag_quality, settings)
+        corrected.transform(flag_quality, settings)
         .withColumn("energy_kwh", interval_energy(settings))
         .select(*CLEAN_COLUMNS)
     )

@@ -1,12 +1,13 @@
 """Why an inverter lost energy, told from the pattern that each cause leaves in its output.
 
 =================  ===============================================================================
-dead_inverter      no output at all in the whole period
-grid_outage        no output, together with nearly all other inverters of the plant
+dead_inverter      no output at all, or none for the last days while the rest of the plant went on
+silence            no readings in sunshine, and no counter to show that it was producing
+grid_outage        no output, together with nearly all other inverters of the plant that are alive
 trips              no output while the others kept running, or where there are no others
 clipping           output held at the plant's ceiling
 shade              the same part of the day is weak, day after day
-sensor_fault       the sensor is stuck or impossible, or all inverters shift together on some days
+sensor_fault       the sensor is stuck, impossible or dark, or all inverters shift on some days
 soiling            the daily level sinks a little on most days
 failed_strings     the daily level drops by a step on some days, and the neighbours' doesn't
 weak_array         even the best days stay below the plant's standard
@@ -14,26 +15,34 @@ weak_array         even the best days stay below the plant's standard
 
 The shortfall is split among these in kWh, and the largest share names the likely cause. Shade is
 taken out before the daily level is judged, and plant-wide shifts before the inverter's own, so an
-inverter with two faults is not blamed twice for the same energy.
+inverter with two faults is not blamed twice for the same energy. For a silence and a dark sensor
+the kWh are those that could not be checked. An inverter with no loss but a long silence, across
+which its counter rose, has a ``lost_link``.
 """
 
 from dataclasses import dataclass
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sunledger.functions.clock import day_of
+from sunledger.concurrency import run_together
+from sunledger.functions.clock import day_of, further_apart_than
 from sunledger.functions.joins import attach
-from sunledger.functions.numeric import total
+from sunledger.functions.numeric import holds, total
 from sunledger.functions.series import with_neighbours
 from sunledger.operators.availability import is_sunny
-from sunledger.operators.losses import CLIPPING, DOWNTIME, RUNNING, in_category
+from sunledger.operators.cleaning import interval_energy, with_weather
+from sunledger.operators.gaps import DATA_LOSS, UNKNOWN, expand_gaps
+from sunledger.operators.losses import CLIPPING, DOWNTIME, RUNNING, in_category, with_expected_kw
 from sunledger.schemas import INVERTER, INVERTER_DAY, PLANT, PLANT_DAY, PLANT_TIME
 from sunledger.scratch import checkpoint
 from sunledger.settings import DEFAULTS, Settings
 
 NO_FINDING = "no_significant_loss"
 NOT_ASSESSABLE = "not_assessable"
+SILENCE = "silence"
+LOST_LINK = "lost_link"
 
 # Stands in for the category of a producing interval whose expected power can't be believed.
 MISMEASURED = "mismeasured"
@@ -51,6 +60,9 @@ class Signatures:
     # Something affects the plant if it affects this share of its inverters, and at least two.
     plant_share: float = 0.8
     possible_module_temperatures: tuple[float, float] = (-50.0, 100.0)
+    dead_after: timedelta = timedelta(days=2)
+    # A sensor that reads 0 while an inverter produces for this many hours of a day is dark.
+    dark_hours: float = 2.0
     shade_depth: float = 0.05
     common_shift: float = 0.07
     daily_noise: float = 0.02
@@ -89,6 +101,8 @@ def _cells(
         .agg(
             (F.sum("ac_power") * settings.grid.slot_hours).alias("actual"),
             (F.sum("expected_kw") * settings.grid.slot_hours).alias("expected"),
+            F.max("date_time").alias("last_seen"),
+            F.max(F.when(F.col("ac_power") > 0, F.col("date_time"))).alias("last_output"),
         )
     )
 
@@ -98,41 +112,106 @@ def _affects_plant(n_affected: Column, n_inverters: Column, signatures: Signatur
 
 
 def _energies(cells: DataFrame) -> DataFrame:
-    """Per inverter: expected energy, whether it ever produced, and the shortfalls plain to see."""
+    """Per inverter: expected energy, when it last produced, and the shortfalls plain to see."""
     shortfall = F.col("expected") - F.col("actual")
     return cells.groupBy(*INVERTER).agg(
         F.sum("expected").alias("expected_kwh"),
-        (F.max("actual") > 0).alias("has_produced"),
+        F.max("last_seen").alias("last_seen"),
+        F.max("last_output").alias("last_output"),
         total(F.when(in_category(CLIPPING), shortfall)).alias("clipping_kwh"),
         total(F.when(in_category(MISMEASURED) & (shortfall > 0), shortfall)).alias("misread_kwh"),
         F.count_distinct(F.when(in_category(MISMEASURED), F.col("day"))).alias("misread_days"),
     )
 
 
-def _stoppages(cells: DataFrame, signatures: Signatures, settings: Settings) -> DataFrame:
-    """Each inverter's downtime, split by whether the rest of its plant was down too."""
-    down = cells.where(in_category(DOWNTIME))
-    present = cells.groupBy(*PLANT_DAY).agg(F.count_distinct("source_key").alias("n_inverters"))
+def _deaths(energies: DataFrame, signatures: Signatures) -> DataFrame:
+    """The inverters that stopped for good, unless their plant stopped at the same moment."""
+    producers = energies.where(F.col("last_output").isNotNull())
+    ends = producers.groupBy(*PLANT, "last_output").count()
+    still_alive = F.sum("count").over(Window.partitionBy(*PLANT).orderBy(F.desc("last_output")))
+    ends = ends.withColumn("with_plant", _affects_plant(F.col("count"), still_alive, signatures))
+    long_ago = further_apart_than("last_output", "last_seen", signatures.dead_after)
+    return (
+        attach(energies, ends, [*PLANT, "last_output"], "left")
+        .where(F.col("last_output").isNull() | (long_ago & ~F.col("with_plant")))
+        .select(*INVERTER, F.col("last_output").alias("died_at"), F.lit(True).alias("dies"))
+    )
+
+
+def _stoppages(
+    cells: DataFrame, deaths: DataFrame, signatures: Signatures, settings: Settings
+) -> DataFrame:
+    """Each inverter's downtime: after its death, along with its living neighbours, or alone."""
+    is_dead = holds(F.col("dies")) & ~holds(F.col("last_seen") <= F.col("died_at"))
+    cells = cells.join(deaths, INVERTER, "left").withColumn("dead", is_dead)
+    dead, alive = F.col("dead"), cells.where("NOT dead")
+    present = alive.groupBy(*PLANT_DAY).agg(F.count_distinct("source_key").alias("n_inverters"))
     plant_is_down = _affects_plant(F.col("count"), F.col("n_inverters"), signatures)
-    times = (
-        down.groupBy(*PLANT_DAY, "date_time")
+    times = checkpoint(
+        alive.where(in_category(DOWNTIME))
+        .groupBy(*PLANT_DAY, "date_time")
         .count()
         .join(present, PLANT_DAY)
         .select(*PLANT_TIME, plant_is_down.alias("together"))
     )
-    together, hours = F.col("together"), settings.grid.slot_hours
+    together = ~dead & holds(F.col("together"))
+    alone, hours = ~dead & ~together, settings.grid.slot_hours
     return (
-        down.join(times, PLANT_TIME)
+        attach(cells.where(in_category(DOWNTIME)), times, PLANT_TIME, "left")
         .groupBy(*INVERTER)
         .agg(
+            total(F.when(dead, F.col("expected"))).alias("dead_inverter_kwh"),
             total(F.when(together, F.col("expected"))).alias("grid_outage_kwh"),
-            total(F.when(~together, F.col("expected"))).alias("lost_alone_kwh"),
+            total(F.when(alone, F.col("expected"))).alias("trips_kwh"),
+            (F.count_if(dead) * hours).alias("hours_dead"),
             (F.count_if(together) * hours).alias("hours_together"),
-            (F.count_if(~together) * hours).alias("hours_alone"),
+            (F.count_if(alone) * hours).alias("hours_alone"),
         )
     )
 
 
+def _silences(
+    gaps: DataFrame, weather: DataFrame, constants: DataFrame, settings: Settings
+) -> DataFrame:
+    """Per inverter: the gaps that are no known outage, and the energy expected in unknown ones."""
+    unknown, unlinked = (F.col("classification") == kind for kind in (UNKNOWN, DATA_LOSS))
+    is_long = F.col("hours") >= settings.long_silence / timedelta(hours=1)
+    daylight_hours = F.col("daylight_intervals") * settings.grid.slot_hours
+    lengths = gaps.groupBy(*INVERTER).agg(
+        total(F.when(unknown, daylight_hours)).alias("hours_silent"),
+        F.max(unknown & is_long).alias("long_silent"),
+        total(F.when(unlinked & is_long, F.col("hours"))).alias("hours_unlinked"),
+    )
+    slots = with_weather(expand_gaps(gaps.where(unknown), settings), weather, "inner")
+    kwh = (F.sum("expected_kw") * settings.grid.slot_hours).alias("silence_kwh")
+    missed = with_expected_kw(slots, constants, settings).groupBy(*INVERTER).agg(kwh)
+    return lengths.join(missed, INVERTER, "left")
+
+
+def _output_in_the_dark(
+    generation: DataFrame, weather: DataFrame, signatures: Signatures, settings: Settings
+) -> DataFrame:
+    """Per inverter: the days on which it produced for hours while the sensor saw no sun at all."""
+    dark = weather.where((F.col("irradiation") <= 0) & settings.grid.is_daylight("date_time"))
+    return (
+        with_weather(generation.where(F.col("ac_power") > 0), dark, "inner")
+        .groupBy(*INVERTER, day_of())
+        .agg(F.sum(interval_energy(settings)).alias("kwh"), F.count("*").alias("n_readings"))
+        .where(F.col("n_readings") * settings.grid.slot_hours >= signatures.dark_hours)
+        .groupBy(*INVERTER)
+        .agg(F.sum("kwh").alias("dark_kwh"), F.count("*").alias("dark_days"))
+    )
+
+
+def _inverter() -> WindowSpec:
+    return Window.partitionBy(*INVERTER)
+
+
+def _daily_fall(level: Column) -> Column:
+    in_time = _inverter().orderBy("day")
+    return (F.lag(level).over(in_time) - level) / F.datediff("day", F.lag("day").over(in_time))
+
+
 def _daily_levels(cells: DataFrame, signatures: Signatures) -> DataFrame:
     """Split each running day into recurring shade and the ``level`` it would have had without."""
     running = cells.where(in_category(RUNNING) & (F.col("expected") > 0) & (F.col("actual") > 0))
@@ -141,6 +220,9 @@ def _daily_levels(cells: DataFrame, signatures: Signatures) -> DataFrame:
     usually = F.median("against_best_part").over(Window.partitionBy(*INVERTER, "part"))
     lit = F.when(usually < 1 - signatures.shade_depth, usually).otherwise(1.0)
     level = F.sum("actual") / F.sum(F.col("expected") * F.col("lit"))
+    # A steady decline is no shift, even if the whole plant shares it.
+    decline = F.greatest(F.median("fall").over(_inverter()), F.lit(0.0)) * F.col("age")
+    usual_level = F.median(F.col("level") + F.col("decline")).over(_inverter()) - F.col("decline")
     return (
         running.repartition(*INVERTER)
         .withColumn("against_best_part", against_best_part)
@@ -152,7 +234,10 @@ def _daily_levels(cells: DataFrame, signatures: Signatures) -> DataFrame:
             (level * F.sum(F.col("expected") * (1 - F.col("lit")))).alias("shade_kwh"),
             F.min(F.struct("lit", "part")).alias("darkest"),
         )
-        .withColumn("shift", F.col("level") / F.median("level").over(Window.partitionBy(*INVERTER)))
+        .withColumn("age", F.datediff("day", F.min("day").over(_inverter())))
+        .withColumn("fall", _daily_fall(F.col("level")))
+        .withColumn("decline", decline)
+        .withColumn("shift", F.try_divide("level", usual_level))
     )
 
 
@@ -171,10 +256,8 @@ def _common_shifts(days: DataFrame, signatures: Signatures) -> DataFrame:
 
 def _own_levels(days: DataFrame, signatures: Signatures) -> DataFrame:
     """Add the ``own`` level, free of plant-wide shifts, its ``best`` and its steady daily fall."""
-    inverter = Window.partitionBy(*INVERTER)
-    in_time = inverter.orderBy("day")
+    inverter = _inverter()
     own, fall, usual_fall = F.col("own"), F.col("fall"), F.col("usual_fall")
-    daily_fall = (F.lag(own).over(in_time) - own) / F.datediff("day", F.lag("day").over(in_time))
     is_soiling = (usual_fall >= signatures.soiling_per_day) & (
         F.avg((fall > 0).cast("int")).over(inverter) >= signatures.soiling_falling_days
     )
@@ -184,13 +267,12 @@ def _own_levels(days: DataFrame, signatures: Signatures) -> DataFrame:
     return (
         attach(days, _common_shifts(days, signatures), PLANT_DAY)
         .withColumn("own", F.col("level") / F.coalesce("common", F.lit(1.0)))
-        .withColumn("fall", daily_fall)
+        .withColumn("fall", _daily_fall(own))
         .withColumn("usual_fall", F.median(fall).over(inverter))
         .withColumns(
             {
                 "best": F.percentile(own, BEST_DAYS_QUANTILE).over(inverter),
                 "soiling_rate": F.when(is_soiling & (rate > 0), rate).otherwise(0.0),
-                "age": F.datediff("day", F.min("day").over(inverter)),
             }
         )
     )
@@ -224,8 +306,12 @@ def _evidence_by_cause() -> dict[str, Column]:
     """For each cause, the observation behind it as a sentence."""
     say = F.format_string
     step, best = 100 * F.col("step_depth"), 100 * F.col("best")
+    last_day = F.col("last_output").cast("date").cast("string")
+    since = F.coalesce(F.concat(F.lit("after "), last_day), F.lit("nor at any other time"))
+    alike = F.when(F.col("plant_sinks"), " in its whole plant; sensor drift would look alike")
     return {
-        "dead_inverter": say("no output in %.1f sunny hours, nor at any other time", "hours_alone"),
+        "dead_inverter": say("no output in its last %.1f sunny hours, %s", "hours_dead", since),
+        SILENCE: say("silent for %.1f daylight hours that no counter explains", "hours_silent"),
         "grid_outage": say("down for %.1f sunny hours along with its plant", "hours_together"),
         "trips": say("down for %.1f sunny hours on its own", "hours_alone"),
         "clipping": F.lit("held at the plant's highest output while the sun allowed more"),
@@ -235,21 +321,30 @@ def _evidence_by_cause() -> dict[str, Column]:
             100 * (1 - F.col("darkest.lit")),
         ),
         "sensor_fault": say(
-            "stuck or impossible weather on %d day(s); all inverters shifted together on %d day(s)",
-            "misread_days",
-            F.coalesce("shifted_days", F.lit(0)),
+            "stuck or impossible weather on %d day(s); no sun measured during production on %d "
+            "day(s); all inverters shifted together on %d day(s)",
+            *map(F.zeroifnull, ["misread_days", "dark_days", "shifted_days"]),
+        ),
+        "soiling": say(
+            "the level sinks by %.1f points a day%s",
+            100 * F.col("soiling_rate"),
+            alike.otherwise(""),
         ),
-        "soiling": say("the level sinks by %.1f points a day", 100 * F.col("soiling_rate")),
         "failed_strings": say("%.0f points below its best level on %d day(s)", step, "step_days"),
         "weak_array": say("reaches only %.0f%% of the standard on its best days", best),
     }
 
 
+def _sum_of(*columns: str) -> Column:
+    return sum(map(F.zeroifnull, columns), F.lit(0.0))
+
+
 def _verdicts(inverters: DataFrame, signatures: Signatures) -> DataFrame:
     """Order each inverter's significant causes by lost energy, and name the first."""
     evidence = _evidence_by_cause()
     losses = [f"{cause}_kwh" for cause in evidence]
-    expected = F.when(F.col("expected_kwh") > 0, F.col("expected_kwh"))
+    at_stake = _sum_of("expected_kwh", "silence_kwh", "dark_kwh")
+    expected = F.when(at_stake > 0, at_stake)
     candidates = [
         F.struct(F.col(loss).alias("kwh"), F.lit(cause).alias("cause"), sentence.alias("evidence"))
         for loss, (cause, sentence) in zip(losses, evidence.items())
@@ -259,14 +354,22 @@ def _verdicts(inverters: DataFrame, signatures: Signatures) -> DataFrame:
         lambda finding: finding["kwh"] >= signatures.significant_loss * expected,
     )
     first = F.get("findings", 0)
-    without_finding = F.when(expected.isNull(), NOT_ASSESSABLE).otherwise(NO_FINDING)
+    without_finding = (
+        F.when(F.col("long_silent"), SILENCE)
+        .when(F.col("hours_unlinked") > 0, LOST_LINK)
+        .when(expected.isNull(), NOT_ASSESSABLE)
+        .otherwise(NO_FINDING)
+    )
+    unlinked = F.format_string("silent for %.1f hours while its counter rose", "hours_unlinked")
+    remark = F.when(F.col("long_silent"), evidence[SILENCE])
+    remark = remark.when(F.col("hours_unlinked") > 0, unlinked)
     return (
         inverters.fillna(0.0, losses)
         .withColumn("findings", findings)
         .select(
             *INVERTER,
             F.coalesce(first["cause"], without_finding).alias("likely_cause"),
-            first["evidence"].alias("evidence"),
+            F.coalesce(first["evidence"], remark).alias("evidence"),
             (first["kwh"] / expected).alias("share_of_expected"),
             F.concat_ws(",", F.slice("findings.cause", 2, len(losses))).alias("other_causes"),
             "expected_kwh",
@@ -279,26 +382,36 @@ def root_cause_diagnosis(
     power: DataFrame,
     generation: DataFrame,
     weather: DataFrame,
+    gaps: DataFrame,
+    constants: DataFrame,
     signatures: Signatures = Signatures(),
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """One row per inverter: its likely cause with the evidence, and the kWh put down to each cause.
 
-    An inverter without any expected power, as in a plant without weather, is not assessable.
+    ``constants`` are the plants' model constants. An inverter without any expected power, as in a
+    plant without weather, is not assessable unless it was silent for long.
     """
     bad_times = checkpoint(_bad_weather_times(weather, signatures, settings))
     cells = checkpoint(_cells(power, bad_times, signatures, settings))
-    days = checkpoint(_daily_levels(cells, signatures))
-    lost_alone, has_produced = F.col("lost_alone_kwh"), F.col("has_produced")
+    days, energies, gaps = run_together(
+        power.sparkSession,
+        lambda: checkpoint(_daily_levels(cells, signatures)),
+        lambda: checkpoint(_energies(cells)),
+        lambda: checkpoint(gaps),
+    )
+    running = checkpoint(_running_faults(_own_levels(days, signatures), signatures))
+    sinks = F.count_if(F.col("soiling_rate") > 0) >= signatures.plant_share * F.count("*")
+    plants = running.groupBy(*PLANT).agg(sinks.alias("plant_sinks"))
+    deaths = checkpoint(_deaths(energies, signatures))
     inverters = (
         generation.select(*INVERTER)
         .distinct()
-        .join(_energies(cells), INVERTER, "left")
-        .join(_stoppages(cells, signatures, settings), INVERTER, "left")
-        .join(_running_faults(_own_levels(days, signatures), signatures), INVERTER, "left")
-        .fillna(0.0, "shifted_kwh")
-        .withColumn("sensor_fault_kwh", F.col("misread_kwh") + F.col("shifted_kwh"))
-        .withColumn("trips_kwh", F.when(has_produced, lost_alone))
-        .withColumn("dead_inverter_kwh", F.when(~has_produced, lost_alone))
+        .join(energies, INVERTER, "left")
+        .join(_stoppages(cells, deaths, signatures, settings), INVERTER, "left")
+        .join(attach(running, plants, PLANT), INVERTER, "left")
+        .join(_silences(gaps, weather, constants, settings), INVERTER, "left")
+        .join(_output_in_the_dark(generation, weather, signatures, settings), INVERTER, "left")
+        .withColumn("sensor_fault_kwh", _sum_of("misread_kwh", "shifted_kwh", "dark_kwh"))
     )
     return _verdicts(inverters, signatures)

@@ -5,9 +5,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sunledger.concurrency import run_together
 from sunledger.functions.clock import Grid, Period, further_apart_than, to_micros
 from sunledger.functions.joins import asof_join, attach
-from sunledger.functions.series import missing_runs, with_neighbours
+from sunledger.functions.numeric import holds
+from sunledger.functions.series import Extent, missing_runs, with_neighbours
 from sunledger.schemas import INVERTER, PLANT, PLANT_TIME, READING
 from sunledger.scratch import checkpoint
 from sunledger.settings import DEFAULTS, Settings
@@ -32,18 +34,39 @@ GAP_COLUMNS = [
 ]
 
 
-def missing_intervals(
-    generation: DataFrame, period: Period, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Every slot of the period that an inverter left empty, marked plant-wide and daylight."""
-    grid = settings.grid
-    missing = grid.expand(missing_runs(generation, INVERTER, grid, period))
-    plant_silences = missing_runs(generation.select(*PLANT_TIME).distinct(), PLANT, grid, period)
-    silent = grid.expand(plant_silences).select(*PLANT_TIME, F.lit(True).alias("is_silent"))
-    return attach(missing, silent, PLANT_TIME, "left").select(
-        *READING,
-        F.col("is_silent").isNotNull().alias("plant_wide"),
-        grid.is_daylight("date_time").alias("daylight"),
+def _plant_times(generation: DataFrame, settings: Settings) -> tuple[DataFrame, Period, bool]:
+    """The times at which each plant reported, the period, and whether an inverter may flood.
+
+    One pass over the readings gives all three, since no inverter has more times than its plant.
+    """
+    times = checkpoint(generation.select(*PLANT_TIME).distinct())
+    extent = Extent.of(times, PLANT)
+    return times, settings.period(extent.period), extent.may_flood
+
+
+def missing_intervals(generation: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every slot of the period that an inverter left empty, marked plant-wide and daylight.
+
+    Runs are cut into days and joined to the slots in which their plant reported on that day. They
+    are expanded only then, so single slots are neither shuffled nor broadcast.
+    """
+    grid, slot = settings.grid, F.col("slot")
+    times, period, may_flood = _plant_times(generation, settings)
+    runs = checkpoint(missing_runs(generation, INVERTER, grid, period, may_flood=may_flood))
+    reported = (
+        _reported_slots(times, period, grid)
+        .groupBy(*PLANT, (slot - F.pmod(slot, grid.slots_per_day)).alias("midnight"))
+        .agg(F.collect_list(slot).alias("reported"))
+    )
+    return (
+        attach(grid.cut_into_days(runs), reported, [*PLANT, "midnight"], "left")
+        .withColumn("slot", F.explode(F.sequence("first_slot", "last_slot")))
+        .withColumn("date_time", grid.time_of(slot))
+        .select(
+            *READING,
+            (~holds(F.array_contains("reported", slot))).alias("plant_wide"),
+            grid.is_daylight("date_time").alias("daylight"),
+        )
     )
 
 
@@ -69,16 +92,12 @@ def gap_scope(plant_wide_share: Column, settings: Settings = DEFAULTS) -> Column
 
 
 def gap_events(
-    generation: DataFrame, period: Period | None = None, settings: Settings = DEFAULTS
+    generation: DataFrame, period: Period, settings: Settings = DEFAULTS, may_flood: bool = True
 ) -> DataFrame:
-    """Each run of missing slots, classified by the lifetime counter on both sides of it.
-
-    Without a ``period`` the gaps before an inverter's first and after its last reading are left
-    out. They lack a counter on one side, so every possible outage is still found.
-    """
+    """Each run of missing slots, classified by the lifetime counter on both sides of it."""
     grid = settings.grid
     first, last = F.col("first_slot"), F.col("last_slot")
-    runs = missing_runs(generation, INVERTER, grid, period, bracket=F.col("total_yield"))
+    runs = missing_runs(generation, INVERTER, grid, period, F.col("total_yield"), may_flood)
     return runs.select(
         *INVERTER,
         first,
@@ -94,29 +113,31 @@ def gap_events(
     ).withColumn("classification", classify_gap())
 
 
-def _numbered_plant_slots(generation: DataFrame, period: Period, grid: Grid) -> DataFrame:
+def _reported_slots(times: DataFrame, period: Period, grid: Grid) -> DataFrame:
+    due = times.where(grid.is_on_grid("date_time") & period.contains("date_time"))
+    return due.select(*PLANT, grid.slot_at(to_micros("date_time")).alias("slot"))
+
+
+def _numbered_plant_slots(times: DataFrame, period: Period, grid: Grid) -> DataFrame:
     """The slots in which each plant reported, numbered in time and closed by the period's end."""
-    slots = grid.slots_in(period)
-    # Testing an aggregate keeps the filters above the grouping, where far fewer rows are left.
-    reported = (
-        generation.groupBy(*PLANT_TIME)
-        .agg(F.max("date_time").alias("time"))
-        .where(grid.is_on_grid("time") & period.contains("time"))
-        .select(*PLANT, grid.slot_at(to_micros("time")).alias("slot"))
-    )
-    ends = generation.select(*PLANT).distinct().withColumn("slot", F.lit(slots.stop))
-    in_time = Window.partitionBy(*PLANT).orderBy("slot")
-    return reported.unionByName(ends).withColumn("number", F.row_number().over(in_time))
+    ends = times.select(*PLANT).distinct().withColumn("slot", F.lit(grid.slots_in(period).stop))
+    number = F.row_number().over(Window.partitionBy(*PLANT).orderBy("slot"))
+    return _reported_slots(times, period, grid).unionByName(ends).withColumn("number", number)
 
 
-def data_gaps(generation: DataFrame, period: Period, settings: Settings = DEFAULTS) -> DataFrame:
+def data_gaps(generation: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """All gaps of the period with their scope and classification.
 
     An inverter reported in the slots on either side of its gap, so its plant did too. Numbering
     the plant's reported slots therefore tells by one subtraction how many lie inside the gap, and
     the work grows with the number of gaps rather than with their length.
     """
-    reported = _numbered_plant_slots(generation, period, settings.grid)
+    times, period, may_flood = _plant_times(generation, settings)
+    events, reported = run_together(
+        generation.sparkSession,
+        lambda: checkpoint(gap_events(generation, period, settings, may_flood)),
+        lambda: checkpoint(_numbered_plant_slots(times, period, settings.grid)),
+    )
     slot, number = F.col("slot"), F.col("number")
     left = reported.select(*PLANT, (slot + 1).alias("first_slot"), number.alias("left_number"))
     right = reported.select(*PLANT, (slot - 1).alias("last_slot"), number.alias("right_number"))
@@ -124,9 +145,8 @@ def data_gaps(generation: DataFrame, period: Period, settings: Settings = DEFAUL
     reported_inside = F.col("right_number") - F.coalesce("left_number", F.lit(0)) - 1
     plant_wide_share = (F.col("n_intervals") - reported_inside) / F.col("n_intervals")
     return (
-        gap_events(generation, period, settings)
-        .join(left, [*PLANT, "first_slot"], "left")
-        .join(right, [*PLANT, "last_slot"], "left")
+        events.transform(attach, left, [*PLANT, "first_slot"], "left")
+        .transform(attach, right, [*PLANT, "last_slot"], "left")
         .withColumn("scope", gap_scope(plant_wide_share, settings))
         .select(*GAP_COLUMNS)
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sunledger.functions.clock import day_of
 from sunledger.functions.clustering import k_means
+from sunledger.functions.joins import attach
 from sunledger.functions.quantiles import group_quantiles
 from sunledger.operators.cleaning import interval_energy
 from sunledger.operators.losses import RUNNING, in_category
@@ -71,9 +72,9 @@ def peer_performance(
     levels = group_quantiles(producing, PLANT_TIME, F.col("ac_power"), {"level": 0.5})
     energy = F.sum(interval_energy(settings))
     peer_energy = F.sum(F.col("level") * settings.grid.slot_hours)
+    usable = checkpoint(levels.where(F.col("n_values") >= min_peers))
     return (
-        generation.where(F.col("ac_power").isNotNull())
-        .join(checkpoint(levels.where(F.col("n_values") >= min_peers)), PLANT_TIME)
+        attach(generation.where(F.col("ac_power").isNotNull()), usable, PLANT_TIME)
         .groupBy(*INVERTER, day_of())
         .agg(
             F.count("*").alias("n_compared"),

@@ -1,6 +1,6 @@
 """One-pass estimates with a stated error, for overviews that must be cheap at any size."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.functions.clock import day_of
@@ -31,14 +31,18 @@ def approx_daily_inverter_counts(
     generation: DataFrame, weather: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Per day, about how many inverters reported and how many stood still in good sun."""
-    inverters = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*INVERTER), SKETCH_BITS))
-    reporting = generation.groupBy(day_of()).agg(
-        F.count("*").alias("n_readings"), inverters.alias("inverters_reporting")
-    )
-    standing = (
-        with_weather(generation, weather, "inner")
-        .where(is_zero_output_in_sun(settings))
+
+    def inverters(counts: Column) -> Column:
+        inverter = F.when(counts, F.xxhash64(*INVERTER))
+        return F.hll_sketch_estimate(F.hll_sketch_agg(inverter, SKETCH_BITS))
+
+    good_sun = weather.where(F.col("irradiation") > settings.good_sun)
+    return (
+        with_weather(generation, good_sun)
         .groupBy(day_of())
-        .agg(inverters.alias("inverters_zero_in_sun"))
+        .agg(
+            F.count("*").alias("n_readings"),
+            inverters(F.lit(True)).alias("inverters_reporting"),
+            inverters(is_zero_output_in_sun(settings)).alias("inverters_zero_in_sun"),
+        )
     )
-    return reporting.join(standing, "day", "left").fillna(0)

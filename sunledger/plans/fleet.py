@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sunledger.concurrency import computed_once, run_together
 from sunledger.functions.clock import Period
+from sunledger.functions.series import Extent
 from sunledger.functions.sizing import fits_broadcast
 from sunledger.operators import availability, capacity, cleaning, gaps, kpis, losses, models
 from sunledger.operators.audits import Evidence
@@ -22,7 +23,7 @@ log = logging.getLogger(__name__)
 RAW_TABLES = ["generation", "weather", "dc_scale_factors"]
 # Tables that exist only because they are cheaper than the whole, which can stand in for them.
 PARTS_OF = {
-    "data_gaps": ["gap_events", "inner_gaps"],
+    "data_gaps": ["gap_events"],
     "kpi_inverter": ["inverter_kpis", "inverter_yields", "pr_ranks"],
 }
 
@@ -40,6 +41,11 @@ class Fleet:
     scale_factors: DataFrame
     settings: Settings = DEFAULTS
 
+    def __post_init__(self) -> None:
+        self.generation = self.settings.within_period(self.generation)
+        self.weather = self.settings.within_period(self.weather)
+        self._stored: set[str] = set()
+
     @classmethod
     def from_folder(
         cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
@@ -55,6 +61,7 @@ class Fleet:
 
     def reuse(self, name: str, stored: DataFrame) -> None:
         """Take a derived table as given, in place of computing it or any part of it."""
+        self._stored.add(name)
         for table in (name, *PARTS_OF.get(name, [])):
             setattr(self, table, stored)
 
@@ -68,9 +75,13 @@ class Fleet:
         return Evidence(self.generation, self.weather, self.scale_factors, self.settings)
 
     @computed_once
+    def extent(self) -> Extent:
+        return Extent.of(self.generation, INVERTER)
+
+    @property
     def period(self) -> Period:
-        """The days on which readings are due: from the first to the last of the whole fleet."""
-        return Period.of(self.generation)
+        """The days on which readings are due: those set, or else all that the fleet spans."""
+        return self.settings.period(self.extent.period)
 
     @computed_once
     def generation_clean(self) -> DataFrame:
@@ -82,30 +93,29 @@ class Fleet:
     @computed_once
     def data_gaps(self) -> DataFrame:
         """Every run of missing slots, with its scope and classification."""
-        return gaps.data_gaps(self.generation, self.period, self.settings)
+        return gaps.data_gaps(self.generation, self.settings)
 
     @computed_once
     def gap_events(self) -> DataFrame:
         """``data_gaps`` without the scope, which saves a pass over the readings."""
-        return gaps.gap_events(self.generation, self.period, self.settings)
-
-    @computed_once
-    def inner_gaps(self) -> DataFrame:
-        """The gaps between two readings, which are all that outages can come from."""
-        return gaps.gap_events(self.generation, None, self.settings)
+        return gaps.gap_events(self.generation, self.period, self.settings, self.extent.may_flood)
 
     @computed_once
     def sunny_readings(self) -> DataFrame:
-        """The uncorrected readings in sunshine, which capacity, availability and losses each read.
+        """The readings in sunshine, which capacity, availability and losses each read.
 
         While the weather can be broadcast it is cheapest to join it anew for each of them. Beyond
         that every join would shuffle all readings, so it is made once and kept.
         """
-        sunshine = self.weather.where(availability.is_sunny(self.settings))
+        is_sunny = availability.is_sunny(self.settings)
+        columns = [*availability.INTERVAL_COLUMNS, "dc_power", "is_clean"]
+        if "generation_clean" in self._stored:
+            return self.generation_clean.where(is_sunny).select(*columns)
+        sunshine = self.weather.where(is_sunny)
         needed = (
             cleaning.with_weather(self.generation, sunshine, "inner")
             .transform(cleaning.flag_quality, self.settings)
-            .select(*availability.INTERVAL_COLUMNS, "dc_power", "is_clean")
+            .select(*columns)
         )
         if fits_broadcast(sunshine.select(*PLANT_TIME, "irradiation", "module_temperature")):
             return needed
@@ -113,7 +123,7 @@ class Fleet:
 
     @computed_once
     def sunny_outages(self) -> DataFrame:
-        return checkpoint(availability.sunny_outages(self.inner_gaps, self.weather, self.settings))
+        return checkpoint(availability.sunny_outages(self.gap_events, self.weather, self.settings))
 
     @computed_once
     def sunny_intervals(self) -> DataFrame:
@@ -123,8 +133,8 @@ class Fleet:
 
     @computed_once
     def own_capacity(self) -> DataFrame:
-        as_reported = capacity.own_capacity(self.sunny_readings, self.settings)
-        return checkpoint(self._corrected(as_reported, "capacity_own_kwp"))
+        own = capacity.own_capacity(self.sunny_readings, self.settings, self.extent.may_flood)
+        return checkpoint(self._corrected(own, "capacity_own_kwp"))
 
     @computed_once
     def plant_capacity(self) -> DataFrame:
@@ -137,7 +147,8 @@ class Fleet:
 
     @computed_once
     def daily_output(self) -> DataFrame:
-        return self._corrected(kpis.daily_output(self.generation, self.settings), "converted_dc")
+        readings = self.generation_clean if "generation_clean" in self._stored else self.generation
+        return self._corrected(kpis.daily_output(readings, self.settings), "converted_dc")
 
     @computed_once
     def inverter_days(self) -> DataFrame:
@@ -147,7 +158,7 @@ class Fleet:
 
     @computed_once
     def daily_availability(self) -> DataFrame:
-        return availability.daily_availability(self.sunny_intervals)
+        return checkpoint(availability.daily_availability(self.sunny_intervals))
 
     @computed_once
     def kpi_daily(self) -> DataFrame:
@@ -237,7 +248,9 @@ class Fleet:
         return models.model_validation(self.healthy_readings, self.settings)
 
     def _corrected(self, totals: DataFrame, column: str) -> DataFrame:
-        """Apply the DC correction to an aggregate, which spares the readings that join."""
+        """Apply the DC correction to an aggregate, which spares raw readings that join."""
+        if "generation_clean" in self._stored:
+            return totals
         return cleaning.rescale_dc(totals, self.scale_factors, column).select(*totals.columns)
 
     def _together(self, *names: str) -> list[DataFrame]:

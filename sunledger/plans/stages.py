@@ -7,24 +7,20 @@ the label of the present inputs, so a stopped run resumes without any state besi
 import hashlib
 import logging
 import uuid
-from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from sunledger.concurrency import run_together
-from sunledger.operators import availability, capacity, kpis, losses, models
 from sunledger.plans.fleet import RAW_TABLES, Fleet
-from sunledger.scratch import checkpoint, temporary_checkpoints
+from sunledger.scratch import temporary_checkpoints
 from sunledger.settings import DEFAULTS, Settings
 from sunledger.sources import inputs
 from sunledger.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
 
-# Replaces the named table with the rows, and returns them as stored.
-Store = Callable[[str, DataFrame], DataFrame]
-
 
 class UnfinishedStageError(RuntimeError):
     """A stage was started although one before it has not stored a matching set of tables."""
@@ -32,78 +28,39 @@ class UnfinishedStageError(RuntimeError):
 
 @dataclass(frozen=True)
 class Stage:
-    """A job that stores some ``tables``, of which the ``exports`` get a CSV copy."""
+    """A job that stores some tables of the ``Fleet``, of which the ``exports`` get a CSV copy.
+
+    Its ``chains`` run side by side. Within one, each table is made from the stored one before it.
+    """
 
     name: str
-    tables: list[str]
+    chains: list[list[str]]
     exports: list[str]
-    build: Callable[[Fleet, Warehouse, Store], None]
+
+    @property
+    def tables(self) -> list[str]:
+        return [name for chain in self.chains for name in chain]
 
     def is_finished(self, warehouse: Warehouse, label: str) -> bool:
         outputs = [*map(warehouse.table, self.tables), *map(warehouse.export, self.exports)]
         return all(table.has_applied(label) for table in outputs)
 
+    def hand_over(self, warehouse: Warehouse, fleet: Fleet) -> None:
+        """Let ``fleet`` go on from this stage's stored tables."""
+        for name in self.tables:
+            fleet.reuse(name, warehouse.read(name))
+
 
-def _validate(fleet: Fleet, warehouse: Warehouse, store: Store) -> None:
-    run_together(
-        warehouse.spark,
-        lambda: store("generation_clean", fleet.generation_clean),
-        lambda: store("data_gaps", fleet.data_gaps),
-    )
-
-
-def _sunny_intervals(fleet: Fleet, warehouse: Warehouse) -> DataFrame:
-    outages = availability.sunny_outages(warehouse.read("data_gaps"), fleet.weather, fleet.settings)
-    return availability.sunny_intervals(warehouse.read("generation_clean"), outages, fleet.settings)
-
-
-def _compute_kpis(fleet: Fleet, warehouse: Warehouse, store: Store) -> None:
-    settings, clean = fleet.settings, warehouse.read("generation_clean")
-    output = kpis.daily_output(clean, settings)
-    insolation = kpis.daily_insolation(fleet.weather, settings)
-    own, days, uptime = run_together(
-        warehouse.spark,
-        lambda: checkpoint(capacity.own_capacity(clean, settings)),
-        lambda: checkpoint(kpis.inverter_days(output, insolation, settings)),
-        lambda: checkpoint(availability.daily_availability(_sunny_intervals(fleet, warehouse))),
-    )
-    plants = capacity.plant_capacity(own)
-    yields = kpis.inverter_yields(days, capacity.inverter_capacity(own, plants))
-    inverters = checkpoint(kpis.inverter_kpis(yields, days, uptime, settings))
-    run_together(
-        warehouse.spark,
-        lambda: store("kpi_daily", kpis.kpi_daily(days, uptime, plants, settings)),
-        lambda: store("kpi_inverter", kpis.rank_inverters(inverters, settings)),
-        lambda: store("kpi_plant", kpis.kpi_plant(inverters)),
-    )
-
-
-def _attribute_losses(fleet: Fleet, warehouse: Warehouse, store: Store) -> None:
-    settings = fleet.settings
-    peaks = losses.plant_peaks(warehouse.read("generation_clean"), settings)
-    plants = checkpoint(losses.plant_models(warehouse.read("kpi_plant"), peaks))
-    intervals = _sunny_intervals(fleet, warehouse)
-    power = store("expected_power", losses.expected_power(intervals, plants, settings))
-
-    def roll_up() -> None:
-        daily = store("expected_daily", losses.expected_daily(power, settings))
-        store("expected_inverter", losses.expected_inverter(daily, settings))
-
-    def cross_check() -> None:
-        healthy = models.healthy_readings(power, warehouse.read("kpi_inverter"))
-        store("model_validation", models.model_validation(healthy, settings))
-
-    run_together(warehouse.spark, roll_up, cross_check)
-
-
-VALIDATION = Stage("validation", ["generation_clean", "data_gaps"], [], _validate)
-KPI_TABLES = ["kpi_daily", "kpi_inverter", "kpi_plant"]
-KPIS = Stage("kpis", KPI_TABLES, KPI_TABLES, _compute_kpis)
+VALIDATION = Stage("validation", [["generation_clean"], ["data_gaps"]], [])
+KPIS = Stage(
+    "kpis",
+    [["kpi_daily"], ["kpi_inverter", "kpi_plant"]],
+    ["kpi_daily", "kpi_inverter", "kpi_plant"],
+)
 LOSSES = Stage(
     "losses",
-    ["expected_power", "expected_daily", "expected_inverter", "model_validation"],
+    [["expected_power", "expected_daily", "expected_inverter"], ["model_validation"]],
     ["expected_daily", "expected_inverter"],
-    _attribute_losses,
 )
 STAGES = [VALIDATION, KPIS, LOSSES]
 DERIVED_TABLES = [name for stage in STAGES for name in stage.tables]
@@ -134,16 +91,22 @@ def run_stage(
         log.info("Stage %s is up to date", stage.name)
         return False
 
-    def store(name: str, rows: DataFrame) -> DataFrame:
-        stored = warehouse.table(name).replace(rows, label)
-        if name in stage.exports:
-            warehouse.export(name).replace(stored, label)
-        return stored
+    # On a copy, so that the caller's fleet keeps no table whose checkpoint is then removed.
+    working = replace(fleet)
+    for earlier in STAGES[: STAGES.index(stage)]:
+        earlier.hand_over(warehouse, working)
+
+    def store(chain: list[str]) -> None:
+        for name in chain:
+            working.reuse(name, warehouse.table(name).replace(getattr(working, name), label))
+
+    def export(name: str) -> None:
+        warehouse.export(name).replace(getattr(working, name), label)
 
     log.info("Running stage %s", stage.name)
     with temporary_checkpoints():
-        # On a copy, so that the caller's fleet keeps no table whose checkpoint is then removed.
-        stage.build(replace(fleet), warehouse, store)
+        run_together(warehouse.spark, *[partial(store, chain) for chain in stage.chains])
+    run_together(warehouse.spark, *[partial(export, name) for name in stage.exports])
     return True
 
 
@@ -164,6 +127,5 @@ def open_fleet(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
     for stage in STAGES:
         if not stage.is_finished(warehouse, _label(stage, fleet, warehouse, version)):
             break
-        for name in stage.tables:
-            fleet.reuse(name, warehouse.read(name))
+        stage.hand_over(warehouse, fleet)
     return fleet

@@ -5,148 +5,189 @@ from pyspark.sql import DataFrame, SparkSession
 from sunledger.operators import sketches
 from sunledger.operators.audits import Evidence, counters, coverage, power, sensors
 from sunledger.plans.stages import open_fleet
+from sunledger.settings import DEFAULTS, Settings
 
 
-def _evidence(spark: SparkSession, data_dir: str) -> Evidence:
-    return open_fleet(spark, data_dir).evidence
+def _evidence(spark: SparkSession, data_dir: str, settings: Settings) -> Evidence:
+    return open_fleet(spark, data_dir, settings).evidence
 
 
-def generation_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def generation_profile(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Rows, time range and number of inverters per plant: the first look after a load."""
-    return coverage.generation_profile(_evidence(spark, data_dir))
+    return coverage.generation_profile(_evidence(spark, data_dir, settings))
 
 
-def inverter_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def inverter_coverage(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each inverter's number of readings against the number that the period should hold."""
-    return coverage.inverter_coverage(_evidence(spark, data_dir))
+    return coverage.inverter_coverage(_evidence(spark, data_dir, settings))
 
 
-def plant_missing_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+def plant_missing_timestamps(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The slots in which a whole plant sent nothing."""
-    return coverage.plant_missing_timestamps(_evidence(spark, data_dir))
+    return coverage.plant_missing_timestamps(_evidence(spark, data_dir, settings))
 
 
-def plant_missing_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def plant_missing_by_day(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Plant-wide missing slots per day, which show the days with logger or grid trouble."""
-    return coverage.plant_missing_by_day(_evidence(spark, data_dir))
+    return coverage.plant_missing_by_day(_evidence(spark, data_dir, settings))
 
 
-def plant_missing_day_night(spark: SparkSession, data_dir: str) -> DataFrame:
+def plant_missing_day_night(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Plant-wide missing slots in daylight, where energy is at stake, and at night."""
-    return coverage.plant_missing_day_night(_evidence(spark, data_dir))
+    return coverage.plant_missing_day_night(_evidence(spark, data_dir, settings))
 
 
-def inverter_missing_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def inverter_missing_intervals(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Times at which a plant reported but one inverter didn't, pointing to it or its link."""
-    return coverage.inverter_missing_intervals(_evidence(spark, data_dir))
+    return coverage.inverter_missing_intervals(_evidence(spark, data_dir, settings))
 
 
-def longest_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def longest_gaps(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The fleet's twenty longest silences of over an hour between two readings."""
-    return coverage.longest_gaps(_evidence(spark, data_dir))
+    return coverage.longest_gaps(_evidence(spark, data_dir, settings))
 
 
-def weather_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rows, time range, sensors and shortfall of weather readings per plant."""
-    return sensors.weather_profile(_evidence(spark, data_dir))
+    return sensors.weather_profile(_evidence(spark, data_dir, settings))
 
 
-def time_range_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_range_alignment(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Whether each plant's inverter data and weather data start and end together."""
-    return sensors.time_range_alignment(_evidence(spark, data_dir))
+    return sensors.time_range_alignment(_evidence(spark, data_dir, settings))
 
 
-def weather_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_missing(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Slots without a weather reading per plant, in all and in daylight."""
-    return sensors.weather_missing(_evidence(spark, data_dir))
+    return sensors.weather_missing(_evidence(spark, data_dir, settings))
 
 
-def weather_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_ranges(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The range of each weather measure per plant, which exposes implausible sensors."""
-    return sensors.weather_ranges(_evidence(spark, data_dir))
+    return sensors.weather_ranges(_evidence(spark, data_dir, settings))
 
 
-def frozen_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+def frozen_sensors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Weather readings stuck at the value of the readings before and after them."""
-    return sensors.frozen_sensors(_evidence(spark, data_dir))
+    return sensors.frozen_sensors(_evidence(spark, data_dir, settings))
 
 
-def readings_without_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def readings_without_weather(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Inverter readings per plant that have no weather to be compared with."""
-    return sensors.readings_without_weather(_evidence(spark, data_dir))
+    return sensors.readings_without_weather(_evidence(spark, data_dir, settings))
 
 
-def negative_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def negative_values(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Physically impossible negative powers and counters per plant."""
-    return power.negative_values(_evidence(spark, data_dir))
+    return power.negative_values(_evidence(spark, data_dir, settings))
 
 
-def power_without_sun(spark: SparkSession, data_dir: str) -> DataFrame:
+def power_without_sun(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The hours at which inverters produce while the irradiation sensor reads zero."""
-    return power.power_without_sun(_evidence(spark, data_dir))
+    return power.power_without_sun(_evidence(spark, data_dir, settings))
 
 
-def zero_output_by_inverter(spark: SparkSession, data_dir: str) -> DataFrame:
+def zero_output_by_inverter(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The inverters that produced nothing in good sun, and for how many hours."""
-    return power.zero_output_by_inverter(_evidence(spark, data_dir))
+    return power.zero_output_by_inverter(_evidence(spark, data_dir, settings))
 
 
-def zero_output_by_plant(spark: SparkSession, data_dir: str) -> DataFrame:
+def zero_output_by_plant(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How often each plant's inverters produced nothing in good sun, and how many did."""
-    return power.zero_output_by_plant(_evidence(spark, data_dir))
+    return power.zero_output_by_plant(_evidence(spark, data_dir, settings))
 
 
-def acdc_ratio_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def acdc_ratio_distribution(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Exact quantiles of the AC to DC ratio per plant, which expose wrongly scaled DC power."""
-    return power.acdc_ratio_distribution(_evidence(spark, data_dir))
+    return power.acdc_ratio_distribution(_evidence(spark, data_dir, settings))
 
 
-def acdc_ratio_by_inverter(spark: SparkSession, data_dir: str) -> DataFrame:
+def acdc_ratio_by_inverter(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each inverter's mean AC to DC ratio, to tell one bad device from a plant-wide fault."""
-    return power.acdc_ratio_by_inverter(_evidence(spark, data_dir))
+    return power.acdc_ratio_by_inverter(_evidence(spark, data_dir, settings))
 
 
-def acdc_ratio_after_rescale(spark: SparkSession, data_dir: str) -> DataFrame:
+def acdc_ratio_after_rescale(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The median ratio of each listed plant after its correction, which should be physical."""
-    return power.acdc_ratio_after_rescale(_evidence(spark, data_dir))
+    return power.acdc_ratio_after_rescale(_evidence(spark, data_dir, settings))
 
 
-def dc_scale_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def dc_scale_check(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """DC scaling faults that the correction list misses or gets wrong, with the likely factor."""
-    return power.dc_scale_check(_evidence(spark, data_dir))
+    return power.dc_scale_check(_evidence(spark, data_dir, settings))
 
 
-def total_counter_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+def total_counter_integrity(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How often each plant's lifetime energy counters fall or read zero."""
-    return counters.total_counter_integrity(_evidence(spark, data_dir))
+    return counters.total_counter_integrity(_evidence(spark, data_dir, settings))
 
 
-def daily_counter_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_counter_drops(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How often each plant's daily energy counters fall within a day."""
-    return counters.daily_counter_drops(_evidence(spark, data_dir))
+    return counters.daily_counter_drops(_evidence(spark, data_dir, settings))
 
 
-def energy_vs_counter(spark: SparkSession, data_dir: str) -> DataFrame:
+def energy_vs_counter(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """A typical inverter-day's energy per plant, from integrated power and from the counter."""
-    return counters.energy_vs_counter(_evidence(spark, data_dir))
+    return counters.energy_vs_counter(_evidence(spark, data_dir, settings))
 
 
-def counter_across_long_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def counter_across_long_gaps(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Whether the lifetime counter kept rising through each silence of over a day."""
-    return counters.counter_across_long_gaps(_evidence(spark, data_dir))
+    return counters.counter_across_long_gaps(_evidence(spark, data_dir, settings))
 
 
-def peer_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+def peer_energy(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each long silence's counter increase beside what a healthy neighbour made meanwhile."""
-    return counters.peer_energy(_evidence(spark, data_dir))
+    return counters.peer_energy(_evidence(spark, data_dir, settings))
 
 
-def approx_acdc_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_acdc_quantiles(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """AC to DC ratio quantiles per plant in one pass, within 0.02 percent of the true rank."""
-    return sketches.approx_acdc_quantiles(open_fleet(spark, data_dir).generation)
+    return sketches.approx_acdc_quantiles(open_fleet(spark, data_dir, settings).generation)
 
 
-def approx_daily_inverter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_daily_inverter_counts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """About how many inverters reported each day, and how many stood still in good sun."""
-    fleet = open_fleet(spark, data_dir)
-    return sketches.approx_daily_inverter_counts(fleet.generation, fleet.weather)
+    fleet = open_fleet(spark, data_dir, settings)
+    return sketches.approx_daily_inverter_counts(fleet.generation, fleet.weather, settings)

@@ -6,6 +6,7 @@ from sunledger.operators import constraints, feed
 from sunledger.plans.stages import open_fleet
 from sunledger.schemas import GENERATION
 from sunledger.scratch import checkpoint
+from sunledger.settings import DEFAULTS, Settings
 from sunledger.sources.csv_lines import parse_lines
 from sunledger.sources.deliveries import line_faults
 from sunledger.sources.inputs import read_input
@@ -29,7 +30,10 @@ def feed_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.check_constraints(read_input(spark, data_dir, "generation_feed"), GENERATION)
 
 
-def gaps_after_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def gaps_after_backfill(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Which gaps the feed's late readings close, and how much energy they bring back."""
     late = feed.latest_readings(read_input(spark, data_dir, "generation_feed"))
-    return feed.gaps_after_backfill(open_fleet(spark, data_dir).gap_events, late)
+    fleet = open_fleet(spark, data_dir, settings)
+    return feed.gaps_after_backfill(fleet.gap_events, late, settings)

@@ -4,93 +4,115 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.operators import availability, kpis, reports
 from sunledger.plans.stages import open_fleet
+from sunledger.settings import DEFAULTS, Settings
 
 
-def inverter_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+def inverter_capacity(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each inverter's DC capacity as its readings show it, and the plant's, which KPIs use."""
-    return open_fleet(spark, data_dir).inverter_capacity
+    return open_fleet(spark, data_dir, settings).inverter_capacity
 
 
-def plant_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+def plant_capacity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The capacity of each plant's median inverter."""
-    return open_fleet(spark, data_dir).plant_capacity
+    return open_fleet(spark, data_dir, settings).plant_capacity
 
 
-def inverter_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+def inverter_efficiency(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each inverter's AC energy over its corrected DC energy."""
-    return kpis.inverter_efficiency(open_fleet(spark, data_dir).daily_output)
+    return kpis.inverter_efficiency(open_fleet(spark, data_dir, settings).daily_output)
 
 
-def interval_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def interval_status(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every sunny interval of every inverter as up, down or excluded."""
-    fleet = open_fleet(spark, data_dir)
+    fleet = open_fleet(spark, data_dir, settings)
     return availability.interval_status(
-        fleet.generation, fleet.gap_events, fleet.weather, fleet.period
+        fleet.generation, fleet.gap_events, fleet.weather, fleet.period, settings
     )
 
 
-def daily_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_availability(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Availability per inverter and day, including the days lost whole to an outage."""
-    return availability.daily_availability(open_fleet(spark, data_dir).sunny_intervals)
+    return availability.daily_availability(open_fleet(spark, data_dir, settings).sunny_intervals)
 
 
-def inverter_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+def inverter_reliability(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each inverter's number of stops, and its mean sunny hours between them and to recover."""
-    return availability.inverter_reliability(open_fleet(spark, data_dir).sunny_intervals)
+    fleet = open_fleet(spark, data_dir, settings)
+    return availability.inverter_reliability(fleet.sunny_intervals, settings)
 
 
-def kpi_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_daily(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Energy, insolation, yield, performance ratio and availability per inverter and day."""
-    return open_fleet(spark, data_dir).kpi_daily
+    return open_fleet(spark, data_dir, settings).kpi_daily
 
 
-def kpi_inverter(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_inverter(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each inverter's whole-period KPIs, ranked within its plant."""
-    return open_fleet(spark, data_dir).kpi_inverter
+    return open_fleet(spark, data_dir, settings).kpi_inverter
 
 
-def kpi_plant(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_plant(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Capacity, energy, availability, efficiency and performance ratio per plant."""
-    return open_fleet(spark, data_dir).kpi_plant
+    return open_fleet(spark, data_dir, settings).kpi_plant
 
 
-def pr_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def pr_range(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The lowest, median and highest inverter performance ratio of each plant."""
-    return kpis.pr_range(open_fleet(spark, data_dir).pr_ranks)
+    return kpis.pr_range(open_fleet(spark, data_dir, settings).pr_ranks)
 
 
-def plant_daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+def plant_daily_energy(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The energy that each plant produced on each day."""
-    return reports.plant_daily_energy(open_fleet(spark, data_dir).generation)
+    return reports.plant_daily_energy(open_fleet(spark, data_dir, settings).generation, settings)
 
 
-def plant_daily_insolation(spark: SparkSession, data_dir: str) -> DataFrame:
+def plant_daily_insolation(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The sunlight that each plant received on each day."""
-    return reports.plant_daily_insolation(open_fleet(spark, data_dir).weather)
+    return reports.plant_daily_insolation(open_fleet(spark, data_dir, settings).weather, settings)
 
 
-def plant_daily_pr(spark: SparkSession, data_dir: str) -> DataFrame:
+def plant_daily_pr(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each plant's daily performance ratio, marking the days complete enough to trust."""
-    fleet = open_fleet(spark, data_dir)
+    fleet = open_fleet(spark, data_dir, settings)
     capacities = kpis.kpi_plant(fleet.inverter_yields, ["capacity_mwp"])
-    return reports.plant_daily_pr(fleet.generation, fleet.weather, capacities)
+    return reports.plant_daily_pr(fleet.generation, fleet.weather, capacities, settings)
 
 
-def plant_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def plant_comparison(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The plants side by side on capacity, energy, performance ratio and availability."""
-    return reports.plant_comparison(open_fleet(spark, data_dir).kpi_plant)
+    return reports.plant_comparison(open_fleet(spark, data_dir, settings).kpi_plant)
 
 
-def inverter_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def inverter_ranking(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each plant's league table by performance ratio and by availability."""
-    return reports.inverter_ranking(open_fleet(spark, data_dir).kpi_inverter)
+    return reports.inverter_ranking(open_fleet(spark, data_dir, settings).kpi_inverter)
 
 
-def bottom_inverters(spark: SparkSession, data_dir: str) -> DataFrame:
+def bottom_inverters(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each plant's five inverters with the lowest performance ratio, as a maintenance list."""
-    return reports.bottom_inverters(open_fleet(spark, data_dir).inverter_kpis)
+    return reports.bottom_inverters(open_fleet(spark, data_dir, settings).inverter_kpis, settings)
 
 
-def pr_vs_plant_average(spark: SparkSession, data_dir: str) -> DataFrame:
+def pr_vs_plant_average(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How far each inverter's performance ratio lies from its plant's average."""
-    return reports.pr_vs_plant_average(open_fleet(spark, data_dir).pr_ranks)
+    return reports.pr_vs_plant_average(open_fleet(spark, data_dir, settings).pr_ranks)

@@ -5,110 +5,138 @@ from pyspark.sql import DataFrame, SparkSession
 from sunledger.operators import charts, diagnosis, losses, patterns, reports, valuation
 from sunledger.plans.stages import open_fleet
 from sunledger.scratch import checkpoint
+from sunledger.settings import DEFAULTS, Settings
 from sunledger.sources.inputs import read_input
 
 
-def expected_power(spark: SparkSession, data_dir: str) -> DataFrame:
+def expected_power(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each sunny interval against the physics model, as downtime, clipping or running."""
-    return open_fleet(spark, data_dir).expected_power
+    return open_fleet(spark, data_dir, settings).expected_power
 
 
-def expected_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def expected_daily(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Daily losses by cause per inverter, with sustained underperformance flagged."""
-    return open_fleet(spark, data_dir).expected_daily
+    return open_fleet(spark, data_dir, settings).expected_daily
 
 
-def expected_inverter(spark: SparkSession, data_dir: str) -> DataFrame:
+def expected_inverter(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each inverter's whole-period losses to downtime, clipping and underperformance."""
-    return open_fleet(spark, data_dir).expected_inverter
+    return open_fleet(spark, data_dir, settings).expected_inverter
 
 
-def plant_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+def plant_losses(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each plant's expected, actual and lost energy by cause, without storing any table."""
-    return reports.plant_losses(open_fleet(spark, data_dir).expected_inverter)
+    return reports.plant_losses(open_fleet(spark, data_dir, settings).expected_inverter)
 
 
-def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_share(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The share of each plant's sunny intervals spent running, clipping or down."""
-    return reports.category_share(open_fleet(spark, data_dir).expected_power)
+    return reports.category_share(open_fleet(spark, data_dir, settings).expected_power)
 
 
-def inverter_loss_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def inverter_loss_ranking(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each plant's inverters ranked by lost energy, with the main causes."""
-    fleet = open_fleet(spark, data_dir)
+    fleet = open_fleet(spark, data_dir, settings)
     return reports.inverter_loss_ranking(checkpoint(fleet.expected_inverter))
 
 
-def top_loss_inverters(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_loss_inverters(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The ten inverters of the whole fleet that lost the most energy."""
-    return reports.top_loss_inverters(open_fleet(spark, data_dir).expected_inverter)
+    return reports.top_loss_inverters(open_fleet(spark, data_dir, settings).expected_inverter)
 
 
-def plant_daily_pi(spark: SparkSession, data_dir: str) -> DataFrame:
+def plant_daily_pi(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each plant's daily performance index and downtime loss, from complete inverter-days."""
-    return reports.plant_daily_pi(open_fleet(spark, data_dir).expected_daily)
+    return reports.plant_daily_pi(open_fleet(spark, data_dir, settings).expected_daily)
 
 
-def sustained_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def sustained_periods(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each run of three or more days on which an inverter stayed well below expectation."""
-    return reports.sustained_periods(open_fleet(spark, data_dir).expected_daily)
+    return reports.sustained_periods(open_fleet(spark, data_dir, settings).expected_daily)
 
 
-def sustained_inverters(spark: SparkSession, data_dir: str) -> DataFrame:
+def sustained_inverters(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The inverters with sustained underperformance, and their typical performance index."""
-    return reports.sustained_inverters(open_fleet(spark, data_dir).expected_inverter)
+    return reports.sustained_inverters(open_fleet(spark, data_dir, settings).expected_inverter)
 
 
-def downtime_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def downtime_events(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Downtime as events with a start, an end and lost energy, whether reported or silent."""
-    return losses.downtime_events(open_fleet(spark, data_dir).modelled_intervals)
+    fleet = open_fleet(spark, data_dir, settings)
+    return losses.downtime_events(fleet.modelled_intervals, settings)
 
 
-def thermal_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+def thermal_losses(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The energy that the physics model ascribes to hot modules, per plant and day."""
-    return losses.thermal_losses(open_fleet(spark, data_dir).modelled_intervals)
+    return losses.thermal_losses(open_fleet(spark, data_dir, settings).modelled_intervals, settings)
 
 
-def loss_value_eur(spark: SparkSession, data_dir: str) -> DataFrame:
+def loss_value_eur(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each plant's shortfall by cause in euros, at the market price in force at the time."""
-    fleet = open_fleet(spark, data_dir)
+    fleet = open_fleet(spark, data_dir, settings)
     prices = valuation.prices_in_force(fleet.weather, read_input(spark, data_dir, "power_prices"))
     return valuation.loss_value_eur(fleet.expected_power, checkpoint(prices))
 
 
-def root_cause_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+def root_cause_diagnosis(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The likely cause of each inverter's losses, such as trips or shade, with the evidence."""
-    fleet = open_fleet(spark, data_dir)
-    return diagnosis.root_cause_diagnosis(fleet.expected_power, fleet.generation, fleet.weather)
+    fleet = open_fleet(spark, data_dir, settings)
+    tables = fleet.expected_power, fleet.generation, fleet.weather, fleet.gap_events
+    return diagnosis.root_cause_diagnosis(*tables, fleet.plant_constants, settings=settings)
 
 
-def performance_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def performance_trend(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The slope of each inverter's daily performance index, to catch slow decline early."""
-    return patterns.performance_trend(open_fleet(spark, data_dir).expected_daily)
+    return patterns.performance_trend(open_fleet(spark, data_dir, settings).expected_daily)
 
 
-def shortfall_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def shortfall_shape_clusters(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Inverters grouped by how their index varies through the day, which reveals shade."""
-    return patterns.shortfall_shape_clusters(open_fleet(spark, data_dir).expected_power)
+    return patterns.shortfall_shape_clusters(open_fleet(spark, data_dir, settings).expected_power)
 
 
-def peer_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def peer_performance(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each inverter's daily energy against its plant's typical inverter, without any weather."""
-    return patterns.peer_performance(open_fleet(spark, data_dir).generation)
+    fleet = open_fleet(spark, data_dir, settings)
+    return patterns.peer_performance(fleet.generation, settings=settings)
 
 
-def model_fit_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_fit_points(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Chart data: actual against expected power for each plant's best inverter."""
-    fleet = open_fleet(spark, data_dir)
+    fleet = open_fleet(spark, data_dir, settings)
     return charts.model_fit_points(fleet.healthy_readings, fleet.pr_ranks)
 
 
-def worst_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def worst_day_profile(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Chart data: power through the inverter-day with the fleet's largest downtime loss."""
-    fleet = open_fleet(spark, data_dir)
+    fleet = open_fleet(spark, data_dir, settings)
     return charts.worst_day_profile(fleet.expected_power, fleet.expected_daily)
 
 
-def shortfall_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+def shortfall_heatmap(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Chart data: every inverter's daily shortfall, each plant's worst inverters first."""
-    return charts.shortfall_heatmap(open_fleet(spark, data_dir).expected_daily)
+    return charts.shortfall_heatmap(open_fleet(spark, data_dir, settings).expected_daily)

@@ -4,44 +4,57 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.operators import calibration, models, reports
 from sunledger.plans.stages import open_fleet
+from sunledger.settings import DEFAULTS, Settings
 
 
-def healthy_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def healthy_readings(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The producing readings of each plant's better half of inverters."""
-    return open_fleet(spark, data_dir).healthy_readings
+    return open_fleet(spark, data_dir, settings).healthy_readings
 
 
-def holdout_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_days(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """A repeatable 70 to 30 split of each plant's days into training and test days."""
-    return models.holdout_days(open_fleet(spark, data_dir).healthy_readings)
+    return models.holdout_days(open_fleet(spark, data_dir, settings).healthy_readings, settings)
 
 
-def power_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def power_model_fit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each plant's AC power fitted to sunlight and temperature, giving its own gamma."""
-    return models.power_model_fit(open_fleet(spark, data_dir).healthy_readings)
+    return models.power_model_fit(open_fleet(spark, data_dir, settings).healthy_readings, settings)
 
 
-def model_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_validation(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The physics model and a regression trained on other days, scored on the same test days."""
-    return open_fleet(spark, data_dir).model_validation
+    return open_fleet(spark, data_dir, settings).model_validation
 
 
-def model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_accuracy(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The accuracy of both models on unseen days, rounded for reading."""
-    return reports.model_accuracy(open_fleet(spark, data_dir).model_validation)
+    return reports.model_accuracy(open_fleet(spark, data_dir, settings).model_validation)
 
 
-def daily_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_cross_validation(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Both models' errors with every day held out in turn, so that no one split decides."""
-    return models.daily_cross_validation(open_fleet(spark, data_dir).healthy_readings)
+    fleet = open_fleet(spark, data_dir, settings)
+    return models.daily_cross_validation(fleet.healthy_readings, settings)
 
 
-def robust_power_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def robust_power_model(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each plant's power model fitted on all producing inverters, resisting faulty readings."""
-    return calibration.robust_power_model(open_fleet(spark, data_dir).modelled_readings)
+    fleet = open_fleet(spark, data_dir, settings)
+    return calibration.robust_power_model(fleet.modelled_readings, settings=settings)
 
 
-def capacity_gamma_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def capacity_gamma_calibration(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Inverter capacities and each plant's temperature coefficient, fitted together."""
-    fleet = open_fleet(spark, data_dir)
-    return calibration.capacity_gamma_calibration(fleet.generation_clean)
+    fleet = open_fleet(spark, data_dir, settings)
+    return calibration.capacity_gamma_calibration(fleet.generation_clean, settings)

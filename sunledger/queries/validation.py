@@ -4,45 +4,51 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.operators import cleaning, gaps
 from sunledger.plans.stages import open_fleet
+from sunledger.settings import DEFAULTS, Settings
 
 
-def generation_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def generation_clean(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every reading with its weather, corrected DC power, interval energy and quality flags."""
-    return open_fleet(spark, data_dir).generation_clean
+    return open_fleet(spark, data_dir, settings).generation_clean
 
 
-def flag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many of each plant's readings carry each quality flag, and how many are clean."""
-    return cleaning.flag_summary(open_fleet(spark, data_dir).generation_clean)
+    return cleaning.flag_summary(open_fleet(spark, data_dir, settings).generation_clean)
 
 
-def missing_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_intervals(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every reading that an inverter should have sent and didn't."""
-    fleet = open_fleet(spark, data_dir)
-    return gaps.missing_intervals(fleet.generation, fleet.period)
+    return gaps.missing_intervals(open_fleet(spark, data_dir, settings).generation, settings)
 
 
-def data_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def data_gaps(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Runs of missing readings, with the lifetime counter telling lost data from outages."""
-    return open_fleet(spark, data_dir).data_gaps
+    return open_fleet(spark, data_dir, settings).data_gaps
 
 
-def gap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def gap_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each plant's gaps by their likely effect on energy."""
-    return gaps.gap_summary(open_fleet(spark, data_dir).gap_events)
+    return gaps.gap_summary(open_fleet(spark, data_dir, settings).gap_events)
 
 
-def outage_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def outage_readings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The zero-output readings imputed for the missing slots of possible outages."""
-    return gaps.outage_readings(open_fleet(spark, data_dir).inner_gaps)
+    return gaps.outage_readings(open_fleet(spark, data_dir, settings).gap_events, settings)
 
 
-def nearest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_weather(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The nearest irradiation measured before and after each time at which readings lack one."""
-    fleet = open_fleet(spark, data_dir)
+    fleet = open_fleet(spark, data_dir, settings)
     return gaps.nearest_weather(fleet.generation, fleet.weather)
 
 
-def weather_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_gap_fill(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Irradiation interpolated across sensor dropouts of up to an hour."""
-    return gaps.weather_gap_fill(open_fleet(spark, data_dir).weather)
+    return gaps.weather_gap_fill(open_fleet(spark, data_dir, settings).weather, settings=settings)

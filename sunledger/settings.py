@@ -1,13 +1,16 @@
 """The assumptions and thresholds of the analysis, in one place."""
 
 from dataclasses import dataclass, field, replace
-from datetime import time, timedelta
+from datetime import date, time, timedelta
 
-from sunledger.functions.clock import Grid
+from pyspark.sql import DataFrame
+
+from sunledger.functions.clock import NO_DAYS, Grid, Period
 
 _PARSERS = {
     int: int,
     float: float,
+    date | None: date.fromisoformat,
     time: time.fromisoformat,
     timedelta: lambda hours: timedelta(hours=float(hours)),
 }
@@ -18,6 +21,9 @@ class Settings:
     """Every threshold that an analyst may want to change. Irradiation is in kW per square metre."""
 
     grid: Grid = field(default_factory=Grid)
+    # Only readings of these days are analysed. By default they are the first and last with any.
+    first_day: date | None = None
+    last_day: date | None = None
 
     # Zero output above this irradiation is flagged as suspicious.
     good_sun: float = 0.2
@@ -61,11 +67,26 @@ class Settings:
             raise ValueError("long_silence must not be shorter than silence")
         if self.sustained_days < 1:
             raise ValueError("sustained_days must be at least 1")
+        if self.first_day and self.last_day and self.first_day > self.last_day:
+            raise ValueError("first_day must not be after last_day")
+
+    def period(self, spanned: Period) -> Period:
+        """The days on which readings are due: as set here, and else as far as they reach."""
+        if spanned == NO_DAYS and not (self.first_day and self.last_day):
+            return NO_DAYS
+        return Period(self.first_day or spanned.first_day, self.last_day or spanned.last_day)
+
+    def within_period(self, readings: DataFrame) -> DataFrame:
+        if self.first_day is None and self.last_day is None:
+            return readings
+        unbounded = Period(date.min, date.max - timedelta(days=1))
+        return readings.where(self.period(unbounded).contains("date_time"))
 
     def with_text(self, name: str, text: str) -> "Settings":
         """These settings with one changed to a value given as text, as on a command line.
 
-        The fields of the grid can be named directly. Times are HH:MM and durations are in hours.
+        The fields of the grid can be named directly. Days are YYYY-MM-DD, times are HH:MM and
+        durations are in hours.
         """
         owner = self.grid if name in vars(self.grid) else self
         parse = _PARSERS.get(type(owner).__annotations__.get(name))

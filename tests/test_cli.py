@@ -8,7 +8,9 @@ import pytest
 from sunledger import Grid, Settings
 from sunledger.cli import main
 from sunledger.queries.catalog import JOBS, QUERIES
+from tests.awkward_fleet import write_tables
 from tests.deliveries import FILES, archive, land
+from tests.frames import at, tuples
 
 
 @pytest.fixture
@@ -67,3 +69,19 @@ def test_settings_are_parsed_by_their_type():
     )
     with pytest.raises(ValueError, match="no setting called"):
         changed.with_text("moonlight", "1")
+
+
+def test_a_query_takes_settings_and_a_period(run, tmp_path, warehouse):
+    def answer(name, *changes):
+        options = [word for change in changes for word in ("--set", change)]
+        run("query", name, "--data", str(tmp_path), "--output", warehouse.root, *options)
+        return [row[2:] for row in tuples(warehouse.read(name))]
+
+    noon, wild_date = at("12:00"), at("12:00", 9999)
+    readings = [(when, 1, "a", 0.0, 0.0, 0.0, 1.0) for when in (noon, wild_date)]
+    write_tables(tmp_path, {"generation": readings, "weather": [(noon, 1, "s", 9.0, 9.0, 0.15)]})
+    assert answer("zero_output_by_inverter") == []
+    assert answer("zero_output_by_inverter", "good_sun=0.1") == [(1, 0.3)]
+    assert answer("inverter_coverage") == [(2, 10_000 * 96 - 2)]
+    assert answer("inverter_coverage", "last_day=2025-03-31") == [(1, 2 * 96 - 1)]
+    assert answer("gap_summary", "first_day=2025-03-29", "last_day=2025-03-30") == [(2, 191, 101)]

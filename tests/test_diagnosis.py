@@ -17,39 +17,57 @@ HEALTH = {
     "dusty": lambda day, hour: 1 - 0.012 * day,
     "string": lambda day, hour: 0.7 if 5 <= day < 10 else 1.0,
     "small": lambda day, hour: 0.8,
+    "dying": lambda day, hour: float(day < 3),
+    "gone": lambda day, hour: 1.0 if day < 5 else None,
+    "unlinked": lambda day, hour: None if 5 <= day < 8 else 1.0,
     "east string": lambda day, hour: (0.6 if hour < 10 else 1.0) * (0.6 if day >= 7 else 1.0),
 }
 MIXED, BLACKOUT, BAD_SENSOR, STUCK_SENSOR, ABSURD_SENSOR, UNDERSIZED, NO_SENSOR = range(7)
 FINE = [f"fine#{n}" for n in range(8)]
+DARK_SENSOR, PAIR, DUSTY, DRIFTING_SENSOR, CUT_OFF = range(7, 12)
+LABELS = {
+    MIXED: [*FINE, *HEALTH],
+    STUCK_SENSOR: FINE[:1],
+    NO_SENSOR: ["fine#0", "gone"],
+    PAIR: ["dead", "tripping"],
+    DUSTY: [f"dusty#{n}" for n in range(4)],
+}
 
 
 def simulate():
     rng = random.Random(0)
     generation, weather = [], []
-    for plant in range(7):
-        labels = {MIXED: [*FINE, *HEALTH], STUCK_SENSOR: FINE[:1]}.get(plant, FINE[:4])
+    for plant in range(12):
+        labels = LABELS.get(plant, FINE[:4])
         for slot in range(14 * 96):
             time, day, hour = MIDNIGHT + slot * SLOT, slot // 96, slot % 96 / 4
             sun = max(0.0, math.sin(math.pi * (hour - 6) / 12)) * rng.uniform(0.8, 1)
             measured = sun * (1.25 if plant == BAD_SENSOR and 3 <= day < 7 else 1)
             if plant == STUCK_SENSOR and day in (2, 9) and 12 <= hour < 18:
                 measured = 0.95
+            if plant == DARK_SENSOR and day >= 7:
+                measured = 0.0
+            if plant == DRIFTING_SENSOR:
+                measured *= 1 + 0.01 * day
             temperature = -99.9 if plant == ABSURD_SENSOR and day == 5 else 25.0
             if plant != NO_SENSOR:
                 weather.append((time, plant, "s", 20.0, temperature, measured))
-            grid_is_up = not (plant == BLACKOUT and day == 6)
+            grid_is_up = not (plant == BLACKOUT and day == 6 or plant == CUT_OFF and day >= 10)
             for label in labels:
-                health = HEALTH[label.partition("#")[0]](day, hour) * grid_is_up
-                dc = 1000 * sun * health * rng.uniform(0.98, 1.02)
+                health = HEALTH[label.partition("#")[0]](day, hour)
+                if health is None:
+                    continue
+                dc = 1000 * sun * health * grid_is_up * rng.uniform(0.98, 1.02)
                 ac = min(0.97 * dc, 700 if plant == UNDERSIZED else math.inf)
-                generation.append((time, plant, label, dc, float(ac), 0.0, 1.0))
+                generation.append((time, plant, label, dc, float(ac), 0.0, 1.0 + slot))
     return generation, weather
 
 
 @pytest.fixture(scope="module")
 def verdicts(spark):
     fleet = fleet_of(spark, *simulate())
-    rows = root_cause_diagnosis(fleet.expected_power, fleet.generation, fleet.weather).collect()
+    tables = fleet.expected_power, fleet.generation, fleet.weather, fleet.gap_events
+    rows = root_cause_diagnosis(*tables, fleet.plant_constants).collect()
     return {(row.plant_id, row.source_key): row for row in rows}
 
 
@@ -68,6 +86,16 @@ def verdicts(spark):
         (STUCK_SENSOR, "fine#0", "sensor_fault", "impossible weather on 2 day(s)"),
         (ABSURD_SENSOR, "fine#0", "sensor_fault", "impossible weather on 1 day(s)"),
         (UNDERSIZED, "fine#0", "clipping", "highest output"),
+        (MIXED, "dying", "dead_inverter", "after 2025-04-01"),
+        (MIXED, "gone", "silence", "silent for 114.8 daylight hours"),
+        (NO_SENSOR, "gone", "silence", "silent for 114.8 daylight hours"),
+        (MIXED, "unlinked", "lost_link", "72.0 hours while its counter rose"),
+        (DARK_SENSOR, "fine#0", "sensor_fault", "no sun measured during production on 7 day(s)"),
+        (PAIR, "tripping", "trips", "12.0 sunny hours"),
+        (PAIR, "dead", "dead_inverter", "nor at any other time"),
+        (CUT_OFF, "fine#0", "grid_outage", "along with its plant"),
+        *[(DUSTY, label, "soiling", "in its whole plant") for label in LABELS[DUSTY]],
+        (DRIFTING_SENSOR, "fine#0", "soiling", "sensor drift would look alike"),
     ],
 )
 def test_a_planted_fault_is_named_with_its_evidence(verdicts, plant, label, cause, evidence):

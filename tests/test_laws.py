@@ -1,17 +1,21 @@
 """Relations that must hold between the tables, however the readings are ordered and split."""
 
+import random
 import re
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from hypothesis import Phase, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from sunledger import Fleet
+from sunledger import Fleet, Warehouse
 from sunledger.operators import availability, gaps, losses, reports
-from sunledger.plans.stages import DERIVED_TABLES
+from sunledger.plans.stages import DERIVED_TABLES, run_stages
 from sunledger.schemas import INVERTER, READING
 from tests.comparison import assert_same_rows
-from tests.frames import tuples
+from tests.frames import MIDNIGHT, SLOT, fleet_of, tuples
 
 
 @pytest.fixture(scope="module")
@@ -61,3 +65,30 @@ def test_every_stored_column_is_documented(fleet):
     sections = {text.split()[0]: re.findall(r"`(\w+)`", text) for text in guide.split("### ")[1:]}
     for name in DERIVED_TABLES:
         assert set(getattr(fleet, name).columns) <= set(sections[name])
+
+
+def random_telemetry(rng: random.Random) -> tuple[list[tuple], list[tuple]]:
+    """Five days of made-up inverters that start and end anywhere, and pause with flat counters."""
+    sun = [rng.uniform(0.5, 1) * (26 < n % 96 < 72) for n in range(480)]
+    weather = [(MIDNIGHT + n * SLOT, 1, "s", 20.0, 20 + 20 * g, g) for n, g in enumerate(sun)]
+    generation = []
+    for label in "abcdef":
+        first, pause, last = rng.randrange(70), rng.randrange(480), rng.randrange(410, 480)
+        slots = [n for n in range(first, last) if not pause <= n < pause + 20]
+        times = {n: MIDNIGHT + n * SLOT for n in slots}
+        for edge in (max(first - 15, 0), min(last + 15, 479)):
+            times[edge] = MIDNIGHT + edge * SLOT + timedelta(minutes=rng.choice([0, 7, 7]))
+        for n, time in times.items():
+            dc = 1000 * sun[n] * rng.uniform(0.9, 1)
+            generation.append((time, 1, label, 10 * dc, 0.97 * dc, 0.0, 100.0))
+    return generation, weather
+
+
+@settings(max_examples=2, deadline=None, phases=[Phase.generate])
+@given(st.integers())
+def test_tables_computed_directly_equal_those_that_the_stages_store(spark, seed):
+    fleet = fleet_of(spark, *random_telemetry(random.Random(seed)), [(1, 10.0)])
+    warehouse = Warehouse.open(spark)
+    run_stages(fleet, warehouse)
+    for name in DERIVED_TABLES:
+        assert_same_rows(getattr(fleet, name), warehouse.read(name))

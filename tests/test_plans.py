@@ -1,15 +1,19 @@
 """Properties of the physical plans on which behaviour at scale depends."""
 
 import re
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from sunledger import Fleet
-from sunledger.functions.joins import attach
-from sunledger.operators import feed
+from sunledger.functions.joins import attach, salts_by_key
+from sunledger.functions.sizing import fits_broadcast
+from sunledger.operators import feed, gaps
 from sunledger.queries import audits, kpis
 from sunledger.sources.inputs import read_input
+from tests.frames import at, fleet_of
 
 
 @pytest.fixture
@@ -69,3 +73,51 @@ def test_adaptive_execution_can_split_a_salted_join_that_feeds_a_grouping(spark,
     totals = joined.groupBy("plant_id", "source_key").sum("id")
     totals.collect()
     assert "skew=true" in plan_of(totals)
+
+
+@pytest.fixture
+def without_broadcasts(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+def test_salts_follow_the_size_of_a_key(spark):
+    key = F.when(F.col("id") < 500, -1).when(F.col("id") < 750, -2).otherwise(F.col("id"))
+    rows = spark.range(1000).select(key.alias("plant_id"))
+    assert sorted(salts_by_key(rows, ["plant_id"]).values()) == [8, 16]
+
+
+def test_a_salted_key_finds_its_lookup_row_of_another_type(without_broadcasts):
+    rows = without_broadcasts.range(99).selectExpr("7L AS plant_id", "string(id) AS source_key")
+    lookup = without_broadcasts.range(9).selectExpr("int(id) AS plant_id")
+    assert attach(rows, lookup, ["plant_id"]).count() == 99
+
+
+def test_gaps_take_two_passes_over_the_readings(without_broadcasts, sample_dir, plan_of):
+    fleet = Fleet.from_folder(without_broadcasts, sample_dir)
+    frames = type(fleet.generation)
+    collect, write = frames.collect, DataFrameWriter.parquet
+    with (
+        patch.object(frames, "collect", autospec=True, side_effect=collect) as collects,
+        patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=write) as writes,
+    ):
+        fleet.data_gaps.collect()
+    executed = [call.args[0] for call in collects.call_args_list]
+    executed += [call.args[0]._df for call in writes.call_args_list]
+    assert "".join(map(plan_of, executed)).count("generation.parquet") == 2
+
+
+def test_cleaning_shuffles_the_readings_twice_at_most(without_broadcasts, sample_dir, plan_of):
+    plan = plan_of(Fleet.from_folder(without_broadcasts, sample_dir).generation_clean)
+    assert len(re.findall(r"Exchange\nInput .*ac_power", plan)) == 2
+
+
+def test_the_slots_of_sparse_plants_are_never_broadcast(spark, plan_of):
+    ends = [at("12:00"), at("12:00", 365)]
+    rows = [(time, plant, "a", 1.0, 1.0, 1.0, 1.0) for plant in range(2000) for time in ends]
+    fleet = fleet_of(spark, rows)
+    tree = plan_of(gaps.missing_intervals(fleet.generation)).partition("\n\n")[0]
+    assert tree.count("Generate") == 2 and tree.count("BroadcastExchange") == 1
+    assert "Generate" not in tree.partition("BroadcastExchange")[2]
+    assert not fits_broadcast(gaps.expand_gaps(fleet.gap_events))

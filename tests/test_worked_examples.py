@@ -1,5 +1,6 @@
 """Results worked out by hand, in case the code and its SQL definition share a misreading."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sunledger import Grid, Period, Settings
 from sunledger.operators import charts, gaps, kpis, losses, models, reports
-from sunledger.operators.audits import Evidence, counters, coverage, power, sensors
+from sunledger.operators.audits import counters, coverage, power, sensors
 from tests.frames import MIDNIGHT, SLOT, at, fleet_of, frame, tuples
 
 HEALTHY = (
@@ -252,9 +253,7 @@ def test_audit_thresholds(spark):
 
 def test_audits_can_be_held_to_a_given_period(spark):
     fleet = fleet_of_plants(spark, steady_plant(1, n_days=2, absent=[5, 100]))
-    evidence = Evidence(
-        fleet.generation, fleet.weather, fleet.scale_factors, given_period=Period(day(1), day(2))
-    )
+    evidence = replace(fleet, settings=Settings(first_day=day(1), last_day=day(2))).evidence
     assert tuples(coverage.plant_missing_by_day(evidence)) == [(1, day(1), 1), (1, day(2), 96)]
 
 
@@ -267,3 +266,21 @@ def test_heatmap_grid_has_a_column_for_every_day(spark):
         (1, 1, "bad", 0.5, None, 1.0),
         (1, 2, "good", 0.0, None, None),
     ]
+
+
+@pytest.mark.parametrize(
+    ("first", "last", "stray"),
+    [(at("00:00"), at("10:00", 1), at("15:07", 1)), (at("15:00"), at("23:45", 1), at("09:53"))],
+)
+def test_an_off_grid_first_or_last_reading_invents_no_outage(spark, first, last, stray):
+    sun = {MIDNIGHT + n * SLOT: 0.5 * (28 <= n % 96 < 68) for n in range(192)}
+    output = {time: 980 * level for time, level in sun.items() if first <= time <= last}
+    fleet = fleet_of(
+        spark,
+        [(time, 1, "a", ac / 0.98, ac, 0.0, 100.0) for time, ac in (output | {stray: 0.0}).items()],
+        [(time, 1, "s", 20.0, 25.0, level) for time, level in sun.items()],
+    )
+    assert tuples(fleet.data_gaps, "classification") == [("unknown",)]
+    assert fleet.expected_power.where("from_gap").isEmpty()
+    assert tuples(fleet.kpi_inverter, "availability", "downtime_hours") == [(1.0, 0.0)]
+    assert tuples(reports.plant_losses(fleet.expected_inverter), "total_loss_mwh") == [(0.0,)]

@@ -5,13 +5,12 @@ random draws are hashes of the row keys. Only the centres, a few numbers, leave
 """
 
 import json
-import logging
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
+from sunledger.functions.numeric import NotConvergedError
 
 Centres = list[list[float]]
 
@@ -92,8 +91,7 @@ def _refine(points: DataFrame, starts: list[Clustering]) -> Clustering:
         if leader.moved_share <= SETTLED_SHARE:
             return starts[leader.start]
         starts = [_advance(points, starts[outcome.start], outcome.means) for outcome in outcomes]
-    log.warning("k-means stopped after %d passes with points still moving", MAX_PASSES)
-    return starts[leader.start]
+    raise NotConvergedError(f"K-means still moves points after {MAX_PASSES} passes")
 
 
 def _reassign(points: DataFrame, starts: list[Clustering]) -> list[Row]:

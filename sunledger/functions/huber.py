@@ -6,18 +6,14 @@ reweighted least squares, which never makes the fit worse, to Newton's step, whi
 minimum once the outliers are known. Groups leave the loop as they converge.
 """
 
-import logging
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.functions.joins import attach
-from sunledger.functions.numeric import holds
+from sunledger.functions.numeric import NotConvergedError, holds
 from sunledger.functions.regression import NORMAL_SUMS, normal_sums, solve
 from sunledger.scratch import checkpoint
 
-log = logging.getLogger(__name__)
-
 # How much outliers count in the curvature of each trial step: 1 reweights, 0 would be Newton.
 OUTLIER_WEIGHTS = [1.0, 0.25, 0.05, 0.005, 1e-4, 1e-7]
 # A group is done when the boldest step promises less than this share of its loss.
@@ -54,14 +50,14 @@ def fit_huber(points: DataFrame, by: list[str]) -> DataFrame:
             points = checkpoint(attach(points, unfinished.select(*by), by, "left_semi", "y"))
             rows_read = rows_left
         improved = (
-            _best_trial(points, _trials(unfinished, by), by)
+            _best_trial(points, checkpoint(_trials(unfinished, by)), by)
             .join(unfinished.select(*by, F.col("loss").alias("loss_before")), by)
             .withColumn("done", _has_converged() | (F.col("loss") >= F.col("loss_before")))
             .drop("loss_before")
         )
         fits = checkpoint(fits.where("done").unionByName(improved))
     else:
-        log.warning("Huber fit stopped after %d passes with some groups unconverged", MAX_PASSES)
+        raise NotConvergedError(f"The Huber fit is still improving after {MAX_PASSES} passes")
     mean_loss = F.col("loss") / F.col("n_rows")
     return fits.select(*by, "n_rows", "b1", "b2", mean_loss.alias("mean_loss"))
 

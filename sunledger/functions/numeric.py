@@ -46,3 +46,7 @@ def percent(share: Column | str, decimals: int = 1) -> Column:
 def comparable(value: Column | str, decimals: int = TIE_DECIMALS) -> Column:
     """``value`` as a sort key, without the last bits that depend on the order of a sum."""
     return F.round(value, decimals)
+
+
+class NotConvergedError(RuntimeError):
+    """An iterative fit did not reach its tolerance, so it has no result to give."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sunledger.functions.huber import fit_huber
 from sunledger.functions.joins import attach
-from sunledger.functions.numeric import clamp
+from sunledger.functions.numeric import NotConvergedError, clamp
 from sunledger.functions.regression import NORMAL_SUMS, normal_sums
 from sunledger.operators.capacity import capacity_samples
 from sunledger.operators.models import features, gamma_estimate
@@ -15,9 +15,12 @@ from sunledger.settings import DEFAULTS, Settings
 
 # The temperature coefficients that real modules can have, per degree.
 GAMMA_RANGE = (-0.01, 0.0)
-# The search tries this many values on each side of the best so far, and zooms in this many times.
+# The search tries this many values on each side of the best so far, and then zooms in.
 GAMMA_STEPS = 16
-GAMMA_ZOOMS = 2
+# It ends when no plant's gamma moves further than this for more than a negligible gain.
+GAMMA_TOLERANCE = 1e-7
+NEGLIGIBLE_GAIN = 1e-14
+MAX_ZOOMS = 20
 
 
 def robust_power_model(
@@ -59,9 +62,14 @@ def capacity_gamma_calibration(clean: DataFrame, settings: Settings = DEFAULTS)
     low, high = GAMMA_RANGE
     candidates = inverters.withColumn("gamma", F.lit((low + high) / 2))
     reach = (high - low) / 2
-    for _ in range(GAMMA_ZOOMS):
-        reach /= GAMMA_STEPS
-        candidates = attach(inverters, checkpoint(_improve_gamma(candidates, reach)), PLANT)
+    for _ in range(MAX_ZOOMS):
+        reach = max(reach / GAMMA_STEPS, 2 * GAMMA_TOLERANCE)
+        plants = checkpoint(_improve_gamma(candidates, reach))
+        candidates = attach(inverters, plants.drop("settled"), PLANT)
+        if plants.where(~F.col("settled")).isEmpty():
+            break
+    else:
+        raise NotConvergedError(f"Gamma is still moving after {MAX_ZOOMS} zooms")
     fitted = checkpoint(
         candidates.select(*INVERTER, "n_samples", _best_capacity().alias("capacity_kwp"), "gamma")
     )
@@ -95,13 +103,18 @@ def _improve_gamma(inverters: DataFrame, spacing: float) -> DataFrame:
     slope = F.sum(capacity * (t2 - capacity * drift))
     curvature = F.sum(capacity * capacity * (s22 - F.try_divide(drift * drift, _shape_norm())))
     step = F.when(curvature > 0, clamp(slope / curvature, -spacing, spacing)).otherwise(0.0)
+    improved = clamp(gamma + step, *GAMMA_RANGE)
+    move = improved - gamma
+    settled = (F.abs(move) <= GAMMA_TOLERANCE) | (move * slope <= NEGLIGIBLE_GAIN * explained)
+    outcome = F.struct(improved.alias("gamma"), settled.alias("settled"))
     trials = F.sequence(F.lit(-GAMMA_STEPS), F.lit(GAMMA_STEPS))
     return (
         inverters.withColumn("trial", F.explode(trials))
         .withColumn("gamma", clamp(gamma + F.col("trial") * spacing, *GAMMA_RANGE))
         .withColumn("capacity", _best_capacity())
         .groupBy(*PLANT, "trial", "gamma")
-        .agg(explained.alias("explained"), step.alias("step"))
+        .agg(explained.alias("explained"), outcome.alias("outcome"))
         .groupBy(*PLANT)
-        .agg(F.max_by(clamp(gamma + F.col("step"), *GAMMA_RANGE), "explained").alias("gamma"))
+        .agg(F.max_by("outcome", "explained").alias("outcome"))
+        .select(*PLANT, "outcome.*")
     )

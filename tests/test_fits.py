@@ -5,9 +5,10 @@ import math
 import numpy as np
 import pytest
 
-from sunledger.functions import clustering
+from sunledger.functions import clustering, huber
 from sunledger.functions.clustering import k_means
 from sunledger.functions.huber import fit_huber
+from sunledger.functions.numeric import NotConvergedError
 from sunledger.operators import calibration, sketches
 from sunledger.queries import audits, losses, models
 from sunledger.queries.definitions import definition
@@ -243,3 +244,19 @@ def test_approximate_counts_stay_close_for_a_large_fleet(spark):
     weather = frame(spark, schema, [(MIDNIGHT, 0, None, None, 0.9), (MIDNIGHT, 1, None, None, 0.2)])
     ((_, *counts),) = tuples(sketches.approx_daily_inverter_counts(generation, weather))
     assert counts == pytest.approx([300_000, 300_000, 100_000], rel=0.02)
+
+
+@pytest.mark.parametrize(
+    ("module", "limit", "query"),
+    [
+        (huber, "MAX_PASSES", models.robust_power_model),
+        (clustering, "MAX_PASSES", losses.shortfall_shape_clusters),
+        (calibration, "MAX_ZOOMS", models.capacity_gamma_calibration),
+    ],
+)
+def test_a_fit_that_runs_out_of_passes_gives_no_result(
+    spark, sample_dir, monkeypatch, module, limit, query
+):
+    monkeypatch.setattr(module, limit, 1)
+    with pytest.raises(NotConvergedError):
+        query(spark, sample_dir)

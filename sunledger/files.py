@@ -25,6 +25,9 @@ class Location:
     def is_file(self) -> bool:
         return self.exists() and self._store.getFileStatus(self._handle).isFile()
 
+    def is_empty_file(self) -> bool:
+        return self.is_file() and self._store.getFileStatus(self._handle).getLen() == 0
+
     def children(self) -> list[str]:
         """Names in this folder, or none if it doesn't exist."""
         if not self.exists():
@@ -56,5 +59,9 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self._store.rename(draft._handle, self._handle):
-            raise FileExistsError(f"{self.path} was written by another job in the meantime")
+        draft.move_to(self)
+
+    def move_to(self, target: "Location") -> None:
+        """Rename this file or folder. Nothing may be at ``target`` yet."""
+        if target.exists() or not self._store.rename(self._handle, target._handle):
+            raise FileExistsError(f"{target.path} was written by another job in the meantime")

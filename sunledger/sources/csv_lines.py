@@ -4,6 +4,7 @@ Line 1 of a file is its header, and fields bind to columns by name, in any order
 may be double-quoted and are never trimmed.
 """
 
+from collections.abc import Iterable
 from functools import reduce
 from operator import or_
 from string import ascii_lowercase, ascii_uppercase
@@ -39,16 +40,15 @@ LOAD_KEY = ["target_table", "plant_id", "date_time", "device"]
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line as an array, without their enclosing quotes."""
+    """The fields of a line as an array, each as it is written."""
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD_AND_COMMA))
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
-    def unquote(field: Column) -> Column:
-        is_quoted = field.startswith('"') & field.endswith('"') & (F.length(field) > 1)
-        inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(is_quoted, inside).otherwise(field)
 
-    as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD_AND_COMMA))
-    unquoted = F.transform(as_written, unquote)
-    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
+def unquote(field: Column) -> Column:
+    is_quoted = field.startswith('"') & field.endswith('"') & (F.length(field) > 1)
+    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(is_quoted, inside).otherwise(field)
 
 
 def time_layout(time_format: Column) -> Column:
@@ -91,21 +91,20 @@ def table_columns(table: TelemetryTable) -> list[Column]:
     return [F.col(parsed).alias(name) for parsed, name in zip(COLUMNS, table.columns)]
 
 
-def _file_layouts(lines: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Per listed file: whether its header is usable, and where each column and time part sits."""
-    headers = lines.where(F.col("line_no") == 1).select(
-        "file_id", split_fields(F.col("line_text")).alias("names")
+def file_layouts(files: DataFrame) -> DataFrame:
+    """Add to a manifest with each file's ``header`` whether it is usable, and what sits where."""
+    names = F.transform(
+        split_fields(F.col("header")),
+        lambda name: F.translate(unquote(name), ascii_uppercase, ascii_lowercase),
     )
-    names = F.transform("names", lambda name: F.translate(name, ascii_uppercase, ascii_lowercase))
     known = F.coalesce(
         *[F.when(F.col("target_table") == t.name, F.lit(t.columns)) for t in TELEMETRY_TABLES]
     )
     # The intersection drops unknown names and repeats alike.
     is_usable = F.size(F.array_intersect(names, known)) == F.array_size(names)
     places = F.transform(known, lambda name: F.array_position(names, name).cast("int") - 1)
-    return manifest.join(headers, "file_id", "left").select(
-        "file_id",
-        "target_table",
+    return files.select(
+        "*",
         holds(is_usable).alias("header_is_usable"),
         F.array_size(names).alias("n_names"),
         places.alias("places"),
@@ -114,18 +113,24 @@ def _file_layouts(lines: DataFrame, manifest: DataFrame) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame, manifest: DataFrame) -> DataFrame:
-    """One row per non-empty data line: its key, its ``VALUES`` and its ``fault``.
+    """``parse_text`` for the non-empty data lines among (file_id, line_no, line_text)."""
+    headers = lines.where("line_no = 1").select("file_id", F.col("line_text").alias("header"))
+    layouts = checkpoint(file_layouts(manifest.join(headers, "file_id", "left")))
+    data = lines.where("line_no != 1 AND line_text != ''")
+    return parse_text(attach(data, layouts, ["file_id"], spread_by="line_no"), "line_no")
+
+
+def parse_text(lines: DataFrame, *carried: str) -> DataFrame:
+    """The key, ``VALUES`` and ``fault`` of each ``line_text``, given its ``file_layouts``.
 
     Repeated keys are not a fault of a single line and are left to the caller.
     """
-    data = lines.where((F.col("line_no") != 1) & (F.col("line_text") != ""))
-    layouts = checkpoint(_file_layouts(lines, manifest))
+    text = {name: F.col(f"{name}_text") for name in COLUMNS}
+    fields = [F.get("fields", F.get("places", place)) for place in range(len(COLUMNS))]
 
-    def text_at(place: Column) -> Column:
-        written = F.get("fields", place)
-        return F.when(~written.isin(NULL_MARKERS), written)
+    def as_texts(values: Iterable[Column]) -> dict[str, Column]:
+        return {f"{name}_text": value for name, value in zip(COLUMNS, values)}
 
-    text = {name: F.get("texts", place) for place, name in enumerate(COLUMNS)}
     parsed = {
         "date_time": parse_time(text["date_time"], F.col("time_layout")),
         "plant_id": F.when(text["plant_id"].rlike(INTEGER), text["plant_id"].try_cast("long")),
@@ -141,10 +146,11 @@ def parse_lines(lines: DataFrame, manifest: DataFrame) -> DataFrame:
         .when(label_is_too_long(), "key_too_long")
     )
     return (
-        attach(data, layouts, ["file_id"], spread_by="line_no")
-        .withColumn("fields", split_fields(F.col("line_text")))
-        .withColumn("texts", F.transform("places", text_at))
+        lines.withColumn("fields", split_fields(F.col("line_text")))
+        .withColumns(as_texts(fields))
+        .withColumns(as_texts(map(unquote, text.values())))
+        .withColumns(as_texts(F.when(~own.isin(NULL_MARKERS), own) for own in text.values()))
         .withColumns(parsed)
         .withColumns({"device": device(), "fault": fault})
-        .select("file_id", "line_no", "target_table", "device", *parsed, "fault")
+        .select("file_id", *carried, "target_table", "device", *parsed, "fault")
     )

@@ -6,10 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.functions.joins import attach
+from sunledger.functions.numeric import holds
 from sunledger.schemas import TelemetryTable
 from sunledger.scratch import checkpoint
-from sunledger.sources.csv_lines import LOAD_KEY, parse_lines, table_columns
-from sunledger.sources.landing import number_lines, read_landed
+from sunledger.sources.csv_lines import (
+    LOAD_KEY,
+    file_layouts,
+    parse_lines,
+    parse_text,
+    table_columns,
+)
+from sunledger.sources.landing import (
+    number_lines,
+    read_landed,
+    require_empty,
+    with_headers,
+    with_landing_names,
+)
 
 LOADED = "loaded"
 FAULTY = "faulty"
@@ -51,64 +64,86 @@ class Delivery:
 
 
 def _rows_of(rows: DataFrame, files: DataFrame) -> DataFrame:
-    return attach(rows, files.select(*FILE), FILE, "left_semi", spread_by="line_no")
+    return attach(rows, files.select(*FILE), FILE, "left_semi", spread_by="date_time")
 
 
-def _count_faults(rows: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Every line beyond the file's distinct sound keys is faulty, one way or another."""
-    sound_keys = F.count_distinct(F.when(F.col("fault").isNull(), True), *LOAD_KEY)
-    counts = rows.groupBy(*FILE).agg(
-        F.count("*").alias("data_lines"), (F.count("*") - sound_keys).alias("faulty_lines")
-    )
-    listed = manifest.select(*FILE, "file_name", "target_table")
-    return listed.join(counts, FILE, "left").fillna(0, ["data_lines", "faulty_lines"])
+def parse_files(text: DataFrame, manifest: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The listed files with their ``header``, and all their non-empty lines parsed.
+
+    The raw text is neither numbered nor copied. So a header is parsed like any other line, and
+    always has a fault: if it is usable at all, it has a column's name in place of a time.
+    """
+    files = checkpoint(file_layouts(with_headers(manifest, text)))
+    lines = attach(text.where("line_text != ''"), files, ["landed_as"], spread_by="line_text")
+    return files, checkpoint(parse_text(lines))
 
 
-def _overlapping_files(candidates: DataFrame, earlier_keys: DataFrame | None) -> DataFrame:
-    """The files with a key that an earlier delivery, or a file of lower id, has too."""
-    claims = candidates.select(*LOAD_KEY, *FILE)
-    rivals = claims
+def _contested_claims(rows: DataFrame, earlier_keys: DataFrame | None) -> DataFrame:
+    """How many ``copies`` each file has of each key that occurs more than once anywhere.
+
+    This is the only shuffle of all keys. Those of earlier deliveries have a null ``file_id``.
+    """
+    claims = rows.where(F.col("fault").isNull()).select(*LOAD_KEY, *FILE)
     if earlier_keys is not None:
-        rivals = claims.unionByName(earlier_keys.select(*LOAD_KEY), allowMissingColumns=True)
-    # A key from an earlier delivery has no owner among these files.
-    owner = F.when(F.count("file_id") == F.count("*"), F.min("file_id"))
-    contested = checkpoint(
-        rivals.groupBy(*LOAD_KEY)
-        .agg(owner.alias("owner"), F.count("*").alias("n_claims"))
-        .where(F.col("n_claims") > 1)
+        claims = claims.unionByName(earlier_keys.select(*LOAD_KEY), allowMissingColumns=True)
+    contested = checkpoint(claims.groupBy(*LOAD_KEY).count().where("count > 1").drop("count"))
+    involved = attach(claims, contested, LOAD_KEY, "left_semi", spread_by="file_id")
+    return checkpoint(involved.groupBy(*LOAD_KEY, *FILE).agg(F.count("*").alias("copies")))
+
+
+def _count_faults(files: DataFrame, rows: DataFrame, claims: DataFrame) -> DataFrame:
+    """Each file's data lines and faulty lines, with repeated keys and without its header."""
+    own = rows.selectExpr(*FILE, "1 AS lines", "bigint(fault IS NOT NULL) AS bad")
+    repeats = claims.select(*FILE, F.lit(0), F.col("copies") - 1)
+    counts = own.union(repeats).groupBy(*FILE).sum("lines", "bad").toDF(*own.columns)
+    header = holds(F.col("header") != "").cast("long")
+    return files.join(counts, FILE, "left").select(
+        *FILE,
+        "file_name",
+        "target_table",
+        (F.zeroifnull("lines") - header).alias("data_lines"),
+        (F.zeroifnull("bad") - header).alias("faulty_lines"),
     )
+
+
+def _overlapping_files(claims: DataFrame, faulty: DataFrame) -> DataFrame:
+    """The sound files with a key that an earlier delivery, or a sound file of lower id, has too."""
+    rivals = attach(claims, faulty.select(*FILE), FILE, "left_anti", spread_by="date_time")
+    owner = F.when(F.count("file_id") == F.count("*"), F.min("file_id")).alias("owner")
     return (
-        attach(claims, contested, LOAD_KEY, spread_by="file_id")
+        attach(rivals, rivals.groupBy(*LOAD_KEY).agg(owner), LOAD_KEY, spread_by="file_id")
         .where(~F.col("file_id").eqNullSafe(F.col("owner")))
-        .select(*FILE)
+        .select(*FILE, F.lit(True).alias("overlaps"))
         .distinct()
     )
 
 
 def screen_files(
-    rows: DataFrame, manifest: DataFrame, earlier_keys: DataFrame | None = None
+    files: DataFrame, rows: DataFrame, earlier_keys: DataFrame | None = None
 ) -> Delivery:
-    """Give every listed file its status. ``rows`` is a checkpoint of ``parse_lines``.
+    """Give each of the ``parse_files`` its status.
 
     A file is faulty if any of its lines is. It is an overlap if it shares a key with a file of
     lower id that isn't faulty, loaded or not, or with ``earlier_keys``. Otherwise it is loaded.
     """
-    counted = checkpoint(_count_faults(rows, manifest))
-    candidates = _rows_of(rows, counted.where(F.col("faulty_lines") == 0))
-    overlapping = _overlapping_files(candidates, earlier_keys).withColumn("overlaps", F.lit(True))
-    status = (
-        F.when(F.col("faulty_lines") > 0, FAULTY).when(F.col("overlaps"), OVERLAP).otherwise(LOADED)
-    )
-    files = counted.join(overlapping, FILE, "left").select(*counted.columns, status.alias("status"))
-    return Delivery(rows, checkpoint(files))
+    claims, is_faulty = _contested_claims(rows, earlier_keys), F.col("faulty_lines") > 0
+    counted = checkpoint(_count_faults(files, rows, claims))
+    status = F.when(is_faulty, FAULTY).when(F.col("overlaps"), OVERLAP).otherwise(LOADED)
+    judged = counted.join(_overlapping_files(claims, counted.where(is_faulty)), FILE, "left")
+    sound = rows.where(F.col("fault").isNull())
+    return Delivery(sound, checkpoint(judged.select(*counted.columns, status.alias("status"))))
 
 
 def parse_folder(folder: str, manifest: DataFrame) -> DataFrame:
-    """The parsed lines of the listed files in a folder, checkpointed."""
+    """The parsed and numbered data lines of the listed files in a folder, checkpointed."""
     lines = number_lines(read_landed(manifest.sparkSession, folder), manifest)
+    unread = with_landing_names(manifest).join(lines.where("line_no = 1"), FILE, "left_anti")
+    require_empty(folder, unread)
     return checkpoint(parse_lines(lines, manifest))
 
 
 def read_delivery(folder: str, manifest: DataFrame) -> Delivery:
-    """Read and screen the CSV files in a folder."""
-    return screen_files(parse_folder(folder, manifest), manifest)
+    """Read and screen the CSV files in a folder. A listed file that can't be read is an error."""
+    files, rows = parse_files(read_landed(manifest.sparkSession, folder), manifest)
+    require_empty(folder, files.where(F.col("header").isNull()))
+    return screen_files(files, rows)

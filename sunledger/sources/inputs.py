@@ -1,6 +1,7 @@
 """The input tables of a data folder.
 
-Each is a file or folder called ``<name>.parquet``, or else a table that a load has stored there.
+Each is a file or folder called ``<name>.parquet``, unless a load or a merge has stored a table of
+that name in the same folder. The stored table then holds the newer readings, and takes its place.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +21,6 @@ def input_path(data_dir: str, name: str) -> str:
 
 
 def _loaded_table(spark: SparkSession, data_dir: str, name: str) -> Table | None:
-    if Location(spark, input_path(data_dir, name)).exists():
-        return None
     table = Warehouse.open(spark, data_dir).table(name)
     return table if table.exists() else None
 

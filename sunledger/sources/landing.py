@@ -6,56 +6,92 @@ are read as text instead. One scan covers any number of files, and large files a
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sunledger.files import Location
 from sunledger.scratch import checkpoint
 from sunledger.sources.inputs import ANY_FILE_AGE
 
 LISTING_TASKS_KEY = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 PATTERN_CHARACTER = re.compile(r"[][{}*?\\]")
+# Spark passes over files with such names without a word.
+HIDDEN_NAME = r"^[._]|\._COPYING_$"
 
 
-def read_landed(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """The text of a folder or of some files, each line with its file's name and block."""
+class UnreadableFileError(FileNotFoundError):
+    """A file that the manifest lists is not in the folder, or has a name that Spark won't read."""
+
+
+def with_landing_names(manifest: DataFrame) -> DataFrame:
+    """Add ``landed_as``. A manifest needs that column itself only if a name is delivered twice."""
+    if "landed_as" in manifest.columns:
+        return manifest
+    return manifest.withColumn("landed_as", F.col("file_name"))
+
+
+def _landed_as() -> Column:
     # Spark reports the name as part of a URI, in which a plus stands for itself.
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return name.alias("landed_as")
+
+
+def read_landed(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The text of a folder or of some files, each line with its file's name and block."""
     return spark.read.text(paths).select(
-        name.alias("landed_as"),
+        _landed_as(),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("line_text"),
     )
 
 
-def stream_arrivals(spark: SparkSession, folder: str, max_files: int = 100_000) -> DataFrame:
-    """The ``path`` of each file once, as it lands. A file must appear complete, as by a rename.
+def read_named(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """``read_landed`` for exactly these files, even if their names look like patterns."""
+    return read_landed(spark, [PATTERN_CHARACTER.sub(r"\\\g<0>", path) for path in paths])
 
-    The stream carries paths rather than text because Spark's file source repeats all files of a
-    batch when one name contains a character such as "[", and repeated text can't be told apart.
+
+def with_headers(manifest: DataFrame, text: DataFrame) -> DataFrame:
+    """Add ``landed_as`` and each file's first line as ``header``, null if ``text`` has none."""
+    first_blocks = text.where("block = 0").withColumn("serial", F.monotonically_increasing_id())
+    headers = first_blocks.groupBy("landed_as").agg(F.min_by("line_text", "serial").alias("header"))
+    return with_landing_names(manifest).join(headers, "landed_as", "left")
+
+
+def refuse_hidden(name: str) -> None:
+    if re.search(HIDDEN_NAME, name):
+        raise UnreadableFileError(f"Spark does not read a file called {name}; rename it")
+
+
+def require_empty(folder: str, files: DataFrame) -> None:
+    """Fail unless all these listed files, of which no line was read, are there and truly empty."""
+    for (name,) in files.select("landed_as").toLocalIterator():
+        if not Location(files.sparkSession, f"{folder}/{name}").is_empty_file():
+            refuse_hidden(name)
+            raise UnreadableFileError(f"{name} is listed in the manifest, but is not in {folder}")
+
+
+def stream_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """``landed_as`` and ``path`` of each file once. A file must appear complete, as by a rename.
+
+    The stream only signals arrivals, and a batch has all that are new. It carries no text, because
+    Spark's file source orders files by their age and not by their ids, and repeats all files of a
+    batch when one name contains a character such as "[".
     """
     # Spark looks up a batch's files with a task for each, which takes longer than reading them.
     if spark.conf.get(LISTING_TASKS_KEY, None) is None:
         spark.conf.set(LISTING_TASKS_KEY, spark.sparkContext.defaultParallelism)
-    reader = spark.readStream.options(maxFilesPerTrigger=max_files, maxFileAge=ANY_FILE_AGE)
-    return reader.load(folder, "binaryFile", BINARY_FILE_SCHEMA).select("path")
-
-
-def read_arrivals(batch: DataFrame) -> DataFrame:
-    """``read_landed`` for one batch of ``stream_arrivals``, which has at most ``max_files``."""
-    escaped = [PATTERN_CHARACTER.sub(r"\\\g<0>", row.path) for row in batch.distinct().collect()]
-    return read_landed(batch.sparkSession, escaped)
+    reader = spark.readStream.options(maxFileAge=ANY_FILE_AGE)
+    return reader.load(folder, "binaryFile", BINARY_FILE_SCHEMA).select(_landed_as(), "path")
 
 
 def number_lines(text: DataFrame, manifest: DataFrame) -> DataFrame:
     """``file_id``, ``line_no`` and ``line_text`` of the landed files that ``manifest`` lists.
 
-    A file is found under its ``file_name``, or under ``landed_as`` if the manifest has that column,
-    which it needs when a name is delivered twice. Lines are counted within each block of a file
-    and offset by the blocks before it, so no file has to pass through a single task.
+    Lines are counted within each block of a file and offset by the blocks before it, so no file
+    has to pass through a single task. Only reports of faults need this; a load doesn't.
     """
-    landed_as = "landed_as" if "landed_as" in manifest.columns else "file_name"
-    listed = manifest.select("file_id", F.col(landed_as).alias("landed_as"))
+    listed = with_landing_names(manifest).select("file_id", "landed_as")
     block = ["landed_as", "block"]
     # Serial numbers run on through each block, and the checkpoint fixes them for both readers.
     # Spark packs small files into tasks by size, so without a shuffle one task gets the largest.

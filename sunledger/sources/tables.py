@@ -9,13 +9,14 @@ A job that stops early leaves only a folder that nobody reads. Nothing is ever d
 import json
 import uuid
 from collections.abc import Callable, Collection, Iterable
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sunledger.files import Location
+from sunledger.functions.ranking import first_per_group
 from sunledger.scratch import scratch_folder
 
 PARQUET = {"format": "parquet"}
@@ -30,6 +31,8 @@ CSV = {
 }
 
 UNDATED = "undated"
+# Ends the name of a folder whose rows override older ones with the same key.
+PATCH = "-patch"
 
 
 @dataclass(frozen=True)
@@ -40,6 +43,7 @@ class Version:
     label: str | None = None
     schema: dict = field(default_factory=dict)
     folders: dict[str, list[str]] = field(default_factory=dict)
+    key: list[str] = field(default_factory=list)
 
     def folders_of(self, days: Iterable[str] | None = None) -> list[str]:
         wanted = self.folders if days is None else days
@@ -49,8 +53,8 @@ class Version:
 class Table:
     """A table under ``path``. With ``dated_by``, a date or time column, it is kept day by day.
 
-    A change to a dated table reads and rewrites only the days that it touches. A change whose
-    ``label`` equals the last one given is skipped, so a replayed batch doubles no row.
+    An append or upsert writes only its own rows, and a merge only the days that it touches. A
+    change whose ``label`` equals the last one given is skipped, so a replayed batch doubles no row.
     """
 
     def __init__(
@@ -97,9 +101,24 @@ class Table:
         version = self.version
         if not version.number:
             raise FileNotFoundError(f"No table has been stored at {self.path}")
-        paths = [f"{self.path}/{folder}" for folder in version.folders_of(days)]
-        schema = StructType.fromJson(version.schema)
-        return self.spark.read.load(paths, schema=schema, **self.storage)
+        plain, patched, patches = [], [], []
+        for day in version.folders if days is None else days:
+            folders = version.folders_of([day])
+            changes = [folder for folder in folders if PATCH in folder]
+            patches += changes
+            (patched if changes else plain).extend(sorted(set(folders) - set(changes)))
+
+        def load(folders: list[str], more_columns: str = "") -> DataFrame:
+            schema = StructType.fromJson(version.schema).toDDL() + more_columns
+            paths = [f"{self.path}/{folder}" for folder in folders]
+            return self.spark.read.load(paths, schema=schema, **self.storage)
+
+        if not patches:
+            return load(plain)
+        old, new = load(patched), load(patches, ", _version int, _stands boolean")
+        untouched = old.join(new, [old[c].eqNullSafe(new[c]) for c in version.key], "left_anti")
+        latest = first_per_group(new, version.key, [F.desc("_version")], 1, "_age")
+        return load(plain).union(untouched).union(latest.where("_stands").select(*old.columns))
 
     def read_or_empty(self, like: DataFrame, days: Iterable[str] | None = None) -> DataFrame:
         """As ``read``, but no rows with the columns of ``like`` before the first write."""
@@ -143,19 +162,19 @@ class Table:
         """Insert or replace rows by ``key``, which must determine a row's day.
 
         ``keep`` names an extra boolean column; a change in which it isn't true deletes its key.
+        The changes are stored as a patch, which readers apply until ``compact`` folds it in.
         """
-
-        def apply(stored: DataFrame, changed: DataFrame) -> DataFrame:
-            same_key = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in key]
-            untouched = stored.alias("old").join(changed.alias("new"), same_key, "left_anti")
-            if keep is None:
-                return untouched.unionByName(changed)
-            return untouched.drop(keep).unionByName(changed.where(F.col(keep)).drop(keep))
-
-        self.merge(changes, apply, label)
+        if self.has_applied(label):
+            return
+        base = replace(self.version, key=key)
+        marks = {"_version": F.lit(base.number), "_stands": F.col(keep) if keep else F.lit(True)}
+        patch = changes.withColumns(marks).drop(*[keep] if keep else [])
+        rows = patch.where("_stands").drop(*marks)
+        self._commit(base, rows, [], label or base.label, patch if base.number else None)
+        self.compact()
 
     def compact(self, max_folders: int = 24) -> None:
-        """Rewrite the days that appends have scattered over more than ``max_folders`` folders."""
+        """Rewrite the days that changes have scattered over more than ``max_folders`` folders."""
         base = self.version
         days = [day for day, folders in base.folders.items() if len(folders) > max_folders]
         if days:
@@ -184,22 +203,31 @@ class Table:
         if self.dated_by is None:
             rows.write.save(target, **self.storage)
             return {UNDATED: folder}
-        rows.withColumn("on", self._day()).write.save(target, partitionBy="on", **self.storage)
+        by_day = rows.withColumn("on", self._day()).hint("rebalance", F.col("on"))
+        by_day.write.save(target, partitionBy="on", **self.storage)
         names = [name for name in Location(self.spark, target).children() if name.startswith("on=")]
         return {name.removeprefix("on="): f"{folder}/{name}" for name in names}
 
     def _commit(
-        self, base: Version, rows: DataFrame, dropped: Collection[str], label: str | None
+        self,
+        base: Version,
+        rows: DataFrame,
+        dropped: Collection[str],
+        label: str | None,
+        patch: DataFrame | None = None,
     ) -> None:
         """Publish ``base`` without the ``dropped`` days and with ``rows`` as the next version.
 
-        If another writer has published that version in the meantime, this fails and loses nothing.
+        If the rows come as a ``patch``, that is what is written. If another writer has published
+        the version in the meantime, this fails and loses nothing.
         """
         number = base.number + 1
         folders = {day: kept for day, kept in base.folders.items() if day not in dropped}
-        for day, new in self._write(rows, f"data/{number:06d}-{uuid.uuid4().hex[:12]}").items():
+        name = f"data/{number:06d}-{uuid.uuid4().hex[:12]}"
+        written = self._write(rows, name) if patch is None else self._write(patch, name + PATCH)
+        for day, new in written.items():
             folders[day] = [*folders.get(day, []), new]
-        version = Version(number, label, rows.schema.jsonValue(), folders)
+        version = Version(number, label, rows.schema.jsonValue(), folders, base.key)
         self._version_file(number).publish_text(json.dumps(asdict(version)))
         self._latest = version
 
@@ -207,6 +235,25 @@ class Table:
         return Location(self.spark, f"{self.path}/_versions/{number:06d}.json")
 
 
+class Export(Table):
+    """A CSV copy for tools that know nothing of versions: its rows are always in ``current``.
+
+    A new copy is complete before it takes that place, and the one it follows is kept under
+    ``data``. So unlike a table's, an export's rows must be read before it is replaced.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, storage=CSV)
+
+    def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
+        super()._write(rows, folder)
+        current = Location(self.spark, f"{self.path}/current")
+        if current.exists():
+            current.move_to(Location(self.spark, f"{self.path}/{folder}-previous"))
+        Location(self.spark, f"{self.path}/{folder}").move_to(current)
+        return {UNDATED: "current"}
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """The folder in which jobs keep their tables, CSV exports and stream positions."""
@@ -222,8 +269,8 @@ class Warehouse:
     def table(self, name: str, dated_by: str | None = None) -> Table:
         return Table(self.spark, f"{self.root}/tables/{name}", dated_by)
 
-    def export(self, name: str) -> Table:
-        return Table(self.spark, f"{self.root}/exports/{name}", storage=CSV)
+    def export(self, name: str) -> Export:
+        return Export(self.spark, f"{self.root}/exports/{name}")
 
     def stream_position(self, name: str) -> str:
         return f"{self.root}/streams/{name}"

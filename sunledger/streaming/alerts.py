@@ -36,7 +36,8 @@ def follow_quality_alerts(
 ) -> StreamingQuery:
     """Match two streams, and append zero output in sun or power without it to ``quality_alerts``.
 
-    A reading whose weather hasn't come yet is parked, and judged in the batch that brings it.
+    A reading whose weather hasn't come yet is parked until the batch that brings it, unless its
+    output is null or negative, which no weather can turn into an alert.
     """
     alerts = warehouse.table(QUALITY_ALERTS, "date_time")
     weather_seen = warehouse.table(f"{QUALITY_ALERTS}_weather", "date_time")
@@ -44,21 +45,25 @@ def follow_quality_alerts(
 
     def apply_batch(batch: DataFrame, label: str) -> None:
         is_weather = F.col("source_key").isNull()
-        new_readings = batch.where(~is_weather).drop("irradiation")
+        can_alert = ~is_weather & (F.col("ac_power") >= 0)
+        new_readings = batch.where(can_alert).drop("irradiation")
         new_weather = checkpoint(batch.where(is_weather).select(*PLANT_TIME, "irradiation"))
         days = alerts.days_of(batch) if alerts.exists() else []
         all_weather = weather_seen.read_or_empty(new_weather, days).unionByName(new_weather)
-        matched = new_readings.join(all_weather, PLANT_TIME).unionByName(
-            parked.read_or_empty(new_readings, days).join(new_weather, PLANT_TIME)
+        released = parked.read_or_empty(new_readings, days).join(new_weather, PLANT_TIME)
+        matched = new_readings.join(all_weather, PLANT_TIME).unionByName(released)
+        waiting = new_readings.join(all_weather, PLANT_TIME, "left_anti")
+        moves = waiting.withColumn("waits", F.lit(True)).unionByName(
+            released.drop("irradiation"), allowMissingColumns=True
         )
         # Alerts go first: they must be computed from the two other tables as they were before.
         alerts.append(_quality_alerts(matched, settings), label)
         run_together(
             warehouse.spark,
-            lambda: parked.append(new_readings.join(all_weather, PLANT_TIME, "left_anti"), label),
+            lambda: parked.upsert(moves, READING, label, keep="waits"),
             lambda: weather_seen.append(new_weather, label),
         )
-        for table in (alerts, parked, weather_seen):
+        for table in (alerts, weather_seen):
             table.compact()
 
     both = readings.select(*READING, "ac_power").unionByName(

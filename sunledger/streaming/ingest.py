@@ -13,14 +13,15 @@ from sunledger.operators.constraints import has_valid_key
 from sunledger.operators.feed import latest_readings
 from sunledger.plans.upserts import quarantine
 from sunledger.schemas import READING, TELEMETRY_TABLES
-from sunledger.scratch import checkpoint
-from sunledger.sources.csv_lines import LOAD_KEY, device, parse_lines
-from sunledger.sources.deliveries import FILE, OVERLAP, Delivery, screen_files
-from sunledger.sources.landing import number_lines, read_arrivals
+from sunledger.scratch import checkpoint, temporary_checkpoints
+from sunledger.sources.csv_lines import LOAD_KEY, device
+from sunledger.sources.deliveries import FILE, OVERLAP, Delivery, parse_files, screen_files
+from sunledger.sources.landing import HIDDEN_NAME, read_named, refuse_hidden, with_landing_names
 from sunledger.sources.tables import Warehouse
 from sunledger.streaming.runner import start_stream
 
 LATEST_READINGS = "latest_readings"
+LANDED_FILES = "landed_files"
 DELIVERED_FILES = "delivered_files"
 
 
@@ -28,15 +29,16 @@ def follow_feed(feed: DataFrame, warehouse: Warehouse, every: str | None = None)
     """Keep each reading's latest valid message in ``latest_readings``; quarantine the invalid."""
     table = warehouse.table(LATEST_READINGS, "date_time")
 
-    def keep_latest(stored: DataFrame, new: DataFrame) -> DataFrame:
-        keys = new.select(*READING).distinct()
-        contested = stored.join(keys, READING, "left_semi").unionByName(new)
-        return latest_readings(contested).unionByName(stored.join(keys, READING, "left_anti"))
+    def keep_latest(new: DataFrame, label: str) -> None:
+        if table.exists():
+            stored, keys = table.read(table.days_of(new)), new.select(*READING).distinct()
+            new = stored.join(keys, READING, "left_semi").unionByName(new)
+        table.upsert(latest_readings(new), READING, label)
 
     def apply_batch(batch: DataFrame, label: str) -> None:
         run_together(
             warehouse.spark,
-            lambda: table.merge(batch.where(has_valid_key()), keep_latest, label),
+            lambda: keep_latest(batch.where(has_valid_key()), label),
             lambda: quarantine(batch, warehouse, label),
         )
 
@@ -44,14 +46,18 @@ def follow_feed(feed: DataFrame, warehouse: Warehouse, every: str | None = None)
 
 
 class _FileLoader:
-    """Applies the rules of the full load to one batch of landed files after another."""
+    """Applies the rules of the full load to one chunk of landed files after another."""
 
-    def __init__(self, read_manifest: Callable[[], DataFrame], warehouse: Warehouse):
+    def __init__(
+        self, read_manifest: Callable[[], DataFrame], warehouse: Warehouse, max_files: int
+    ):
         self._read_manifest = read_manifest
+        self._max_files = max_files
         self._spark = warehouse.spark
         self._raw = {t.name: warehouse.table(t.name, "date_time") for t in TELEMETRY_TABLES}
         # A file refused for overlap still blocks later files, so its keys are kept.
         self._refused_keys = warehouse.table("overlap_keys", "date_time")
+        self._landed = warehouse.table(LANDED_FILES)
         self._files = warehouse.table(DELIVERED_FILES)
 
     def _stored_keys(self, rows: DataFrame) -> DataFrame | None:
@@ -66,44 +72,67 @@ class _FileLoader:
             parts.append(stored.withColumn("device", device()))
         return reduce(DataFrame.unionByName, [part.select(*LOAD_KEY, *FILE) for part in parts])
 
-    def _screen(self, arrivals: DataFrame) -> Delivery:
-        """The batch's files with their status, and those of their rows that aren't stored yet."""
-        manifest = self._read_manifest()
-        lines = number_lines(read_arrivals(arrivals), manifest)
-        landed = checkpoint(manifest.join(lines.where(F.col("line_no") == 1), FILE, "left_semi"))
-        rows = checkpoint(parse_lines(lines, landed))
+    def _screen(self, chunk: DataFrame) -> Delivery:
+        """The chunk's files with their status, and those of their rows that aren't stored yet."""
+        paths = [row.path for row in chunk.select("path").distinct().collect()]
+        files, rows = parse_files(read_named(self._spark, paths), chunk)
         stored = self._stored_keys(rows)
         if stored is None:
-            return screen_files(rows, landed)
-        # A file of this batch may be stored already, by a full load or before a stop in mid-batch.
-        of_other_files = attach(stored, landed.select(*FILE), FILE, "left_anti", "date_time")
+            return screen_files(files, rows)
+        # A file of this chunk may be stored already, by a full load or before a stop in mid-chunk.
+        of_other_files = attach(stored, files.select(*FILE), FILE, "left_anti", "date_time")
+        delivery = screen_files(files, rows, of_other_files)
         stored_files = checkpoint(stored.select(*FILE).distinct())
-        unstored = attach(rows, stored_files, FILE, "left_anti", "line_no")
-        return Delivery(unstored, screen_files(rows, landed, of_other_files).files)
+        unstored = attach(delivery.rows, stored_files, FILE, "left_anti", "date_time")
+        return Delivery(unstored, delivery.files)
 
-    def apply_batch(self, arrivals: DataFrame, label: str) -> None:
-        delivery = self._screen(arrivals)
+    def _load(self, chunk: DataFrame) -> None:
+        delivery = self._screen(chunk)
         additions = {self._raw[t.name]: delivery.accepted(t) for t in TELEMETRY_TABLES}
         additions[self._refused_keys] = delivery.rows_with_status(OVERLAP).select(*LOAD_KEY, *FILE)
-        run_together(
-            self._spark, *[partial(table.append, new, label) for table, new in additions.items()]
-        )
-        self._files.append(delivery.files, label)
+        run_together(self._spark, *[partial(table.append, new) for table, new in additions.items()])
+        self._files.append(delivery.files)
         for table in (*additions, self._files):
             table.compact()
 
+    def _pending(self, manifest: DataFrame) -> DataFrame:
+        landed = manifest.join(self._landed.read(), "landed_as")
+        return landed.join(self._files.read_or_empty(manifest).select(*FILE), FILE, "left_anti")
+
+    def _work_off(self) -> None:
+        """Load every file that has landed, is listed and has no status yet, lowest id first."""
+        manifest = with_landing_names(self._read_manifest())
+        for hidden in manifest.where(F.col("landed_as").rlike(HIDDEN_NAME)).take(1):
+            refuse_hidden(hidden.landed_as)
+        n_pending = self._pending(manifest).count() if self._landed.exists() else 0
+        for _ in range(0, n_pending, self._max_files):
+            with temporary_checkpoints():
+                self._load(checkpoint(self._pending(manifest).sort(*FILE).limit(self._max_files)))
+
+    def apply_batch(self, signals: DataFrame, label: str) -> None:
+        arrivals = signals.dropna()
+        if not arrivals.isEmpty():
+            self._landed.append(arrivals.distinct(), label)
+            self._landed.compact()
+        self._work_off()
+
 
 def follow_deliveries(
     arrivals: DataFrame,
     read_manifest: Callable[[], DataFrame],
     warehouse: Warehouse,
     every: str | None = None,
+    max_files: int = 100_000,
 ) -> StreamingQuery:
     """Append each accepted file of ``stream_arrivals`` to the raw tables, whole and once.
 
-    Every file's status goes to the table ``delivered_files``. The manifest is read afresh for each
-    batch; a file must be listed before it lands. Of two files with a common key in different
-    batches the one that landed first wins, so they should land in the order of their ids.
+    Arrivals are recorded in ``landed_files`` and worked off in the order of their ids, in chunks
+    of ``max_files``, whose size changes nothing. Every file's status goes to ``delivered_files``.
+    A file waits until the manifest, which is read afresh each time, lists it. Only if a file comes
+    after one of higher id has been loaded does that one keep a common key.
     """
-    loader = _FileLoader(read_manifest, warehouse)
-    return start_stream(DELIVERED_FILES, arrivals, warehouse, loader.apply_batch, every)
+    loader = _FileLoader(read_manifest, warehouse, max_files)
+    # A new manifest row is no arrival, so a second source sees to a batch at every trigger.
+    ticks = warehouse.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+    signals = arrivals.unionByName(ticks, allowMissingColumns=True).select(*arrivals.columns)
+    return start_stream(LANDED_FILES, signals, warehouse, loader.apply_batch, every)

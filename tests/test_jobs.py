@@ -8,7 +8,7 @@ from sunledger import Fleet, Settings, Warehouse
 from sunledger.operators.kpis import daily_energy
 from sunledger.plans import stages, upserts
 from sunledger.plans.fleet import RAW_TABLES
-from sunledger.queries import jobs, validation
+from sunledger.queries import audits, jobs, validation
 from sunledger.queries.definitions import definition
 from sunledger.schemas import GENERATION
 from sunledger.sources.inputs import input_version, read_input
@@ -132,3 +132,20 @@ def test_refreshed_daily_energy_equals_a_rebuild(spark, warehouse, generation_an
     for _ in range(2):
         upserts.refresh_daily_energy(*generation_and_feed, warehouse)
         assert_same_rows(warehouse.read("daily_energy"), rebuilt)
+
+
+@pytest.mark.parametrize("merge_first", [True, False])
+def test_a_second_feed_keeps_the_first_and_queries_see_both(spark, tmp_path, merge_first):
+    data = str(tmp_path)
+    stored = [(at("10:00"), 1, "a", 0.0, 4.0, 0.0, 1.0)]
+    for number, (clock, ac) in enumerate([("10:15", 40.0), ("10:30", 400.0)]):
+        message = (number, at("12:00"), at(clock), 1, "a", 0.0, ac, 0.0, 1.0)
+        write_tables(tmp_path, {"generation": stored, "generation_feed": [message]})
+        output = data if merge_first else f"{data}/elsewhere"
+        if merge_first:
+            jobs.merge_feed_readings(spark, data, output)
+        refreshed = jobs.refresh_daily_energy(spark, data, output)
+    figures = ["energy_before_kwh", "readings_before", "energy_kwh", "n_readings"]
+    assert tuples(refreshed, *figures) == [(11.0, 2, 111.0, 3)]
+    if merge_first:
+        assert tuples(audits.generation_profile(spark, data), "n_rows") == [(3,)]

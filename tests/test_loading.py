@@ -1,5 +1,7 @@
 """Reading and loading delivered CSV files. All file contents are made up, faults included."""
 
+import pytest
+
 from sunledger import Warehouse
 from sunledger.plans.loading import analyse_files, load_files
 from sunledger.queries.catalog import QUERIES
@@ -8,7 +10,7 @@ from sunledger.queries.intake import source_line_faults
 from sunledger.schemas import TELEMETRY_TABLES
 from sunledger.sources.deliveries import line_faults, parse_folder
 from sunledger.sources.inputs import read_input
-from sunledger.sources.landing import number_lines, read_landed
+from sunledger.sources.landing import UnreadableFileError, number_lines, read_landed
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.crashes import crash_before_commit_of
 from tests.csv_rules import load_by_hand
@@ -126,3 +128,15 @@ def test_tables_written_as_csv_give_the_same_analysis(spark, sample_dir, warehou
         result = QUERIES[name](spark, warehouse.root)
         assert not any("/tables/generation/" in path for path in result.inputFiles())
         assert_same_rows(result, run_sql(definition(name), sample_dir))
+
+
+@pytest.mark.parametrize(
+    ("name", "lands", "complaint"),
+    [("_a.csv", True, "rename it"), (".a.csv", True, "rename it"), ("a.csv", False, "is not in")],
+)
+def test_a_hidden_or_absent_file_fails_the_load(spark, warehouse, tmp_path, name, lands, complaint):
+    files = [FILES[0], (name, *FILES[4][1:])]
+    delivery = land(tmp_path / "in", files if lands else files[:1]), manifest_of(spark, files)
+    with pytest.raises(UnreadableFileError, match=complaint):
+        load_files(*delivery, warehouse)
+    assert not warehouse.table("load_report").exists()

@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 from datetime import timedelta
 from pathlib import Path
 from unittest.mock import patch
@@ -82,8 +83,8 @@ def test_disorder_and_a_crash_do_not_change_the_result(
     assert_same_rows(catch_up(), run_sql(definition(name), awkward_dir))
 
 
-def reading(time, counter, label="a"):
-    return time, 1, label, 0.0, 4.0, 0.0, counter
+def reading(when, counter, label="a"):
+    return when, 1, label, 0.0, 4.0, 0.0, counter
 
 
 def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(spark, warehouse, tmp_path):
@@ -134,9 +135,9 @@ def test_a_running_stream_opens_closes_splits_and_withdraws_an_alert(spark, ware
         query.stop()
 
 
-def follow(spark, folder, warehouse):
-    arrivals, manifest = stream_arrivals(spark, folder), manifest_of(spark, FILES)
-    ingest.follow_deliveries(arrivals, lambda: manifest, warehouse).awaitTermination()
+def follow(spark, folder, warehouse, listed=FILES, **options):
+    arrivals, manifest = stream_arrivals(spark, folder), manifest_of(spark, listed)
+    ingest.follow_deliveries(arrivals, lambda: manifest, warehouse, **options).awaitTermination()
 
 
 def test_files_loaded_in_batches_equal_one_full_load(spark, warehouse, tmp_path):
@@ -171,3 +172,59 @@ def test_following_a_folder_after_a_full_load_doubles_no_row(spark, warehouse, t
     follow(spark, land(tmp_path / "in", FILES[2:]), warehouse)
     for name, rows in load_by_hand(*archive(FILES)).rows.items():
         assert tuples(warehouse.read(name)) == sorted(rows)
+
+
+@pytest.mark.parametrize("max_files", [1, 2, 100])
+def test_overlaps_go_by_id_whatever_chunks_names_and_ages(spark, warehouse, tmp_path, max_files):
+    files = [(name, *file[1:]) for name, file in zip(["z.csv", "a.csv", "m.csv"], FILES)]
+    folder = land(tmp_path / "in", files)
+    for file in Path(folder).iterdir():
+        os.utime(file, (1e9, 1e9))
+    follow(spark, folder, warehouse, files, max_files=max_files)
+    expected = load_by_hand(*archive(files))
+    assert tuples(warehouse.read("generation")) == sorted(expected.rows["generation"])
+    assert tuples(warehouse.read(ingest.DELIVERED_FILES)) == [row[:6] for row in expected.report]
+
+
+def test_a_file_that_is_listed_after_it_lands_is_loaded_once(spark, warehouse, tmp_path):
+    folder = land(tmp_path / "in", FILES[:1])
+    follow(spark, folder, warehouse, listed=[])
+    assert loaded_plants(warehouse).isEmpty()
+    for _ in range(2):
+        follow(spark, folder, warehouse)
+        assert tuples(loaded_plants(warehouse), "n_files", "n_rows") == [(1, 2)]
+
+
+def test_a_running_stream_notices_a_longer_manifest(spark, warehouse, tmp_path):
+    manifests = iter([[], []])
+    arrivals = stream_arrivals(spark, land(tmp_path / "in", FILES[:1]))
+    query = ingest.follow_deliveries(
+        arrivals, lambda: manifest_of(spark, next(manifests, FILES)), warehouse, "1 second"
+    )
+    try:
+        deadline = time.monotonic() + 120
+        while not warehouse.table(ingest.DELIVERED_FILES).exists() and time.monotonic() < deadline:
+            query.awaitTermination(0.2)
+    finally:
+        query.stop()
+    assert tuples(loaded_plants(warehouse), "n_files", "n_rows") == [(1, 2)]
+
+
+def test_a_stream_refuses_a_listed_name_that_it_would_never_see(spark, warehouse, tmp_path):
+    files = [("_first.csv", *FILES[0][1:])]
+    with pytest.raises(Exception, match="_first.csv; rename it"):
+        follow(spark, land(tmp_path / "in", files), warehouse, files)
+
+
+def test_only_readings_that_may_still_alert_are_parked(spark, warehouse, tmp_path):
+    def parked_after(weather_at):
+        arrive(tmp_path, "weather", [(weather_at, 1, "s", 20.0, 25.0, 0.9)])
+        streams.stream_quality_alerts(spark, str(tmp_path), warehouse.root)
+        return tuples(warehouse.read("quality_alerts_parked"), "source_key")
+
+    outputs = {"idle": 0.0, "negative": -1.0, "unknown": None}
+    rows = [(at("10:00"), 1, label, 0.0, ac, 0.0, 1.0) for label, ac in outputs.items()]
+    arrive(tmp_path, "generation", rows)
+    assert parked_after(at("09:45")) == [("idle",)]
+    assert parked_after(at("10:00")) == []
+    assert tuples(warehouse.read(alerts.QUALITY_ALERTS), "alert") == [("zero_output_in_sun",)]

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.functions.skew import spread_join
+from sunledger.functions.joins import attach
 from sunledger.scratch import checkpoint
 
 EDGES_AT_ONCE = 500_000
@@ -41,7 +41,7 @@ def connected_components(links: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -
         if _is_forest_of_stars(stars):
             return stars
         lowest = stars.groupBy("node").agg(F.min("component")).toDF("component", "lowest")
-        edges = spread_join(stars, lowest, ["component"], "node", "left").select(
+        edges = attach(stars, lowest, ["component"], "left", "node").select(
             "node", F.coalesce("lowest", "component").alias("component")
         )
 

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sunledger.functions.joins import attach
 from sunledger.functions.ranking import first_per_group
-from sunledger.functions.skew import spread_join
 from sunledger.scratch import checkpoint
 
 # Words are separated by ASCII white space only: the blank, and tab to carriage return.
@@ -59,4 +59,4 @@ def with_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
     good = (F.col("quality") > 0).cast("int")
     votes = labels.groupBy(doc_id()).agg(F.min(good).alias("label"), F.max(good).alias("highest"))
     agreed = votes.where("label = highest").select("doc_id", "label")
-    return spread_join(rows, agreed, ["doc_id"], "row", "left")
+    return attach(rows, agreed, ["doc_id"], "left", "row")

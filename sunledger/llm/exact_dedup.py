@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sunledger.functions.skew import spread_join
+from sunledger.functions.joins import attach
 from sunledger.llm.documents import SPACE, doc_id, document_key, numbered, take_documents, text
 from sunledger.scratch import checkpoint
 
@@ -40,7 +40,7 @@ def exact_duplicates(
     rows = rows.withColumn("digest", digest(F.col("content")))
     groups = checkpoint(_content_groups(rows, salts))
     members = numbered(_with_witness(rows, groups).select("rank", "digest", "witness"))
-    members = checkpoint(spread_join(members, groups, ["digest", "witness"], "row"))
+    members = checkpoint(attach(members, groups, ["digest", "witness"], spread_by="row"))
 
     tied_winners = members.where(F.col("rank") == F.col("winner"))
     kept = tied_winners.groupBy("digest", "witness").agg(F.min("row").alias("row"))
@@ -88,5 +88,5 @@ def _with_witness(rows: DataFrame, groups: DataFrame) -> DataFrame:
     colliding = groups.where("witness != ''").select("digest", F.lit(True).alias("collides"))
     if colliding.isEmpty():
         return rows.withColumn("witness", F.lit(""))
-    marked = spread_join(rows, colliding.distinct(), ["digest"], "rank", "left")
+    marked = attach(rows, colliding.distinct(), ["digest"], "left", "rank")
     return marked.withColumn("witness", F.when(F.col("collides"), F.col("content")).otherwise(""))

@@ -13,7 +13,7 @@ that are connected already, so it loses no component and a family costs what its
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sunledger.functions.skew import spread_join
+from sunledger.functions.joins import attach
 from sunledger.llm.components import connected_components
 from sunledger.llm.documents import document_key, numbered, take_documents, text
 from sunledger.llm.shingles import Similarity, overlaps, prefixes
@@ -48,13 +48,13 @@ class JaccardJoin:
         links = self._all_links() if count_links else self._spanning_links()
         nodes = self._labelled(links)
         ids = nodes.groupBy("label").agg(F.min("first.key.doc_id").alias("component_id"))
-        nodes = spread_join(nodes, ids, ["label"], "node")
+        nodes = attach(nodes, ids, ["label"], spread_by="node")
         columns = [F.coalesce("component_id", "key.doc_id").alias("component_id")]
         if count_links:
             nodes = nodes.join(self._partner_rows(links), "node", "left")
             n_links = F.zeroifnull(F.col("n") - 1) + F.zeroifnull("partners")
             columns.append(n_links.alias("n_links"))
-        rows = spread_join(self._rows, nodes.drop("group"), ["set_id"], "row", "left")
+        rows = attach(self._rows, nodes.drop("group"), ["set_id"], "left", "row")
         return rows.select("key.doc_id", F.col("size").alias("n_shingles"), *columns)
 
     def links(self) -> DataFrame:
@@ -62,7 +62,7 @@ class JaccardJoin:
         links = self._all_links()
         for end, other in ("ab", "ba"):
             ids = self._nodes.select("node", "first.key.doc_id").toDF(end, f"id_{end}")
-            links = spread_join(links, ids, [end], other)
+            links = attach(links, ids, [end], spread_by=other)
         return links.select("id_a", "id_b", "similarity")
 
     def representatives(self) -> DataFrame:
@@ -127,14 +127,14 @@ class JaccardJoin:
             for head in ("same", "smaller", "any")
         ]
         partners = (
-            spread_join(self._postings, heads.drop("weight"), ["shingle", "size"], "group")
+            attach(self._postings, heads.drop("weight"), ["shingle", "size"], spread_by="group")
             .groupBy("group")
             .agg(F.explode(F.array_distinct(F.array(*best))).alias("partner"))
         )
         firsts = self._nodes.groupBy("group").agg(F.min("node")).toDF("partner", "b")
-        partners = spread_join(checkpoint(partners.dropna()), firsts, ["partner"], "group")
+        partners = attach(checkpoint(partners.dropna()), firsts, ["partner"], spread_by="group")
         members = self._nodes.select("group", F.col("node").alias("a"))
-        return spread_join(members, partners, ["group"], "a")
+        return attach(members, partners, ["group"], spread_by="a")
 
     def _candidates(self, nodes: DataFrame) -> DataFrame:
         """All pairs of nodes with different labels whose groups pass the filters.
@@ -148,7 +148,7 @@ class JaccardJoin:
         main = F.max(F.struct("count", "label"))["label"].alias("main")
         buckets = entries.groupBy("shingle", "label").count().groupBy("shingle")
         buckets = buckets.agg(main, blocks, F.count("*").alias("labels")).where("labels > 1")
-        entries = checkpoint(spread_join(entries, buckets, ["shingle"], "group"))
+        entries = checkpoint(attach(entries, buckets, ["shingle"], spread_by="group"))
 
         entry = F.struct("position", "size", "group", "label")
         own_block = F.pmod(F.xxhash64("group", "label"), "blocks").alias("block")
@@ -174,7 +174,7 @@ class JaccardJoin:
         """The pairs (a, b) of nodes whose texts are similar, with their ``similarity``."""
         pairs = pairs.where("a != b").select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b")
         ends = numbered(pairs.distinct().withColumn("node", F.explode(F.array("a", "b"))))
-        texts = spread_join(ends, self._texts(ends), ["node"], "row").repartition("a", "b")
+        texts = attach(ends, self._texts(ends), ["node"], spread_by="row").repartition("a", "b")
         both = texts.groupBy("a", "b").agg(F.collect_list("text").alias("texts"))
         sizes = [F.col("overlap"), F.col("size_a"), F.col("size_b")]
         similar = overlaps(both, self._similarity).where(self._similarity.reached(*sizes))
@@ -194,5 +194,5 @@ class JaccardJoin:
         """(node, partners): the number of documents in all the nodes that it is linked with."""
         ends = links.selectExpr("stack(2, a, b, b, a) AS (node, other)")
         sizes = self._nodes.select(F.col("node").alias("other"), "n")
-        linked = spread_join(ends, sizes, ["other"], "node")
+        linked = attach(ends, sizes, ["other"], spread_by="node")
         return linked.groupBy("node").agg(F.sum("n").alias("partners"))

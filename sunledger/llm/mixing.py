@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.functions.skew import spread_join
+from sunledger.functions.joins import attach
 from sunledger.llm.documents import WORD, document_key, numbered, take_documents, text
 from sunledger.llm.ordering import with_totals_before
 from sunledger.scratch import checkpoint
@@ -67,7 +67,7 @@ class Mix:
         self.sources = sources.withColumn("target", self._target(sources))
         shuffled = sized.withColumn("luck", F.xxhash64("key", F.lit(recipe.seed)))
         queued = with_totals_before(shuffled, ["source", "luck", "key", "row"], before="size")
-        self._queued = spread_join(queued, self.sources, ["source"], "row")
+        self._queued = attach(queued, self.sources, ["source"], spread_by="row")
 
     def stream(self) -> DataFrame:
         """The mix in training order: doc_id, source, epoch, size and start, its words before."""

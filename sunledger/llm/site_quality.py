@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.functions.skew import spread_join
+from sunledger.functions.joins import attach
 from sunledger.llm.documents import doc_id, document_key, keyed, numbered, with_labels
 from sunledger.llm.text_statistics import features, labelled_sample, text_statistics
 from sunledger.scratch import checkpoint
@@ -73,7 +73,7 @@ def classify(docs: DataFrame, labels: DataFrame, settings: Classifier = Classifi
     records, prior = _site_records(rows)
     quality = _probability(F.col("evidence") + _logit(F.col("prior")))
     return (
-        spread_join(rows, records, ["site"], "row")
+        attach(rows, records, ["site"], spread_by="row")
         .withColumn("prior", prior)
         .withColumn("quality", quality)
         .withColumn("kept", F.col("quality") >= settings.min_quality)
@@ -99,7 +99,7 @@ def _site_records(rows: DataFrame) -> tuple[DataFrame, Column]:
     hosts = checkpoint(paths.groupBy("host").agg(*totals))
     corpus_rate = F.lit(hosts.agg(F.sum("good") / F.sum("n")).first()[0]).cast("double")
     host_sums = hosts.select("host", F.col("n").alias("host_n"), F.col("good").alias("host_good"))
-    records = checkpoint(spread_join(paths, host_sums, ["host"], "site").drop("host"))
+    records = checkpoint(attach(paths, host_sums, ["host"], spread_by="site").drop("host"))
 
     # A path is shrunk towards what the rest of its host says, so that no document counts twice.
     rest_of_host = F.expr("host_good - good"), F.expr("host_n - n")

@@ -33,11 +33,14 @@ def connected_components(links: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -
                 held = held[:0]
         yield _stars(held)
 
+    def contracted(edges: DataFrame) -> DataFrame:
+        # In a fixed order, so that a task that is lost and run again sends the same edges on.
+        return edges.sortWithinPartitions(*edges.columns).mapInArrow(contract, EDGE_SCHEMA)
+
     edges = links.select("a", "b")
     while True:
         # Contracting before the shuffle leaves a hub one edge per task instead of all it has.
-        gathered = edges.mapInArrow(contract, EDGE_SCHEMA).repartition("node")
-        stars = checkpoint(gathered.sortWithinPartitions("node").mapInArrow(contract, EDGE_SCHEMA))
+        stars = checkpoint(contracted(contracted(edges).repartition("node")))
         if _is_forest_of_stars(stars):
             return stars
         lowest = stars.groupBy("node").agg(F.min("component")).toDF("component", "lowest")

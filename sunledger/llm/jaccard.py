@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sunledger.functions.joins import attach
 from sunledger.llm.components import connected_components
 from sunledger.llm.documents import document_key, numbered, take_documents, text
-from sunledger.llm.shingles import Similarity, overlaps, prefixes
+from sunledger.llm.shingles import Similarity, least_differences, overlaps, prefixes
 from sunledger.scratch import checkpoint
 
 CROWDED_BUCKET = 8
@@ -86,7 +86,7 @@ class JaccardJoin:
         return checkpoint(nodes.withColumn("label", F.coalesce("component", "node")))
 
     def _shared_postings(self) -> DataFrame:
-        """(shingle, position, size, group, weight) for prefix shingles of more than one set.
+        """(shingle, position, size, group, weight) where a similar set may share the shingle.
 
         ``weight`` is the number of documents in a group of different sets, and else 1.
         """
@@ -99,10 +99,15 @@ class JaccardJoin:
         postings = groups.select("*", F.posexplode("prefix").alias("position", "shingle"))
         # A rare shingle's bucket is small. A common one's is spread out, and kept without counting.
         salt = F.when(F.col("position") >= F.col("n_rare"), F.col("group"))
+        by_size = Window.partitionBy("shingle", "salt").orderBy("size")
+        smaller = by_size.rowsBetween(Window.unboundedPreceding, -1)
         return (
             postings.withColumn("salt", salt)
-            .withColumn("bucket", F.sum("weight").over(Window.partitionBy("shingle", "salt")))
-            .where("bucket > 1 OR salt IS NOT NULL")
+            .repartition("shingle", "salt")
+            .withColumn("reach", self._similarity.reach(F.col("size"), F.col("position")))
+            .withColumn("fits_below", F.max("reach").over(smaller) >= F.col("size"))
+            .withColumn("fits_above", F.lead("size").over(by_size) <= F.col("reach"))
+            .where("fits_below OR fits_above OR weight > 1 OR salt IS NOT NULL")
             .select("shingle", "position", "size", "group", "weight")
         )
 
@@ -166,20 +171,26 @@ class JaccardJoin:
         return pairs.join(members.toDF("x", "a"), "x").join(members.toDF("y", "b"), "y")
 
     def _may_match(self, x: Column, y: Column) -> Column:
-        """The length and position filters: would sharing all that follows be enough?"""
-        following = F.least(x["size"] - x["position"], y["size"] - y["position"])
-        return self._similarity.reached(following, x["size"], y["size"])
+        """The length and position filters for two postings of one shingle."""
+        reach_x, reach_y = (self._similarity.reach(z["size"], z["position"]) for z in (x, y))
+        return (y["size"] <= reach_x) & (x["size"] <= reach_y)
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
-        """The pairs (a, b) of nodes whose texts are similar, with their ``similarity``."""
+        """The pairs (a, b) of nodes whose texts are similar, with their ``similarity``.
+
+        Bitmaps, a twentieth of the size of the texts, first rule out nearly all that are not.
+        """
         pairs = pairs.where("a != b").select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b")
-        ends = numbered(pairs.distinct().withColumn("node", F.explode(F.array("a", "b"))))
-        texts = attach(ends, self._texts(ends), ["node"], spread_by="row").repartition("a", "b")
-        both = texts.groupBy("a", "b").agg(F.collect_list("text").alias("texts"))
-        sizes = [F.col("overlap"), F.col("size_a"), F.col("size_b")]
-        similar = overlaps(both, self._similarity).where(self._similarity.reached(*sizes))
+        bitmaps = self._rows.select(F.col("row").alias("node"), "size", "bitmap")
+        bounded = least_differences(_side_by_side(_ends(pairs.distinct()), bitmaps))
+        size_a, size_b = F.col("size")[0], F.col("size")[1]
+        most_shared = F.floor((size_a + size_b - F.col("differing")) / 2)
+        ends = _ends(bounded.where(self._similarity.reached(most_shared, size_a, size_b)))
+
+        compared = overlaps(_side_by_side(ends, self._texts(ends)), self._similarity)
+        is_similar = self._similarity.reached(*map(F.col, ["overlap", "size_a", "size_b"]))
         similarity = F.expr("overlap / (size_a + size_b - overlap)").alias("similarity")
-        return checkpoint(similar.select("a", "b", similarity))
+        return checkpoint(compared.where(is_similar).select("a", "b", similarity))
 
     def _texts(self, ends: DataFrame) -> DataFrame:
         """(node, text) for the nodes in ``ends``. If they are few, no other text is shuffled."""
@@ -196,3 +207,14 @@ class JaccardJoin:
         sizes = self._nodes.select(F.col("node").alias("other"), "n")
         linked = attach(ends, sizes, ["other"], spread_by="node")
         return linked.groupBy("node").agg(F.sum("n").alias("partners"))
+
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    return numbered(pairs.select("a", "b", F.explode(F.array("a", "b")).alias("node")))
+
+
+def _side_by_side(ends: DataFrame, nodes: DataFrame) -> DataFrame:
+    """One row per pair, with each column of ``nodes`` as an array of the values of both ends."""
+    both = [F.collect_list(name).alias(name) for name in nodes.drop("node").columns]
+    filled = attach(ends, nodes, ["node"], spread_by="row")
+    return filled.repartition("a", "b").groupBy("a", "b").agg(*both)

@@ -45,6 +45,11 @@ class Similarity:
     def reached(self, overlap: Column, size_a: Column, size_b: Column) -> Column:
         return 100 * overlap >= self.percent * (size_a + size_b - overlap)
 
+    def reach(self, size: Column, position: Column) -> Column:
+        """The largest set that can be similar to this one, sharing nothing before ``position``."""
+        both = F.call_function("div", (size - position) * (100 + self.percent), F.lit(self.percent))
+        return both - size
+
     def prefix_length(self, size: int) -> int:
         """So many leading shingles that a similar set must hold one of them."""
         return size * (100 - self.percent) // 100 + 1
@@ -101,7 +106,7 @@ def common_shingles(docs: DataFrame, similarity: Similarity) -> tuple[np.ndarray
 
 
 def prefixes(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per document: key, the size of its set, a 128-bit ``set_id``, its prefix and ``n_rare``.
+    """Per document: key, the size of its set, a 128-bit ``set_id``, bitmap, prefix and n_rare.
 
     The first ``n_rare`` shingles of the prefix are not among the ``common_shingles``.
     """
@@ -125,6 +130,7 @@ def prefixes(docs: DataFrame, similarity: Similarity) -> DataFrame:
                     "key": chunk["key"],
                     "size": [len(own) for own in sets],
                     "set_id": [xxhash.xxh3_128_digest(own.tobytes()) for own in sets],
+                    "bitmap": list(map(_bitmap, sets)),
                     "prefix": pa.array(prefix, pa.list_(pa.int64())),
                     "n_rare": pa.array(n_rare, pa.int64()),
                 }
@@ -132,16 +138,41 @@ def prefixes(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     rows = docs.select(document_key(), text())
     key_type = rows.schema["key"].dataType.simpleString()
-    schema = f"key {key_type}, size long, set_id binary, prefix array<long>, n_rare long"
-    return rows.mapInArrow(summarise, schema)
+    columns = "size long, set_id binary, bitmap binary, prefix array<long>, n_rare long"
+    return rows.mapInArrow(summarise, f"key {key_type}, {columns}")
+
+
+def _bitmap(own: np.ndarray) -> bytes:
+    """Two to four bits per shingle, of which each shingle flips the one that its hash names."""
+    n_bits = max(8, 2 << len(own).bit_length())
+    return np.packbits(np.bincount(own & (n_bits - 1), minlength=n_bits) & 1 > 0).tobytes()
+
+
+def least_differences(pairs: DataFrame) -> DataFrame:
+    """(a, b, size, differing) for pairs with the ``size`` and ``bitmap`` of both their sets.
+
+    Shared shingles flip the same bits, so two sets differ in at least as many shingles as their
+    bitmaps do in bits (Sandes, Teodoro and Melo, 2020). The wider bitmap is folded to match.
+    """
+
+    def differing_bits(both: list[bytes]) -> int:
+        layers = np.frombuffer(b"".join(both), np.uint8).reshape(-1, min(map(len, both)))
+        return int.from_bytes(np.bitwise_xor.reduce(layers).tobytes()).bit_count()
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            differing = pa.array(map(differing_bits, batch["bitmap"].to_pylist()), pa.int64())
+            yield batch.select(["a", "b", "size"]).append_column("differing", differing)
+
+    return pairs.mapInArrow(compare, "a long, b long, size array<long>, differing long")
 
 
 def overlaps(pairs: DataFrame, similarity: Similarity) -> DataFrame:
-    """(a, b, overlap, size_a, size_b) for rows of (a, b, texts), each with its two texts."""
+    """(a, b, overlap, size_a, size_b) for pairs with the ``text`` of both their ends."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            chunks = text_chunks([pa.record_batch({"text": batch["texts"].flatten()})])
+            chunks = text_chunks([pa.record_batch({"text": batch["text"].flatten()})])
             sets = (own for chunk in chunks for own in similarity.sets(chunk["text"]))
             sizes = [
                 (len(np.intersect1d(a, b, assume_unique=True)), len(a), len(b))

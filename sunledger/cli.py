@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.plans import loading, stages, summaries
 from sunledger.plans.fleet import RAW_TABLES, Fleet
-from sunledger.queries.catalog import JOBS, QUERIES
+from sunledger.queries.catalog import JOBS, QUERIES, Query
 from sunledger.scratch import temporary_checkpoints
 from sunledger.session import build_session
 from sunledger.settings import DEFAULTS
@@ -22,8 +22,17 @@ from sunledger.streaming.ingest import follow_deliveries
 STAGES = {stage.name: stage for stage in stages.STAGES}
 
 
+def _options(entry: Query, args: Namespace) -> dict:
+    options = {"settings": args.settings} if args.set else {}
+    options |= {"every": args.every} if args.every else {}
+    if not options.keys() <= inspect.signature(entry).parameters.keys():
+        raise SystemExit(f"sunledger: {args.name} doesn't take these options")
+    return options
+
+
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
-    result = QUERIES[args.name](spark, args.data)
+    query = QUERIES[args.name]
+    result = query(spark, args.data, **_options(query, args))
     if args.output is None:
         return result
     return Warehouse.open(spark, args.output).table(args.name).replace(result)
@@ -31,11 +40,7 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _job(spark: SparkSession, args: Namespace) -> DataFrame:
     job = JOBS[args.name]
-    options = {"settings": args.settings} if args.set else {}
-    options |= {"every": args.every} if args.every else {}
-    if not options.keys() <= inspect.signature(job).parameters.keys():
-        raise SystemExit(f"sunledger: {args.name} doesn't take these options")
-    return job(spark, args.data, args.output, **options)
+    return job(spark, args.data, args.output, **_options(job, args))
 
 
 def _stage(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -91,7 +96,7 @@ OPTIONS = {
     "manifest": "list of those files, as CSV or Parquet",
     "scale-factors": "list of DC corrections, as CSV or Parquet; with it all stages are run too",
     "every": 'keep running and look for new files this often, such as "1 minute"',
-    "set": "change a threshold, such as good_sun=0.25; may be repeated",
+    "set": "change a setting, such as good_sun=0.25 or first_day=2025-03-24; may be repeated",
 }
 
 
@@ -102,7 +107,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(name, run, purpose, required=(), optional=(), tunable=False):
         sub = commands.add_parser(name, help=purpose, description=purpose)
-        sub.set_defaults(run=run, set=[])
+        sub.set_defaults(run=run, set=[], every=None)
         for option in (*required, *optional):
             sub.add_argument(f"--{option}", required=option in required, help=OPTIONS[option])
         if tunable:
@@ -110,7 +115,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--rows", type=int, default=40, help="how many result rows to print")
         return sub
 
-    query = command("query", _query, "compute one result", ["data"], ["output"])
+    query = command("query", _query, "compute one result", ["data"], ["output"], tunable=True)
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     job = command("job", _job, "run a job", ["data", "output"], ["every"], tunable=True)
     job.add_argument("name", choices=JOBS, metavar="NAME")

@@ -4,6 +4,7 @@ import json
 import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import chain
 from pathlib import Path
 
@@ -17,10 +18,11 @@ from sunledger.llm.batches import binary_slices, offsets_of, text_bytes, text_ch
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 ID = np.dtype("<u4")
+CHUNK_BYTES = 1 << 22
 MAX_CACHED_BYTES = 1 << 23
 
-# The byte-level pre-tokenizer always ends a word at these bytes, and never splits a plain word.
-BREAKS = b" \n.,"
+# The byte-level pre-tokenizer always ends a word at these marks, and never splits a plain word.
+MARKS = b".,;:!?)#$%&*"
 PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ž]+$"
 
 
@@ -50,7 +52,7 @@ class Vocabulary:
     ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         """For each chunk of rows: the rows, all their ids with end ids, and how many each has."""
         encoder = None
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, CHUNK_BYTES):
             encoder = encoder or (_WordEncoder if self.splits_at_words else _TextEncoder)(self)
             ids, offsets = encoder.encode(chunk["text"])
             yield chunk, np.insert(ids, offsets[1:], self.end_id), np.diff(offsets) + 1
@@ -71,7 +73,7 @@ def _splits_at_words(definition: dict) -> bool:
             token["lstrip"]
             or token["rstrip"]
             or token["single_word"]
-            or set(token["content"].encode()) & set(BREAKS)
+            or set(token["content"].encode()) & set(b" \n" + MARKS)
             for token in definition["added_tokens"]
         )
     )
@@ -83,9 +85,10 @@ def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     # No character from U+00C0 to U+07FF, whose two bytes begin like this, is white space.
     visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
     letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
-    blank, newline, stop, comma = (data == code for code in BREAKS)
+    blank, newline = data == ord(" "), data == ord("\n")
+    mark = reduce(np.logical_or, (data == code for code in MARKS))
     cut = np.zeros(len(data) + 1, dtype=bool)
-    cut[1:-1] = visible[:-1] & (blank | newline)[1:] | letter[:-1] & (stop | comma)[1:]
+    cut[1:-1] = visible[:-1] & (blank | newline)[1:] | letter[:-1] & mark[1:]
     cut[2:-1] |= visible[:-2] & newline[1:-1] & visible[2:]
     cut[offsets] = True
     return np.flatnonzero(cut)
@@ -115,29 +118,27 @@ class _WordEncoder:
         tokens = self._line_by_line.get_vocab()
         self._token_bytes = np.zeros(max(tokens.values()) + 1, np.int64)
         self._token_bytes[list(tokens.values())] = list(map(len, tokens))
-        self._cache: dict[bytes, bytes] = {}
-        self._cached_bytes = 0
+        self._words = self._ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if self._cached_bytes > MAX_CACHED_BYTES:
-            self._cache, self._cached_bytes = {}, 0
+        if self._words.nbytes > MAX_CACHED_BYTES:
+            # Frequent words tend to turn up first, so the older half is the one worth keeping.
+            half = len(self._words) // 2
+            self._words, self._ids = self._words[:half], self._ids[:half]
         data, offsets = text_bytes(texts)
-        cuts = _word_cuts(data, offsets)
-        words = binary_slices(data, cuts).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        known = np.fromiter(map(self._cache.get, distinct), object, len(distinct))
-
-        unseen = np.flatnonzero(~known.astype(bool))
-        new = words.dictionary.take(unseen).cast(pa.string())
-        plain = np.asarray(pc.match_substring_regex(new, PLAIN_WORD))
-        for which, encode in ((plain, self._encode_plain), (~plain, self._whole.encode)):
-            known[unseen[which]] = np.asarray(binary_slices(*encode(new.filter(which))))
-        self._cache.update(zip(distinct[unseen], known[unseen]))
-        self._cached_bytes += new.nbytes
-
-        ids, word_offsets = text_bytes(pa.array(known, pa.binary()).take(words.indices))
+        cuts, n_known = _word_cuts(data, offsets), len(self._words)
+        words = pa.concat_arrays([self._words, binary_slices(data, cuts)]).dictionary_encode()
+        new_ids = self._encode_words(words.dictionary[n_known:].cast(pa.string()))
+        self._words, self._ids = words.dictionary, pa.concat_arrays([self._ids, new_ids])
+        ids, word_offsets = text_bytes(self._ids.take(words.indices[n_known:]))
         return ids.view(ID), word_offsets[np.searchsorted(cuts, offsets)] // ID.itemsize
 
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        plain = np.asarray(pc.match_substring_regex(words, PLAIN_WORD))
+        parts = [self._whole.encode(words.filter(~plain)), self._encode_plain(words.filter(plain))]
+        in_given_order = np.argsort(np.argsort(plain, kind="stable"))
+        return pa.concat_arrays([binary_slices(*part) for part in parts]).take(in_given_order)
+
     def _encode_plain(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Encode words that the costly pre-tokenizer would leave whole anyway."""
         lines = map("\n".join, np.array_split(np.asarray(words), len(words) // 128 + 1))

@@ -123,7 +123,8 @@ def _train_phase(texts: DataFrame, model: LanguageModel) -> LanguageModel:
     """Train a copy per task, and average the copies slice by slice, weighted by their words."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, n_words = model.weights.copy(), 0
+        # A plain copy would keep the unpickled dtype, with which numpy scatters many times slower.
+        weights, n_words = model.weights.astype(np.float32), 0
         network = WindowNetwork(weights, model.counts)
         for chunk in text_chunks(batches):
             _, stream, places = model.read(chunk["text"])

@@ -11,7 +11,8 @@ It mixes
 
 All of it is integer arithmetic, so every machine decodes alike. A block is laid out as
 
-    magic, number of ids, vocabulary size, CRC-32 of the ids    4 x 4 bytes
+    magic, number of ids, bytes of alphabet, CRC-32 of the ids  4 x 4 bytes
+    the alphabet: which ids occur; their ranks are coded        1 bit an id
     number of code words in each lane                           2 bytes a lane
     the code words, lane after lane                             4 bytes each
     CRC-32 of all bytes before                                  4 bytes
@@ -76,7 +77,7 @@ class _Mixture:
     def encode(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Move on by ``symbol``, and return the start and width of its share of the total."""
         found = _last_at_or_below(self._pairs, self._previous << ID_BITS | symbol)
-        return self._advance(_fields(self._entries, found), symbol)
+        return self._advance(_fields(self._entries, found, 6), symbol)
 
     def decode(self, point: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Move on by the symbol whose share holds ``point``, and return it, its start and width."""
@@ -84,7 +85,7 @@ class _Mixture:
         within_spike = np.minimum(np.maximum(point - self._guess_start * rest, 0), spike)
         point = (point - within_spike) // rest
         found = _last_at_or_below(self._starts, self._previous << BLEND_BITS | point)
-        nearest, bonus_through, *_ = entry = _fields(self._entries, found)
+        nearest, bonus_through, *_ = entry = _fields(self._entries, found, 6)
         unseen = self._base_symbol.take((point - bonus_through) // self._weight, mode="clip")
         symbol = np.maximum(nearest, unseen)
         return symbol, *self._advance(entry, symbol)
@@ -92,7 +93,7 @@ class _Mixture:
     def _advance(self, entry: np.ndarray, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         nearest, bonus_through, bonus, trust, guess, self._guess_start = entry
         self._previous = symbol.astype(np.int64)
-        base_start, base, weight = _fields(self._symbols, self._previous)
+        base_start, base, weight = _fields(self._symbols, self._previous, 3)
         seen = nearest == symbol
         bonus *= seen
         rest, spike = GUESS_SHARES - self._trust, self._trust << BLEND_BITS
@@ -140,18 +141,29 @@ def _guess_order2(
 
 
 def _records(*fields: np.ndarray) -> np.ndarray:
-    return np.stack(fields, axis=1, dtype=np.int32)
+    """The fields side by side, padded to a size of record that numpy copies without a call."""
+    records = np.zeros((len(fields[0]), 1 << (len(fields) - 1).bit_length()), np.int32)
+    records[:, : len(fields)] = np.transpose(fields)
+    return records
 
 
-def _fields(records: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(records.take(rows, axis=0).T)
+def _fields(records: np.ndarray, rows: np.ndarray, n_fields: int) -> np.ndarray:
+    return np.ascontiguousarray(records.take(rows, axis=0).T[:n_fields])
+
+
+def _transposed(matrix: np.ndarray) -> np.ndarray:
+    """Transpose in strips that stay in the cache."""
+    result = np.empty(matrix.shape[::-1], matrix.dtype)
+    for first in range(0, len(matrix), 64):
+        result[:, first : first + 64] = matrix[first : first + 64].T
+    return result
 
 
 def _last_at_or_below(table: np.ndarray, values: np.ndarray) -> np.ndarray:
     # Searching in ascending order saves more in cache misses than the sort costs.
     order = np.argsort(values)
     found = np.empty_like(order)
-    found[order] = np.searchsorted(table, values.take(order), side="right") - 1
+    found[order] = np.searchsorted(table[1:], values.take(order), side="right")
     return found
 
 
@@ -164,37 +176,40 @@ def _empty_grid(n_ids: int) -> np.ndarray:
 def encode_block(ids: np.ndarray) -> bytes:
     """Compress ids below 2 ** ID_BITS. The block depends on no other."""
     ids = np.ascontiguousarray(ids, "<u4")
-    n_symbols = int(ids.max(initial=0)) + 1
-    if n_symbols > 1 << ID_BITS:
+    if ids.max(initial=0) > ID_MASK:
         raise ValueError(f"Token ids must be below {1 << ID_BITS}")
+    occurs = np.bincount(ids, minlength=1) > 0
+    occurs[0] = True  # the last lanes are filled up with it
+    ranks, alphabet = np.cumsum(occurs, dtype=np.int32) - 1, np.packbits(occurs).tobytes()
+    n_symbols = int(ranks[-1]) + 1
     grid = _empty_grid(len(ids))
     steps, lanes = grid[2:].shape
-    grid[2:] = np.pad(ids, (0, steps * lanes - len(ids))).reshape(lanes, steps).T
+    grid[2:] = _transposed(np.pad(ranks.take(ids), (0, -len(ids) % lanes)).reshape(lanes, steps))
 
     low, span = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
-    carry = np.zeros(lanes, np.uint64)
-    words = np.zeros((steps + 1, lanes), np.uint64)
-    written = np.ones((steps + 1, lanes), bool)
+    carry = np.zeros(lanes, bool)
+    writers, words = [], []
     for step in range(steps):
         if step in ADAPT_AT_STEPS:
             model = _Mixture(grid[: step + 2], n_symbols)
         start, width = model.encode(grid[step + 2])
         unit = span >> TOTAL_BITS
         raised, span = low + unit * start, unit * width
-        carry += raised < low
-        written[step] = narrow = span < 1 << 32
-        words[step] = carry << 32 | raised >> 32
-        shift = narrow * np.uint64(32)
-        low, span, carry = raised << shift, span << shift, carry * ~narrow
+        carry |= raised < low
+        low, narrow = raised, np.flatnonzero(span < 1 << 32)
+        writers.append(narrow)
+        words.append(carry[narrow] * np.uint64(1 << 32) | low[narrow] >> 32)
+        low[narrow], span[narrow], carry[narrow] = low[narrow] << 32, span[narrow] << 32, False
     # Rounded up to its first word, the low end still lies within the final range.
-    words[steps] = (carry << 32 | low >> 32) + (low << 32 > 0)
+    words.append((carry * np.uint64(1 << 32) | low >> 32) + (low << 32 > 0))
 
-    code = words.T[written.T]
+    lane = np.concatenate([*writers, np.arange(lanes)]).astype(np.min_scalar_type(lanes))
+    code = np.concatenate(words).take(np.argsort(lane, kind="stable"))
     while (carries := code >> 32).any():
         code &= 0xFFFFFFFF
         code[:-1] += carries[1:]
-    header = struct.pack(HEADER, MAGIC, len(ids), n_symbols, zlib.crc32(ids))
-    body = header + written.sum(axis=0).astype("<u2").tobytes() + code.astype("<u4").tobytes()
+    header = struct.pack(HEADER, MAGIC, len(ids), len(alphabet), zlib.crc32(ids)) + alphabet
+    body = header + np.bincount(lane).astype("<u2").tobytes() + code.astype("<u4").tobytes()
     return body + zlib.crc32(body).to_bytes(4, "little")
 
 
@@ -203,27 +218,30 @@ def decode_block(block: bytes) -> np.ndarray:
     body = block[:-4]
     if not body.startswith(MAGIC) or zlib.crc32(body).to_bytes(4, "little") != block[-4:]:
         raise CorruptBlock("The block's bytes do not match their checksum")
-    _, n_ids, n_symbols, checksum = struct.unpack_from(HEADER, body)
+    _, n_ids, alphabet_bytes, checksum = struct.unpack_from(HEADER, body)
+    occurs = np.unpackbits(np.frombuffer(body, np.uint8, alphabet_bytes, HEADER_BYTES))
+    alphabet, body = np.flatnonzero(occurs).astype("<u4"), body[HEADER_BYTES + alphabet_bytes :]
+    n_symbols = len(alphabet)
     grid = _empty_grid(n_ids)
     steps, lanes = grid[2:].shape
-    lane_offsets = offsets_of(np.frombuffer(body, "<u2", lanes, HEADER_BYTES))
-    code = np.frombuffer(body, "<u4", offset=HEADER_BYTES + 2 * lanes).astype(np.uint64)
+    lane_offsets = offsets_of(np.frombuffer(body, "<u2", lanes))
+    code = np.frombuffer(body, "<u4", offset=2 * lanes)
     code = np.insert(code, lane_offsets[1:], 0)
 
     cursor = lane_offsets[:-1] + np.arange(lanes) + 1
-    value, span = code[cursor - 1] << 32 | code[cursor], np.full(lanes, 2**64 - 1, np.uint64)
+    value = code[cursor - 1].astype(np.uint64) << 32 | code[cursor]
+    span = np.full(lanes, 2**64 - 1, np.uint64)
     for step in range(steps):
         if step in ADAPT_AT_STEPS:
             model = _Mixture(grid[: step + 2], n_symbols)
         unit = span >> TOTAL_BITS
         grid[step + 2], start, width = model.decode((value // unit).astype(np.int32))
         value, span = value - unit * start, unit * width
-        narrow = span < 1 << 32
-        cursor += narrow
-        shift = narrow * np.uint64(32)
-        value, span = value << shift | code.take(cursor) * narrow, span << shift
+        narrow = np.flatnonzero(span < 1 << 32)
+        cursor[narrow] = place = cursor[narrow] + 1
+        value[narrow], span[narrow] = value[narrow] << 32 | code[place], span[narrow] << 32
 
-    ids = np.ascontiguousarray(grid[2:].T, "<u4").ravel()[:n_ids]
+    ids = alphabet.take(_transposed(grid[2:]).ravel()[:n_ids])
     if zlib.crc32(ids) != checksum:
         raise CorruptBlock("The decoded ids do not match their checksum")
     return ids

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunledger.operators import cleaning, gaps
+from sunledger.operators import cleaning, gaps, recovery
 from sunledger.plans.stages import open_fleet
 from sunledger.settings import DEFAULTS, Settings
 
@@ -41,6 +41,16 @@ def outage_readings(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return gaps.outage_readings(open_fleet(spark, data_dir, settings).gap_events, settings)
 
 
+def recover_unreported_energy(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Daily energy per inverter, with what its lifetime counter shows for lost readings."""
+    fleet = open_fleet(spark, data_dir, settings)
+    return recovery.recover_unreported_energy(
+        fleet.generation, fleet.weather, fleet.period, settings, fleet.extent.may_flood
+    )
+
+
 def nearest_weather(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The nearest irradiation measured before and after each time at which readings lack one."""
     fleet = open_fleet(spark, data_dir, settings)

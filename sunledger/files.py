@@ -34,6 +34,11 @@ class Location:
             return []
         return [status.getPath().getName() for status in self._store.listStatus(self._handle)]
 
+    def file_names(self) -> list[str]:
+        """Names of the files in this folder, hidden and empty ones included."""
+        entries = self._store.listStatus(self._handle)
+        return [status.getPath().getName() for status in entries if status.isFile()]
+
     def fingerprint(self) -> str:
         """Text that changes when files are added here, removed or rewritten."""
         summary = self._store.getContentSummary(self._handle)
@@ -61,6 +66,12 @@ class Location:
             stream.close()
         draft.move_to(self)
 
+    def copy_to(self, target: "Location") -> None:
+        """Stream this file to ``target``, which may be on another store, and leave it in place."""
+        files = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        conf = self._spark._jsc.hadoopConfiguration()
+        files.copy(self._store, self._handle, target._store, target._handle, False, conf)
+
     def move_to(self, target: "Location") -> None:
         """Rename this file or folder. Nothing may be at ``target`` yet."""
         if target.exists() or not self._store.rename(self._handle, target._handle):

@@ -11,11 +11,20 @@ from sunledger.plans.summaries import load_report, plant_summary
 from sunledger.schemas import TELEMETRY_TABLES, TelemetryTable
 from sunledger.scratch import temporary_checkpoints
 from sunledger.settings import DEFAULTS, Settings
-from sunledger.sources.deliveries import Delivery, read_delivery
+from sunledger.sources.deliveries import Delivery, read_delivery, reconcile
 from sunledger.sources.inputs import input_version
 from sunledger.sources.tables import Warehouse
 
 
+def reconcile_files(folder: str, manifest: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Check the manifest against the folder, and replace the stored ``delivery_findings``.
+
+    No file is moved, so an unlisted one stays pending until a load finds it in the manifest.
+    """
+    with temporary_checkpoints():
+        return warehouse.table("delivery_findings").replace(reconcile(folder, manifest))
+
+
 def load_files(folder: str, manifest: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the stored raw tables with the accepted files' rows, and report on every file.
 
@@ -40,11 +49,8 @@ def analyse_files(
 ) -> DataFrame:
     """Load the files, run all stages on them and give one result line per plant."""
     spark, root = warehouse.spark, warehouse.root
-    run_together(
-        spark,
-        lambda: load_files(folder, manifest, warehouse),
-        lambda: warehouse.table("dc_scale_factors").replace(scale_factors),
-    )
+    load_files(folder, manifest, warehouse)
+    warehouse.table("dc_scale_factors").replace(scale_factors)
     fleet = Fleet.from_folder(spark, root, settings)
     run_stages(fleet, warehouse, input_version(spark, root, RAW_TABLES))
     return plant_summary(warehouse)

@@ -32,6 +32,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/sunledger-{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """A ``scratch_folder`` that is removed together with the checkpoints made around it."""
+    path = scratch_folder(spark, purpose)
+    _made_in_this_block.get().append(Location(spark, path))
+    return path
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and continue from a Parquet copy on shared storage.
 
@@ -40,9 +47,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     when the enclosing ``temporary_checkpoints`` block ends, or else when the program does.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, "checkpoint")
+    path = temporary_folder(spark, "checkpoint")
     rows.write.parquet(path)
-    _made_in_this_block.get().append(Location(spark, path))
     return spark.read.schema(rows.schema).parquet(path)
 
 

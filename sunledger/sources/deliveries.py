@@ -17,8 +17,9 @@ from sunledger.sources.csv_lines import (
     table_columns,
 )
 from sunledger.sources.landing import (
+    folder_contents,
     number_lines,
-    read_landed,
+    read_listed,
     require_empty,
     with_headers,
     with_landing_names,
@@ -28,7 +29,13 @@ LOADED = "loaded"
 FAULTY = "faulty"
 OVERLAP = "overlap"
 
+PRESENT = "present"
+ABSENT = "absent"
+UNLISTED = "unlisted"
+
 FILE = ["file_id"]
+# A file that lands under its id can be told from the others even before it is listed.
+ID_IN_NAME = r"^(-?\d+)\.csv$"
 
 
 def line_faults(rows: DataFrame) -> DataFrame:
@@ -136,7 +143,7 @@ def screen_files(
 
 def parse_folder(folder: str, manifest: DataFrame) -> DataFrame:
     """The parsed and numbered data lines of the listed files in a folder, checkpointed."""
-    lines = number_lines(read_landed(manifest.sparkSession, folder), manifest)
+    lines = number_lines(read_listed(folder, manifest), manifest)
     unread = with_landing_names(manifest).join(lines.where("line_no = 1"), FILE, "left_anti")
     require_empty(folder, unread)
     return checkpoint(parse_lines(lines, manifest))
@@ -144,6 +151,32 @@ def parse_folder(folder: str, manifest: DataFrame) -> DataFrame:
 
 def read_delivery(folder: str, manifest: DataFrame) -> Delivery:
     """Read and screen the CSV files in a folder. A listed file that can't be read is an error."""
-    files, rows = parse_files(read_landed(manifest.sparkSession, folder), manifest)
+    files, rows = parse_files(read_listed(folder, manifest), manifest)
     require_empty(folder, files.where(F.col("header").isNull()))
     return screen_files(files, rows)
+
+
+def reconcile(folder: str, manifest: DataFrame, id_in_name: str = ID_IN_NAME) -> DataFrame:
+    """Every file that is listed or has landed, as present, absent or unlisted, whatever its name.
+
+    ``data_lines`` is null for an absent file, and ``may_load`` says on every row that there is
+    none. An unlisted file has a ``file_id`` only if the pattern ``id_in_name`` captures one.
+    """
+    listed = with_landing_names(manifest).withColumn("is_listed", F.lit(True))
+    landed = folder_contents(manifest.sparkSession, folder)
+    own_id = F.regexp_extract("landed_as", id_in_name, 1).try_cast("long")
+    state = (
+        F.when(F.col("data_lines").isNull(), ABSENT)
+        .when(F.col("is_listed"), PRESENT)
+        .otherwise(UNLISTED)
+    )
+    files = checkpoint(
+        listed.join(landed, "landed_as", "full").select(
+            F.coalesce("file_id", own_id).alias("file_id"),
+            "file_name",
+            "landed_as",
+            state.alias("state"),
+            "data_lines",
+        )
+    )
+    return files.withColumn("may_load", F.lit(files.where(F.col("state") == ABSENT).isEmpty()))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sunledger.files import Location
-from sunledger.scratch import checkpoint
+from sunledger.scratch import checkpoint, temporary_folder
 from sunledger.sources.inputs import ANY_FILE_AGE
 
 LISTING_TASKS_KEY = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -21,7 +21,7 @@ HIDDEN_NAME = r"^[._]|\._COPYING_$"
 
 
 class UnreadableFileError(FileNotFoundError):
-    """A file that the manifest lists is not in the folder, or has a name that Spark won't read."""
+    """A file that the manifest lists is not in the folder, or has a name that streams skip."""
 
 
 def with_landing_names(manifest: DataFrame) -> DataFrame:
@@ -51,6 +51,45 @@ def read_named(spark: SparkSession, paths: list[str]) -> DataFrame:
     return read_landed(spark, [PATTERN_CHARACTER.sub(r"\\\g<0>", path) for path in paths])
 
 
+def _read_with_hidden(spark: SparkSession, folder: str, hidden: list[str]) -> DataFrame:
+    """``read_landed`` for a folder and those of the ``hidden`` files that it holds.
+
+    No Spark reader opens these, so each is first copied to scratch space under a padded name.
+    """
+    text = read_landed(spark, folder)
+    found = [name for name in hidden if Location(spark, f"{folder}/{name}").is_file()]
+    if not found:
+        return text
+    copies, name = temporary_folder(spark, "hidden"), F.col("landed_as")
+    for each in found:
+        Location(spark, f"{folder}/{each}").copy_to(Location(spark, f"{copies}/-{each}-"))
+    unpadded = F.substring(name, F.lit(2), F.length(name) - 2)
+    uncovered = read_landed(spark, copies).withColumn("landed_as", unpadded)
+    return text.where(~name.rlike(HIDDEN_NAME)).union(uncovered)
+
+
+def read_listed(folder: str, manifest: DataFrame) -> DataFrame:
+    """``read_landed`` for a folder, including the listed files whose names Spark passes over."""
+    names = with_landing_names(manifest).select("landed_as")
+    hidden = {name for (name,) in names.where(F.col("landed_as").rlike(HIDDEN_NAME)).collect()}
+    return _read_with_hidden(manifest.sparkSession, folder, sorted(hidden))
+
+
+def folder_contents(spark: SparkSession, folder: str) -> DataFrame:
+    """``landed_as`` of every file in a folder, and its ``data_lines``: not empty, nor the first."""
+    names = Location(spark, folder).file_names()
+    text = _read_with_hidden(spark, folder, [n for n in names if re.search(HIDDEN_NAME, n)])
+    filled = F.col("line_text") != ""
+    header = F.min_by(filled, F.when(F.col("block") == 0, F.col("serial"))).cast("long")
+    counts = (
+        text.withColumn("serial", F.monotonically_increasing_id())
+        .groupBy("landed_as")
+        .agg((F.count_if(filled) - header).alias("data_lines"))
+    )
+    files = spark.createDataFrame([(name,) for name in names], "landed_as string")
+    return files.join(counts, "landed_as", "left").fillna(0)
+
+
 def with_headers(manifest: DataFrame, text: DataFrame) -> DataFrame:
     """Add ``landed_as`` and each file's first line as ``header``, null if ``text`` has none."""
     first_blocks = text.where("block = 0").withColumn("serial", F.monotonically_increasing_id())
@@ -60,14 +99,14 @@ def with_headers(manifest: DataFrame, text: DataFrame) -> DataFrame:
 
 def refuse_hidden(name: str) -> None:
     if re.search(HIDDEN_NAME, name):
-        raise UnreadableFileError(f"Spark does not read a file called {name}; rename it")
+        raise UnreadableFileError(f"A stream never sees a file called {name}; rename it")
 
 
 def require_empty(folder: str, files: DataFrame) -> None:
     """Fail unless all these listed files, of which no line was read, are there and truly empty."""
-    for (name,) in files.select("landed_as").toLocalIterator():
-        if not Location(files.sparkSession, f"{folder}/{name}").is_empty_file():
-            refuse_hidden(name)
+    for listed, landed in files.select("file_name", "landed_as").toLocalIterator():
+        if not Location(files.sparkSession, f"{folder}/{landed}").is_empty_file():
+            name = listed if listed == landed else f"{listed} ({landed})"
             raise UnreadableFileError(f"{name} is listed in the manifest, but is not in {folder}")
 
 

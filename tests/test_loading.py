@@ -3,7 +3,7 @@
 import pytest
 
 from sunledger import Warehouse
-from sunledger.plans.loading import analyse_files, load_files
+from sunledger.plans.loading import analyse_files, load_files, reconcile_files
 from sunledger.queries.catalog import QUERIES
 from sunledger.queries.definitions import definition
 from sunledger.queries.intake import source_line_faults
@@ -130,13 +130,31 @@ def test_tables_written_as_csv_give_the_same_analysis(spark, sample_dir, warehou
         assert_same_rows(result, run_sql(definition(name), sample_dir))
 
 
-@pytest.mark.parametrize(
-    ("name", "lands", "complaint"),
-    [("_a.csv", True, "rename it"), (".a.csv", True, "rename it"), ("a.csv", False, "is not in")],
-)
-def test_a_hidden_or_absent_file_fails_the_load(spark, warehouse, tmp_path, name, lands, complaint):
-    files = [FILES[0], (name, *FILES[4][1:])]
-    delivery = land(tmp_path / "in", files if lands else files[:1]), manifest_of(spark, files)
-    with pytest.raises(UnreadableFileError, match=complaint):
-        load_files(*delivery, warehouse)
-    assert not warehouse.table("load_report").exists()
+def test_files_with_hidden_names_are_found_and_loaded_like_any_other(spark, warehouse, tmp_path):
+    names = ["_a.csv", ".a.csv", "_a=b.csv", "a.csv._COPYING_", "_ü [1].csv", "a.csv", "_empty"]
+    files = [(name, *file[1:]) for name, file in zip(names, FILES)]
+    delivery = land(tmp_path / "in", files), manifest_of(spark, files)
+    expected = load_by_hand(*archive(files)).report
+    findings = reconcile_files(*delivery, warehouse).drop("landed_as")
+    assert tuples(findings) == [(*row[:2], "present", row[3], True) for row in expected]
+    assert tuples(load_files(*delivery, warehouse)) == expected
+
+
+def test_an_absent_file_fails_the_load_and_changes_no_table(spark, sample_dir, warehouse, tmp_path):
+    delivery = land(tmp_path / "in", FILES[1:2]), manifest_of(spark, FILES[:2])
+    with pytest.raises(UnreadableFileError, match="first.csv is listed"):
+        analyse_files(*delivery, read_input(spark, sample_dir, "dc_scale_factors"), warehouse)
+    assert warehouse.contents() == []
+    findings = reconcile_files(*delivery, warehouse).drop("file_name", "landed_as")
+    assert tuples(findings) == [(0, "absent", None, False), (1, "present", 2, False)]
+
+
+def test_an_unlisted_file_stays_pending_until_it_is_listed(spark, warehouse, tmp_path):
+    files = [FILES[0], FILES[4]]
+    folder = land(tmp_path / "in", files)
+    for listed, state, n_rows in [(files[:1], "unlisted", 2), (files, "present", 4)]:
+        reconcile_files(folder, manifest_of(spark, listed), warehouse)
+        stored = tuples(warehouse.read("delivery_findings"), "landed_as", "state", "may_load")
+        assert stored == [(files[0][0], "present", True), (files[1][0], state, True)]
+        load_files(folder, manifest_of(spark, listed), warehouse)
+        assert warehouse.read("generation").count() == n_rows

@@ -4,10 +4,12 @@ import argparse
 import inspect
 import logging
 from argparse import Namespace
+from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from sunledger.functions.clock import Period
 from sunledger.plans import loading, stages, summaries
 from sunledger.plans.fleet import RAW_TABLES, Fleet
 from sunledger.queries.catalog import JOBS, QUERIES, Query
@@ -22,9 +24,25 @@ from sunledger.streaming.ingest import follow_deliveries
 STAGES = {stage.name: stage for stage in stages.STAGES}
 
 
+def _period(text: str) -> Period:
+    first, last = map(date.fromisoformat, text.split(".."))
+    if first > last:
+        raise argparse.ArgumentTypeError("the first day must not be after the last")
+    return Period(first, last)
+
+
+def _scenario(text: str) -> tuple[str, dict]:
+    """A scenario that is named after its one change, given as NAME=VALUE."""
+    name, value = text.split("=")
+    field = "grid" if name in vars(DEFAULTS.grid) else name
+    return text, {field: getattr(DEFAULTS.with_text(name, value), field)}
+
+
 def _options(entry: Query, args: Namespace) -> dict:
     options = {"settings": args.settings} if args.set else {}
     options |= {"every": args.every} if args.every else {}
+    options |= {"periods": args.period} if args.period else {}
+    options |= {"scenarios": {"base": {}} | dict(args.scenario)} if args.scenario else {}
     if not options.keys() <= inspect.signature(entry).parameters.keys():
         raise SystemExit(f"sunledger: {args.name} doesn't take these options")
     return options
@@ -55,6 +73,11 @@ def _check_files(spark: SparkSession, args: Namespace) -> DataFrame:
     return deliveries.line_faults(deliveries.parse_folder(args.landing, manifest))
 
 
+def _reconcile_files(spark: SparkSession, args: Namespace) -> DataFrame:
+    manifest = inputs.read_list(spark, args.manifest, "source_files")
+    return loading.reconcile_files(args.landing, manifest, Warehouse.open(spark, args.output))
+
+
 def _load_files(spark: SparkSession, args: Namespace) -> DataFrame:
     warehouse = Warehouse.open(spark, args.output)
     manifest = inputs.read_list(spark, args.manifest, "source_files")
@@ -97,6 +120,8 @@ OPTIONS = {
     "scale-factors": "list of DC corrections, as CSV or Parquet; with it all stages are run too",
     "every": 'keep running and look for new files this often, such as "1 minute"',
     "set": "change a setting, such as good_sun=0.25 or first_day=2025-03-24; may be repeated",
+    "period": "for run_by_period: days such as 2025-03-01..2025-03-31; may be repeated",
+    "scenario": "for assumption_sensitivity: a change such as gamma=-0.0035; may be repeated",
 }
 
 
@@ -107,7 +132,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(name, run, purpose, required=(), optional=(), tunable=False):
         sub = commands.add_parser(name, help=purpose, description=purpose)
-        sub.set_defaults(run=run, set=[], every=None)
+        sub.set_defaults(run=run, set=[], every=None, period=None, scenario=None)
         for option in (*required, *optional):
             sub.add_argument(f"--{option}", required=option in required, help=OPTIONS[option])
         if tunable:
@@ -117,14 +142,17 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command("query", _query, "compute one result", ["data"], ["output"], tunable=True)
     query.add_argument("name", choices=QUERIES, metavar="NAME")
+    query.add_argument("--scenario", action="append", type=_scenario, help=OPTIONS["scenario"])
     job = command("job", _job, "run a job", ["data", "output"], ["every"], tunable=True)
     job.add_argument("name", choices=JOBS, metavar="NAME")
+    job.add_argument("--period", action="append", type=_period, help=OPTIONS["period"])
     stage = command("stage", _stage, "run one stage alone", ["data", "output"], tunable=True)
     stage.add_argument("name", choices=STAGES)
 
     files = ["landing", "manifest"]
     command("check-files", _check_files, "list the CSV lines that would fail a load", files)
     load = [*files, "output"]
+    command("reconcile-files", _reconcile_files, "find absent and unlisted CSV files", load)
     command("load-files", _load_files, "load CSV files", load, ["scale-factors"], tunable=True)
     command("follow-files", _follow_files, "load only new CSV files", load, ["every"])
 

@@ -15,7 +15,6 @@ from sunledger.functions.series import with_run_number
 from sunledger.operators.availability import INTERVAL_COLUMNS, is_sunny
 from sunledger.operators.capacity import temperature_factor
 from sunledger.schemas import INVERTER, PLANT, PLANT_DAY
-from sunledger.scratch import checkpoint
 from sunledger.settings import DEFAULTS, Settings
 
 DOWNTIME = "downtime"
@@ -131,13 +130,9 @@ def flag_sustained_days(daily: DataFrame, settings: Settings = DEFAULTS) -> Data
     )
 
 
-def expected_daily(power: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Losses by cause per inverter and day, with sustained underperformance flagged."""
-    return (
-        checkpoint(daily_losses(power, settings))
-        .transform(flag_complete_days, settings)
-        .transform(flag_sustained_days, settings)
-    )
+def expected_daily(daily: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """``daily_losses``, which is read twice, with complete and sustained low days flagged."""
+    return flag_sustained_days(flag_complete_days(daily, settings), settings)
 
 
 def expected_inverter(daily: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -65,6 +65,10 @@ class Fleet:
         for table in (name, *PARTS_OF.get(name, [])):
             setattr(self, table, stored)
 
+    def together(self, *names: str) -> list[DataFrame]:
+        """Several of the tables below, with the checkpoints behind them computed side by side."""
+        return run_together(self.spark, *[partial(getattr, self, name) for name in names])
+
     @property
     def spark(self) -> SparkSession:
         return self.generation.sparkSession
@@ -128,7 +132,7 @@ class Fleet:
     @computed_once
     def sunny_intervals(self) -> DataFrame:
         """Sunny readings, and zero readings for the sunny slots of possible outages."""
-        reported, silent = self._together("sunny_readings", "sunny_outages")
+        reported, silent = self.together("sunny_readings", "sunny_outages")
         return availability.sunny_intervals(reported, silent, self.settings)
 
     @computed_once
@@ -163,19 +167,19 @@ class Fleet:
     @computed_once
     def kpi_daily(self) -> DataFrame:
         """KPIs per inverter and day."""
-        parts = self._together("inverter_days", "daily_availability", "plant_capacity")
+        parts = self.together("inverter_days", "daily_availability", "plant_capacity")
         return kpis.kpi_daily(*parts, self.settings)
 
     @computed_once
     def inverter_yields(self) -> DataFrame:
         """The part of ``kpi_inverter`` that needs no gaps, which is all that the models rest on."""
-        days, capacities = self._together("inverter_days", "inverter_capacity")
+        days, capacities = self.together("inverter_days", "inverter_capacity")
         return kpis.inverter_yields(days, capacities)
 
     @computed_once
     def inverter_kpis(self) -> DataFrame:
         """``kpi_inverter`` without the ranks."""
-        yields, uptime = self._together("inverter_yields", "daily_availability")
+        yields, uptime = self.together("inverter_yields", "daily_availability")
         return kpis.inverter_kpis(yields, self.inverter_days, uptime, self.settings)
 
     @computed_once
@@ -200,7 +204,7 @@ class Fleet:
     @computed_once
     def plant_models(self) -> DataFrame:
         """``plant_constants`` and the peak output at which each plant clips."""
-        yields, peaks = self._together("inverter_yields", "plant_peaks")
+        yields, peaks = self.together("inverter_yields", "plant_peaks")
         constants = kpis.kpi_plant(yields, losses.MODEL_CONSTANTS)
         return checkpoint(losses.plant_models(constants, peaks))
 
@@ -213,19 +217,23 @@ class Fleet:
     @computed_once
     def modelled_intervals(self) -> DataFrame:
         """``expected_power`` without the category, which saves the pass that finds the peaks."""
-        intervals, constants = self._together("sunny_intervals", "plant_constants")
+        intervals, constants = self.together("sunny_intervals", "plant_constants")
         return losses.with_expected_kw(intervals, constants, self.settings)
 
     @computed_once
     def expected_power(self) -> DataFrame:
         """Expected power, shortfall and category of every sunny interval."""
-        intervals, plants = self._together("sunny_intervals", "plant_models")
+        intervals, plants = self.together("sunny_intervals", "plant_models")
         return losses.expected_power(intervals, plants, self.settings)
 
+    @computed_once
+    def daily_losses(self) -> DataFrame:
+        return checkpoint(losses.daily_losses(self.expected_power, self.settings))
+
     @computed_once
     def expected_daily(self) -> DataFrame:
         """Losses by cause per inverter and day."""
-        return losses.expected_daily(self.expected_power, self.settings)
+        return losses.expected_daily(self.daily_losses, self.settings)
 
     @computed_once
     def expected_inverter(self) -> DataFrame:
@@ -240,7 +248,7 @@ class Fleet:
     @computed_once
     def healthy_readings(self) -> DataFrame:
         """The producing readings of each plant's better half of inverters."""
-        return models.healthy_readings(*self._together("modelled_readings", "pr_ranks"))
+        return models.healthy_readings(*self.together("modelled_readings", "pr_ranks"))
 
     @computed_once
     def model_validation(self) -> DataFrame:
@@ -252,7 +260,3 @@ class Fleet:
         if "generation_clean" in self._stored:
             return totals
         return cleaning.rescale_dc(totals, self.scale_factors, column).select(*totals.columns)
-
-    def _together(self, *names: str) -> list[DataFrame]:
-        """Several of the tables above, with the checkpoints behind them computed side by side."""
-        return run_together(self.spark, *[partial(getattr, self, name) for name in names])

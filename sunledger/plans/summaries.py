@@ -2,32 +2,36 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.concurrency import run_together
 from sunledger.operators import cleaning, kpis, reports
 from sunledger.schemas import PLANT, TELEMETRY_TABLES
 from sunledger.scratch import checkpoint
-from sunledger.sources.tables import Warehouse
+from sunledger.sources.tables import Table, Warehouse
 
 
-def table_sizes(warehouse: Warehouse, names: list[str], label: str = "table_name") -> DataFrame:
-    """Rows and distinct plants of each named table, empty ones included."""
+def sizes(spark: SparkSession, tables: dict[str, Table], label: str) -> DataFrame:
+    """Rows and distinct plants of each table, empty ones included, with its name as ``label``."""
 
     def plants_of(name: str) -> DataFrame:
-        return warehouse.read(name).select(F.lit(name).alias(label), *PLANT)
+        return tables[name].read().select(F.lit(name).alias(label), *PLANT)
 
-    parts = run_together(warehouse.spark, *[partial(plants_of, name) for name in names])
+    parts = run_together(spark, *[partial(plants_of, name) for name in tables])
     counts = (
         reduce(DataFrame.union, parts)
         .groupBy(label)
         .agg(F.count("*").alias("n_rows"), F.count_distinct(*PLANT).alias("n_plants"))
     )
-    listed = warehouse.spark.range(1).select(F.explode(F.lit(names)).alias(label))
+    listed = spark.range(1).select(F.explode(F.lit(list(tables))).alias(label))
     return listed.join(counts, label, "left").fillna(0)
 
 
+def table_sizes(warehouse: Warehouse, names: list[str], label: str = "table_name") -> DataFrame:
+    return sizes(warehouse.spark, {name: warehouse.table(name) for name in names}, label)
+
+
 def _gap_totals(warehouse: Warehouse) -> DataFrame:
     totals = [F.count("*").alias("gap_events"), F.sum("n_intervals").alias("missing_intervals")]
     return warehouse.read("data_gaps").groupBy(*PLANT).agg(*totals)
@@ -62,19 +66,28 @@ def loss_summary(warehouse: Warehouse) -> DataFrame:
     return reports.plant_losses(warehouse.read("expected_inverter"))
 
 
+def with_plant_results(
+    plants: DataFrame, kpi_plant: DataFrame, expected_inverter: DataFrame, summed: list[str]
+) -> DataFrame:
+    """Add the headline KPIs, and the ``summed`` loss columns; null where a plant has none."""
+    figures = kpi_plant.select(*PLANT, "capacity_mwp", "pr", "availability")
+    totals = expected_inverter.groupBy(*PLANT).agg(*[F.sum(name).alias(name) for name in summed])
+    return plants.join(figures, PLANT, "left").join(totals, PLANT, "left")
+
+
+def plant_figures(warehouse: Warehouse, summed: list[str]) -> DataFrame:
+    """Each plant's numbers of readings and gaps, followed by those of ``with_plant_results``."""
+    counts = F.count("*").alias("n_readings"), F.count_if("is_clean").alias("clean_readings")
+    readings = warehouse.read("generation_clean").groupBy(*PLANT).agg(*counts)
+    plants = readings.join(_gap_totals(warehouse), PLANT, "left").fillna(0)
+    results = warehouse.read("kpi_plant"), warehouse.read("expected_inverter")
+    return with_plant_results(plants, *results, summed)
+
+
 def plant_summary(warehouse: Warehouse) -> DataFrame:
     """One line per plant across all three stages; null where a plant has no KPIs or losses."""
-    readings = cleaning.flag_summary(warehouse.read("generation_clean")).select(
-        *PLANT, F.col("n_rows").alias("n_readings"), F.col("clean_rows").alias("clean_readings")
-    )
-    figures = warehouse.read("kpi_plant").select(*PLANT, "capacity_mwp", "pr", "availability")
-    energies = [F.sum(mwh).alias(mwh) for mwh in ("expected_mwh", "actual_mwh", "total_loss_mwh")]
-    return (
-        readings.join(_gap_totals(warehouse).drop("missing_intervals"), PLANT, "left")
-        .fillna(0, "gap_events")
-        .join(figures, PLANT, "left")
-        .join(warehouse.read("expected_inverter").groupBy(*PLANT).agg(*energies), PLANT, "left")
-    )
+    energies = ["expected_mwh", "actual_mwh", "total_loss_mwh"]
+    return plant_figures(warehouse, energies).drop("missing_intervals")
 
 
 def _loaded_rows(warehouse: Warehouse) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.operators import charts, diagnosis, losses, patterns, reports, valuation
+from sunledger.plans.scenarios import SCENARIOS, Scenarios, compare_scenarios
 from sunledger.plans.stages import open_fleet
 from sunledger.scratch import checkpoint
 from sunledger.settings import DEFAULTS, Settings
@@ -31,6 +32,16 @@ def plant_losses(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     return reports.plant_losses(open_fleet(spark, data_dir, settings).expected_inverter)
 
 
+def assumption_sensitivity(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    scenarios: Scenarios = SCENARIOS,
+) -> DataFrame:
+    """Each plant's KPIs and losses under other thresholds and temperature coefficients."""
+    return compare_scenarios(open_fleet(spark, data_dir, settings), scenarios)
+
+
 def category_share(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The share of each plant's sunny intervals spent running, clipping or down."""
     return reports.category_share(open_fleet(spark, data_dir, settings).expected_power)

@@ -20,12 +20,13 @@ from sunledger.functions.ranking import first_per_group
 from sunledger.scratch import scratch_folder
 
 PARQUET = {"format": "parquet"}
-# Headed CSV with standard quoting, labels exactly as they are and nulls as empty fields.
+# Headed CSV with standard quoting, labels and times exactly as they are and nulls as empty fields.
 CSV = {
     "format": "csv",
     "header": True,
     "escape": '"',
     "multiLine": True,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

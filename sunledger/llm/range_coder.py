@@ -39,21 +39,52 @@ ID_MASK = (1 << ID_BITS) - 1
 ORDER0_BITS, BLEND_BITS, TOTAL_BITS = 19, 26, 31
 BLEND_SHARES = 1 << (BLEND_BITS - ORDER0_BITS)
 GUESS_SHARES = 1 << (TOTAL_BITS - BLEND_BITS)
+CELLS_PER_ENTRY = 4
 
 
 class CorruptBlock(ValueError):
     """The bytes are not a block as it was written."""
 
 
+class _Directory:
+    """Finds the last entry of a context that starts at or below a position of so many ``bits``.
+
+    Each context's range is cut into a few cells per entry, and a cell knows how many entries come
+    before it. That leaves a search only for the rare positions in a crowded cell.
+    """
+
+    def __init__(self, context: np.ndarray, start: np.ndarray, bits: int):
+        self._bits = bits
+        self._n_cells = CELLS_PER_ENTRY * np.bincount(context)
+        self._first_cell = offsets_of(self._n_cells)
+        self._keys = np.append(context << bits | start, np.iinfo(np.int64).max)
+        reach = np.diff(self._cell(context, start), prepend=-1, append=self._first_cell[-1])
+        self._entries_before = np.repeat(np.arange(len(reach), dtype=np.int32), reach)
+
+    def find(self, context: np.ndarray, position: np.ndarray) -> np.ndarray:
+        position = position.astype(np.int64)
+        key = context << self._bits | position
+        passed = self._entries_before.take(self._cell(context, position)).astype(np.int64)
+        passed += self._keys.take(passed) <= key
+        crowded = np.flatnonzero(self._keys.take(passed) <= key)
+        passed[crowded] = self._keys.searchsorted(key[crowded], side="right")
+        return passed - 1
+
+    def _cell(self, context: np.ndarray, position: np.ndarray) -> np.ndarray:
+        within = position * self._n_cells.take(context) >> self._bits
+        return self._first_cell.take(context) + within
+
+
 class _Mixture:
     """Cumulative frequencies of each lane's next id, estimated from the steps in ``history``.
 
     There is an entry for each pair of neighbouring ids seen, in ascending order, and one for id 0
     after every id. An entry is both an order-1 event and an order-2 context. The tables are
-    records of 32-bit integers, so that a step touches little memory.
+    records of 32-bit integers, so that a step touches little memory. The encoder looks entries up
+    by their id's place in order 0, and the decoder by their place in the blend.
     """
 
-    def __init__(self, history: np.ndarray, n_symbols: int):
+    def __init__(self, history: np.ndarray, n_symbols: int, decodes: bool):
         counts = np.bincount(history[2:].ravel(), minlength=n_symbols)
         counts = counts if counts.any() else counts + 1
         base = 1 + counts * ((1 << ORDER0_BITS) - n_symbols) // counts.sum()
@@ -61,22 +92,23 @@ class _Mixture:
         self._base_symbol = np.repeat(np.arange(n_symbols, dtype=np.int32), base)
 
         pairs = history[1:-1].astype(np.int64) << ID_BITS | history[2:]
-        self._pairs, base_weight, bonus, bonus_through = _blend_order1(pairs, n_symbols)
-        previous, symbol = self._pairs >> ID_BITS, self._pairs & ID_MASK
+        entries, base_weight, bonus, bonus_through = _blend_order1(pairs, n_symbols)
+        previous, symbol = entries >> ID_BITS, entries & ID_MASK
         start = bonus_through - bonus + base_weight[previous] * base_start[symbol]
         width = bonus + base_weight[previous] * base[symbol]
-        self._starts = previous << BLEND_BITS | start
-        guess, trust = _guess_order2(pairs[:-1] << ID_BITS | history[3:], self._pairs, width)
+        guess, trust = _guess_order2(pairs[:-1] << ID_BITS | history[3:], entries, width)
 
+        places = (start, BLEND_BITS) if decodes else (base_start[symbol], ORDER0_BITS)
+        self._directory, self._base_last = _Directory(previous, *places), base_start + base - 1
         self._symbols = _records(base_start, base, base_weight)
         self._entries = _records(symbol, bonus_through, bonus, trust, symbol[guess], start[guess])
-        self._previous = history[-2].astype(np.int64)
         self._weight = self._trust = self._guess = self._guess_start = 0
-        self.encode(history[-1])
+        latest = _last_at_or_below(entries, history[-2].astype(np.int64) << ID_BITS | history[-1])
+        self._advance(_fields(self._entries, latest, 6), history[-1])
 
     def encode(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Move on by ``symbol``, and return the start and width of its share of the total."""
-        found = _last_at_or_below(self._pairs, self._previous << ID_BITS | symbol)
+        found = self._directory.find(self._previous, self._base_last.take(symbol))
         return self._advance(_fields(self._entries, found, 6), symbol)
 
     def decode(self, point: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -84,7 +116,7 @@ class _Mixture:
         rest, spike = GUESS_SHARES - self._trust, self._trust << BLEND_BITS
         within_spike = np.minimum(np.maximum(point - self._guess_start * rest, 0), spike)
         point = (point - within_spike) // rest
-        found = _last_at_or_below(self._starts, self._previous << BLEND_BITS | point)
+        found = self._directory.find(self._previous, point)
         nearest, bonus_through, *_ = entry = _fields(self._entries, found, 6)
         unseen = self._base_symbol.take((point - bonus_through) // self._weight, mode="clip")
         symbol = np.maximum(nearest, unseen)
@@ -191,7 +223,7 @@ def encode_block(ids: np.ndarray) -> bytes:
     writers, words = [], []
     for step in range(steps):
         if step in ADAPT_AT_STEPS:
-            model = _Mixture(grid[: step + 2], n_symbols)
+            model = _Mixture(grid[: step + 2], n_symbols, decodes=False)
         start, width = model.encode(grid[step + 2])
         unit = span >> TOTAL_BITS
         raised, span = low + unit * start, unit * width
@@ -233,7 +265,7 @@ def decode_block(block: bytes) -> np.ndarray:
     span = np.full(lanes, 2**64 - 1, np.uint64)
     for step in range(steps):
         if step in ADAPT_AT_STEPS:
-            model = _Mixture(grid[: step + 2], n_symbols)
+            model = _Mixture(grid[: step + 2], n_symbols, decodes=True)
         unit = span >> TOTAL_BITS
         grid[step + 2], start, width = model.decode((value // unit).astype(np.int32))
         value, span = value - unit * start, unit * width

@@ -4,7 +4,6 @@ import json
 import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 from itertools import chain
 from pathlib import Path
 
@@ -24,6 +23,7 @@ MAX_CACHED_BYTES = 1 << 23
 # The byte-level pre-tokenizer always ends a word at these marks, and never splits a plain word.
 MARKS = b".,;:!?)#$%&*"
 PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ž]+$"
+IS_MARK = bytes(code in MARKS for code in range(256))
 
 
 @dataclass(frozen=True)
@@ -86,7 +86,7 @@ def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
     letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
     blank, newline = data == ord(" "), data == ord("\n")
-    mark = reduce(np.logical_or, (data == code for code in MARKS))
+    mark = np.frombuffer(data.tobytes().translate(IS_MARK), bool)
     cut = np.zeros(len(data) + 1, dtype=bool)
     cut[1:-1] = visible[:-1] & (blank | newline)[1:] | letter[:-1] & mark[1:]
     cut[2:-1] |= visible[:-2] & newline[1:-1] & visible[2:]

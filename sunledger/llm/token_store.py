@@ -31,6 +31,7 @@ def write_tokens(
     A block ends with the document that brings it to ``block_tokens``. An empty or null text is just
     the end id. Null ids come last, and rows that share an id are all written, in a fixed order.
     """
+    vocabulary = vocabulary.kept_by_workers(docs.sparkSession)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0

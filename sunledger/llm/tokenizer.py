@@ -3,13 +3,15 @@
 import json
 import os
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, normalizers
 from tokenizers.pre_tokenizers import ByteLevel, CharDelimiterSplit
 
@@ -37,6 +39,7 @@ class Vocabulary:
     end_id: int
     plain_specials: bool
     splits_at_words: bool
+    worker_cache: Broadcast | None = None
 
     @classmethod
     def load(
@@ -47,15 +50,25 @@ class Vocabulary:
         definition = file.read_text(encoding="utf-8")
         return cls(definition, end_id, plain_specials, _splits_at_words(json.loads(definition)))
 
+    def kept_by_workers(self, spark: SparkSession) -> "Vocabulary":
+        """A copy whose tokenizer and word cache stay with a Python worker from task to task.
+
+        Each worker loads a broadcast once, so an empty one gives it a place of its own for them.
+        A worker that starts afresh gives the same ids.
+        """
+        return replace(self, worker_cache=spark.sparkContext.broadcast({}))
+
     def encode(
         self, batches: Iterable[pa.RecordBatch]
     ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         """For each chunk of rows: the rows, all their ids with end ids, and how many each has."""
-        encoder = None
+        kept = self.worker_cache.value if self.worker_cache else {}
+        encoder = kept.pop("encoder", None)
         for chunk in text_chunks(batches, CHUNK_BYTES):
             encoder = encoder or (_WordEncoder if self.splits_at_words else _TextEncoder)(self)
             ids, offsets = encoder.encode(chunk["text"])
             yield chunk, np.insert(ids, offsets[1:], self.end_id), np.diff(offsets) + 1
+        kept["encoder"] = encoder
 
 
 def _splits_at_words(definition: dict) -> bool:

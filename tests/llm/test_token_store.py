@@ -43,6 +43,18 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(file, cached, plain_s
     assert encode(vocabulary, texts) == expected
 
 
+@pytest.mark.parametrize("max_bytes", [10**6, 50])
+def test_a_word_cache_left_by_earlier_tasks_changes_no_id(spark, monkeypatch, max_bytes):
+    monkeypatch.setattr("sunledger.llm.tokenizer.MAX_CACHED_BYTES", max_bytes)
+    rng, vocabulary = random.Random(2), Vocabulary.load(0).kept_by_workers(spark)
+    encoders = set()
+    for _ in range(3):
+        texts = [prose(rng, 30) for _ in range(9)]
+        assert encode(vocabulary, texts) == [token_ids(text, 0) for text in texts]
+        encoders.add(vocabulary.worker_cache.value["encoder"])
+    assert len(encoders) == 1
+
+
 @settings(max_examples=25, deadline=None)
 @given(st.lists(st.integers(0, 5) | st.integers(0, ID_MASK), max_size=40), st.integers(1, 90))
 def test_any_block_survives_the_round_trip(pattern, repeats):

@@ -3,6 +3,9 @@
 The vocabulary comes from exact word counts. Training is one epoch of local gradient descent: the
 documents are dealt into a few phases, and in each phase every task trains a copy of the network on
 its documents before the copies are averaged. Every document is counted, learnt from and scored.
+
+The network predicts ids, and rarer words share theirs. Such a word takes the part of its id's
+probability that its own count has in the id's, so the counts of all words are kept, on Spark.
 """
 
 from collections import defaultdict
@@ -16,10 +19,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.llm.batches import Words, hash_words, split_words, text_chunks
-from sunledger.llm.documents import doc_id, text
+from sunledger.llm.batches import (
+    Words,
+    hash_words,
+    offsets_of,
+    split_words,
+    text_chunks,
+    value_counts,
+)
+from sunledger.llm.documents import doc_id, numbered, text
 from sunledger.llm.window_network import (
     N_IDS,
+    UNSEEN_COUNT,
     WindowNetwork,
     initial_weights,
     with_boundaries,
@@ -37,22 +48,27 @@ COUNTING_BYTES = 1 << 23
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The hashes of the words with an id of their own, ascending, and the trained network."""
+    """The hashes of the words with an id of their own, ascending, and the trained network.
+
+    ``totals`` has the count ``n`` of every ``word`` hash of the corpus. It is a checkpoint, and
+    lasts as long as those do. The copies of the model that go to tasks are without it.
+    """
 
     words: np.ndarray
     word_ids: np.ndarray
     counts: np.ndarray
     weights: np.ndarray
+    totals: DataFrame | None = None
 
-    def read(self, texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
-        """The words of ``texts``, their ids as a stream with boundaries, and their places in it."""
+    def read(self, texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
+        """The words, their vocabulary's hashes, their ids with boundaries, and the ids' places."""
         words, hashes = _hashed_words(texts)
         ids = N_IDS - SHARED_IDS + hashes % SHARED_IDS
         place = np.searchsorted(self.words, hashes)
         known = np.flatnonzero(place < len(self.words))
         known = known[self.words[place[known]] == hashes[known]]
         ids[known] = self.word_ids[place[known]]
-        return words, *with_boundaries(ids[words.codes], words.rows)
+        return words, hashes, *with_boundaries(ids[words.codes], words.rows)
 
 
 def train(docs: DataFrame, seed: int = 0) -> LanguageModel:
@@ -61,11 +77,12 @@ def train(docs: DataFrame, seed: int = 0) -> LanguageModel:
     The weights depend a little on how the rows are partitioned. No words give a uniform model.
     """
     texts = docs.select(text())
-    model = LanguageModel(*_vocabulary(texts), initial_weights(seed))
+    totals = _word_totals(texts)
+    model = LanguageModel(*_vocabulary(totals), initial_weights(seed))
     lot = F.pmod(F.xxhash64("text", F.lit(seed)), 100)
     for first, end in pairwise([0, *PHASE_ENDS]):
         model = _train_phase(texts.where(lot.between(first, end - 1)), model)
-    return model
+    return replace(model, totals=totals)
 
 
 def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -74,21 +91,60 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``log_likelihood`` sums, in nats, log P(word | its neighbours on both sides) over the whole
     text, and ``perplexity`` is the exponential of its negative mean. A text without words has a
     log-likelihood of 0 and a null perplexity.
+
+    A word that shares its id has P(id | neighbours) times P(word | id), which is its count over
+    the id's. Every id keeps ``UNSEEN_COUNT`` more, and a word not in the corpus gets that much.
     """
+    scored = numbered(_score_ids(docs, replace(model, totals=None)))
+    log_count = F.log(F.coalesce("n", F.lit(UNSEEN_COUNT)))
+    log_counts = (
+        scored.select("row", F.inline("sharing"))
+        .join(model.totals.hint("shuffle_hash"), "word", "left")
+        .groupBy("row")
+        .agg(F.sum(F.col("times") * log_count).alias("log_counts"))
+    )
+    log_likelihood = F.col("as_if_seen_once") + F.coalesce("log_counts", F.lit(0.0))
+    return (
+        scored.join(log_counts, "row", "left")
+        .select("doc_id", "n_words", log_likelihood.alias("log_likelihood"))
+        .withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_words")))
+    )
+
+
+def _score_ids(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Each text's words that share an id, and its log-likelihood if their counts were all 1."""
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network = WindowNetwork(model.weights, model.counts)
+        log_id_counts = np.log(model.counts + UNSEEN_COUNT)
         for chunk in text_chunks(batches):
-            words, stream, places = model.read(chunk["text"])
-            each = network.log_probabilities(stream)[places]
-            totals = np.bincount(words.rows, each, len(chunk)).astype(np.float64)
+            words, hashes, stream, places = model.read(chunk["text"])
+            ids, each = stream[places], network.log_probabilities(stream)[places]
+            sharing = np.flatnonzero(ids > OWN_IDS)
+            each[sharing] -= log_id_counts[ids[sharing]]
             yield pa.record_batch(
-                {"doc_id": chunk["doc_id"], "n_words": words.counts, "log_likelihood": totals}
+                {
+                    "doc_id": chunk["doc_id"],
+                    "n_words": words.counts,
+                    "as_if_seen_once": np.bincount(words.rows, each, len(chunk)).astype(np.float64),
+                    "sharing": _counts_by_text(words, hashes, sharing),
+                }
             )
 
-    schema = "doc_id long, n_words long, log_likelihood double"
-    scored = docs.select(doc_id(), text()).mapInArrow(judge, schema)
-    return scored.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_words")))
+    schema = (
+        "doc_id long, n_words long, as_if_seen_once double, "
+        "sharing array<struct<word: long, times: long>>"
+    )
+    return docs.select(doc_id(), text()).mapInArrow(judge, schema)
+
+
+def _counts_by_text(words: Words, hashes: np.ndarray, chosen: np.ndarray) -> pa.Array:
+    """For each text, a list of (word, times) over its words at the positions ``chosen``."""
+    pairs, times = value_counts(words.rows[chosen] * len(hashes) + words.codes[chosen])
+    rows, codes = np.divmod(pairs, len(hashes))
+    offsets = offsets_of(np.bincount(rows, minlength=len(words.counts)))
+    entries = pa.StructArray.from_arrays([hashes[codes], times], ["word", "times"])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), entries)
 
 
 def _hashed_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
@@ -96,8 +152,8 @@ def _hashed_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
     return words, hash_words(words.vocabulary).view(np.int64)
 
 
-def _vocabulary(texts: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The most frequent words, their ids, and how often each id occurs in the corpus."""
+def _word_totals(texts: DataFrame) -> DataFrame:
+    """The hash of every distinct word, and how often it occurs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, COUNTING_BYTES):
@@ -105,7 +161,11 @@ def _vocabulary(texts: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             yield pa.record_batch({"word": hashes, "n": np.bincount(words.codes)})
 
     sightings = texts.mapInArrow(count, "word long, n long")
-    totals = checkpoint(sightings.groupBy("word").agg(F.sum("n").alias("n")))
+    return checkpoint(sightings.groupBy("word").agg(F.sum("n").alias("n")))
+
+
+def _vocabulary(totals: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The most frequent words, their ids, and how often each id occurs in the corpus."""
     frequent = totals.orderBy(F.desc("n"), "word").limit(OWN_IDS).toArrow()
     words, n = np.asarray(frequent["word"]), np.asarray(frequent["n"])
 
@@ -127,7 +187,7 @@ def _train_phase(texts: DataFrame, model: LanguageModel) -> LanguageModel:
         weights, n_words = model.weights.astype(np.float32), 0
         network = WindowNetwork(weights, model.counts)
         for chunk in text_chunks(batches):
-            _, stream, places = model.read(chunk["text"])
+            *_, stream, places = model.read(chunk["text"])
             network.learn(stream)
             n_words += len(places)
         if n_words:

@@ -13,6 +13,8 @@ import numpy as np
 BRANCHES, DIGITS = 32, 3
 N_IDS = BRANCHES**DIGITS
 BOUNDARY = 0
+# Added to the count of every id, for what the corpus does not show.
+UNSEEN_COUNT = 0.5
 REACH = 2
 NEIGHBOURS = [offset for offset in range(-REACH, REACH + 1) if offset]
 EMBEDDING, HIDDEN = 16, 32
@@ -55,7 +57,7 @@ class WindowNetwork:
 
     def __init__(self, weights: np.ndarray, counts: np.ndarray):
         self._words, self._positions, self._nodes, self._outputs = _layers(weights)
-        share = (counts + 0.5) / (counts + 0.5).sum()
+        share = (counts + UNSEEN_COUNT) / (counts + UNSEEN_COUNT).sum()
         mass = np.concatenate(
             [share.reshape(BRANCHES**level, BRANCHES, -1).sum(axis=2) for level in range(DIGITS)]
         )

@@ -4,14 +4,21 @@ import math
 import random
 import re
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from sunledger.llm import queries
 from sunledger.llm.documents import WORD
-from sunledger.llm.pseudo_likelihood import score, train
-from sunledger.llm.window_network import N_IDS, N_WEIGHTS, WindowNetwork, with_boundaries
+from sunledger.llm.pseudo_likelihood import OWN_IDS, score, train
+from sunledger.llm.window_network import (
+    N_IDS,
+    N_WEIGHTS,
+    WindowNetwork,
+    initial_weights,
+    with_boundaries,
+)
 from tests.llm.corpora import awkward_documents, awkward_rows, bag, documents
 
 
@@ -69,3 +76,38 @@ def test_an_empty_corpus_gives_a_uniform_model(spark):
 def test_the_sample_is_predicted_better_than_by_chance(spark, sample_dir):
     scored = queries.language_model_scores(spark, sample_dir)
     assert 1 < scored.selectExpr("median(perplexity)").first()[0] < N_IDS / 4
+
+
+@pytest.fixture(scope="module")
+def large_vocabulary(spark):
+    """Counts of more made-up words than have an id of their own, and a model trained on them."""
+    counts = {f"common{n}": 4 for n in range(OWN_IDS)}
+    counts |= {f"rare{n}": 1 + n % 3 for n in range(20_000)}
+    words = list(Counter(counts).elements())
+    random.Random(0).shuffle(words)
+    texts = [" ".join(words[first : first + 500]) for first in range(0, len(words), 500)]
+    return counts, train(documents(spark, list(enumerate(texts))))
+
+
+def test_gibberish_scores_worse_than_rare_words_and_those_than_common_ones(spark, large_vocabulary):
+    _, model = large_vocabulary
+    # The gibberish is made up for the test.
+    texts = [" ".join(f"{stem}{n}" for n in range(300)) for stem in ("common", "rare", "xqzj")]
+    scored = score(documents(spark, list(enumerate(texts))), model)
+    common, rare, gibberish = (row.perplexity for row in scored.sort("doc_id").collect())
+    assert common < rare < gibberish
+
+
+def test_without_context_every_word_is_as_likely_as_its_own_count(spark, large_vocabulary):
+    counts, model = large_vocabulary
+    repeats = "rare2 common7 RARE2 unseen rare0 unseen"
+    rows = [(1, repeats), (1, repeats), (1, "rare1"), (None, " ".join(counts)), (None, "")]
+    # Every id has half a count more. It goes to the id's own word, or else to an unseen one.
+    total = sum(counts.values()) + N_IDS / 2
+    smoothed = {word: n + 0.5 * word.startswith("common") for word, n in counts.items()}
+    expected = [
+        sum(math.log(smoothed.get(word, 0.5) / total) for word in text.lower().split())
+        for _, text in rows
+    ]
+    scored = score(documents(spark, rows), replace(model, weights=initial_weights(0))).collect()
+    assert sorted(row.log_likelihood for row in scored) == pytest.approx(sorted(expected), rel=1e-5)

@@ -54,3 +54,14 @@ INPUT_SCHEMAS = {
     "source_files": "file_id bigint, file_name string, target_table string, time_format string",
     "source_lines": "file_id bigint, line_no bigint, line_text string",
 }
+
+# The stored tables that jobs update row by row, and what identifies a row in each.
+UPSERT_KEYS = {
+    GENERATION.name: READING,
+    "daily_energy": INVERTER_DAY,
+    "rejected_messages": ["message_id"],
+    "latest_readings": READING,
+    "quality_alerts_parked": READING,
+    "counter_faults": READING,
+    "silence_alerts": [*INVERTER, "resumed_at"],
+}

@@ -9,14 +9,15 @@ A job that stops early leaves only a folder that nobody reads. Nothing is ever d
 import json
 import uuid
 from collections.abc import Callable, Collection, Iterable
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sunledger.files import Location
-from sunledger.functions.ranking import first_per_group
+from sunledger.functions.changes import BATCH, MARKS, STANDS, apply_changes, with_marks
+from sunledger.schemas import UPSERT_KEYS
 from sunledger.scratch import scratch_folder
 
 PARQUET = {"format": "parquet"}
@@ -32,8 +33,6 @@ CSV = {
 }
 
 UNDATED = "undated"
-# Ends the name of a folder whose rows override older ones with the same key.
-PATCH = "-patch"
 
 
 @dataclass(frozen=True)
@@ -44,7 +43,15 @@ class Version:
     label: str | None = None
     schema: dict = field(default_factory=dict)
     folders: dict[str, list[str]] = field(default_factory=dict)
-    key: list[str] = field(default_factory=list)
+
+    @classmethod
+    def parse(cls, text: str) -> "Version":
+        stored = json.loads(text)
+        # Older files name a key instead of listing the columns that mark changes.
+        if stored.pop("key", None):
+            marks = StructType.fromDDL(", ".join(map(" ".join, MARKS.items())))
+            stored["schema"]["fields"] += marks.jsonValue()["fields"]
+        return cls(**stored)
 
     def folders_of(self, days: Iterable[str] | None = None) -> list[str]:
         wanted = self.folders if days is None else days
@@ -54,7 +61,7 @@ class Version:
 class Table:
     """A table under ``path``. With ``dated_by``, a date or time column, it is kept day by day.
 
-    An append or upsert writes only its own rows, and a merge only the days that it touches. A
+    An append writes only its own rows, and a merge only the days that it touches. A
     change whose ``label`` equals the last one given is skipped, so a replayed batch doubles no row.
     """
 
@@ -78,7 +85,7 @@ class Table:
             else:
                 step //= 2
         if number > self._latest.number:
-            self._latest = Version(**json.loads(self._version_file(number).read_text()))
+            self._latest = Version.parse(self._version_file(number).read_text())
         return self._latest
 
     def exists(self) -> bool:
@@ -102,24 +109,7 @@ class Table:
         version = self.version
         if not version.number:
             raise FileNotFoundError(f"No table has been stored at {self.path}")
-        plain, patched, patches = [], [], []
-        for day in version.folders if days is None else days:
-            folders = version.folders_of([day])
-            changes = [folder for folder in folders if PATCH in folder]
-            patches += changes
-            (patched if changes else plain).extend(sorted(set(folders) - set(changes)))
-
-        def load(folders: list[str], more_columns: str = "") -> DataFrame:
-            schema = StructType.fromJson(version.schema).toDDL() + more_columns
-            paths = [f"{self.path}/{folder}" for folder in folders]
-            return self.spark.read.load(paths, schema=schema, **self.storage)
-
-        if not patches:
-            return load(plain)
-        old, new = load(patched), load(patches, ", _version int, _stands boolean")
-        untouched = old.join(new, [old[c].eqNullSafe(new[c]) for c in version.key], "left_anti")
-        latest = first_per_group(new, version.key, [F.desc("_version")], 1, "_age")
-        return load(plain).union(untouched).union(latest.where("_stands").select(*old.columns))
+        return self._load(version, list(version.folders if days is None else days))
 
     def read_or_empty(self, like: DataFrame, days: Iterable[str] | None = None) -> DataFrame:
         """As ``read``, but no rows with the columns of ``like`` before the first write."""
@@ -153,27 +143,6 @@ class Table:
         combined = combine(self.read_or_empty(changes, days), changes)
         self._commit(base, combined, days, label or base.label)
 
-    def upsert(
-        self,
-        changes: DataFrame,
-        key: list[str],
-        label: str | None = None,
-        keep: str | None = None,
-    ) -> None:
-        """Insert or replace rows by ``key``, which must determine a row's day.
-
-        ``keep`` names an extra boolean column; a change in which it isn't true deletes its key.
-        The changes are stored as a patch, which readers apply until ``compact`` folds it in.
-        """
-        if self.has_applied(label):
-            return
-        base = replace(self.version, key=key)
-        marks = {"_version": F.lit(base.number), "_stands": F.col(keep) if keep else F.lit(True)}
-        patch = changes.withColumns(marks).drop(*[keep] if keep else [])
-        rows = patch.where("_stands").drop(*marks)
-        self._commit(base, rows, [], label or base.label, patch if base.number else None)
-        self.compact()
-
     def compact(self, max_folders: int = 24) -> None:
         """Rewrite the days that changes have scattered over more than ``max_folders`` folders."""
         base = self.version
@@ -198,6 +167,11 @@ class Table:
     def _day(self) -> Column:
         return F.coalesce(F.col(self.dated_by).cast("date").cast("string"), F.lit(UNDATED))
 
+    def _load(self, version: Version, days: list[str]) -> DataFrame:
+        paths = [f"{self.path}/{folder}" for folder in version.folders_of(days)]
+        schema = StructType.fromJson(version.schema).toDDL()
+        return self.spark.read.load(paths, schema=schema, **self.storage)
+
     def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
         """Write ``rows`` to a new folder, and tell where each day went."""
         target = f"{self.path}/{folder}"
@@ -210,25 +184,18 @@ class Table:
         return {name.removeprefix("on="): f"{folder}/{name}" for name in names}
 
     def _commit(
-        self,
-        base: Version,
-        rows: DataFrame,
-        dropped: Collection[str],
-        label: str | None,
-        patch: DataFrame | None = None,
+        self, base: Version, rows: DataFrame, dropped: Collection[str], label: str | None
     ) -> None:
         """Publish ``base`` without the ``dropped`` days and with ``rows`` as the next version.
 
-        If the rows come as a ``patch``, that is what is written. If another writer has published
-        the version in the meantime, this fails and loses nothing.
+        If another writer has published the version in the meantime, this fails and loses nothing.
         """
         number = base.number + 1
         folders = {day: kept for day, kept in base.folders.items() if day not in dropped}
         name = f"data/{number:06d}-{uuid.uuid4().hex[:12]}"
-        written = self._write(rows, name) if patch is None else self._write(patch, name + PATCH)
-        for day, new in written.items():
+        for day, new in self._write(rows, name).items():
             folders[day] = [*folders.get(day, []), new]
-        version = Version(number, label, rows.schema.jsonValue(), folders, base.key)
+        version = Version(number, label, rows.schema.jsonValue(), folders)
         self._version_file(number).publish_text(json.dumps(asdict(version)))
         self._latest = version
 
@@ -236,6 +203,46 @@ class Table:
         return Location(self.spark, f"{self.path}/_versions/{number:06d}.json")
 
 
+class KeyedTable(Table):
+    """A table to which changes are appended as rows. ``key`` must determine a row's day."""
+
+    def __init__(self, spark: SparkSession, path: str, dated_by: str | None, key: list[str]):
+        super().__init__(spark, path, dated_by)
+        self.key = key
+
+    def upsert(self, changes: DataFrame, label: str | None = None, keep: str | None = None) -> None:
+        """Insert or replace rows by key. Readers apply them until ``compact`` folds them in.
+
+        ``keep`` names an extra boolean column; a change in which it isn't true deletes its key.
+        """
+        marks = {BATCH: F.lit(self.version.number), STANDS: F.col(keep) if keep else F.lit(True)}
+        batch = changes.withColumns(marks).drop(*[keep] if keep else [])
+        self.append(batch if self.exists() else batch.where(STANDS).drop(*MARKS), label)
+        self.compact()
+
+    def _load(self, version: Version, days: list[str]) -> DataFrame:
+        rows = super()._load(version, days)
+        if BATCH not in rows.columns:
+            return rows
+        # A day in a single folder has no older rows to override, so it is spared the join.
+        mixed = [day for day in days if len(version.folders_of([day])) > 1]
+        is_change = F.col(BATCH).isNotNull()
+        settled = super()._load(version, sorted(set(days) - set(mixed))).where(~is_change)
+        older = super()._load(version, mixed).where(~is_change)
+        return settled.union(apply_changes(older, rows.where(is_change), self.key)).drop(*MARKS)
+
+    def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
+        # With the marks in every file, a scan for changes skips other rows by their statistics.
+        return super()._write(with_marks(rows), folder)
+
+    def _commit(
+        self, base: Version, rows: DataFrame, dropped: Collection[str], label: str | None
+    ) -> None:
+        if set(base.folders) - set(dropped) and BATCH in StructType.fromJson(base.schema).names:
+            rows = with_marks(rows)
+        super()._commit(base, rows, dropped, label)
+
+
 class Export(Table):
     """A CSV copy for tools that know nothing of versions: its rows are always in ``current``.
 
@@ -268,7 +275,11 @@ class Warehouse:
         return cls(spark, root.rstrip("/") if root else scratch_folder(spark, "warehouse"))
 
     def table(self, name: str, dated_by: str | None = None) -> Table:
-        return Table(self.spark, f"{self.root}/tables/{name}", dated_by)
+        """The table of that name; a ``KeyedTable`` if it is one that jobs update by key."""
+        path = f"{self.root}/tables/{name}"
+        if name in UPSERT_KEYS:
+            return KeyedTable(self.spark, path, dated_by, UPSERT_KEYS[name])
+        return Table(self.spark, path, dated_by)
 
     def export(self, name: str) -> Export:
         return Export(self.spark, f"{self.root}/exports/{name}")

@@ -60,7 +60,7 @@ def follow_quality_alerts(
         alerts.append(_quality_alerts(matched, settings), label)
         run_together(
             warehouse.spark,
-            lambda: parked.upsert(moves, READING, label, keep="waits"),
+            lambda: parked.upsert(moves, label, keep="waits"),
             lambda: weather_seen.append(new_weather, label),
         )
         for table in (alerts, weather_seen):
@@ -95,7 +95,7 @@ def follow_counter_faults(
                     "stands",
                 )
             )
-            faults.upsert(checkpoint(verdicts), READING, label, keep="stands")
+            faults.upsert(checkpoint(verdicts), label, keep="stands")
         history.record(batch, label)
 
     needed = readings.select(*HISTORY_COLUMNS)
@@ -150,7 +150,7 @@ def follow_silence_alerts(
         if not alerts.has_applied(label):
             last_readings = checkpoint(history.last_readings(batch))
             verdicts = _silence_verdicts(history.changed_steps(batch), last_readings, settings)
-            alerts.upsert(checkpoint(verdicts), [*INVERTER, "resumed_at"], label, keep="stands")
+            alerts.upsert(checkpoint(verdicts), label, keep="stands")
         history.record(batch, label)
 
     needed = readings.select(*HISTORY_COLUMNS)

@@ -33,7 +33,7 @@ def follow_feed(feed: DataFrame, warehouse: Warehouse, every: str | None = None)
         if table.exists():
             stored, keys = table.read(table.days_of(new)), new.select(*READING).distinct()
             new = stored.join(keys, READING, "left_semi").unionByName(new)
-        table.upsert(latest_readings(new), READING, label)
+        table.upsert(latest_readings(new), label)
 
     def apply_batch(batch: DataFrame, label: str) -> None:
         run_together(

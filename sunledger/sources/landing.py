@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sunledger.files import Location
 from sunledger.scratch import checkpoint, temporary_folder
+from sunledger.sources.folders import copy_padded, list_files
 from sunledger.sources.inputs import ANY_FILE_AGE
 
 LISTING_TASKS_KEY = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -51,18 +52,18 @@ def read_named(spark: SparkSession, paths: list[str]) -> DataFrame:
     return read_landed(spark, [PATTERN_CHARACTER.sub(r"\\\g<0>", path) for path in paths])
 
 
-def _read_with_hidden(spark: SparkSession, folder: str, hidden: list[str]) -> DataFrame:
-    """``read_landed`` for a folder and those of the ``hidden`` files that it holds.
+def _read_with_hidden(folder: str, names: DataFrame) -> DataFrame:
+    """``read_landed`` for a folder and those of its hidden files that are among ``names``.
 
     No Spark reader opens these, so each is first copied to scratch space under a padded name.
     """
-    text = read_landed(spark, folder)
-    found = [name for name in hidden if Location(spark, f"{folder}/{name}").is_file()]
-    if not found:
+    spark, name = names.sparkSession, F.col("landed_as")
+    text, hidden = read_landed(spark, folder), names.where(name.rlike(HIDDEN_NAME))
+    if hidden.isEmpty():
+        return text
+    copies = temporary_folder(spark, "hidden")
+    if not copy_padded(hidden.distinct(), folder, copies):
         return text
-    copies, name = temporary_folder(spark, "hidden"), F.col("landed_as")
-    for each in found:
-        Location(spark, f"{folder}/{each}").copy_to(Location(spark, f"{copies}/-{each}-"))
     unpadded = F.substring(name, F.lit(2), F.length(name) - 2)
     uncovered = read_landed(spark, copies).withColumn("landed_as", unpadded)
     return text.where(~name.rlike(HIDDEN_NAME)).union(uncovered)
@@ -70,15 +71,13 @@ def _read_with_hidden(spark: SparkSession, folder: str, hidden: list[str]) -> Da
 
 def read_listed(folder: str, manifest: DataFrame) -> DataFrame:
     """``read_landed`` for a folder, including the listed files whose names Spark passes over."""
-    names = with_landing_names(manifest).select("landed_as")
-    hidden = {name for (name,) in names.where(F.col("landed_as").rlike(HIDDEN_NAME)).collect()}
-    return _read_with_hidden(manifest.sparkSession, folder, sorted(hidden))
+    return _read_with_hidden(folder, with_landing_names(manifest).select("landed_as"))
 
 
 def folder_contents(spark: SparkSession, folder: str) -> DataFrame:
     """``landed_as`` of every file in a folder, and its ``data_lines``: not empty, nor the first."""
-    names = Location(spark, folder).file_names()
-    text = _read_with_hidden(spark, folder, [n for n in names if re.search(HIDDEN_NAME, n)])
+    files = list_files(spark, folder)
+    text = _read_with_hidden(folder, files)
     filled = F.col("line_text") != ""
     header = F.min_by(filled, F.when(F.col("block") == 0, F.col("serial"))).cast("long")
     counts = (
@@ -86,7 +85,6 @@ def folder_contents(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("landed_as")
         .agg((F.count_if(filled) - header).alias("data_lines"))
     )
-    files = spark.createDataFrame([(name,) for name in names], "landed_as string")
     return files.join(counts, "landed_as", "left").fillna(0)
 
 

@@ -1,8 +1,11 @@
 """Reading and loading delivered CSV files. All file contents are made up, faults included."""
 
+from unittest.mock import patch
+
 import pytest
 
 from sunledger import Warehouse
+from sunledger.files import Location
 from sunledger.plans.loading import analyse_files, load_files, reconcile_files
 from sunledger.queries.catalog import QUERIES
 from sunledger.queries.definitions import definition
@@ -10,7 +13,13 @@ from sunledger.queries.intake import source_line_faults
 from sunledger.schemas import TELEMETRY_TABLES
 from sunledger.sources.deliveries import line_faults, parse_folder
 from sunledger.sources.inputs import read_input
-from sunledger.sources.landing import UnreadableFileError, number_lines, read_landed
+from sunledger.sources.landing import (
+    UnreadableFileError,
+    folder_contents,
+    number_lines,
+    read_landed,
+    read_listed,
+)
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.crashes import crash_before_commit_of
 from tests.csv_rules import load_by_hand
@@ -140,6 +149,28 @@ def test_files_with_hidden_names_are_found_and_loaded_like_any_other(spark, ware
     assert tuples(load_files(*delivery, warehouse)) == expected
 
 
+def test_executors_list_the_folder_and_copy_hidden_files(spark, tmp_path):
+    files = [(name, "weather", ISO, ["head", "1", "2"]) for name in ("_a %20.csv", "b", "_absent")]
+    folder = land(tmp_path / "in ü", files[:2])
+    (tmp_path / "in ü" / "_folder").mkdir()
+    Location(spark, f"{folder}/c").publish_text("")
+    with (
+        patch.object(Location, "file_names", side_effect=AssertionError),
+        patch.object(Location, "copy_to", side_effect=AssertionError),
+    ):
+        assert tuples(folder_contents(spark, folder)) == [("_a %20.csv", 2), ("b", 2), ("c", 0)]
+        assert read_listed(folder, manifest_of(spark, files)).count() == 6
+
+
+def test_hidden_files_are_read_from_a_store_that_arrow_cannot_open(spark, tmp_path):
+    land(tmp_path / "in", [(name, "weather", ISO, ["head", "1"]) for name in ("_a", "b")])
+    mount = "fs.viewfs.mounttable.landing.link./mounted"
+    spark._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    with pytest.warns(RuntimeWarning, match="Hadoop client"):
+        found = folder_contents(spark, "viewfs://landing/mounted/in")
+    assert tuples(found) == [("_a", 1), ("b", 1)]
+
+
 def test_an_absent_file_fails_the_load_and_changes_no_table(spark, sample_dir, warehouse, tmp_path):
     delivery = land(tmp_path / "in", FILES[1:2]), manifest_of(spark, FILES[:2])
     with pytest.raises(UnreadableFileError, match="first.csv is listed"):

@@ -1,17 +1,20 @@
-"""Connected components by alternating local contraction with the large-star step.
+"""Connected components by the small-star and large-star steps of Kiveris and others (2014).
 
-Large-star (Kiveris and others, 2014) points every edge at the smallest neighbour of its lower end.
-Contraction replaces the edges that a task holds by stars, which includes their small-star step.
+Every edge points from its higher node to its lower one. Small-star points a node, and all its other
+targets, at its smallest target. Large-star points every edge on to the smallest target of its lower
+end. Those two alone converge; between them each task also contracts the edges it holds into stars,
+which usually leaves nothing for them to do.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from sunledger.functions.joins import attach
+from sunledger.functions.numeric import NotConvergedError
 from sunledger.scratch import checkpoint
 
 EDGES_AT_ONCE = 500_000
@@ -37,23 +40,43 @@ def connected_components(links: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -
         # In a fixed order, so that a task that is lost and run again sends the same edges on.
         return edges.sortWithinPartitions(*edges.columns).mapInArrow(contract, EDGE_SCHEMA)
 
-    edges = links.select("a", "b")
+    edges, last_weight = links.select("a", "b"), None
     while True:
         # Contracting before the shuffle leaves a hub one edge per task instead of all it has.
         stars = checkpoint(contracted(contracted(edges).repartition("node")))
-        if _is_forest_of_stars(stars):
+        n_unsettled, *weight = _progress(stars)
+        if not n_unsettled:
             return stars
-        lowest = stars.groupBy("node").agg(F.min("component")).toDF("component", "lowest")
-        edges = attach(stars, lowest, ["component"], "left", "node").select(
-            "node", F.coalesce("lowest", "component").alias("component")
-        )
+        if weight == last_weight:
+            raise NotConvergedError(f"A round left {n_unsettled} nodes unsettled and moved no edge")
+        edges, last_weight = _large_star(checkpoint(_small_star(stars))), weight
 
 
-def _is_forest_of_stars(edges: DataFrame) -> bool:
-    """Whether no node points at two others, or points at one while another points at it."""
+def _progress(edges: DataFrame) -> Row:
+    """How many nodes are unsettled, then the number and sum of all ends, which every round lowers.
+
+    A node is unsettled if it points at two others, or points at one while another points at it.
+    """
     ends = edges.selectExpr("stack(2, node, true, component, false) AS (node, points)")
     uses = ends.groupBy("node").agg(F.count("*").alias("n"), F.max("points").alias("points"))
-    return uses.where("points AND n > 1").count() == 0
+    total = F.sum(F.col("node").cast("decimal(19)") * F.col("n").cast("decimal(18)"))
+    return uses.agg(F.count_if(F.expr("points AND n > 1")), F.sum("n"), total).first()
+
+
+def _smallest_targets(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(F.min("component").alias("smallest"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    moved = F.expr("if(component = smallest, node, component)").alias("node")
+    joined = attach(edges, _smallest_targets(edges), ["node"], spread_by="component")
+    return joined.select(moved, F.col("smallest").alias("component")).distinct()
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    onward = _smallest_targets(edges).withColumnRenamed("node", "component")
+    joined = attach(edges, onward, ["component"], "left", "node")
+    return joined.select("node", F.coalesce("smallest", "component").alias("component"))
 
 
 def _stars(edges: np.ndarray) -> pa.RecordBatch:

@@ -3,11 +3,13 @@
 import random
 import re
 from collections import Counter
+from functools import partial
 from itertools import combinations
 from unittest.mock import patch
 
 import pytest
 
+from sunledger.concurrency import run_together
 from sunledger.llm import jaccard, queries
 from sunledger.llm.components import connected_components
 from sunledger.llm.documents import WORD, read_table
@@ -111,6 +113,20 @@ def test_components_are_found_when_no_task_sees_much_of_them(spark):
     assert bag(found) == Counter(item for item in expected.items() if item[0] != item[1])
 
 
+def test_random_graphs_equal_union_find_wherever_their_edges_are_cut(spark):
+    def compare(edges_at_once: int) -> None:
+        rng = random.Random(edges_at_once)
+        nodes = rng.sample(range(-500, 500), 40)
+        links = [tuple(rng.choices(nodes, k=2)) for _ in range(36)]
+        session = spark.newSession()
+        session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", edges_at_once)
+        found = connected_components(frame(session, "a bigint, b bigint", links), edges_at_once)
+        expected = smallest_reachable(nodes, links)
+        assert bag(found) == Counter(item for item in expected.items() if item[0] != item[1])
+
+    run_together(spark, *[partial(compare, edges_at_once) for edges_at_once in range(1, 9)])
+
+
 def test_a_threshold_outside_its_range_is_refused():
     with pytest.raises(ValueError, match="threshold"):
         Similarity(percent=0)

@@ -1,7 +1,7 @@
 """Named entry points: each operator with its production settings, over a folder of tables.
 
-The folder holds ``documents.parquet`` (doc_id, text, lang, source) and, for the quality filters,
-``labels.parquet`` (doc_id, quality).
+The folder holds ``documents.parquet`` (doc_id, text, lang, source), for the quality filters
+``labels.parquet`` (doc_id, quality), and for web archives ``pages.parquet`` (page_id, url, html).
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from sunledger.llm import (
     exact_dedup,
+    flat_tokens,
     packing,
     pseudo_likelihood,
     quality_rules,
     secret_scan,
     site_quality,
     token_store,
+    warc,
 )
+from sunledger.llm.divergence import SourceDivergence
 from sunledger.llm.documents import read_table
 from sunledger.llm.jaccard import JaccardJoin
 from sunledger.llm.mixing import Mix
@@ -23,6 +26,8 @@ from sunledger.llm.shingles import Similarity
 from sunledger.llm.tokenizer import Vocabulary
 from sunledger.scratch import scratch_folder
 
+END_OF_TEXT = 50256
+
 
 def range_coded_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the corpus as range-coded token ids, and report each document as it is read back."""
@@ -94,3 +99,29 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(spelled(of_kind(*kinds)), 256).alias("base_sha256"),
         spelled(F.col("spans")).alias("spans"),
     )
+
+
+def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the corpus as flat token files, and count each document's tokens from those alone."""
+    folder, docs = scratch_folder(spark, "flat-tokens"), read_table(spark, sf_dir, "documents")
+    vocabulary = Vocabulary.load(END_OF_TEXT, plain_specials=True)
+    written = flat_tokens.write_flat_tokens(docs, folder, vocabulary)
+    counted = flat_tokens.count_tokens(flat_tokens.list_files(spark, folder), END_OF_TEXT)
+    return written.join(counted, ["file", "ordinal"]).select(
+        "doc_id", "n_tokens", "ordinal", "start", "terminated"
+    )
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store the pages as web archives with copies as revisits, and report each as it is read."""
+    folder = scratch_folder(spark, "archives")
+    warc.write_archives(read_table(spark, sf_dir, "pages"), folder)
+    records = warc.resolve_revisits(warc.read_archives(spark, folder, with_payloads=False))
+    return records.select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "fault"
+    )
+
+
+def source_divergence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each source's distance from the others of its language, and the terms that mark it."""
+    return SourceDivergence(read_table(spark, sf_dir, "documents")).report()

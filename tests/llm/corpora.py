@@ -83,7 +83,7 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
 
 def by_sql(name: str, docs: DataFrame) -> pa.Table:
     with duckdb.connect() as connection:
-        connection.register("documents", docs.select("doc_id", "text").toArrow())
+        connection.register("documents", docs.select("doc_id", "text", "lang", "source").toArrow())
         return pa.table(connection.sql(definition(name)))
 
 

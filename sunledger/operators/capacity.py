@@ -19,10 +19,13 @@ def temperature_factor(settings: Settings = DEFAULTS) -> Column:
     return 1 + settings.gamma * excess_temperature(settings)
 
 
+def in_strong_sun(settings: Settings = DEFAULTS) -> Column:
+    return F.col("irradiation") >= settings.strong_sun
+
+
 def capacity_samples(clean: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The readings that show what an array can do: clean, producing and in strong sun."""
-    in_strong_sun = F.col("irradiation") >= settings.strong_sun
-    return clean.where(F.col("is_clean") & in_strong_sun & (F.col("dc_power") > 0))
+    return clean.where(F.col("is_clean") & in_strong_sun(settings) & (F.col("dc_power") > 0))
 
 
 def own_capacity(

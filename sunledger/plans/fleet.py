@@ -4,7 +4,7 @@ import logging
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.concurrency import computed_once, run_together
@@ -106,12 +106,15 @@ class Fleet:
 
     @computed_once
     def sunny_readings(self) -> DataFrame:
-        """The readings in sunshine, which capacity, availability and losses each read.
+        """The readings in sunshine, which capacity, availability and losses each read."""
+        return self._readings_in(availability.is_sunny(self.settings))
+
+    def _readings_in(self, is_sunny: Column) -> DataFrame:
+        """The readings whose weather meets a condition, for several steps to read.
 
         While the weather can be broadcast it is cheapest to join it anew for each of them. Beyond
         that every join would shuffle all readings, so it is made once and kept.
         """
-        is_sunny = availability.is_sunny(self.settings)
         columns = [*availability.INTERVAL_COLUMNS, "dc_power", "is_clean"]
         if "generation_clean" in self._stored:
             return self.generation_clean.where(is_sunny).select(*columns)
@@ -137,7 +140,11 @@ class Fleet:
 
     @computed_once
     def own_capacity(self) -> DataFrame:
-        own = capacity.own_capacity(self.sunny_readings, self.settings, self.extent.may_flood)
+        if self.settings.strong_sun > self.settings.sunny:
+            readings = self.sunny_readings
+        else:
+            readings = self._readings_in(capacity.in_strong_sun(self.settings))
+        own = capacity.own_capacity(readings, self.settings, self.extent.may_flood)
         return checkpoint(self._corrected(own, "capacity_own_kwp"))
 
     @computed_once

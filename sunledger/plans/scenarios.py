@@ -49,7 +49,7 @@ INDEPENDENT_OF = {
     "daily_availability": _MODEL,
     "plant_peaks": _MODEL,
     "inverter_days": _MODEL - {"day_completeness"} | {"sunny"},
-    "own_capacity": _DAYS,
+    "own_capacity": _DAYS | {"sunny"},
     "plant_models": _LOSSES,
     "daily_losses": _VERDICTS,
 }

@@ -2,6 +2,7 @@
 
 import pytest
 
+from sunledger import Fleet, Settings
 from sunledger.cli import main
 from sunledger.plans.scenarios import SCENARIOS
 from sunledger.queries.definitions import definition
@@ -46,3 +47,8 @@ def test_scenarios_can_be_chosen_on_the_command_line(sample_dir, warehouse):
     stored = warehouse.read("assumption_sensitivity")
     assert_equals_edited_definition(stored, "base", {}, sample_dir)
     assert_equals_edited_definition(stored, "gamma=-0.002", {"0.004 *": "0.002 *"}, sample_dir)
+
+
+def test_the_sunny_threshold_takes_nothing_from_the_capacity_sample(spark, sample_dir):
+    fleet = Fleet.from_folder(spark, sample_dir, Settings(sunny=0.7))
+    assert_same_rows(fleet.inverter_capacity, run_sql(definition("inverter_capacity"), sample_dir))

@@ -5,23 +5,36 @@ from typing import Literal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sunledger.functions.sizing import fits_broadcast
+from sunledger.functions.sizing import fits_broadcast, thinning
 
 # Salts fall on partitions at random, so only several small ones per partition load them evenly.
 SALTS_PER_PARTITION = 4
+MAX_HEAVY_KEYS = 256
+MAX_LISTED_VALUES = 1000
+
+
+def sample_for_keys(rows: DataFrame, on: list[str], spread_by: str) -> DataFrame:
+    """A share of a large table's pairs of key and ``spread_by``, such as of its inverters.
+
+    Unlike ``DataFrame.sample`` this is a filter on the keys, which Spark moves through windows,
+    groupings and joins down to the scans. So the rows that are left out are never computed.
+    """
+    one_in = thinning(rows)
+    return rows.where(F.pmod(F.xxhash64(spread_by, *on), one_in) == 0) if one_in > 1 else rows
 
 
 def salts_by_key(rows: DataFrame, on: list[str]) -> dict[int, int]:
     """The number of salts that each heavy key's size calls for, by the ``xxhash64`` of the key.
 
-    A key is heavy if it holds more than one partition's share of the rows. So there are fewer
-    heavy keys than shuffle partitions, however large the table is.
+    A key is heavy if it holds more than one partition's share of the rows, and so large a share
+    that there are fewer than ``MAX_HEAVY_KEYS``. Lighter ones are left to adaptive execution.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sizes = rows.groupBy(F.xxhash64(*on).alias("key")).count()
-    share = F.col("count") / sizes.agg(F.sum("count")).scalar()
-    salts = sizes.select("key", F.ceil(share * partitions * SALTS_PER_PARTITION).alias("salts"))
-    return dict(salts.where(F.col("salts") > SALTS_PER_PARTITION).collect())
+    shares = sizes.withColumn("share", F.col("count") / sizes.agg(F.sum("count")).scalar())
+    heavy = shares.where(F.col("share") > 1 / min(partitions, MAX_HEAVY_KEYS))
+    salts = F.ceil(F.col("share") * partitions * SALTS_PER_PARTITION)
+    return dict(heavy.select("key", salts).collect())
 
 
 def attach(
@@ -34,14 +47,14 @@ def attach(
     """Join ``rows`` to a coarser table, such as readings to their plant's constants.
 
     A ``lookup`` within the session's broadcast limit is broadcast. Beyond it the keys of ``rows``
-    are counted first, so checkpoint them if they are costly. Each heavy key is then dealt out by
+    are counted first, in a sample unless the table is small. Each heavy key is then dealt out by
     ``spread_by`` over as many tasks as it fills, and only its own ``lookup`` rows are copied. The
     salt also keeps later steps from inheriting a partitioning by the skewed key, and so leaves
     adaptive execution free to split whatever is still too large.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on, how)
-    heavy = salts_by_key(rows, on)
+    heavy = salts_by_key(sample_for_keys(rows, on, spread_by), on)
     if not heavy:
         return rows.join(lookup, on, how)
 
@@ -55,6 +68,32 @@ def attach(
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def matching(
+    stored: DataFrame, wanted: DataFrame, key: list[str], sorted_by: str = "plant_id"
+) -> DataFrame:
+    """The rows of a large table whose ``key`` occurs in a small one, without reading it all.
+
+    The wanted values of the key column ``sorted_by``, if they are few, and the range of each other
+    one go to the scan, where Parquet's statistics skip the pages outside them. A semi join, for
+    which Spark broadcasts the keys if they fit, does the rest before anything else is shuffled.
+    """
+    others = [name for name in key if name != sorted_by]
+    ranges = [F.array(F.min(name), F.max(name)).alias(name) for name in others]
+    spelled = [F.col(name).cast("array<string>").alias(f"{name}_text") for name in others]
+    keys = wanted.select(*key).dropna()
+    groups = keys.groupBy(sorted_by).agg(*ranges).select("*", *spelled).take(MAX_LISTED_VALUES + 1)
+    if not groups:
+        return stored.limit(0)
+    if len(groups) <= MAX_LISTED_VALUES:
+        stored = stored.where(F.col(sorted_by).isin([group[sorted_by] for group in groups]))
+        for name in others:
+            # As text, because Python would hand a wall-clock time back as one with a zone.
+            ends = [end for group in groups for end in zip(group[name], group[f"{name}_text"])]
+            bounds = [F.lit(pick(ends)[1]).cast(keys.schema[name].dataType) for pick in (min, max)]
+            stored = stored.where(F.col(name).between(*bounds))
+    return stored.join(keys, key, "left_semi").select(*stored.columns)
+
+
 def asof_join(
     left: DataFrame,
     right: DataFrame,

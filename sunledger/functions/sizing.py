@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 # Session setting: the most rows of one group that a single task may sort or hold.
 MAX_GROUP_ROWS_KEY = "spark.sunledger.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 1_000_000
+# Session setting: the stored bytes from whose rows the heavy keys of a larger table are estimated.
+SAMPLE_BYTES_KEY = "spark.sunledger.sampleBytes"
+DEFAULT_SAMPLE_BYTES = 1 << 24
+MAX_THINNING = 256
 
 
 def planned_bytes(rows: DataFrame) -> float:
@@ -29,6 +33,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return planned_bytes(rows) <= limit
 
 
+def thinning(rows: DataFrame) -> int:
+    """One in how many rows is enough of a sample, going by the size of the files behind them."""
+    scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    stored = sum(int(str(scans.apply(n).stats().sizeInBytes())) for n in range(scans.size()))
+    enough = int(rows.sparkSession.conf.get(SAMPLE_BYTES_KEY, str(DEFAULT_SAMPLE_BYTES)))
+    return min(max(stored // enough, 1), MAX_THINNING)
+
+
 def max_group_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_KEY, str(DEFAULT_MAX_GROUP_ROWS)))
 

@@ -46,9 +46,10 @@ def is_counter_fault() -> Column:
 def with_weather(readings: DataFrame, weather: DataFrame, how: str = "left") -> DataFrame:
     """Add the plant's weather at exactly the time of each reading.
 
-    The time in the join key spreads even the largest plant over the cluster.
+    Over many days the time in the key spreads even the largest plant over the cluster. Over a few
+    slots, as in a live batch, it doesn't, and that plant's keys are salted.
     """
-    return readings.join(weather.select(*PLANT_TIME, *WEATHER.measurements), PLANT_TIME, how)
+    return attach(readings, weather.select(*PLANT_TIME, *WEATHER.measurements), PLANT_TIME, how)
 
 
 def rescale_dc(rows: DataFrame, scale_factors: DataFrame, column: str = "dc_power") -> DataFrame:

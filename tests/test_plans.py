@@ -8,9 +8,9 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from sunledger import Fleet
-from sunledger.functions.joins import attach, salts_by_key
-from sunledger.functions.sizing import fits_broadcast
-from sunledger.operators import feed, gaps
+from sunledger.functions.joins import attach, salts_by_key, sample_for_keys
+from sunledger.functions.sizing import SAMPLE_BYTES_KEY, fits_broadcast
+from sunledger.operators import cleaning, feed, gaps
 from sunledger.queries import audits, kpis
 from sunledger.sources.inputs import read_input
 from tests.frames import at, fleet_of
@@ -88,6 +88,36 @@ def test_salts_follow_the_size_of_a_key(spark):
     assert sorted(salts_by_key(rows, ["plant_id"]).values()) == [8, 16]
 
 
+@pytest.fixture
+def one_slot(without_broadcasts, tmp_path):
+    """One slot of a fleet whose first plant has half the inverters, in a session that samples."""
+    without_broadcasts.conf.set(SAMPLE_BYTES_KEY, "10000")
+    without_broadcasts.conf.set("spark.sql.adaptive.enabled", "false")
+    without_broadcasts.range(100_000).selectExpr(
+        f"TIMESTAMP_NTZ '{at('12:00')}' AS date_time",
+        "id % 2 * (id % 1000) AS plant_id",
+        "string(id) AS source_key",
+        "double(id) AS total_yield",
+    ).write.parquet(str(tmp_path / "readings"))
+    return without_broadcasts.read.parquet(str(tmp_path / "readings"))
+
+
+def test_heavy_keys_come_from_a_sample_that_is_drawn_before_any_shuffle(one_slot, plan_of):
+    costly = cleaning.flag_counter_faults(one_slot, may_flood=False)
+    sample = sample_for_keys(costly, ["plant_id"], "source_key")
+    steps = plan_of(sample).partition("\n\n")[2]
+    assert steps.index("xxhash64") < steps.index("Exchange") and 300 < sample.count() < 3000
+    assert list(salts_by_key(sample, ["plant_id"]).values()) == [pytest.approx(16, abs=2)]
+
+
+def test_the_weather_join_deals_out_a_plant_that_fills_its_slot(one_slot):
+    sensors = [(at("12:00"), plant, "s", 20.0, 25.0, 0.5) for plant in range(1000)]
+    joined = cleaning.with_weather(one_slot, fleet_of(one_slot.sparkSession, [], sensors).weather)
+    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("irradiation").alias("n"))
+    largest, all_rows = per_task.agg(F.max("n"), F.sum("n")).first()
+    assert largest < 25_000 and all_rows == 100_000
+
+
 def test_a_salted_key_finds_its_lookup_row_of_another_type(without_broadcasts):
     rows = without_broadcasts.range(99).selectExpr("7L AS plant_id", "string(id) AS source_key")
     lookup = without_broadcasts.range(9).selectExpr("int(id) AS plant_id")

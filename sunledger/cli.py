@@ -41,6 +41,7 @@ def _scenario(text: str) -> tuple[str, dict]:
 def _options(entry: Query, args: Namespace) -> dict:
     options = {"settings": args.settings} if args.set else {}
     options |= {"every": args.every} if args.every else {}
+    options |= {name: True for name in SWITCHES if getattr(args, name, False)}
     options |= {"periods": args.period} if args.period else {}
     options |= {"scenarios": {"base": {}} | dict(args.scenario)} if args.scenario else {}
     if not options.keys() <= inspect.signature(entry).parameters.keys():
@@ -63,8 +64,9 @@ def _job(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _stage(spark: SparkSession, args: Namespace) -> DataFrame:
     stage, warehouse = STAGES[args.name], Warehouse.open(spark, args.output)
+    version = inputs.input_version(spark, args.data, RAW_TABLES)
     fleet = Fleet.from_folder(spark, args.data, args.settings)
-    stages.run_stage(stage, fleet, warehouse, inputs.input_version(spark, args.data, RAW_TABLES))
+    stages.run_stage(stage, fleet, warehouse, version, args.force)
     return summaries.table_sizes(warehouse, stage.tables)
 
 
@@ -112,6 +114,16 @@ def _folders(spark: SparkSession, args: Namespace) -> None:
             print(folder)
 
 
+def _consolidate(spark: SparkSession, args: Namespace) -> None:
+    warehouse = Warehouse.open(spark, args.output)
+    for name in args.tables or warehouse.table_names():
+        warehouse.consolidate(name)
+
+
+SWITCHES = {
+    "force": "rebuild even what seems to be up to date",
+    "final": "for streams that close days: the input is complete, so close its last day too",
+}
 OPTIONS = {
     "data": "folder with the input tables as <name>.parquet, or the output folder of a load",
     "output": "folder in which tables are stored",
@@ -148,6 +160,8 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--period", action="append", type=_period, help=OPTIONS["period"])
     stage = command("stage", _stage, "run one stage alone", ["data", "output"], tunable=True)
     stage.add_argument("name", choices=STAGES)
+    for sub, switch in ((job, "force"), (job, "final"), (stage, "force")):
+        sub.add_argument(f"--{switch}", action="store_true", help=SWITCHES[switch])
 
     files = ["landing", "manifest"]
     command("check-files", _check_files, "list the CSV lines that would fail a load", files)
@@ -160,6 +174,8 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("statement")
     folders = command("folders", _folders, "show where tables and exports lie", ["output"])
     folders.add_argument("--unused", action="store_true", help="show those that may be expired")
+    tidy = command("consolidate", _consolidate, "rewrite tables as one batch each", ["output"])
+    tidy.add_argument("tables", nargs="*", metavar="TABLE", help="by default all")
     return parser
 
 

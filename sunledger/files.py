@@ -1,10 +1,16 @@
 """The few file-system calls that Spark has no Python API for, on any Hadoop-compatible store."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+def literally(path: str) -> str:
+    """A glob that matches this path alone, even if it looks like a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 class Location:
     """A file or folder on the storage that the whole cluster shares."""
 
@@ -28,23 +34,18 @@ class Location:
     def is_empty_file(self) -> bool:
         return self.is_file() and self._store.getFileStatus(self._handle).getLen() == 0
 
-    def children(self) -> list[str]:
-        """Names in this folder, or none if it doesn't exist."""
-        if not self.exists():
-            return []
-        return [status.getPath().getName() for status in self._store.listStatus(self._handle)]
+    def find(self, pattern: str) -> list[str]:
+        """The paths under this folder that match a glob, relative to it and in order."""
+        paths = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")
+        found = self._store.globStatus(paths(f"{literally(self.path)}/{pattern}")) or []
+        depth = pattern.count("/") + 1
+        return sorted("/".join(x.getPath().toString().split("/")[-depth:]) for x in found)
 
     def file_names(self) -> list[str]:
         """Names of the files in this folder, hidden and empty ones included."""
         entries = self._store.listStatus(self._handle)
         return [status.getPath().getName() for status in entries if status.isFile()]
 
-    def fingerprint(self) -> str:
-        """Text that changes when files are added here, removed or rewritten."""
-        summary = self._store.getContentSummary(self._handle)
-        modified = self._store.getFileStatus(self._handle).getModificationTime()
-        return f"{self.uri}:{summary.getFileCount()}:{summary.getLength()}:{modified}"
-
     def remove(self) -> None:
         """Delete this folder. Only for scratch folders that the same run has made."""
         self._store.delete(self._handle, True)

@@ -1,23 +1,16 @@
-"""Upserts as ordinary rows: each change has the number of its batch, and a key's latest wins."""
+"""Upserts as ordinary rows: a job appends a key's new values, and the latest batch wins."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.functions.ranking import first_per_group
 
-# Both are null in a row that is no change. A change that doesn't stand deletes its key.
-BATCH, STANDS = "_version", "_stands"
-MARKS = {BATCH: "integer", STANDS: "boolean"}
+BATCH = "batch"
+# In a table of verdicts, such as alerts that a late reading can withdraw: whether a row holds.
+STANDS = "stands"
 
 
-def with_marks(rows: DataFrame) -> DataFrame:
-    if BATCH in rows.columns:
-        return rows
-    return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in MARKS.items()})
-
-
-def apply_changes(rows: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
-    """The ``rows`` whose key has no change, and each key's latest change if it stands."""
-    untouched = rows.join(changes, [rows[c].eqNullSafe(changes[c]) for c in key], "left_anti")
-    latest = first_per_group(changes, key, [F.desc(BATCH)], 1, "_age")
-    return untouched.union(latest.where(STANDS).select(*rows.columns))
+def latest_per_key(batches: DataFrame, key: list[str]) -> DataFrame:
+    """Each key's row from the last batch that has one, unless that row doesn't stand."""
+    latest = first_per_group(batches, key, [F.desc(BATCH)], 1, "_age").drop("_age", BATCH)
+    return latest.where(STANDS) if STANDS in latest.columns else latest

@@ -31,8 +31,11 @@ def _floor_div(number: Column, divisor: int) -> Column:
 
 
 def _micros_since_midnight(clock: time) -> int:
-    since_midnight = timedelta(hours=clock.hour, minutes=clock.minute, seconds=clock.second)
-    return since_midnight // timedelta(microseconds=1)
+    return in_micros(timedelta(hours=clock.hour, minutes=clock.minute, seconds=clock.second))
+
+
+def in_micros(duration: timedelta) -> int:
+    return duration // timedelta(microseconds=1)
 
 
 def to_micros(timestamp: Column | str) -> Column:

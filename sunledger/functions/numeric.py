@@ -24,6 +24,17 @@ def total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0.0))
 
 
+def row_digest(columns: list[str]) -> Column:
+    """An aggregate of 64 bits that is equal for equal rows in any order; null equals null.
+
+    The halves of the rows' hashes are summed apart, which holds two billion rows of one group.
+    """
+    # The hash passes over a null, and alone could not tell which column it stood in.
+    hashed = F.xxhash64(*[part for name in columns for part in (name, F.isnull(name))])
+    halves = hashed.bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned(hashed, 32)
+    return F.xxhash64(F.count("*"), *map(F.sum, halves))
+
+
 def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
     """``value`` limited to a range; null stays null."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)

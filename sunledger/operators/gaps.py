@@ -95,9 +95,15 @@ def gap_events(
     generation: DataFrame, period: Period, settings: Settings = DEFAULTS, may_flood: bool = True
 ) -> DataFrame:
     """Each run of missing slots, classified by the lifetime counter on both sides of it."""
+    counter = F.col("total_yield")
+    runs = missing_runs(generation, INVERTER, settings.grid, period, counter, may_flood)
+    return describe_gaps(runs, settings)
+
+
+def describe_gaps(runs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Measure and classify runs of missing slots, given the counter ``before`` and ``after``."""
     grid = settings.grid
     first, last = F.col("first_slot"), F.col("last_slot")
-    runs = missing_runs(generation, INVERTER, grid, period, F.col("total_yield"), may_flood)
     return runs.select(
         *INVERTER,
         first,

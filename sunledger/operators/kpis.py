@@ -4,6 +4,8 @@ The performance ratio (PR) is energy over what the capacity would give from the
 no losses at all. It counts only days with nearly complete inverter and weather data.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,12 +48,15 @@ def daily_output(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     )
 
 
+def insolation_totals(settings: Settings = DEFAULTS) -> list[Column]:
+    """The aggregates ``insolation_kwh_m2`` and ``n_weather``, which counts rows with nulls too."""
+    insolation = total(F.col("irradiation") * settings.grid.slot_hours)
+    return [insolation.alias("insolation_kwh_m2"), F.count("*").alias("n_weather")]
+
+
 def daily_insolation(weather: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Sunlight in kWh per square metre and number of weather rows, per plant and day."""
-    return weather.groupBy(*PLANT, day_of()).agg(
-        total(F.col("irradiation") * settings.grid.slot_hours).alias("insolation_kwh_m2"),
-        F.count("*").alias("n_weather"),
-    )
+    return weather.groupBy(*PLANT, day_of()).agg(*insolation_totals(settings))
 
 
 def efficiency() -> Column:
@@ -64,14 +69,19 @@ def inverter_efficiency(output: DataFrame) -> DataFrame:
     return output.where(F.col("converted_dc") > 0).groupBy(*INVERTER).agg(efficiency())
 
 
+def is_valid_day(settings: Settings = DEFAULTS) -> Column:
+    """Whether a day has enough readings and enough weather for its PR to count."""
+    has_readings = completeness("n_readings", settings) >= settings.day_completeness
+    has_weather = completeness("n_weather", settings) >= settings.day_completeness
+    return holds(has_readings & has_weather)
+
+
 def inverter_days(
     output: DataFrame, insolation: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Set ``daily_output`` beside the day's sunlight, and mark the days that are valid for PR."""
-    is_complete = (completeness("n_readings", settings) >= settings.day_completeness) & (
-        completeness("n_weather", settings) >= settings.day_completeness
-    )
-    return attach(output, insolation, PLANT_DAY, "left").withColumn("pr_valid", holds(is_complete))
+    days = attach(output, insolation, PLANT_DAY, "left")
+    return days.withColumn("pr_valid", is_valid_day(settings))
 
 
 def _with_uptime(days: DataFrame, uptime: DataFrame) -> DataFrame:
@@ -84,13 +94,13 @@ def _with_uptime(days: DataFrame, uptime: DataFrame) -> DataFrame:
     return days.join(uptime, INVERTER_DAY, "left").fillna(0, counts)
 
 
-def kpi_daily(
-    days: DataFrame, uptime: DataFrame, plants: DataFrame, settings: Settings = DEFAULTS
+def daily_performance(
+    days: DataFrame, plants: DataFrame, settings: Settings = DEFAULTS, also: Sequence[str] = ()
 ) -> DataFrame:
-    """Daily KPIs for all inverters of the plants in ``plant_capacity``."""
+    """Yield and PR of the ``inverter_days`` of the plants in ``plant_capacity``."""
     specific_yield = F.try_divide("energy_kwh", "capacity_kwp")
     pr = F.when(F.col("pr_valid"), F.try_divide(specific_yield, "insolation_kwh_m2"))
-    return attach(_with_uptime(days, uptime), plants, PLANT).select(
+    return attach(days, plants, PLANT).select(
         *INVERTER_DAY,
         "energy_kwh",
         "n_readings",
@@ -100,12 +110,18 @@ def kpi_daily(
         "pr_valid",
         specific_yield.alias("specific_yield"),
         pr.alias("pr"),
-        "sunny_intervals_up",
-        "sunny_intervals_down",
-        "availability",
+        *also,
     )
 
 
+def kpi_daily(
+    days: DataFrame, uptime: DataFrame, plants: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Daily KPIs for all inverters of the plants in ``plant_capacity``."""
+    figures = ["sunny_intervals_up", "sunny_intervals_down", "availability"]
+    return daily_performance(_with_uptime(days, uptime), plants, settings, figures)
+
+
 def inverter_yields(days: DataFrame, capacity: DataFrame) -> DataFrame:
     """Whole-period PR, yield and efficiency of each inverter with a capacity and a valid day."""
     valid = F.col("pr_valid")

@@ -115,15 +115,19 @@ def flag_complete_days(daily: DataFrame, settings: Settings = DEFAULTS) -> DataF
     return attach(daily, best, PLANT_DAY).select(*daily.columns, holds(complete).alias("complete"))
 
 
+def is_low_day(settings: Settings = DEFAULTS) -> Column:
+    """Whether a complete day's output while running was well below expectation."""
+    return holds(F.col("complete") & (F.col("pi_running") < settings.low_performance_index))
+
+
 def flag_sustained_days(daily: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Mark low days, and every day of a long enough run of them on consecutive dates."""
-    is_low = F.col("complete") & (F.col("pi_running") < settings.low_performance_index)
     in_time = Window.partitionBy(*INVERTER).orderBy("day_number")
     reach = settings.sustained_days - 1
     ends_streak = F.count_if("low_pi_day").over(in_time.rangeBetween(-reach, 0)) > reach
     in_streak = F.bool_or("ends_streak").over(in_time.rangeBetween(0, reach))
     return (
-        daily.withColumns({"low_pi_day": holds(is_low), "day_number": F.unix_date("day")})
+        daily.withColumns({"low_pi_day": is_low_day(settings), "day_number": F.unix_date("day")})
         .withColumn("ends_streak", ends_streak)
         .withColumn("sustained_underperformance", in_streak)
         .drop("day_number", "ends_streak")

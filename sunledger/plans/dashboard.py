@@ -38,12 +38,14 @@ REPORTS: dict[str, Callable[[Fleet], DataFrame]] = {
 DATASETS = [*(name for stage in STAGES for name in stage.exports), *REPORTS]
 
 
-def publish(fleet: Fleet, warehouse: Warehouse, input_version: str | None = None) -> DataFrame:
+def publish(
+    fleet: Fleet, warehouse: Warehouse, input_version: str | None = None, force: bool = False
+) -> DataFrame:
     """Replace the rows in ``exports/<dataset>/current``, and count them from the published files.
 
     Stages that aren't up to date run first. The reports read only their tables and the weather.
     """
-    run_stages(fleet, warehouse, input_version)
+    run_stages(fleet, warehouse, input_version, force=force)
     stored = replace(fleet)
     for stage in STAGES:
         stage.hand_over(warehouse, stored)

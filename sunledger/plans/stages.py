@@ -70,24 +70,29 @@ def _label(stage: Stage, fleet: Fleet, warehouse: Warehouse, input_version: str)
     """A digest of all that a stage's tables depend on. Fails if an earlier stage is unfinished."""
     sources = [input_version, repr(fleet.settings)]
     for earlier in STAGES[: STAGES.index(stage)]:
-        versions = [warehouse.table(name).version for name in earlier.tables]
-        labels = {version.label for version in versions}
+        notes = [warehouse.table(name).latest for name in earlier.tables]
+        labels = {note.label for note in notes}
         if len(labels) > 1 or None in labels:
             raise UnfinishedStageError(f"Run the {earlier.name} stage before {stage.name}")
-        sources += [str(version.number) for version in versions]
+        sources += [str(note.number) for note in notes]
     return hashlib.sha256("\n".join(sources).encode()).hexdigest()
 
 
 def run_stage(
-    stage: Stage, fleet: Fleet, warehouse: Warehouse, input_version: str | None = None
+    stage: Stage,
+    fleet: Fleet,
+    warehouse: Warehouse,
+    input_version: str | None = None,
+    force: bool = False,
 ) -> bool:
     """Replace a stage's tables and exports, starting from what earlier stages stored.
 
     ``input_version`` is any text that changes whenever the raw tables do. Given one, a stage that
-    has already finished on the same inputs and settings is skipped. Returns whether it ran.
+    has already finished on the same inputs and settings is skipped, unless it is forced.
+    Returns whether it ran.
     """
     label = _label(stage, fleet, warehouse, input_version or uuid.uuid4().hex)
-    if stage.is_finished(warehouse, label):
+    if not force and stage.is_finished(warehouse, label):
         log.info("Stage %s is up to date", stage.name)
         return False
 
@@ -111,11 +116,26 @@ def run_stage(
 
 
 def run_stages(
-    fleet: Fleet, warehouse: Warehouse, input_version: str | None = None, last: Stage = LOSSES
+    fleet: Fleet,
+    warehouse: Warehouse,
+    input_version: str | None = None,
+    last: Stage = LOSSES,
+    force: bool = False,
 ) -> list[str]:
     """Run the stages from the first unfinished one up to ``last``, and return their names."""
     wanted = STAGES[: STAGES.index(last) + 1]
-    return [stage.name for stage in wanted if run_stage(stage, fleet, warehouse, input_version)]
+    return [s.name for s in wanted if run_stage(s, fleet, warehouse, input_version, force)]
+
+
+def store_constants(fleet: Fleet, warehouse: Warehouse, names: list[str]) -> None:
+    """Store some small tables of the fleet alone, such as the constants that a stream needs."""
+    working = replace(fleet)
+
+    def store(name: str) -> None:
+        warehouse.table(name).replace(getattr(working, name))
+
+    with temporary_checkpoints():
+        run_together(warehouse.spark, *[partial(store, name) for name in names])
 
 
 def open_fleet(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> Fleet:

@@ -9,10 +9,10 @@ from sunledger.concurrency import run_together
 from sunledger.operators import cleaning, kpis, reports
 from sunledger.schemas import PLANT, TELEMETRY_TABLES
 from sunledger.scratch import checkpoint
-from sunledger.sources.tables import Table, Warehouse
+from sunledger.sources.tables import Export, Table, Warehouse
 
 
-def sizes(spark: SparkSession, tables: dict[str, Table], label: str) -> DataFrame:
+def sizes(spark: SparkSession, tables: dict[str, Table | Export], label: str) -> DataFrame:
     """Rows and distinct plants of each table, empty ones included, with its name as ``label``."""
 
     def plants_of(name: str) -> DataFrame:

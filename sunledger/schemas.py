@@ -55,13 +55,14 @@ INPUT_SCHEMAS = {
     "source_lines": "file_id bigint, line_no bigint, line_text string",
 }
 
-# The stored tables that jobs update row by row, and what identifies a row in each.
+# The stored tables to which jobs append new values for a key, and what that key is.
 UPSERT_KEYS = {
-    GENERATION.name: READING,
     "daily_energy": INVERTER_DAY,
-    "rejected_messages": ["message_id"],
+    "live_daily_energy": INVERTER_DAY,
+    "hourly_performance": [*PLANT, "hour_start"],
     "latest_readings": READING,
     "quality_alerts_parked": READING,
     "counter_faults": READING,
     "silence_alerts": [*INVERTER, "resumed_at"],
+    "underperformance_alerts": [*INVERTER, "period_start"],
 }

@@ -39,6 +39,8 @@ class Settings:
     # Two readings further apart than these are reported as a silence, or as a long one.
     silence: timedelta = timedelta(hours=1)
     long_silence: timedelta = timedelta(days=1)
+    # Streams that give final results wait this long for a reading, and set later ones aside.
+    allowed_lateness: timedelta = timedelta(hours=2)
     # A gap is plant-wide if the whole plant was silent in more than this share of its slots.
     plant_wide_share: float = 0.999
     # Share of a day's readings that must be present for the day to be trusted.
@@ -65,6 +67,8 @@ class Settings:
     def __post_init__(self):
         if self.long_silence < self.silence:
             raise ValueError("long_silence must not be shorter than silence")
+        if self.allowed_lateness < timedelta(0):
+            raise ValueError("allowed_lateness must not be negative")
         if self.sustained_days < 1:
             raise ValueError("sustained_days must be at least 1")
         if self.first_day and self.last_day and self.first_day > self.last_day:

@@ -4,13 +4,14 @@ Each is a file or folder called ``<name>.parquet``, unless a load or a merge has
 that name in the same folder. The stored table then holds the newer readings, and takes its place.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sunledger.files import Location
-from sunledger.schemas import INPUT_SCHEMAS
-from sunledger.sources.tables import Table, Warehouse
+from sunledger.functions.numeric import row_digest
+from sunledger.schemas import GENERATION, INPUT_SCHEMAS
+from sunledger.sources.tables import Warehouse
 
 # By default a stream skips a file that is a week older than the newest, as a restored backup is.
 ANY_FILE_AGE = "36500d"
@@ -20,20 +21,19 @@ def input_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def _loaded_table(spark: SparkSession, data_dir: str, name: str) -> Table | None:
-    table = Warehouse.open(spark, data_dir).table(name)
-    return table if table.exists() else None
+def _is_stored(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return Warehouse.open(spark, data_dir).table(name).exists()
 
 
 def has_input(spark: SparkSession, data_dir: str, name: str) -> bool:
-    as_file = Location(spark, input_path(data_dir, name))
-    return as_file.exists() or _loaded_table(spark, data_dir, name) is not None
+    return Location(spark, input_path(data_dir, name)).exists() or _is_stored(spark, data_dir, name)
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan an input table with its declared schema."""
-    if table := _loaded_table(spark, data_dir, name):
-        return table.read().to(StructType.fromDDL(INPUT_SCHEMAS[name]))
+    if _is_stored(spark, data_dir, name):
+        stored = Warehouse.open(spark, data_dir).read(name)
+        return stored.to(StructType.fromDDL(INPUT_SCHEMAS[name]))
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 
@@ -51,27 +51,52 @@ def register_views(spark: SparkSession, data_dir: str) -> None:
             read_input(spark, data_dir, name).createOrReplaceTempView(name)
 
 
-def input_version(spark: SparkSession, data_dir: str, names: list[str]) -> str:
-    """Text that changes whenever one of the named tables does."""
+def input_folders(spark: SparkSession, data_dir: str, names: list[str]) -> list[str]:
+    """The files or folders that hold the rows of those of the named tables that exist."""
+    warehouse, folders = Warehouse.open(spark, data_dir), []
+    for name in names:
+        if _is_stored(spark, data_dir, name):
+            folders += warehouse.table(name).folders()
+        elif has_input(spark, data_dir, name):
+            folders.append(input_path(data_dir, name))
+    return folders + (warehouse.corrections().folders() if GENERATION.name in names else [])
+
+
+def file_identity() -> list[Column]:
+    """The ``path``, ``size`` and time ``modified`` of the file from which a row is read."""
+    return [
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_size").alias("size"),
+        F.unix_micros("_metadata.file_modification_time").alias("modified"),
+    ]
 
-    def version(name: str) -> str:
-        if table := _loaded_table(spark, data_dir, name):
-            return f"{Location(spark, table.path).uri}:{table.version.number}"
-        return Location(spark, input_path(data_dir, name)).fingerprint()
 
-    return " ".join(version(name) for name in names if has_input(spark, data_dir, name))
+def input_files(spark: SparkSession, data_dir: str, names: list[str]) -> DataFrame:
+    """The ``file_identity`` of every file of the named tables, none of which is opened."""
+    folders = input_folders(spark, data_dir, names)
+    files = spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
+    return files.select(*file_identity()).coalesce(spark.sparkContext.defaultParallelism)
+
+
+def input_version(spark: SparkSession, data_dir: str, names: list[str]) -> str:
+    """Text that changes whenever a file of the named tables comes, goes or is written again."""
+    files = input_files(spark, data_dir, names)
+    return str(files.agg(row_digest(files.columns)).first()[0])
 
 
 def stream_input(
-    spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int = 64 * 2**30
+    spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int | None = 64 * 2**30
 ) -> DataFrame:
     """Follow ``<name>.parquet`` as a stream, taking each of its files once.
 
     A backlog is worked off in batches of about ``max_batch_bytes``, and of at least one file.
+    Without that limit it is one batch, so the order of its files cannot make a row late.
     """
     path = input_path(data_dir, name)
     if Location(spark, path).is_file():
         # The file source accepts a single file only as a pattern that matches it.
         path = input_path(data_dir, f"{{{name}}}")
-    reader = spark.readStream.options(maxBytesPerTrigger=max_batch_bytes, maxFileAge=ANY_FILE_AGE)
+    reader = spark.readStream.options(maxFileAge=ANY_FILE_AGE)
+    if max_batch_bytes:
+        reader = reader.options(maxBytesPerTrigger=max_batch_bytes)
     return reader.schema(INPUT_SCHEMAS[name]).parquet(path)

@@ -9,14 +9,13 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sunledger.files import Location
+from sunledger.files import Location, literally
 from sunledger.scratch import checkpoint, temporary_folder
 from sunledger.sources.folders import copy_padded, list_files
 from sunledger.sources.inputs import ANY_FILE_AGE
 
 LISTING_TASKS_KEY = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-PATTERN_CHARACTER = re.compile(r"[][{}*?\\]")
 # Spark passes over files with such names without a word.
 HIDDEN_NAME = r"^[._]|\._COPYING_$"
 
@@ -49,7 +48,7 @@ def read_landed(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 def read_named(spark: SparkSession, paths: list[str]) -> DataFrame:
     """``read_landed`` for exactly these files, even if their names look like patterns."""
-    return read_landed(spark, [PATTERN_CHARACTER.sub(r"\\\g<0>", path) for path in paths])
+    return read_landed(spark, list(map(literally, paths)))
 
 
 def _read_with_hidden(folder: str, names: DataFrame) -> DataFrame:

@@ -1,26 +1,24 @@
-"""Stored tables whose changes appear all at once or not at all.
+"""Stored tables: plain Parquet folders, one for each batch of rows that a job has written.
 
-Overwriting a folder in place deletes the old rows before the new ones exist. Here Spark writes
-every change to a new folder, and a small numbered file then says which folders make up the table.
-A job that stops early leaves only a folder that nobody reads. Nothing is ever deleted;
-``unused_folders`` tells a retention job what it may expire. A table has one writer at a time.
+Overwriting a folder deletes the old rows before the new ones exist. So every write goes to a new
+folder, which counts once a small note is put into it; a job that stops early leaves only a folder
+that nobody reads. Nothing is ever deleted, and a table has one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterable
-from dataclasses import asdict, dataclass, field
+from collections.abc import Iterable
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from sunledger.files import Location
-from sunledger.functions.changes import BATCH, MARKS, STANDS, apply_changes, with_marks
-from sunledger.schemas import UPSERT_KEYS
+from sunledger.functions.changes import BATCH, STANDS, latest_per_key
+from sunledger.functions.joins import matching
+from sunledger.schemas import GENERATION, READING, UPSERT_KEYS
 from sunledger.scratch import scratch_folder
 
-PARQUET = {"format": "parquet"}
 # Headed CSV with standard quoting, labels and times exactly as they are and nulls as empty fields.
 CSV = {
     "format": "csv",
@@ -32,84 +30,82 @@ CSV = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+FINISHED = "_finished.json"
 UNDATED = "undated"
 
 
 @dataclass(frozen=True)
-class Version:
-    """A table at one moment: the folders that hold each day, and a label saying who wrote it."""
+class Note:
+    """Marks a folder as finished. ``first`` is the batch with which the table's rows begin."""
 
-    number: int = 0
     label: str | None = None
-    schema: dict = field(default_factory=dict)
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    schema: str = ""
+    number: int = 0
+    first: int = 0
+    dated_by: str | None = None
 
-    @classmethod
-    def parse(cls, text: str) -> "Version":
-        stored = json.loads(text)
-        # Older files name a key instead of listing the columns that mark changes.
-        if stored.pop("key", None):
-            marks = StructType.fromDDL(", ".join(map(" ".join, MARKS.items())))
-            stored["schema"]["fields"] += marks.jsonValue()["fields"]
-        return cls(**stored)
+    def publish(self, spark: SparkSession, folder: str) -> None:
+        Location(spark, f"{folder}/{FINISHED}").publish_text(json.dumps(asdict(self)))
 
-    def folders_of(self, days: Iterable[str] | None = None) -> list[str]:
-        wanted = self.folders if days is None else days
-        return [folder for day in wanted for folder in self.folders.get(day, [])]
+    @classmethod
+    def of(cls, spark: SparkSession, folder: str) -> "Note":
+        file = Location(spark, f"{folder}/{FINISHED}")
+        return cls(**json.loads(file.read_text())) if file.exists() else cls()
 
 
+@dataclass(frozen=True)
 class Table:
-    """A table under ``path``. With ``dated_by``, a date or time column, it is kept day by day.
+    """The folders ``batch=1``, ``batch=2`` and so on under ``path``.
 
-    An append writes only its own rows, and a merge only the days that it touches. A
-    change whose ``label`` equals the last one given is skipped, so a replayed batch doubles no row.
+    With ``dated_by``, a date or time column, a batch has a folder for each day, whose files are
+    sorted by plant and inverter so that Parquet's statistics lead a lookup to its rows.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, dated_by: str | None = None, storage: dict = PARQUET
-    ):
-        self.spark = spark
-        self.path = path
-        self.dated_by = dated_by
-        self.storage = storage
-        self._latest = Version()
+    spark: SparkSession
+    path: str
+    dated_by: str | None = None
 
     @property
-    def version(self) -> Version:
-        """The latest complete version; number 0 if there is none."""
-        # Versions are numbered without holes, so the last is found without listing them all.
-        number, step = self._latest.number, 1
-        while step:
-            if self._version_file(number + step).exists():
-                number, step = number + step, step * 2
-            else:
-                step //= 2
-        if number > self._latest.number:
-            self._latest = Version.parse(self._version_file(number).read_text())
-        return self._latest
+    def latest(self) -> Note:
+        """The note of the last finished batch; its number is 0 if there is none."""
+        return Note.of(self.spark, self._folder(max(self._finished(), default=0)))
 
     def exists(self) -> bool:
-        return self.version.number > 0
+        return bool(self._finished())
 
     def has_applied(self, label: str | None) -> bool:
-        return label is not None and self.version.label == label
+        return label is not None and self.latest.label == label
 
     def days_of(self, rows: DataFrame) -> list[str]:
         """The days of this table into which ``rows`` fall."""
-        if self.dated_by is None:
-            return [UNDATED]
-        return [row.day for row in rows.select(self._day().alias("day")).distinct().collect()]
+        day = _day(self.dated_by or self.latest.dated_by)
+        return [row[0] for row in rows.select(day).distinct().collect()]
 
-    def folders(self, days: Iterable[str] | None = None) -> list[str]:
-        """Where the current files of the given days, or of all, are."""
-        return [f"{self.path}/{folder}" for folder in self.version.folders_of(days)]
+    def folders(self, after: int = 0) -> list[str]:
+        """The batches that make up the table, or those of them that came ``after`` a number."""
+        after = max(after, self.latest.first - 1)
+        return [self._folder(number) for number in self._finished() if number > after]
 
-    def read(self, days: Iterable[str] | None = None) -> DataFrame:
-        """The current rows of the given days, or of all. Later changes don't affect the result."""
-        version = self.version
-        if not version.number:
+    def unused_folders(self) -> list[str]:
+        """Replaced and unfinished batches. Expire them only while no job is running."""
+        everything = Location(self.spark, self.path).find(f"{BATCH}=*")
+        return sorted({f"{self.path}/{name}" for name in everything} - set(self.folders()))
+
+    def batches(self, days: Iterable[str] | None = None, after: int = 0) -> DataFrame:
+        """The rows of the given days, or of all, each with the number of its ``batch``."""
+        note, folders = self.latest, self.folders(after)
+        if not note.number:
             raise FileNotFoundError(f"No table has been stored at {self.path}")
-        return self._load(version, list(version.folders if days is None else days))
+        if days is not None:
+            found = Location(self.spark, self.path).find(f"{BATCH}=*/on={{{','.join(days)}}}")
+            dated, wanted = [f"{self.path}/{name}" for name in found], set(folders)
+            folders = [folder for folder in dated if folder.rpartition("/")[0] in wanted]
+        reader = self.spark.read.schema(f"{note.schema}, {BATCH} int")
+        return reader.load(folders, "parquet", basePath=self.path).drop("on")
+
+    def read(self, days: Iterable[str] | None = None) -> DataFrame:
+        """The rows of the given days, or of all, as written. Later writes don't affect them."""
+        return self.batches(days).drop(BATCH)
 
     def read_or_empty(self, like: DataFrame, days: Iterable[str] | None = None) -> DataFrame:
         """As ``read``, but no rows with the columns of ``like`` before the first write."""
@@ -117,149 +113,82 @@ class Table:
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        base = self.version
-        self._commit(base, rows, base.folders, label)
+        self._write(rows, label, first=0)
         return self.read()
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
-        if not self.has_applied(label):
-            base = self.version
-            self._commit(base, rows, [], label or base.label)
-
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        label: str | None = None,
-    ) -> None:
-        """Rewrite the days that ``changes`` touch as ``combine(stored rows, changes)``.
-
-        ``changes`` is read more than once, so checkpoint it if it is costly.
-        """
-        if self.has_applied(label):
-            return
-        base = self.version
-        days = self.days_of(changes) if base.number else []
-        combined = combine(self.read_or_empty(changes, days), changes)
-        self._commit(base, combined, days, label or base.label)
-
-    def compact(self, max_folders: int = 24) -> None:
-        """Rewrite the days that changes have scattered over more than ``max_folders`` folders."""
-        base = self.version
-        days = [day for day, folders in base.folders.items() if len(folders) > max_folders]
-        if days:
-            self._commit(base, self.read(days), days, base.label)
+        """Add a batch, unless the last one has this ``label``: a replay then doubles no row."""
+        note = self.latest
+        if label is None or note.label != label:
+            self._write(rows, label or note.label, note.first)
 
-    def unused_folders(self) -> list[str]:
-        """Folders that the table no longer needs. Expire them only while no job is running."""
-        in_use = set(self.version.folders_of())
-        partly_used = {folder.rpartition("/")[0] for folder in in_use}
-        found = []
-        for name in Location(self.spark, f"{self.path}/data").children():
-            folder = f"data/{name}"
-            if folder in partly_used:
-                days = Location(self.spark, f"{self.path}/{folder}").children()
-                found += [f"{folder}/{day}" for day in days if day.startswith("on=")]
-            else:
-                found.append(folder)
-        return sorted(f"{self.path}/{folder}" for folder in found if folder not in in_use)
-
-    def _day(self) -> Column:
-        return F.coalesce(F.col(self.dated_by).cast("date").cast("string"), F.lit(UNDATED))
-
-    def _load(self, version: Version, days: list[str]) -> DataFrame:
-        paths = [f"{self.path}/{folder}" for folder in version.folders_of(days)]
-        schema = StructType.fromJson(version.schema).toDDL()
-        return self.spark.read.load(paths, schema=schema, **self.storage)
-
-    def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
-        """Write ``rows`` to a new folder, and tell where each day went."""
-        target = f"{self.path}/{folder}"
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/{BATCH}={number}"
+
+    def _numbers(self, pattern: str) -> list[int]:
+        names = Location(self.spark, self.path).find(f"{BATCH}={pattern}")
+        return sorted(int(name.partition("/")[0].partition("=")[2]) for name in names)
+
+    def _finished(self) -> list[int]:
+        return self._numbers(f"*/{FINISHED}")
+
+    def _write(self, rows: DataFrame, label: str | None, first: int) -> None:
+        number = max(self._numbers("*"), default=0) + 1
         if self.dated_by is None:
-            rows.write.save(target, **self.storage)
-            return {UNDATED: folder}
-        by_day = rows.withColumn("on", self._day()).hint("rebalance", F.col("on"))
-        by_day.write.save(target, partitionBy="on", **self.storage)
-        names = [name for name in Location(self.spark, target).children() if name.startswith("on=")]
-        return {name.removeprefix("on="): f"{folder}/{name}" for name in names}
-
-    def _commit(
-        self, base: Version, rows: DataFrame, dropped: Collection[str], label: str | None
-    ) -> None:
-        """Publish ``base`` without the ``dropped`` days and with ``rows`` as the next version.
-
-        If another writer has published the version in the meantime, this fails and loses nothing.
-        """
-        number = base.number + 1
-        folders = {day: kept for day, kept in base.folders.items() if day not in dropped}
-        name = f"data/{number:06d}-{uuid.uuid4().hex[:12]}"
-        for day, new in self._write(rows, name).items():
-            folders[day] = [*folders.get(day, []), new]
-        version = Version(number, label, rows.schema.jsonValue(), folders)
-        self._version_file(number).publish_text(json.dumps(asdict(version)))
-        self._latest = version
-
-    def _version_file(self, number: int) -> Location:
-        return Location(self.spark, f"{self.path}/_versions/{number:06d}.json")
-
-
-class KeyedTable(Table):
-    """A table to which changes are appended as rows. ``key`` must determine a row's day."""
-
-    def __init__(self, spark: SparkSession, path: str, dated_by: str | None, key: list[str]):
-        super().__init__(spark, path, dated_by)
-        self.key = key
-
-    def upsert(self, changes: DataFrame, label: str | None = None, keep: str | None = None) -> None:
-        """Insert or replace rows by key. Readers apply them until ``compact`` folds them in.
-
-        ``keep`` names an extra boolean column; a change in which it isn't true deletes its key.
-        """
-        marks = {BATCH: F.lit(self.version.number), STANDS: F.col(keep) if keep else F.lit(True)}
-        batch = changes.withColumns(marks).drop(*[keep] if keep else [])
-        self.append(batch if self.exists() else batch.where(STANDS).drop(*MARKS), label)
-        self.compact()
-
-    def _load(self, version: Version, days: list[str]) -> DataFrame:
-        rows = super()._load(version, days)
-        if BATCH not in rows.columns:
-            return rows
-        # A day in a single folder has no older rows to override, so it is spared the join.
-        mixed = [day for day in days if len(version.folders_of([day])) > 1]
-        is_change = F.col(BATCH).isNotNull()
-        settled = super()._load(version, sorted(set(days) - set(mixed))).where(~is_change)
-        older = super()._load(version, mixed).where(~is_change)
-        return settled.union(apply_changes(older, rows.where(is_change), self.key)).drop(*MARKS)
-
-    def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
-        # With the marks in every file, a scan for changes skips other rows by their statistics.
-        return super()._write(with_marks(rows), folder)
-
-    def _commit(
-        self, base: Version, rows: DataFrame, dropped: Collection[str], label: str | None
-    ) -> None:
-        if set(base.folders) - set(dropped) and BATCH in StructType.fromJson(base.schema).names:
-            rows = with_marks(rows)
-        super()._commit(base, rows, dropped, label)
-
-
-class Export(Table):
-    """A CSV copy for tools that know nothing of versions: its rows are always in ``current``.
-
-    A new copy is complete before it takes that place, and the one it follows is kept under
-    ``data``. So unlike a table's, an export's rows must be read before it is replaced.
+            writer = rows.write
+        else:
+            by_day = rows.withColumn("on", _day(self.dated_by)).hint("rebalance", F.col("on"))
+            order = ["on", *(name for name in READING if name in rows.columns)]
+            writer = by_day.sortWithinPartitions(*order).write.partitionBy("on")
+        writer.parquet(self._folder(number))
+        note = Note(label, rows.schema.toNullable().toDDL(), number, first or number, self.dated_by)
+        note.publish(self.spark, self._folder(number))
+
+
+def _day(column: str) -> Column:
+    return F.coalesce(F.col(column).cast("date").cast("string"), F.lit(UNDATED))
+
+
+@dataclass(frozen=True)
+class Export:
+    """A CSV copy for tools that know nothing of batches: its rows are always in ``current``.
+
+    A new copy is complete before two renames give it that place, and its note comes last. So a
+    reader that finds the note has all rows, and after a stop the next run writes the copy again.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, storage=CSV)
+    spark: SparkSession
+    path: str
 
-    def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
-        super()._write(rows, folder)
-        current = Location(self.spark, f"{self.path}/current")
+    @property
+    def current(self) -> str:
+        return f"{self.path}/current"
+
+    def has_applied(self, label: str) -> bool:
+        return Note.of(self.spark, self.current).label == label
+
+    def folders(self) -> list[str]:
+        return [self.current]
+
+    def unused_folders(self) -> list[str]:
+        return [f"{self.path}/{name}" for name in Location(self.spark, self.path).find("spare/*")]
+
+    def read(self) -> DataFrame:
+        """The exported rows. Unlike a table's, they must be read before they are replaced."""
+        schema = Note.of(self.spark, self.current).schema
+        if not schema:
+            raise FileNotFoundError(f"No export has been finished at {self.path}")
+        return self.spark.read.load(self.current, schema=schema, **CSV)
+
+    def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+        draft = f"{self.path}/spare/{uuid.uuid4().hex}"
+        rows.write.save(draft, **CSV)
+        current = Location(self.spark, self.current)
         if current.exists():
-            current.move_to(Location(self.spark, f"{self.path}/{folder}-previous"))
-        Location(self.spark, f"{self.path}/{folder}").move_to(current)
-        return {UNDATED: "current"}
+            current.move_to(Location(self.spark, f"{draft}-previous"))
+        Location(self.spark, draft).move_to(current)
+        Note(label, rows.schema.toNullable().toDDL()).publish(self.spark, self.current)
+        return self.read()
 
 
 @dataclass(frozen=True)
@@ -275,11 +204,12 @@ class Warehouse:
         return cls(spark, root.rstrip("/") if root else scratch_folder(spark, "warehouse"))
 
     def table(self, name: str, dated_by: str | None = None) -> Table:
-        """The table of that name; a ``KeyedTable`` if it is one that jobs update by key."""
-        path = f"{self.root}/tables/{name}"
-        if name in UPSERT_KEYS:
-            return KeyedTable(self.spark, path, dated_by, UPSERT_KEYS[name])
-        return Table(self.spark, path, dated_by)
+        return Table(self.spark, f"{self.root}/tables/{name}", dated_by)
+
+    def corrections(self) -> Table:
+        """Readings that override stored ones. They are few, and lapse when those are replaced."""
+        readings = self.table(GENERATION.name)
+        return Table(self.spark, f"{readings.path}/corrects={readings.latest.first}", "date_time")
 
     def export(self, name: str) -> Export:
         return Export(self.spark, f"{self.root}/exports/{name}")
@@ -287,18 +217,41 @@ class Warehouse:
     def stream_position(self, name: str) -> str:
         return f"{self.root}/streams/{name}"
 
-    def read(self, name: str) -> DataFrame:
-        return self.table(name).read()
-
-    def contents(self) -> list[Table]:
+    def read(self, name: str, days: list[str] | None = None) -> DataFrame:
+        """A table's current rows: where jobs append new values for a key, only the latest."""
+        if name in UPSERT_KEYS:
+            return latest_per_key(self.table(name).batches(days), UPSERT_KEYS[name]).drop(STANDS)
+        rows = self.table(name).read(days)
+        if name == GENERATION.name and (corrections := self.corrections()).exists():
+            corrected = latest_per_key(corrections.batches(days), READING)
+            others = rows.join(corrections.read(days), READING, "left_anti").select(*rows.columns)
+            return others.unionByName(corrected, allowMissingColumns=True)
+        return rows
+
+    def look_up(self, name: str, wanted: DataFrame, key: list[str]) -> DataFrame:
+        """The current rows with a ``key`` of ``wanted``, read from its days and plants alone."""
+        return matching(self.read(name, self.table(name).days_of(wanted)), wanted, key)
+
+    def consolidate(self, name: str) -> None:
+        """Rewrite a table's current rows as one batch. Its job must not be running meanwhile."""
+        table, note = self.table(name), self.table(name).latest
+        is_corrected = name == GENERATION.name and self.corrections().exists()
+        if note.number > note.first or is_corrected:
+            rows = self.read(name).withColumn(STANDS, F.lit(True)).select(*table.read().columns)
+            self.table(name, note.dated_by).replace(rows, note.label)
+
+    def table_names(self) -> list[str]:
+        return [name for name in self.names_in("tables") if self.table(name).exists()]
+
+    def contents(self) -> list[Table | Export]:
         """All tables and exports that have been started here."""
-        return [*map(self.table, self._names("tables")), *map(self.export, self._names("exports"))]
+        tables = [*map(self.table, self.names_in("tables")), self.corrections()]
+        return [*tables, *map(self.export, self.names_in("exports"))]
 
     def register_views(self) -> None:
         """Make every stored table available to ``spark.sql`` under its name."""
-        for name in self._names("tables"):
-            if self.table(name).exists():
-                self.read(name).createOrReplaceTempView(name)
+        for name in self.table_names():
+            self.read(name).createOrReplaceTempView(name)
 
-    def _names(self, kind: str) -> list[str]:
-        return sorted(Location(self.spark, f"{self.root}/{kind}").children())
+    def names_in(self, folder: str) -> list[str]:
+        return Location(self.spark, f"{self.root}/{folder}").find("*")

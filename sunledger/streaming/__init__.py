@@ -1,7 +1,10 @@
 """Structured Streaming jobs that keep stored tables current as readings arrive.
 
-Readings can be weeks late and none may be dropped, so no watermark could ever evict Spark's state.
-These jobs therefore keep none. What they need to remember lies in day-by-day tables, of which a
-micro-batch reads and rewrites only the days that it touches. Every write carries the batch's label,
-so a batch that is replayed after a stop changes no table twice.
+Those in ``totals``, ``alerts`` and ``ingest`` count a reading however late it is, and revise their
+results. No watermark could ever evict their state, so they keep it in day-by-day tables instead.
+
+Those in ``gap_events``, ``daily_close`` and ``underperformance`` give results that are final. They
+wait for the allowed lateness, keep what is open in Spark's state, and set later rows aside.
+
+Every write carries its batch's label, so a batch that is replayed changes no table twice.
 """

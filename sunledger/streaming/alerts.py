@@ -10,11 +10,12 @@ from sunledger.operators import cleaning
 from sunledger.schemas import INVERTER, PLANT_TIME, READING
 from sunledger.scratch import checkpoint
 from sunledger.settings import DEFAULTS, Settings
-from sunledger.sources.tables import Warehouse
+from sunledger.sources.tables import UNDATED, Warehouse
 from sunledger.streaming.history import HISTORY_COLUMNS, ReadingHistory
 from sunledger.streaming.runner import start_stream
 
 QUALITY_ALERTS = "quality_alerts"
+PARKED = "quality_alerts_parked"
 COUNTER_FAULTS = "counter_faults"
 SILENCE_ALERTS = "silence_alerts"
 
@@ -41,7 +42,7 @@ def follow_quality_alerts(
     """
     alerts = warehouse.table(QUALITY_ALERTS, "date_time")
     weather_seen = warehouse.table(f"{QUALITY_ALERTS}_weather", "date_time")
-    parked = warehouse.table(f"{QUALITY_ALERTS}_parked", "date_time")
+    parked = warehouse.table(PARKED, "date_time")
 
     def apply_batch(batch: DataFrame, label: str) -> None:
         is_weather = F.col("source_key").isNull()
@@ -50,21 +51,20 @@ def follow_quality_alerts(
         new_weather = checkpoint(batch.where(is_weather).select(*PLANT_TIME, "irradiation"))
         days = alerts.days_of(batch) if alerts.exists() else []
         all_weather = weather_seen.read_or_empty(new_weather, days).unionByName(new_weather)
-        released = parked.read_or_empty(new_readings, days).join(new_weather, PLANT_TIME)
+        were_waiting = warehouse.read(PARKED, days) if parked.exists() else new_readings.limit(0)
+        released = were_waiting.join(new_weather, PLANT_TIME)
         matched = new_readings.join(all_weather, PLANT_TIME).unionByName(released)
         waiting = new_readings.join(all_weather, PLANT_TIME, "left_anti")
-        moves = waiting.withColumn("waits", F.lit(True)).unionByName(
+        moves = waiting.withColumn("stands", F.lit(True)).unionByName(
             released.drop("irradiation"), allowMissingColumns=True
         )
         # Alerts go first: they must be computed from the two other tables as they were before.
         alerts.append(_quality_alerts(matched, settings), label)
         run_together(
             warehouse.spark,
-            lambda: parked.upsert(moves, label, keep="waits"),
+            lambda: parked.append(moves, label),
             lambda: weather_seen.append(new_weather, label),
         )
-        for table in (alerts, weather_seen):
-            table.compact()
 
     both = readings.select(*READING, "ac_power").unionByName(
         weather.select(*PLANT_TIME, "irradiation"), allowMissingColumns=True
@@ -95,7 +95,7 @@ def follow_counter_faults(
                     "stands",
                 )
             )
-            faults.upsert(checkpoint(verdicts), label, keep="stands")
+            faults.append(verdicts, label)
         history.record(batch, label)
 
     needed = readings.select(*HISTORY_COLUMNS)
@@ -132,6 +132,16 @@ def _silence_verdicts(steps: DataFrame, last_readings: DataFrame, settings: Sett
     )
 
 
+def _without_idle_verdicts(verdicts: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Most inverters neither have an open alert nor had one, and need no row in every batch."""
+    is_idle = F.col("is_open") & ~F.col("stands")
+    if not warehouse.table(SILENCE_ALERTS).exists():
+        return verdicts.where(~is_idle)
+    were_open = warehouse.read(SILENCE_ALERTS, [UNDATED])
+    marked = verdicts.join(were_open.selectExpr(*INVERTER, "true AS was_open"), INVERTER, "left")
+    return marked.where(~is_idle | F.col("was_open")).drop("was_open")
+
+
 def follow_silence_alerts(
     readings: DataFrame,
     warehouse: Warehouse,
@@ -150,7 +160,7 @@ def follow_silence_alerts(
         if not alerts.has_applied(label):
             last_readings = checkpoint(history.last_readings(batch))
             verdicts = _silence_verdicts(history.changed_steps(batch), last_readings, settings)
-            alerts.upsert(checkpoint(verdicts), label, keep="stands")
+            alerts.append(_without_idle_verdicts(verdicts, warehouse), label)
         history.record(batch, label)
 
     needed = readings.select(*HISTORY_COLUMNS)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sunledger.concurrency import run_together
 from sunledger.functions.clock import day_of
+from sunledger.functions.joins import matching
 from sunledger.functions.series import with_neighbours
 from sunledger.schemas import INVERTER, INVERTER_DAY, READING
 from sunledger.scratch import checkpoint
@@ -50,15 +51,12 @@ class ReadingHistory:
         entries = by_day.select(*HISTORY_COLUMNS, F.array("day").alias("days"))
         all_days = F.array_distinct(F.flatten(F.collect_list("days"))).alias("days")
 
-        def extend(stored: DataFrame, added: DataFrame) -> DataFrame:
-            return stored.unionByName(added).groupBy(*INVERTER).agg(*latest, all_days)
+        def extend_index() -> None:
+            if not self._index.has_applied(label):
+                both = self._index.read_or_empty(entries).unionByName(entries)
+                self._index.replace(both.groupBy(*INVERTER).agg(*latest, all_days), label)
 
-        run_together(
-            self._spark,
-            lambda: self._readings.append(new, label),
-            lambda: self._index.merge(entries, extend, label),
-        )
-        self._readings.compact()
+        run_together(self._spark, lambda: self._readings.append(new, label), extend_index)
 
     def _around(self, new: DataFrame) -> DataFrame:
         """Earlier readings that include the neighbours of all new ones."""
@@ -76,7 +74,6 @@ class ReadingHistory:
             .select(*INVERTER, F.explode(F.array_compact(near_days)).alias("day"))
         )
         days = self._readings.days_of(wanted.withColumnRenamed("day", "date_time"))
-        near_late_ones = (
-            self._readings.read(days).select("*", day_of()).join(wanted, INVERTER_DAY, "left_semi")
-        )
+        on_those_days = self._readings.read(days).select("*", day_of())
+        near_late_ones = matching(on_those_days, wanted, INVERTER_DAY)
         return index.select(*HISTORY_COLUMNS).unionByName(near_late_ones.drop("day")).distinct()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sunledger.concurrency import run_together
-from sunledger.functions.joins import attach
+from sunledger.functions.joins import attach, matching
 from sunledger.operators.constraints import has_valid_key
 from sunledger.operators.feed import latest_readings
 from sunledger.plans.upserts import quarantine
@@ -31,9 +31,9 @@ def follow_feed(feed: DataFrame, warehouse: Warehouse, every: str | None = None)
 
     def keep_latest(new: DataFrame, label: str) -> None:
         if table.exists():
-            stored, keys = table.read(table.days_of(new)), new.select(*READING).distinct()
-            new = stored.join(keys, READING, "left_semi").unionByName(new)
-        table.upsert(latest_readings(new), label)
+            keys = checkpoint(new.select(*READING).distinct())
+            new = warehouse.look_up(LATEST_READINGS, keys, READING).unionByName(new)
+        table.append(latest_readings(new), label)
 
     def apply_batch(batch: DataFrame, label: str) -> None:
         run_together(
@@ -61,16 +61,21 @@ class _FileLoader:
         self._files = warehouse.table(DELIVERED_FILES)
 
     def _stored_keys(self, rows: DataFrame) -> DataFrame | None:
-        """The keys and files already stored for the days of ``rows``; None in a new warehouse."""
+        """The keys of ``rows`` that are stored already, with their files; None before any load.
+
+        Only their days and plants are read, so a small file costs about as much as its own keys.
+        """
         tables = [table for table in (*self._raw.values(), self._refused_keys) if table.exists()]
         if not tables:
             return None
-        days = tables[0].days_of(rows)
+        sound = rows.where(F.col("fault").isNull())
+        days = tables[0].days_of(sound)
         parts = [self._refused_keys.read_or_empty(rows, days)]
         for name, table in self._raw.items():
             stored = table.read_or_empty(rows, days).withColumn("target_table", F.lit(name))
             parts.append(stored.withColumn("device", device()))
-        return reduce(DataFrame.unionByName, [part.select(*LOAD_KEY, *FILE) for part in parts])
+        claimed = reduce(DataFrame.unionByName, [part.select(*LOAD_KEY, *FILE) for part in parts])
+        return checkpoint(matching(claimed, sound.select(*LOAD_KEY).distinct(), LOAD_KEY))
 
     def _screen(self, chunk: DataFrame) -> Delivery:
         """The chunk's files with their status, and those of their rows that aren't stored yet."""
@@ -92,8 +97,6 @@ class _FileLoader:
         additions[self._refused_keys] = delivery.rows_with_status(OVERLAP).select(*LOAD_KEY, *FILE)
         run_together(self._spark, *[partial(table.append, new) for table, new in additions.items()])
         self._files.append(delivery.files)
-        for table in (*additions, self._files):
-            table.compact()
 
     def _pending(self, manifest: DataFrame) -> DataFrame:
         landed = manifest.join(self._landed.read(), "landed_as")
@@ -113,7 +116,6 @@ class _FileLoader:
         arrivals = signals.dropna()
         if not arrivals.isEmpty():
             self._landed.append(arrivals.distinct(), label)
-            self._landed.compact()
         self._work_off()
 
 

@@ -1,5 +1,7 @@
 """Running totals: each batch is summed on its own and then added to the stored figures."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,7 +10,7 @@ from sunledger.functions.clock import Period, day_of, hour_start
 from sunledger.operators.cleaning import interval_energy, with_weather
 from sunledger.operators.kpis import completeness, energy_totals
 from sunledger.operators.losses import MODEL_CONSTANTS, with_expected_kw
-from sunledger.schemas import INVERTER, INVERTER_DAY, PLANT, READING
+from sunledger.schemas import INVERTER, INVERTER_DAY, PLANT, READING, UPSERT_KEYS
 from sunledger.scratch import checkpoint
 from sunledger.settings import DEFAULTS, Settings
 from sunledger.sources.tables import Warehouse
@@ -18,6 +20,23 @@ DAILY_ENERGY = "live_daily_energy"
 HOURLY_PERFORMANCE = "hourly_performance"
 
 
+def _add_to_stored(
+    sums: DataFrame,
+    add_up: Callable[[DataFrame, DataFrame], DataFrame],
+    warehouse: Warehouse,
+    name: str,
+    label: str,
+) -> None:
+    """Append the new totals of the keys in ``sums``. The last column of the key dates a row."""
+    key = UPSERT_KEYS[name]
+    table = warehouse.table(name, key[-1])
+    if not table.exists():
+        table.append(add_up(sums.limit(0), sums), label)
+    elif not table.has_applied(label):
+        sums = checkpoint(sums)
+        table.append(add_up(warehouse.look_up(name, sums, key), sums), label)
+
+
 def follow_daily_energy(
     readings: DataFrame,
     warehouse: Warehouse,
@@ -25,7 +44,6 @@ def follow_daily_energy(
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep each inverter's energy and completeness per day in the table ``live_daily_energy``."""
-    table = warehouse.table(DAILY_ENERGY, "day")
 
     def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
         return (
@@ -44,7 +62,7 @@ def follow_daily_energy(
         sums = batch.groupBy(*INVERTER, day_of()).agg(
             *energy_totals(settings), F.max("date_time").alias("last_reading")
         )
-        table.merge(checkpoint(sums), add_up, label)
+        _add_to_stored(sums, add_up, warehouse, DAILY_ENERGY, label)
 
     needed = readings.select(*READING, "ac_power")
     return start_stream(DAILY_ENERGY, needed, warehouse, apply_batch, every)
@@ -86,13 +104,13 @@ def follow_hourly_performance(
     The model's constants come from the stored ``kpi_plant`` table as it is at each batch, and
     ``weather`` is a static table. Missing readings are not imputed.
     """
-    table = warehouse.table(HOURLY_PERFORMANCE, "hour_start")
 
     def apply_batch(batch: DataFrame, label: str) -> None:
         weather_then = weather.where(Period.of(batch).contains("date_time"))
         constants = warehouse.read("kpi_plant").select(*PLANT, *MODEL_CONSTANTS)
         modelled = with_expected_kw(with_weather(batch, weather_then, "inner"), constants, settings)
-        table.merge(checkpoint(_hourly_sums(modelled, settings)), _add_hours, label)
+        sums = _hourly_sums(modelled, settings)
+        _add_to_stored(sums, _add_hours, warehouse, HOURLY_PERFORMANCE, label)
 
     needed = readings.select(*READING, "ac_power")
     return start_stream(HOURLY_PERFORMANCE, needed, warehouse, apply_batch, every)

@@ -6,6 +6,7 @@ from unittest.mock import patch
 import pytest
 
 from sunledger.files import Location
+from sunledger.sources.tables import FINISHED
 
 
 @contextmanager
@@ -14,7 +15,7 @@ def crash_before_commit_of(table: str):
     publish = Location.publish_text
 
     def publish_or_crash(location, text):
-        if f"/{table}/_versions/" in location.path:
+        if f"/{table}/" in location.path and location.path.endswith(FINISHED):
             raise OSError("simulated crash")
         publish(location, text)
 

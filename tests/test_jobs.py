@@ -1,10 +1,12 @@
 """The batch jobs: what they store, and how they behave when stopped or repeated."""
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from sunledger import Fleet, Settings, Warehouse
+from sunledger.files import Location
 from sunledger.operators.kpis import daily_energy
 from sunledger.plans import stages, upserts
 from sunledger.plans.fleet import RAW_TABLES
@@ -35,7 +37,7 @@ def bumpy_run(spark, awkward_dir, tmp_path_factory):
 def test_a_stopped_run_resumes_at_the_first_unfinished_stage(spark, awkward_dir, bumpy_run):
     warehouse, last_attempt = bumpy_run
     assert last_attempt == ["losses"]
-    assert warehouse.table("data_gaps").version.number == 1
+    assert warehouse.table("data_gaps").latest.number == 1
     assert stages.run_stages(Fleet.from_folder(spark, awkward_dir), warehouse, "v1") == []
 
 
@@ -58,6 +60,28 @@ def test_new_inputs_or_settings_make_a_stage_run_again(spark, sample_dir, wareho
     assert warehouse.read("generation_clean").where("flag_zero_output_in_sun").isEmpty()
 
 
+def test_the_next_run_mends_an_export_that_was_stopped_between_its_renames(spark, tmp_path):
+    write_tables(tmp_path, {"generation": [(at("12:00"), 1, "a", 5.0, 4.9, 0.0, 1.0)]})
+    folders, move_to = (str(tmp_path), str(tmp_path / "out")), Location.move_to
+
+    def move_or_crash(source: Location, target: Location) -> None:
+        if target.path.endswith("kpi_plant/current"):
+            raise OSError("simulated crash")
+        move_to(source, target)
+
+    jobs.compute_kpis(spark, *folders)
+    fleet, warehouse = Fleet.from_folder(spark, folders[0]), Warehouse.open(spark, folders[1])
+    version = input_version(spark, folders[0], RAW_TABLES)
+    with patch.object(Location, "move_to", move_or_crash), pytest.raises(OSError, match="crash"):
+        stages.run_stage(stages.KPIS, fleet, warehouse, version, force=True)
+    published = tmp_path / "out/exports/kpi_plant/current"
+    assert not published.exists()
+
+    jobs.compute_kpis(spark, *folders)
+    assert next(published.glob("*.csv")).read_text().startswith("plant_id,")
+    assert warehouse.table("generation_clean").latest.number == 1
+
+
 def test_no_stage_starts_from_missing_or_mismatched_tables(spark, sample_dir, warehouse):
     fleet = Fleet.from_folder(spark, sample_dir)
     with pytest.raises(stages.UnfinishedStageError):
@@ -113,10 +137,10 @@ def test_a_merge_survives_a_stop_and_a_repeat(warehouse, generation_and_feed, me
     assert_same_rows(warehouse.read("generation"), generation)
 
     upserts.merge_feed(generation, feed, warehouse)
-    folders = warehouse.table("generation").folders()
+    position = upserts.readings_position(warehouse)
     again = upserts.merge_feed(generation, feed, warehouse)
     assert again.where("inserted + updated > 0").isEmpty()
-    assert warehouse.table("generation").folders() == folders
+    assert upserts.readings_position(warehouse) == position
     assert_same_rows(warehouse.read("generation"), merged)
 
     last = awkward_tables()["generation_feed"][-1][0]
@@ -149,3 +173,29 @@ def test_a_second_feed_keeps_the_first_and_queries_see_both(spark, tmp_path, mer
     assert tuples(refreshed, *figures) == [(11.0, 2, 111.0, 3)]
     if merge_first:
         assert tuples(audits.generation_profile(spark, data), "n_rows") == [(3,)]
+
+
+def test_a_refresh_catches_up_with_feeds_that_were_merged_without_it(spark, tmp_path):
+    def run(job, label: str, clock: str, ac: float):
+        message = (1, at("12:00"), at(clock), 1, label, 0.0, ac, 0.0, 1.0)
+        stored = [(at("10:00"), 1, "a", 0.0, 4.0, 0.0, 1.0)]
+        write_tables(tmp_path, {"generation": stored, "generation_feed": [message]})
+        return job(spark, str(tmp_path), str(tmp_path))
+
+    def daily_table() -> list[tuple]:
+        return tuples(warehouse.read("daily_energy"), "source_key", "energy_kwh", "n_readings")
+
+    warehouse = Warehouse.open(spark, str(tmp_path))
+    run(jobs.merge_feed_readings, "a", "10:15", 40.0)
+    first = run(jobs.refresh_daily_energy, "a", "10:15", 40.0)
+    assert tuples(first, "energy_before_kwh", "energy_kwh") == [(1.0, 11.0)]
+
+    for ac in (400.0, 800.0):
+        run(jobs.merge_feed_readings, "b", "10:00", ac)
+        run(jobs.refresh_daily_energy, "a", "10:15", 40.0)
+        assert daily_table() == [("a", 11.0, 2), ("b", ac / 4, 1)]
+
+    run(jobs.merge_feed_readings, "b", "10:00", 4.0)
+    warehouse.consolidate("generation")
+    run(jobs.refresh_daily_energy, "a", "10:15", 40.0)
+    assert daily_table() == [("a", 11.0, 2), ("b", 1.0, 1)]

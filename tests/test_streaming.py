@@ -15,6 +15,7 @@ from sunledger.plans.summaries import loaded_plants
 from sunledger.queries import streams
 from sunledger.queries.definitions import definition
 from sunledger.schemas import INPUT_SCHEMAS
+from sunledger.sources.deliveries import screen_files
 from sunledger.sources.inputs import stream_input
 from sunledger.sources.landing import stream_arrivals
 from sunledger.sources.tables import Table
@@ -89,13 +90,13 @@ def reading(when, counter, label="a"):
 
 def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(spark, warehouse, tmp_path):
     arrive(tmp_path, "generation", [reading(at("10:00"), 1.0)])
-    merge = Table.merge
+    append = Table.append
 
-    def merge_then_crash(*arguments):
-        merge(*arguments)
+    def append_then_crash(*arguments):
+        append(*arguments)
         raise OSError("simulated crash")
 
-    with patch.object(Table, "merge", merge_then_crash), pytest.raises(Exception, match="crash"):
+    with patch.object(Table, "append", append_then_crash), pytest.raises(Exception, match="crash"):
         streams.stream_daily_energy(spark, str(tmp_path), warehouse.root)
     result = streams.stream_daily_energy(spark, str(tmp_path), warehouse.root)
     assert tuples(result, "energy_kwh", "n_readings") == [(1.0, 1)]
@@ -167,6 +168,25 @@ def test_a_file_that_lands_out_of_turn_doubles_no_key(spark, warehouse, tmp_path
     assert statuses == [(0, "overlap"), (1, "loaded")]
 
 
+def test_a_new_file_is_screened_against_its_own_stored_keys_only(spark, warehouse, tmp_path):
+    def delivery(name: str, labels: range) -> tuple:
+        lines = [f"2025-03-30 12:00:00,1,{label}" for label in labels]
+        return name, "generation", "%Y-%m-%d %H:%M:%S", ["date_time,plant_id,source_key", *lines]
+
+    files = [delivery("fleet.csv", range(5000)), delivery("small.csv", range(4998, 5003))]
+    follow(spark, land(tmp_path / "in", files[:1]), warehouse, files)
+    earlier_keys = []
+
+    def screen(*arguments):
+        earlier_keys.append(arguments[-1].count())
+        return screen_files(*arguments)
+
+    with patch.object(ingest, "screen_files", screen):
+        follow(spark, land(tmp_path / "in", files[1:]), warehouse, files)
+    assert earlier_keys == [2]
+    assert tuples(warehouse.read(ingest.DELIVERED_FILES), "status") == [("loaded",), ("overlap",)]
+
+
 def test_following_a_folder_after_a_full_load_doubles_no_row(spark, warehouse, tmp_path):
     load_files(land(tmp_path / "in", FILES[:2]), manifest_of(spark, FILES[:2]), warehouse)
     follow(spark, land(tmp_path / "in", FILES[2:]), warehouse)

@@ -39,7 +39,7 @@ def temporary_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
+def checkpoint(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once and continue from a Parquet copy on shared storage.
 
     The copy outlives any executor. Unlike an RDD checkpoint it can be read column by column, and
@@ -48,7 +48,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = temporary_folder(spark, "checkpoint")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 

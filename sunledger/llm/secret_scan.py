@@ -6,6 +6,7 @@ better is reported as ``random``.
 """
 
 import string
+import warnings
 from collections.abc import Callable
 from math import log
 from typing import NamedTuple
@@ -45,49 +46,73 @@ MIN_EVIDENCE = 8.0
 
 
 def labelled_samples(docs: DataFrame) -> DataFrame:
-    """(sample, is_random) from a corpus that has no labelled secrets of its own.
+    """(sample, is_random, weight) from the whole texts of a corpus without labelled secrets.
 
-    Ordinary samples are its numbers, and the first three words of its lines spelled as programmers
-    join words. Random samples are the digests of those lines in the encodings that keys come in.
+    Ordinary samples are all its numbers and words, as often as they occur, with each word spelled
+    in one of the ways that programmers join words. Random samples are the digests of all its lines,
+    in the encodings that keys come in.
     """
-    opening = r"(?m)^[A-Za-z]+ [A-Za-z]+ [A-Za-z]+"
-    phrases = docs.select(F.explode(F.regexp_extract_all(text(), F.lit(opening), 0)).alias("words"))
-    words, digest = F.lower("words"), F.sha2("words", 256)
-    camel_case = F.replace(F.initcap(words), F.lit(" "))
-    number = F.pmod(F.hash("words"), 100).cast("string")
-    identifiers = [
-        *(F.translate(words, " ", joint) for joint in ("", "_", "-", "/")),
+    terms = F.regexp_extract_all(text(), F.lit(r"\p{L}++|\b[0-9]{2,32}\b"), 0)
+    counted = docs.select(F.explode(terms).alias("term")).groupBy("term").count()
+    spelled = F.when(F.col("term").rlike("^[0-9]"), F.col("term")).otherwise(_identifier("word"))
+    ordinary = counted.withColumn("word", _in_ascii("term")).select(spelled, F.lit(False), "count")
+
+    lines = docs.select(F.explode(F.split(text(), "\n")).alias("line")).where("line != ''")
+    digests = lines.select(F.unhex(F.sha2("line", 224)).alias("digest")).distinct()
+    keys = digests.select(_key("digest"), F.lit(True), F.lit(1))
+    return ordinary.union(keys).toDF("sample", "is_random", "weight")
+
+
+def _in_ascii(word: str) -> Column:
+    """A word's letters a to z. A word of another script is spelled from its hash instead."""
+    own = F.regexp_replace(F.lower(word), "[^a-z]", "")
+    base26 = F.right(F.conv(F.xxhash64(word).cast("string"), 10, 26), F.length(word))
+    made_up = F.translate(base26, "0123456789ABCDEFGHIJKLMNOP", string.ascii_lowercase)
+    return F.coalesce(F.nullif(own, F.lit("")), made_up)
+
+
+def _identifier(word: str) -> Column:
+    twice = F.concat_ws(" ", word, word)
+    camel_case = F.replace(F.initcap(twice), F.lit(" "))
+    number = F.pmod(F.hash(word), 100).cast("string")
+    spellings = [
+        *(F.concat_ws(joint, word, word) for joint in ("", "_", "-", "/")),
         camel_case,
         F.concat(camel_case, number),
-        F.concat_ws("_", F.translate(words, " ", "_"), number),
-        F.upper(F.translate(words, " ", "_")),
+        F.concat_ws("_", word, word, number),
+        F.upper(F.concat_ws("_", word, word)),
     ]
-    base64 = F.base64(F.unhex(F.left(digest, F.lit(48))))
-    base36 = F.concat(*(F.conv(F.substring(digest, start, 15), 16, 36) for start in (1, 16)))
-    hexadecimal = F.left(digest, F.lit(32))
-    keys = [base64, F.translate(base64, "+/", "-_"), base36, F.lower(base36)]
-    keys += [hexadecimal, F.upper(hexadecimal)]
+    return _one_of(spellings, word)
 
-    def one_of(spellings: list[Column], is_random: bool) -> Column:
-        sample = F.elt(F.pmod(F.hash("words", F.lit(0)), len(spellings)) + 1, *spellings)
-        return F.struct(sample.alias("sample"), F.lit(is_random).alias("is_random"))
 
-    numbers = F.explode(F.regexp_extract_all(text(), F.lit(r"\b[0-9]{2,32}\b"), 0))
-    spelled = phrases.select(F.inline(F.array(one_of(identifiers, False), one_of(keys, True))))
-    return spelled.union(docs.select(numbers, F.lit(False)))
+def _key(digest: str) -> Column:
+    base64, hexadecimal = F.base64(F.substring(digest, 1, 24)), F.hex(F.substring(digest, 1, 16))
+    base36 = F.concat(*(F.conv(F.substring(hexadecimal, start, 15), 16, 36) for start in (1, 16)))
+    spellings = [base64, F.translate(base64, "+/", "-_")]
+    spellings += [base36, F.lower(base36), hexadecimal, F.lower(hexadecimal)]
+    return _one_of(spellings, digest)
+
+
+def _one_of(spellings: list[Column], seed: str) -> Column:
+    return F.elt(F.pmod(F.hash(seed, F.lit(0)), len(spellings)) + 1, *spellings)
 
 
 def train(samples: DataFrame) -> list[float]:
     """Log-likelihood ratios of random against ordinary, for each pair of ``ALPHABET`` characters.
 
-    Every row of (sample, is_random) is counted; nulls and other characters are skipped. Without
-    samples all ratios are 0, and only the patterns find anything.
+    Every row of (sample, is_random) is counted, ``weight`` times if there is such a column; nulls
+    and other characters are skipped. Unless there are samples of both kinds, all ratios are 0 and a
+    warning says that only the patterns will find anything.
     """
     pair = F.explode(_character_pairs(F.col("sample"))).alias("pair")
-    pairs = samples.where(F.col("is_random").isNotNull()).select("is_random", pair)
+    weight = F.zeroifnull("weight") if "weight" in samples.columns else F.lit(1)
+    pairs = samples.dropna(subset=["is_random"]).select("is_random", pair, weight.alias("n"))
     counts: dict[bool, dict[str, int]] = {False: {}, True: {}}
-    for is_random, characters, n in pairs.groupBy("is_random", "pair").count().collect():
+    for is_random, characters, n in pairs.groupBy("is_random", "pair").sum("n").collect():
         counts[is_random][characters] = n
+    if not all(counts.values()):
+        warnings.warn("Without samples of both kinds, only the patterns find secrets", stacklevel=2)
+        return [0.0] * len(ALPHABET) ** 2
     random, ordinary = _transitions(counts[True]), _transitions(counts[False])
     return [log(p / q) for p, q in zip(random, ordinary)]
 

@@ -43,11 +43,15 @@ def keyed(docs: DataFrame, key: Column) -> DataFrame:
     return docs.select(key, F.struct("*").alias("document"))
 
 
+def one_per_key(docs: DataFrame, key: Column) -> DataFrame:
+    """``keyed`` with a single row for each key, the same on every run."""
+    any_fixed_order = F.xxhash64(F.col("document").dropFields("text").cast("string"))
+    return first_per_group(keyed(docs, key), ["key"], [any_fixed_order], 1, "place")
+
+
 def take_documents(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     """For each (key, copies) of ``wanted``, that many copies of one row with that key."""
-    any_fixed_order = F.xxhash64(F.col("document").dropFields("text").cast("string"))
-    distinct = first_per_group(keyed(docs, key), ["key"], [any_fixed_order], 1, "place")
-    chosen = distinct.join(wanted.where("copies > 0").select("key", "copies"), "key")
+    chosen = one_per_key(docs, key).join(wanted.where("copies > 0").select("key", "copies"), "key")
     return chosen.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.functions.joins import attach
-from sunledger.llm.documents import WORD, document_key, numbered, take_documents, text
+from sunledger.llm.documents import SPACE, WORD, document_key, numbered, one_per_key, text
 from sunledger.llm.ordering import with_totals_before
 from sunledger.scratch import checkpoint
 
@@ -24,13 +24,15 @@ class Recipe:
 
     ``weights`` maps sources to weights, and leaves out those it does not name. As a sequence it is
     dealt out in turn to the sources in code-point order, the null source last. The budget is
-    ``budget_share`` of all words, and no document is taken more than ``max_epochs`` times.
+    ``budget_share`` of all words, and no document is taken more than ``max_epochs`` times. The
+    document with which a source reaches its target is cut there, unless ``whole_documents``.
     """
 
     weights: Sequence[float] | Mapping[str | None, float] = (5, 2, 1)
     budget_share: float = 1.5
     max_epochs: int = 2
     seed: int = 0
+    whole_documents: bool = False
 
     def __post_init__(self) -> None:
         weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
@@ -48,9 +50,8 @@ class Recipe:
 class Mix:
     """The mix of ``docs``, which also need a column ``source``. The same rows give the same mix.
 
-    Documents are taken whole, so the stream ends less than one document short of the budget. A
-    null source is a source of its own, a text without words costs nothing, and repeated rows are
-    queued once each.
+    A null source is a source of its own, a text without words costs nothing, and repeated rows are
+    queued once each. Equal finish times go by source, then by epoch and place in the queue.
     """
 
     def __init__(self, docs: DataFrame, recipe: Recipe = Recipe()):
@@ -70,37 +71,48 @@ class Mix:
         self._queued = attach(queued, self.sources, ["source"], spread_by="row")
 
     def stream(self) -> DataFrame:
-        """The mix in training order: doc_id, source, epoch, size and start, its words before."""
+        """The mix in training order: doc_id, source, epoch, size, the words ``taken`` and start."""
         epoch = F.explode(F.sequence(F.lit(0), F.lit(self._recipe.max_epochs - 1)))
-        served = F.expr("epoch * source_size + before - source_start + size")
+        served = F.expr("epoch * source_size + before - source_start")
+        wanted = F.floor(F.round("target", 6)) - served
+        is_cut = wanted.between(1, F.col("size")) & F.lit(not self._recipe.whole_documents)
         entries = (
             self._queued.where("weight > 0")
             .withColumn("epoch", epoch)
-            .withColumn("finish", served / F.col("weight"))
-            .select("finish", "source", "epoch", "luck", "row", "key", "size")
+            .withColumn("taken", F.when(is_cut, wanted).otherwise(F.col("size")))
+            .withColumn("finish", (served + F.col("taken")) / F.col("weight"))
+            .select("finish", "source", "epoch", "luck", "row", "key", "size", "taken")
         )
         order = ["finish", "source", "epoch", "luck", "row"]
         return (
-            with_totals_before(entries, order, start="size")
-            .where(F.col("start") + F.col("size") <= self.budget)
+            with_totals_before(entries, order, start="taken")
+            .where(F.col("start") + F.col("taken") <= self.budget)
             .withColumn("source", F.col("source.name"))
-            .select("key.doc_id", "source", "epoch", "size", "start", "row", "key")
+            .select("key.doc_id", "source", "epoch", "size", "taken", "start", "row", "key")
         )
 
     def report(self) -> DataFrame:
         """One row per document: doc_id, size, source_size, target, taken, copies and source."""
-        copies = self.stream().groupBy("row").agg(F.count("*").alias("copies"))
+        uses = F.sum("taken").alias("taken"), F.count("*").alias("copies")
         return (
-            self._queued.join(copies, "row", "left")
-            .fillna({"copies": 0})
-            .withColumns({"taken": F.col("copies") * F.col("size"), "source": F.col("source.name")})
+            self._queued.join(self.stream().groupBy("row").agg(*uses), "row", "left")
+            .fillna(0, ["taken", "copies"])
+            .withColumn("source", F.col("source.name"))
             .select("key.doc_id", "size", "source_size", "target", "taken", "copies", "source")
         )
 
     def documents(self) -> DataFrame:
-        """The rows of ``docs`` with all their columns, each as often as the mix takes it."""
-        copies = self.stream().groupBy("key", "row").agg(F.count("*").alias("copies"))
-        return take_documents(self._docs, self._key, copies)
+        """The rows of ``docs`` with all their columns, each as often as the mix takes it.
+
+        The ``text`` of a cut document ends with the last word taken.
+        """
+        kept_words = F.when(F.col("taken") < F.col("size"), F.col("taken")).alias("words")
+        uses = self.stream().select("key", kept_words)
+        opening = F.format_string(rf"\A(?:{SPACE}*+{WORD}+){{%d}}+", "words")
+        cut = F.when(F.col("words").isNotNull(), F.regexp_substr("document.text", opening))
+        document = F.col("document").withField("text", F.coalesce(cut, "document.text"))
+        taken = one_per_key(self._docs, self._key).join(uses, "key")
+        return taken.select(document.alias("document")).select("document.*")
 
     def _weighed_sources(self, sized: DataFrame) -> DataFrame:
         sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))

@@ -1,13 +1,15 @@
 """Weighted fair queueing: the targets, the budget, and fairness along the whole stream."""
 
 import random
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 
 import pytest
 
 from sunledger.llm import queries
+from sunledger.llm.documents import WORD
 from sunledger.llm.mixing import Mix, Recipe
-from tests.llm.corpora import awkward_documents, bag, documents
+from tests.llm.corpora import awkward_documents, awkward_rows, bag, documents
 
 # In code-point order with null last, these weigh 5, 2, 1 and 5.
 WORDS_BY_SOURCE = {"Z": 1000, "a": 3000, "ä": 4000, None: 2000}
@@ -41,16 +43,40 @@ def test_what_a_source_cannot_give_is_shared_again_until_all_can(report):
     assert {row.source: row.target for row in report} == pytest.approx(targets)
     for source, target in targets.items():
         taken = sum(row.taken for row in report if row.source == source)
-        assert taken == pytest.approx(target, abs=2 * LONGEST)
-    assert 15_000 - LONGEST < sum(row.taken for row in report) <= 15_000
-    assert all(row.taken in (0, row.size, 2 * row.size) for row in report)
+        assert taken == target
+    assert all(row.taken <= 2 * row.size for row in report)
+    assert sum(row.taken not in (0, row.size, 2 * row.size) for row in report) <= 1
+
+
+def test_the_stream_is_that_of_a_queue_served_one_document_at_a_time(spark):
+    docs = documents(spark, [row for row in corpus() if row[1]])
+    queues = defaultdict(list)
+    for row in Mix(docs, Recipe(budget_share=2)).stream().sort("start").collect():
+        queues[row.source].append(row)
+
+    weights, served, expected = dict(zip(WORDS_BY_SOURCE, [5, 2, 1, 5])), Counter(), []
+    while True:
+        finish = {s: (served[s] + queues[s][0].size) / w for s, w in weights.items() if queues[s]}
+        head = queues[min(finish, key=finish.get)].pop(0)
+        if served.total() + head.size > 15_000:
+            break
+        expected.append((head.doc_id, served.total()))
+        served[head.source] += head.size
+    stream = Mix(docs, Recipe(whole_documents=True)).stream()
+    assert bag(stream, "doc_id", "start") == Counter(expected)
+
+
+def test_a_cut_document_keeps_its_first_words(spark):
+    docs = documents(spark, [(1, " ä\tb\n\n" * 20_000)])
+    texts = bag(Mix(docs).documents(), "text")
+    assert texts == {(" ä\tb\n\n" * 20_000,): 1, ((" ä\tb\n\n" * 10_000).rstrip(),): 1}
 
 
 def test_the_stream_is_fair_from_its_start_and_repeats_nothing_early(mix):
     served, epochs = Counter(), Counter()
     for row in mix.stream().where("size > 0").sort("start").collect():
         assert row.start == served.total() and row.epoch >= epochs[row.source]
-        served[row.source] += row.size
+        served[row.source] += row.taken
         epochs[row.source] = row.epoch
         assert abs(served["a"] / 2 - served["ä"]) <= LONGEST
 
@@ -76,10 +102,20 @@ def test_awkward_rows_come_out_as_often_as_they_are_taken(spark):
     assert bag(twice) == bag(docs) + bag(docs)
 
 
-def test_the_sample_fills_its_budget(spark, sample_dir):
+def test_the_sample_fills_its_budget_and_meets_every_target(spark, sample_dir):
     rows = queries.source_mix(spark, sample_dir).collect()
     shortfall = 1.5 * sum(row.size for row in rows) - sum(row.taken for row in rows)
-    assert 0 <= shortfall < max(row.size for row in rows)
+    assert 0 <= shortfall < len({row.source for row in rows})
+    for source, target in {(row.source, row.target) for row in rows}:
+        taken = sum(row.taken for row in rows if row.source == source)
+        assert taken == pytest.approx(target, rel=0.01)
+
+
+def test_awkward_rows_and_no_rows_are_reported_one_by_one(spark):
+    report = Mix(awkward_documents(spark)).report()
+    sizes = [(row[0], len(re.findall(WORD, row[1] or ""))) for row in awkward_rows()]
+    assert bag(report.where("taken BETWEEN 0 AND 2 * size"), "doc_id", "size") == Counter(sizes)
+    assert Mix(documents(spark, [])).report().collect() == []
 
 
 def test_a_recipe_without_weights_is_refused():

@@ -1,8 +1,8 @@
 """Scoring documents by masked pseudo-likelihood under a network trained on the corpus itself.
 
 The vocabulary comes from exact word counts. Training is one epoch of local gradient descent: the
-documents are dealt into a few phases, and in each phase every task trains a copy of the network on
-its documents before the copies are averaged. Every document is counted, learnt from and scored.
+documents are dealt by hash into phases and to trainers, each of which trains a copy of the network
+before the copies are averaged. Every document is counted, learnt from and scored.
 
 The network predicts ids, and rarer words share theirs. Such a word takes the part of its id's
 probability that its own count has in the id's, so the counts of all words are kept, on Spark.
@@ -12,6 +12,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import pairwise
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +30,10 @@ from sunledger.llm.batches import (
 )
 from sunledger.llm.documents import doc_id, numbered, text
 from sunledger.llm.window_network import (
-    N_IDS,
+    DIGITS,
     UNSEEN_COUNT,
     WindowNetwork,
+    branches_for,
     initial_weights,
     with_boundaries,
 )
@@ -39,9 +41,13 @@ from sunledger.scratch import checkpoint
 
 # Id 0 is the boundary, the most frequent words follow, and all other words share the last ids.
 SHARED_IDS = 1024
-OWN_IDS = N_IDS - SHARED_IDS - 1
+MIN_COUNT = 200
+MAX_IDS = 1_000_000
 # Percent of the documents at which the copies are averaged: early, while they still drift apart.
-PHASE_ENDS = (5, 30, 100)
+PHASE_ENDS = (2, 10, 30, 60, 100)
+# A phase of n times this many words has the square root of n trainers, so that both their number
+# and what each learns between two averages grow with the corpus.
+WORDS_FOR_ONE_TRAINER = 100_000
 SLICES = 256
 COUNTING_BYTES = 1 << 23
 
@@ -63,7 +69,7 @@ class LanguageModel:
     def read(self, texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
         """The words, their vocabulary's hashes, their ids with boundaries, and the ids' places."""
         words, hashes = _hashed_words(texts)
-        ids = N_IDS - SHARED_IDS + hashes % SHARED_IDS
+        ids = len(self.counts) - SHARED_IDS + hashes % SHARED_IDS
         place = np.searchsorted(self.words, hashes)
         known = np.flatnonzero(place < len(self.words))
         known = known[self.words[place[known]] == hashes[known]]
@@ -71,17 +77,26 @@ class LanguageModel:
         return words, hashes, *with_boundaries(ids[words.codes], words.rows)
 
 
-def train(docs: DataFrame, seed: int = 0) -> LanguageModel:
-    """Train on every word of ``docs``, with A to Z in lower case.
+def train(
+    docs: DataFrame, seed: int = 0, min_count: int = MIN_COUNT, max_ids: int = MAX_IDS
+) -> LanguageModel:
+    """Train on every word of ``docs``, with A to Z in lower case, however they are partitioned.
 
-    The weights depend a little on how the rows are partitioned. No words give a uniform model.
+    The network is made large enough to give an id to every word that occurs ``min_count`` times,
+    up to about ``max_ids``, at 64 bytes each in every task. No words give a uniform model.
     """
-    texts = docs.select(text())
-    totals = _word_totals(texts)
-    model = LanguageModel(*_vocabulary(totals), initial_weights(seed))
-    lot = F.pmod(F.xxhash64("text", F.lit(seed)), 100)
+    texts = docs.select(doc_id(), text())
+    totals = _word_totals(texts.select("text"))
+    sizes = F.zeroifnull(F.sum("n")), F.count_if(F.col("n") >= min_count)
+    n_words, n_frequent = totals.agg(*sizes).first()
+    branches = branches_for(min(1 + n_frequent + SHARED_IDS, max_ids))
+    model = LanguageModel(*_vocabulary(totals, branches**DIGITS), initial_weights(seed, branches))
+
+    drawn = texts.select("text", F.xxhash64(F.lit(seed), "doc_id", "text").alias("lot"))
     for first, end in pairwise([0, *PHASE_ENDS]):
-        model = _train_phase(texts.where(lot.between(first, end - 1)), model)
+        n_trainers = max(isqrt(n_words * (end - first) // 100 // WORDS_FOR_ONE_TRAINER), 1)
+        phase = drawn.where(F.pmod("lot", F.lit(100)).between(first, end - 1))
+        model = _train_phase(phase, model, n_trainers)
     return replace(model, totals=totals)
 
 
@@ -99,7 +114,7 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     log_count = F.log(F.coalesce("n", F.lit(UNSEEN_COUNT)))
     log_counts = (
         scored.select("row", F.inline("sharing"))
-        .join(model.totals.hint("shuffle_hash"), "word", "left")
+        .join(model.totals, "word", "left")
         .groupBy("row")
         .agg(F.sum(F.col("times") * log_count).alias("log_counts"))
     )
@@ -120,7 +135,7 @@ def _score_ids(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for chunk in text_chunks(batches):
             words, hashes, stream, places = model.read(chunk["text"])
             ids, each = stream[places], network.log_probabilities(stream)[places]
-            sharing = np.flatnonzero(ids > OWN_IDS)
+            sharing = np.flatnonzero(ids >= len(model.counts) - SHARED_IDS)
             each[sharing] -= log_id_counts[ids[sharing]]
             yield pa.record_batch(
                 {
@@ -164,12 +179,12 @@ def _word_totals(texts: DataFrame) -> DataFrame:
     return checkpoint(sightings.groupBy("word").agg(F.sum("n").alias("n")))
 
 
-def _vocabulary(totals: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _vocabulary(totals: DataFrame, n_ids: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The most frequent words, their ids, and how often each id occurs in the corpus."""
-    frequent = totals.orderBy(F.desc("n"), "word").limit(OWN_IDS).toArrow()
+    frequent = totals.orderBy(F.desc("n"), "word").limit(n_ids - SHARED_IDS - 1).toArrow()
     words, n = np.asarray(frequent["word"]), np.asarray(frequent["n"])
 
-    counts = np.zeros(N_IDS, np.int64)
+    counts = np.zeros(n_ids, np.int64)
     counts[1 : 1 + len(n)] = n
     shared = counts[-SHARED_IDS:]
     for slot, total in totals.groupBy(F.pmod("word", F.lit(SHARED_IDS))).sum("n").collect():
@@ -179,8 +194,8 @@ def _vocabulary(totals: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return words[order], order + 1, counts
 
 
-def _train_phase(texts: DataFrame, model: LanguageModel) -> LanguageModel:
-    """Train a copy per task, and average the copies slice by slice, weighted by their words."""
+def _train_phase(texts: DataFrame, model: LanguageModel, n_trainers: int) -> LanguageModel:
+    """Train so many copies, and average them slice by slice, weighted by their words."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A plain copy would keep the unpickled dtype, with which numpy scatters many times slower.
@@ -197,7 +212,7 @@ def _train_phase(texts: DataFrame, model: LanguageModel) -> LanguageModel:
     def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums, words = defaultdict(float), defaultdict(int)
         for batch in batches:
-            for part, n, values in zip(*map(np.asarray, batch.columns)):
+            for part, n, values, _ in zip(*map(np.asarray, batch.columns)):
                 sums[part] += n * values.astype(np.float64)
                 words[part] += n
         for part, total in sums.items():
@@ -205,6 +220,9 @@ def _train_phase(texts: DataFrame, model: LanguageModel) -> LanguageModel:
             yield pa.record_batch({"slice": [part], "n": [words[part]], "values": [mean]})
 
     schema = "slice long, n long, values array<float>"
-    means = texts.mapInArrow(learn, schema).repartition("slice").mapInArrow(average, schema)
+    trainer = F.pmod(F.xxhash64("lot"), n_trainers).cast("int")
+    dealt = texts.repartitionById(n_trainers, trainer).sortWithinPartitions("lot").select("text")
+    copies = dealt.mapInArrow(learn, schema).withColumn("trainer", F.spark_partition_id())
+    means = copies.repartition("slice").sortWithinPartitions("trainer").mapInArrow(average, schema)
     weights = np.asarray(pc.list_flatten(means.toArrow().sort_by("slice")["values"]))
     return replace(model, weights=weights) if len(weights) else model

@@ -1,41 +1,34 @@
 """A small network that predicts a word from the words on both sides of it, in numpy.
 
 The embeddings of the neighbours go through one matrix per position into a hidden layer; the word
-itself is masked. Its id is predicted digit by digit in base ``BRANCHES``, each digit given those
+itself is masked. Its id is predicted digit by digit in some base, each digit given those
 before it, which is an exact softmax over the vocabulary for the price of three small ones. Their
 biases are the corpus's unigram probabilities, so the weights only learn what context adds.
 """
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 
-BRANCHES, DIGITS = 32, 3
-N_IDS = BRANCHES**DIGITS
+DIGITS = 3
+MIN_BRANCHES = 32
 BOUNDARY = 0
 # Added to the count of every id, for what the corpus does not show.
 UNSEEN_COUNT = 0.5
 REACH = 2
 NEIGHBOURS = [offset for offset in range(-REACH, REACH + 1) if offset]
 EMBEDDING, HIDDEN = 16, 32
-# The inner nodes of the tree of digits are numbered level by level.
-FIRST_NODE = [(BRANCHES**level - 1) // (BRANCHES - 1) for level in range(DIGITS + 1)]
-SHAPES = [
-    (N_IDS, EMBEDDING),
-    (len(NEIGHBOURS), EMBEDDING, HIDDEN),
-    (FIRST_NODE[-1], HIDDEN),
-    (DIGITS, HIDDEN, BRANCHES),
-]
-N_WEIGHTS = sum(int(np.prod(shape)) for shape in SHAPES)
 BATCH = 1024
 # Step sizes per example for the rows of tables, and per batch for the shared matrices.
 ROW_RATE, MATRIX_RATE = 0.3, 0.3
 
 
-def initial_weights(seed: int) -> np.ndarray:
+def initial_weights(seed: int, branches: int = MIN_BRANCHES) -> np.ndarray:
     """Random weights under an output layer of zeros, which is the unigram model."""
-    weights = np.random.default_rng(seed).normal(0, 0.25, N_WEIGHTS).astype(np.float32)
-    _layers(weights)[-1][:] = 0
+    n_weights = sum(np.prod(shape) for shape in _shapes(branches))
+    weights = np.random.default_rng(seed).normal(0, 0.25, n_weights).astype(np.float32)
+    _layers(weights, branches)[-1][:] = 0
     return weights
 
 
@@ -47,19 +40,41 @@ def with_boundaries(ids: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.n
     return stream, places
 
 
-def _layers(weights: np.ndarray) -> list[np.ndarray]:
-    ends = np.cumsum([np.prod(shape) for shape in SHAPES])
-    return [part.reshape(shape) for part, shape in zip(np.split(weights, ends[:-1]), SHAPES)]
+def _first_nodes(branches: int) -> list[int]:
+    """The inner nodes of the tree of digits are numbered level by level."""
+    return [(branches**level - 1) // (branches - 1) for level in range(DIGITS + 1)]
+
+
+def _shapes(branches: int) -> list[tuple[int, ...]]:
+    return [
+        (branches**DIGITS, EMBEDDING),
+        (len(NEIGHBOURS), EMBEDDING, HIDDEN),
+        (_first_nodes(branches)[-1], HIDDEN),
+        (DIGITS, HIDDEN, branches),
+    ]
+
+
+def _layers(weights: np.ndarray, branches: int) -> list[np.ndarray]:
+    shapes = _shapes(branches)
+    ends = np.cumsum([np.prod(shape) for shape in shapes])
+    return [part.reshape(shape) for part, shape in zip(np.split(weights, ends[:-1]), shapes)]
+
+
+def branches_for(n_ids: int) -> int:
+    """The smallest base whose digits can tell so many ids apart."""
+    return next(branches for branches in count(MIN_BRANCHES) if branches**DIGITS >= n_ids)
 
 
 class WindowNetwork:
     """Works in place on the flat vector ``weights``. ``counts`` has the frequency of every id."""
 
     def __init__(self, weights: np.ndarray, counts: np.ndarray):
-        self._words, self._positions, self._nodes, self._outputs = _layers(weights)
+        self._branches = branches = branches_for(len(counts))
+        self._first_nodes = _first_nodes(branches)
+        self._words, self._positions, self._nodes, self._outputs = _layers(weights, branches)
         share = (counts + UNSEEN_COUNT) / (counts + UNSEEN_COUNT).sum()
         mass = np.concatenate(
-            [share.reshape(BRANCHES**level, BRANCHES, -1).sum(axis=2) for level in range(DIGITS)]
+            [share.reshape(branches**level, branches, -1).sum(axis=2) for level in range(DIGITS)]
         )
         node_share = mass.sum(axis=1, keepdims=True)
         self._unigram = (mass / node_share).astype(np.float32)
@@ -106,13 +121,14 @@ class WindowNetwork:
 
     def _predict(self, context: np.ndarray, targets: np.ndarray, level: int) -> tuple:
         """For one digit: node, flat place in the odds, hidden layer, odds and their sum."""
-        leading, digit = np.divmod(targets // BRANCHES ** (DIGITS - 1 - level), BRANCHES)
-        nodes = FIRST_NODE[level] + leading
+        branches = self._branches
+        leading, digit = np.divmod(targets // branches ** (DIGITS - 1 - level), branches)
+        nodes = self._first_nodes[level] + leading
         hidden = np.tanh(context + self._nodes.take(nodes, axis=0))
         odds = np.exp(np.clip(hidden @ self._outputs[level], -30, 30))
         odds *= self._unigram.take(nodes, axis=0)
-        chosen = np.arange(len(targets)) * BRANCHES + digit
-        return nodes, chosen, hidden, odds, odds @ np.ones(BRANCHES, np.float32)
+        chosen = np.arange(len(targets)) * branches + digit
+        return nodes, chosen, hidden, odds, odds @ np.ones(branches, np.float32)
 
 
 def _windows(stream: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:

@@ -1,6 +1,7 @@
 """The window network is a proper masked model, and learns from the corpus what is natural."""
 
 import math
+import os
 import random
 import re
 from collections import Counter
@@ -10,17 +11,21 @@ import numpy as np
 import pytest
 
 from sunledger.llm import queries
-from sunledger.llm.documents import WORD
-from sunledger.llm.pseudo_likelihood import OWN_IDS, score, train
+from sunledger.llm.documents import WORD, read_table
+from sunledger.llm.pseudo_likelihood import SHARED_IDS, score, train
 from sunledger.llm.window_network import (
-    N_IDS,
-    N_WEIGHTS,
+    DIGITS,
+    MIN_BRANCHES,
     WindowNetwork,
     initial_weights,
     with_boundaries,
 )
 from tests.llm.corpora import awkward_documents, awkward_rows, bag, documents
 
+N_IDS = MIN_BRANCHES**DIGITS
+OWN_IDS = N_IDS - SHARED_IDS - 1
+N_WEIGHTS = len(initial_weights(0))
+
 
 def middle_probabilities(network: WindowNetwork, left: int, right: int) -> np.ndarray:
     texts = np.stack([np.full(N_IDS, left), np.arange(N_IDS), np.full(N_IDS, right)], axis=1)
@@ -78,6 +83,27 @@ def test_the_sample_is_predicted_better_than_by_chance(spark, sample_dir):
     assert 1 < scored.selectExpr("median(perplexity)").first()[0] < N_IDS / 4
 
 
+def test_partitioning_changes_no_weight_and_context_beats_word_counts(spark, sample_dir):
+    docs = read_table(spark, os.path.join(os.path.dirname(sample_dir), "sf0.01"), "documents")
+    model = train(docs.repartition(16))
+    assert np.array_equal(model.weights, train(docs.coalesce(1)).weights)
+    with_context, without = (
+        score(docs, each).selectExpr("sum(log_likelihood) / sum(n_words)").first()[0]
+        for each in (model, replace(model, weights=initial_weights(0)))
+    )
+    assert with_context - without > 0.15
+
+
+def test_the_network_grows_with_the_number_of_frequent_words(spark):
+    docs = documents(spark, [(n, " ".join(f"w{n}x{k}" for k in range(400))) for n in range(100)])
+    model = train(docs, min_count=1)
+    assert len(model.words) == 40_000 and len(model.counts) == 35**3
+    without_context = replace(model, weights=initial_weights(0, 35))
+    assert score(docs, without_context).first().perplexity == pytest.approx(
+        (40_000 + 35**3 / 2) / 1.5, rel=1e-4
+    )
+
+
 @pytest.fixture(scope="module")
 def large_vocabulary(spark):
     """Counts of more made-up words than have an id of their own, and a model trained on them."""

@@ -2,8 +2,8 @@
 
 A block is cut into lanes of consecutive ids. Each lane has its own range coder, and all lanes
 advance together, so a step is a few array operations. The lanes share one model that starts from
-nothing and is re-estimated from all ids coded so far whenever their number has grown fourfold.
-It mixes
+nothing and is re-estimated from all ids coded so far: whenever their number has grown fourfold, and
+then after every further quarter of the block. It mixes
 
 * order 0: how often each id has occurred,
 * order 1: which ids followed the previous id, trusted more the fewer of them were new, and
@@ -27,11 +27,11 @@ import numpy as np
 
 from sunledger.llm.batches import first_of_run, offsets_of, value_counts
 
-MAGIC = b"CMR1"
+MAGIC = b"CMR2"
 HEADER = "<4sIII"
 HEADER_BYTES = struct.calcsize(HEADER)
 LANE_IDS = 512
-ADAPT_AT_STEPS = (0, 2, 8, 32, 128)
+ADAPT_AT_STEPS = (0, 2, 8, 32, *range(LANE_IDS // 4, LANE_IDS, LANE_IDS // 4))
 ID_BITS = 18
 ID_MASK = (1 << ID_BITS) - 1
 
@@ -40,6 +40,7 @@ ORDER0_BITS, BLEND_BITS, TOTAL_BITS = 19, 26, 31
 BLEND_SHARES = 1 << (BLEND_BITS - ORDER0_BITS)
 GUESS_SHARES = 1 << (TOTAL_BITS - BLEND_BITS)
 CELLS_PER_ENTRY = 4
+STRIP_RECORDS = 8192
 
 
 class CorruptBlock(ValueError):
@@ -157,12 +158,12 @@ def _guess_order2(
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each entry, the one that followed it most often, and the shares that this deserves."""
     guess, trust = np.zeros((2, len(entries)), np.int64)
-    triples, seen = value_counts(triples)
-    first = np.flatnonzero(first_of_run(triples >> ID_BITS))
-    best = np.maximum.reduceat(seen << ID_BITS | triples & ID_MASK, first)
-    recurs = best >> ID_BITS > 1
-    total, best = np.add.reduceat(seen, first)[recurs], best[recurs]
-    pair = triples[first[recurs]] >> ID_BITS
+    triples = np.sort(triples, axis=None)
+    recurring, repeats = value_counts(triples[1:][triples[1:] == triples[:-1]])
+    first = np.flatnonzero(first_of_run(recurring >> ID_BITS))
+    best = np.maximum.reduceat(repeats + 1 << ID_BITS | recurring & ID_MASK, first)
+    pair = recurring[first] >> ID_BITS
+    total = triples.searchsorted(pair + 1 << ID_BITS) - triples.searchsorted(pair << ID_BITS)
     context = np.searchsorted(entries, pair)
     guess[context] = _last_at_or_below(entries, (pair & ID_MASK) << ID_BITS | best & ID_MASK)
     foreseen = total * width[guess[context]]
@@ -175,7 +176,10 @@ def _guess_order2(
 def _records(*fields: np.ndarray) -> np.ndarray:
     """The fields side by side, padded to a size of record that numpy copies without a call."""
     records = np.zeros((len(fields[0]), 1 << (len(fields) - 1).bit_length()), np.int32)
-    records[:, : len(fields)] = np.transpose(fields)
+    for first in range(0, len(records), STRIP_RECORDS):
+        strip = slice(first, first + STRIP_RECORDS)
+        for column, field in enumerate(fields):
+            records[strip, column] = field[strip]
     return records
 
 

@@ -2,6 +2,7 @@
 
 import os
 import random
+import zlib
 from itertools import accumulate
 from pathlib import Path
 
@@ -13,9 +14,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sunledger.llm.range_coder import ID_MASK, CorruptBlock, decode_block, encode_block
+from sunledger.llm import queries
+from sunledger.llm.documents import read_table
+from sunledger.llm.range_coder import ID_MASK, LANE_IDS, CorruptBlock, decode_block, encode_block
 from sunledger.llm.token_store import read_tokens, write_tokens
 from sunledger.llm.tokenizer import ID, Vocabulary
+from tests.frames import tuples
 from tests.llm.corpora import awkward_documents, awkward_rows, documents, prose, token_ids
 
 FRAGMENTS = [*" \n\t\r.,'!1aZéß×日🌞 \u0085 \x1c", "  ", "'s", "the", "<|endoftext|>"]
@@ -118,3 +122,20 @@ def test_a_damaged_store_fails_the_read(spark, tmp_path):
     spark.read.parquet(sound).withColumn("code", spoilt).write.parquet(damaged)
     with pytest.raises(Exception, match="do not match their checksum"):
         read_tokens(spark, damaged).collect()
+
+
+def test_the_sample_is_reported_as_the_plain_tokenizer_gives_it(spark, sample_dir):
+    expected, start = [], 0
+    for row in read_table(spark, sample_dir, "documents").sort("doc_id").collect():
+        ids = np.array(token_ids(row.text, 0), ID)
+        expected.append((row.doc_id, start, len(ids), zlib.crc32(ids)))
+        start += len(ids)
+    assert tuples(queries.range_coded_tokens(spark, sample_dir)) == expected
+
+
+def test_the_model_learns_what_first_turns_up_in_the_middle_of_a_block():
+    lanes = np.random.default_rng(0).integers(256, size=(200, LANE_IDS))
+    noise_bytes = lanes.size // 2
+    lanes[:, LANE_IDS // 2 :] = 256
+    # Unlearnt, the second half would take over twice the bytes of the first.
+    assert len(encode_block(lanes.ravel())) < 2.5 * noise_bytes

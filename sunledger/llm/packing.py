@@ -19,13 +19,16 @@ from sunledger.llm.batches import binary_slices, offsets_of
 from sunledger.llm.documents import doc_id, numbered, text
 from sunledger.llm.ordering import with_totals_before
 from sunledger.llm.tokenizer import Vocabulary
+from sunledger.scratch import checkpoint
 
 CAPACITY = 1024
 PLACE_COLUMNS = ["length", "first_rank", "end_rank", "per_bin", "first_bin", "first_offset"]
 
 
-def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = CAPACITY) -> DataFrame:
-    """One row per piece: doc_id, piece, start, length and ids (little-endian 32-bit integers).
+def cut_pieces(
+    docs: DataFrame, vocabulary: Vocabulary, capacity: int = CAPACITY, dtype: str = "<u4"
+) -> DataFrame:
+    """One row per piece: doc_id, piece, start, length and ids, the bytes of a ``dtype`` array.
 
     A document is its tokens and the end id, so an empty or null text is a piece of one token. Only
     a document beyond ``capacity`` is cut, into full pieces after a first one that may be shorter.
@@ -34,6 +37,8 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = CAPACITY
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, ids, lengths in vocabulary.encode(batches):
+            if ids.max() > np.iinfo(dtype).max:
+                raise ValueError(f"Token id {ids.max()} does not fit into {dtype}")
             n_pieces = -(-lengths // capacity)
             row = np.repeat(np.arange(len(chunk)), n_pieces)
             piece = np.arange(len(row)) - offsets_of(n_pieces)[row]
@@ -45,7 +50,7 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = CAPACITY
                     "piece": piece.astype(np.int32),
                     "start": start,
                     "length": end - start,
-                    "ids": binary_slices(ids, offsets_of(end - start)),
+                    "ids": binary_slices(ids.astype(dtype, copy=False), offsets_of(end - start)),
                 }
             )
 
@@ -94,6 +99,31 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def training_sequences(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    capacity: int = CAPACITY,
+    dtype: str = "<u2",
+    seed: int = 0,
+) -> DataFrame:
+    """Cut, pack and assemble ``docs``, in a shuffled order by ascending ``sequence_id``.
+
+    Any long run of the sequences therefore has the sources in the proportions of ``docs``. A full
+    piece is a sequence already, so only the others are packed, and without their ids.
+    """
+    pieces = cut_pieces(docs, vocabulary, capacity, dtype)
+    pieces = checkpoint(pieces.withColumn("serial", F.monotonically_increasing_id()), "zstd")
+    is_full = F.col("length") == capacity
+    alone = pieces.where(is_full).selectExpr("*", "-1 - serial AS sequence_id", "0L AS offset")
+    places = pack(pieces.where(~is_full).drop("ids"), capacity)
+    placed = places.join(pieces.where(~is_full).select("serial", "ids"), "serial")
+    # The hash of one 64-bit number is a permutation, so no two sequences fall together.
+    shuffled = F.xxhash64(F.lit(seed), "sequence_id")
+    ordered = placed.unionByName(alone).withColumn("sequence_id", shuffled)
+    sequences = assemble_sequences(ordered.repartitionByRange("sequence_id"))
+    return sequences.sortWithinPartitions("sequence_id")
+
+
 def best_two_fit(stock: dict[int, int], capacity: int) -> Iterator[tuple[Counter, int]]:
     """Bins for ``stock[length]`` pieces of each length, as (pieces by length, number of such bins).
 

@@ -6,6 +6,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from sunledger.llm import queries
+from sunledger.llm.documents import read_table
 from sunledger.llm.flat_tokens import count_tokens, list_files, write_flat_tokens
 from sunledger.llm.tokenizer import Vocabulary
 from tests.llm.corpora import awkward_documents, awkward_rows, bag, documents, token_ids
@@ -67,3 +69,9 @@ def test_an_empty_corpus_has_no_counts(spark, tmp_path):
     folder = str(tmp_path / "tokens")
     assert write_flat_tokens(documents(spark, []), folder, Vocabulary.load(END_OF_TEXT)).isEmpty()
     assert count_tokens(list_files(spark, folder), END_OF_TEXT).isEmpty()
+
+
+def test_the_sample_is_counted_as_the_plain_tokenizer_counts_it(spark, sample_dir):
+    docs = read_table(spark, sample_dir, "documents").collect()
+    expected = Counter((row.doc_id, len(token_ids(row.text, END_OF_TEXT)) - 1) for row in docs)
+    assert bag(queries.token_counts(spark, sample_dir), "doc_id", "n_tokens") == expected

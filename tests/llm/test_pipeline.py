@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -56,12 +57,30 @@ def test_one_row_stays_of_repeated_rows_and_of_very_long_near_copies(stored):
     assert (kept[1,], kept[-5,], kept[2**62,]) == (1, 1, 0)
 
 
-def test_every_row_of_the_mix_is_packed(stored):
+def test_the_sequences_hold_the_tokens_of_every_row_of_the_mix(stored):
     assert max(bag(stored["source_mix"]).values()) == 2
     expected = Counter()
     for row in stored["source_mix"].collect():
-        expected[row.doc_id] += len(token_ids(row.text, 2))
-    assert dict(stored["packing"].groupBy("doc_id").sum("length").collect()) == expected
+        ids = token_ids(row.text, 2)
+        for end in range(len(ids), 0, -1024):
+            expected[row.doc_id, tuple(ids[max(end - 1024, 0) : end])] += 1
+    found = Counter()
+    for sequence in stored["packing"].collect():
+        ids = np.frombuffer(sequence.ids, "<u2")
+        assert len(ids) <= 1024
+        found.update(zip(sequence.doc_ids, map(tuple, np.split(ids, sequence.offsets[1:]))))
+    assert found == expected
+
+
+def test_long_prefixes_of_the_sequences_keep_the_proportions(spark):
+    # Unshuffled, the full pieces of the long texts would lie apart from the short texts.
+    rows = [(0, "long " * 2047)] * 600 + [(1, "short " * 254)] * 2400
+    sequences = corpus_pipeline.pack_sequences(spark, documents(spark, rows), "").collect()
+    assert [row.sequence_id for row in sequences] == sorted({row.sequence_id for row in sequences})
+    for n in (300, 900, len(sequences)):
+        short = sum(row.doc_ids.count(1) for row in sequences[:n]) * 256
+        n_tokens = sum(len(row.ids) // 2 for row in sequences[:n])
+        assert short / n_tokens == pytest.approx(1 / 3, abs=0.1)
 
 
 def test_empty_tables_run_through_all_stages(spark, tmp_path):

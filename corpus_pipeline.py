@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sunledger.llm import exact_dedup, packing, site_quality
 from sunledger.llm.documents import read_table
 from sunledger.llm.jaccard import JaccardJoin
-from sunledger.llm.mixing import Mix
+from sunledger.llm.mixing import Mix, Recipe
 from sunledger.llm.tokenizer import Vocabulary
 from sunledger.scratch import scratch_folder, temporary_checkpoints
 
@@ -31,13 +31,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each row as often as the mix takes it: not at all, once or twice."""
-    return Mix(docs).documents()
+    """Return each row whole, as often as the mix takes it: not at all, once or twice."""
+    return Mix(docs, Recipe(whole_documents=True)).documents()
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row in a sequence; a row that was taken twice is placed twice."""
-    return packing.layout(docs, Vocabulary.load(end_id=2))
+    """Pack all rows into sequences of token ids, in an order that keeps the mix's proportions."""
+    return packing.training_sequences(docs, Vocabulary.load(end_id=2))
 
 
 STAGES = [

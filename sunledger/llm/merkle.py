@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.functions.joins import attach
+from sunledger.functions.sizing import fits_broadcast
 from sunledger.llm.documents import doc_id, numbered
 from sunledger.llm.ordering import with_totals_before
 from sunledger.scratch import checkpoint
@@ -28,13 +29,18 @@ FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 STRIDE = 6
 MAX_STRIDE = 16
 NODES_PER_BATCH = 10_000
+LEAVES_PER_SALT = 32
 
 # A node's id is the number of its stored level, followed by the rank of the first leaf below it.
 RANK_BITS = 48
 NODE_SCHEMA = (
-    "node long, parent long, digest binary, siblings array<binary>, sides string, doc_id long"
+    "node long, parent long, n_leaves long, digest binary, siblings array<binary>, sides string, "
+    "doc_id long"
 )
 LEFT, RIGHT = "L", "R"
+# What a node has before it is linked, and the numbers that describe a new parent.
+OWN = ["node", "n_leaves", "digest", "doc_id"]
+PARENT_NUMBERS = ["tree", "width", "position", "node", "n_leaves"]
 
 # Hashes a digest with the siblings of the node row ``step``, one level after the other.
 FOLD = f"""
@@ -46,15 +52,15 @@ FOLD = f"""
 
 # Without LIMIT ALL, Spark would end the recursion at a million rows.
 CLIMB = f"""
-    WITH RECURSIVE climb (doc_id, leaf, subroot, siblings, sides, folded, parent) AS (
+    WITH RECURSIVE climb (doc_id, leaf, subroot, siblings, sides, folded, parent, salt) AS (
         SELECT doc_id, digest, if(is_subroot, digest, NULL), siblings, sides,
-               {FOLD % "step.presented"}, parent
+               {FOLD % "step.presented"}, parent, salt
         FROM {{leaves}} AS step
         UNION ALL
         SELECT climb.doc_id, climb.leaf, if(step.is_subroot, step.digest, climb.subroot),
                climb.siblings || step.siblings, climb.sides || step.sides,
-               {FOLD % "climb.folded"}, step.parent
-        FROM climb JOIN {{inner_nodes}} AS step ON step.node = climb.parent
+               {FOLD % "climb.folded"}, step.parent, climb.salt
+        FROM climb JOIN {{nodes}} AS step ON step.node = climb.parent AND step.salt = climb.salt
     )
     SELECT * FROM climb WHERE parent IS NULL LIMIT ALL"""
 
@@ -127,24 +133,15 @@ class Manifest:
         A leaf is presented its own row if ``docs`` still has it, and else the changed row of its
         id, of several the one with the lowest digest. With neither, ``folded_root`` is null.
         """
-        is_leaf = F.col("node") < 1 << RANK_BITS
-        leaves = self.nodes().where(is_leaf)
-        presented = self._digests(docs)
-        intact = presented.select("digest", F.col("digest").alias("intact")).distinct()
-        changed = self._unknown(presented, leaves).groupBy("id").agg(F.min("digest").alias("other"))
-        claims = (
-            leaves.select("node", _null_safe_id(), "digest")
-            .transform(attach, intact, ["digest"], "left", "node")
-            .where("intact IS NULL")
-            .transform(checkpoint)
-            .transform(attach, checkpoint(changed), ["id"], "left", "node")
-            .select("node", F.struct("other").alias("claim"))
-        )
-        shown = F.expr("if(claim IS NULL, digest, claim.other)")
-        climbed = self.spark.sql(
-            CLIMB,
-            leaves=leaves.join(claims, "node", "left").withColumn("presented", shown),
-            inner_nodes=self.nodes().where((F.col("tier") > 0) & ~is_leaf),
+        differences = self._differences(docs)
+        unknown = differences.where("NOT is_stored")
+        changed = unknown.groupBy("id").agg(F.min("digest").alias("other"))
+        claims = differences.where("is_stored").join(changed, "id", "left")
+        claims = checkpoint(claims.select("digest", F.struct("other").alias("claim")))
+        leaves = attach(self._leaves(), claims, ["digest"], "left", "node")
+        climbed = _climb(
+            leaves.withColumn("presented", F.expr("if(claim IS NULL, digest, claim.other)")),
+            self.nodes().where((F.col("tier") > 0) & ~_is_leaf()),
         )
         root = F.lit(self.root).cast("string")
         return climbed.select(
@@ -160,20 +157,43 @@ class Manifest:
 
     def unlisted(self, docs: DataFrame) -> DataFrame:
         """(doc_id, leaf) of each different row of ``docs`` that was added or changed since."""
-        leaves = self.nodes().where(F.col("node") < 1 << RANK_BITS)
-        unknown = self._unknown(self._digests(docs), leaves)
+        unknown = self._differences(docs).where("NOT is_stored")
         return unknown.select("id.doc_id", as_hex("digest").alias("leaf"))
 
-    def _digests(self, docs: DataFrame) -> DataFrame:
-        return checkpoint(docs.select(_null_safe_id(), leaf_digest(self.fields)))
+    def _leaves(self) -> DataFrame:
+        return self.nodes().where(_is_leaf())
+
+    def _differences(self, docs: DataFrame) -> DataFrame:
+        """(id, digest, is_stored) of the rows that only the manifest, or only ``docs``, has."""
+        null_safe_id = F.struct(doc_id()).alias("id")
+        stored = self._leaves().select(null_safe_id, "digest", F.lit(True).alias("is_stored"))
+        both = stored.union(docs.select(null_safe_id, leaf_digest(self.fields), F.lit(False)))
+        sides = F.min("is_stored").alias("is_stored"), F.max("is_stored").alias("is_listed")
+        return checkpoint(both.groupBy("id", "digest").agg(*sides).where("is_stored = is_listed"))
+
+
+def _is_leaf() -> Column:
+    return F.col("node") < 1 << RANK_BITS
 
-    @staticmethod
-    def _unknown(digests: DataFrame, leaves: DataFrame) -> DataFrame:
-        return digests.distinct().join(leaves.select("digest").distinct(), "digest", "left_anti")
 
+def _first_leaf() -> Column:
+    return F.col("node") % (1 << RANK_BITS)
 
-def _null_safe_id() -> Column:
-    return F.struct(doc_id()).alias("id")
+
+def _climb(leaves: DataFrame, inner_nodes: DataFrame) -> DataFrame:
+    """Run the recursive query, in which ever more leaves meet at ever fewer nodes.
+
+    Unless the inner nodes can be broadcast, each is copied for every few leaves below it, so that
+    the last step is spread over the cluster as evenly as the first.
+    """
+    if fits_broadcast(inner_nodes):
+        per_salt, strategy = F.lit(1 << RANK_BITS), "broadcast"
+    else:
+        per_salt, strategy = F.lit(LEAVES_PER_SALT), "merge"
+    first = F.call_function("div", _first_leaf(), per_salt)
+    last = F.call_function("div", _first_leaf() + F.col("n_leaves") - 1, per_salt)
+    copies = inner_nodes.withColumn("salt", F.explode(F.sequence(first, last))).hint(strategy)
+    return leaves.sparkSession.sql(CLIMB, leaves=leaves.withColumn("salt", first), nodes=copies)
 
 
 def _ranked(leaves: DataFrame) -> DataFrame:
@@ -185,11 +205,11 @@ def _ranked(leaves: DataFrame) -> DataFrame:
     ranked = with_totals_before(counted, ["group", "doc_id", "digest", "row"], node="one")
     trees = ranked.groupBy("group").agg(F.min("node").alias("tree"), F.count("*").alias("width"))
     placed = attach(ranked, checkpoint(trees), ["group"], spread_by="row")
-    return placed.selectExpr("tree", "width", "node - tree AS position", "node", "digest", "doc_id")
+    return placed.withColumns({"position": F.expr("node - tree"), "n_leaves": F.expr("1L")})
 
 
 def _as_one_tree(subroots: DataFrame) -> DataFrame:
-    counted = checkpoint(subroots.select("tree", "node", "digest", "doc_id", F.lit(1).alias("one")))
+    counted = checkpoint(subroots.withColumn("one", F.lit(1)))
     shape = {"tree": F.lit(0).cast("long"), "width": F.lit(counted.count()).cast("long")}
     return with_totals_before(counted, ["tree"], position="one").withColumns(shape)
 
@@ -212,17 +232,17 @@ class _Levels:
             tops.append(level.where(is_top))
             level = self._store_tier(level.where(~is_top), are_subroots, starts_top_tree)
             widest, starts_top_tree = -(-widest >> self._stride), False
-        columns = ["tree", "node", "digest", "doc_id"]
-        return reduce(DataFrame.union, [top.select(*columns) for top in (*tops, level)])
+        return reduce(DataFrame.union, [top.select("tree", *OWN) for top in (*tops, level)])
 
     def _store_tier(self, level: DataFrame, in_top_tree: bool, are_subroots: bool) -> DataFrame:
         """Link the nodes of ``level`` to their parents, store them and return the parents."""
         stride, path = self._stride, f"{self._folder}/tier={self._n_tiers}"
         self._n_tiers += 1
-        members = F.array_sort(F.collect_list(F.struct("position", "node", "digest", "doc_id")))
-        first_leaf = F.min(F.col("node") % (1 << RANK_BITS))
+        members = F.array_sort(F.collect_list(F.struct("position", *OWN)))
         tiles = level.groupBy("tree", "width", F.shiftright("position", stride).alias("tile")).agg(
-            (first_leaf + (self._n_tiers << RANK_BITS)).alias("parent"), members.alias("members")
+            (F.min(_first_leaf()) + (self._n_tiers << RANK_BITS)).alias("parent"),
+            F.sum("n_leaves").alias("n_leaves"),
+            members.alias("members"),
         )
 
         def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,7 +251,7 @@ class _Levels:
                 for first in range(0, len(batch), step):
                     yield _linked(batch.slice(first, step), stride)
 
-        above = "above struct<tree: long, width: long, position: long, node: long, digest: binary>"
+        above = f"above struct<{': long, '.join(PARENT_NUMBERS)}: long, digest: binary>"
         is_below_root = F.lit(in_top_tree) & F.col("is_last")
         (
             tiles.mapInArrow(link, f"{NODE_SCHEMA}, is_last boolean, {above}")
@@ -258,13 +278,15 @@ def _linked(tiles: pa.RecordBatch, stride: int) -> pa.RecordBatch:
             siblings.append([level[place >> up ^ 1] for up, level in enumerate(levels)])
             sides.append("".join(LEFT if place >> up & 1 else RIGHT for up in range(height)))
         width = -(-tile["width"] >> stride)
-        above += [(tile["tree"], width, tile["tile"], tile["parent"], top), *[None] * (size - 1)]
+        above.append((tile["tree"], width, tile["tile"], tile["parent"], tile["n_leaves"], top))
+        above += [None] * (size - 1)
 
-    numbers = [(name, pa.int64()) for name in ("tree", "width", "position", "node")]
+    numbers = [(name, pa.int64()) for name in PARENT_NUMBERS]
     return pa.record_batch(
         {
             "node": members.field("node"),
             "parent": tiles["parent"].take(own_tile),
+            "n_leaves": members.field("n_leaves"),
             "digest": members.field("digest"),
             "siblings": pa.array(siblings, pa.list_(pa.binary())),
             "sides": pa.array(sides, pa.string()),

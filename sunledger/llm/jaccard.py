@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 from sunledger.functions.joins import attach
 from sunledger.llm.components import connected_components
 from sunledger.llm.documents import document_key, numbered, take_documents, text
-from sunledger.llm.shingles import Similarity, least_differences, overlaps, prefixes
+from sunledger.llm.shingles import (
+    Similarity,
+    least_differences,
+    overlaps,
+    prefixes,
+    sketch_differences,
+)
 from sunledger.scratch import checkpoint
 
 CROWDED_BUCKET = 8
@@ -146,29 +152,47 @@ class JaccardJoin:
 
         A *cell* is the part of a group that has one label. A bucket is cut into blocks, and its
         cells outside its main label visit every block, so the main label never meets itself.
+        Where many visit, as with pages from one template, sketches rule pairs out as they meet.
         """
         cells = nodes.select("group", "label").distinct()
         entries = checkpoint(self._postings.join(cells, "group").drop("weight"))
         blocks = F.ceil(F.sum("count") / BLOCK_ENTRIES).alias("blocks")
         main = F.max(F.struct("count", "label"))["label"].alias("main")
         buckets = entries.groupBy("shingle", "label").count().groupBy("shingle")
-        buckets = buckets.agg(main, blocks, F.count("*").alias("labels")).where("labels > 1")
+        n_visitors = (F.sum("count") - F.max("count")).alias("n_visitors")
+        buckets = buckets.agg(main, blocks, n_visitors).where("n_visitors > 0")
         entries = checkpoint(attach(entries, buckets, ["shingle"], spread_by="group"))
+        entries = self._with_sketches(entries, nodes, F.col("n_visitors") >= CROWDED_BUCKET)
 
-        entry = F.struct("position", "size", "group", "label")
+        entry = F.struct("position", "size", "group", "label", "sketch")
         own_block = F.pmod(F.xxhash64("group", "label"), "blocks").alias("block")
         every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
         visitors = entries.where("label != main").select("shingle", entry.alias("x"), every_block)
         hosts = entries.select("shingle", "main", entry.alias("y"), own_block)
+        differing = sketch_differences(F.col("x.sketch"), F.col("y.sketch"))
+        # Few bytes can make many meetings, so the tasks must not be merged by their input's size.
+        n_tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        visitors, hosts = (x.repartition(n_tasks, "shingle", "block") for x in (visitors, hosts))
         pairs = (
             visitors.join(hosts, ["shingle", "block"])
             .where("y.label = main OR x.label < y.label")
             .where(self._may_match(F.col("x"), F.col("y")))
+            .where(self._similarity.allows(differing, F.col("x.size"), F.col("y.size")))
             .select(*(F.struct(f"{end}.group", f"{end}.label").alias(end) for end in "xy"))
             .distinct()
         )
         members = nodes.select(F.struct("group", "label"), "node")
-        return pairs.join(members.toDF("x", "a"), "x").join(members.toDF("y", "b"), "y")
+        pairs = attach(members.toDF("x", "a"), pairs, ["x"], spread_by="a")
+        return attach(members.toDF("y", "b"), pairs, ["y"], spread_by="b")
+
+    def _with_sketches(self, entries: DataFrame, nodes: DataFrame, is_wanted: Column) -> DataFrame:
+        """Add ``sketch`` to the wanted entries whose cell is a single node; to others, a null."""
+        cell = ["group", "label"]
+        cells = nodes.groupBy(*cell).agg(F.min("node").alias("row"), F.count("*").alias("n"))
+        cells = cells.where("n = 1").join(entries.where(is_wanted), cell, "left_semi")
+        sketches = cells.join(self._rows.select("row", "sketch"), "row").select(*cell, "sketch")
+        filled = entries.where(is_wanted).join(checkpoint(sketches), cell, "left")
+        return filled.unionByName(entries.where(~is_wanted), allowMissingColumns=True)
 
     def _may_match(self, x: Column, y: Column) -> Column:
         """The length and position filters for two postings of one shingle."""
@@ -181,11 +205,11 @@ class JaccardJoin:
         Bitmaps, a twentieth of the size of the texts, first rule out nearly all that are not.
         """
         pairs = pairs.where("a != b").select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b")
-        bitmaps = self._rows.select(F.col("row").alias("node"), "size", "bitmap")
-        bounded = least_differences(_side_by_side(_ends(pairs.distinct()), bitmaps))
-        size_a, size_b = F.col("size")[0], F.col("size")[1]
-        most_shared = F.floor((size_a + size_b - F.col("differing")) / 2)
-        ends = _ends(bounded.where(self._similarity.reached(most_shared, size_a, size_b)))
+        bitmaps = self._rows.select("row", F.struct("size", "bitmap")).toDF("node", "sets")
+        bounded = _side_by_side(_ends(pairs.distinct()), bitmaps)
+        x, y = bounded["sets"][0], bounded["sets"][1]
+        differing = least_differences(x["bitmap"], y["bitmap"])
+        ends = _ends(bounded.where(self._similarity.allows(differing, x["size"], y["size"])))
 
         compared = overlaps(_side_by_side(ends, self._texts(ends)), self._similarity)
         is_similar = self._similarity.reached(*map(F.col, ["overlap", "size_a", "size_b"]))

@@ -24,6 +24,7 @@ from sunledger.scratch import checkpoint
 MAX_COMMON_SHINGLES = 1 << 20
 COUNTING_BYTES = 1 << 24
 MIN_SIGHTINGS = 3
+SKETCH_BITS = 1024
 GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -45,6 +46,10 @@ class Similarity:
     def reached(self, overlap: Column, size_a: Column, size_b: Column) -> Column:
         return 100 * overlap >= self.percent * (size_a + size_b - overlap)
 
+    def allows(self, differing: Column, size_a: Column, size_b: Column) -> Column:
+        """Whether two sets can be similar if so many shingles are in only one of them."""
+        return differing * (100 + self.percent) <= (size_a + size_b) * (100 - self.percent)
+
     def reach(self, size: Column, position: Column) -> Column:
         """The largest set that can be similar to this one, sharing nothing before ``position``."""
         both = F.call_function("div", (size - position) * (100 + self.percent), F.lit(self.percent))
@@ -106,7 +111,7 @@ def common_shingles(docs: DataFrame, similarity: Similarity) -> tuple[np.ndarray
 
 
 def prefixes(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per document: key, the size of its set, a 128-bit ``set_id``, bitmap, prefix and n_rare.
+    """Per document: key, the size of its set, a 128-bit ``set_id``, bitmap, sketch and prefix.
 
     The first ``n_rare`` shingles of the prefix are not among the ``common_shingles``.
     """
@@ -125,12 +130,14 @@ def prefixes(docs: DataFrame, similarity: Similarity) -> DataFrame:
         for chunk in text_chunks(batches):
             sets = similarity.sets(chunk["text"])
             prefix, n_rare = zip(*map(prefix_of, sets))
+            sketches = [_bitmap(own, SKETCH_BITS) for own in sets]
             yield pa.record_batch(
                 {
                     "key": chunk["key"],
                     "size": [len(own) for own in sets],
                     "set_id": [xxhash.xxh3_128_digest(own.tobytes()) for own in sets],
-                    "bitmap": list(map(_bitmap, sets)),
+                    "bitmap": pa.array(map(_bitmap, sets), pa.list_(pa.int64())),
+                    "sketch": pa.array(sketches, pa.list_(pa.int64())),
                     "prefix": pa.array(prefix, pa.list_(pa.int64())),
                     "n_rare": pa.array(n_rare, pa.int64()),
                 }
@@ -138,33 +145,37 @@ def prefixes(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     rows = docs.select(document_key(), text())
     key_type = rows.schema["key"].dataType.simpleString()
-    columns = "size long, set_id binary, bitmap binary, prefix array<long>, n_rare long"
-    return rows.mapInArrow(summarise, f"key {key_type}, {columns}")
+    arrays = "bitmap array<long>, sketch array<long>, prefix array<long>"
+    schema = f"key {key_type}, size long, set_id binary, {arrays}, n_rare long"
+    return rows.mapInArrow(summarise, schema)
+
+
+def _bitmap(own: np.ndarray, n_bits: int | None = None) -> np.ndarray:
+    """By default two to four bits per shingle; each shingle flips the one that its hash names."""
+    n_bits = n_bits or max(64, 2 << len(own).bit_length())
+    return np.packbits(np.bincount(own & (n_bits - 1), minlength=n_bits) & 1 > 0).view("<i8")
 
 
-def _bitmap(own: np.ndarray) -> bytes:
-    """Two to four bits per shingle, of which each shingle flips the one that its hash names."""
-    n_bits = max(8, 2 << len(own).bit_length())
-    return np.packbits(np.bincount(own & (n_bits - 1), minlength=n_bits) & 1 > 0).tobytes()
+def sketch_differences(x: Column, y: Column) -> Column:
+    """``least_differences`` for sketches, whose fixed size lets Spark compile it; 0 for a null."""
+    words = (F.get(x, at).bitwiseXOR(F.get(y, at)) for at in range(SKETCH_BITS // 64))
+    return F.coalesce(sum(map(F.bit_count, words)), F.lit(0))
 
 
-def least_differences(pairs: DataFrame) -> DataFrame:
-    """(a, b, size, differing) for pairs with the ``size`` and ``bitmap`` of both their sets.
+def least_differences(x: Column, y: Column) -> Column:
+    """In how many shingles two sets differ at least, given their bitmaps.
 
     Shared shingles flip the same bits, so two sets differ in at least as many shingles as their
-    bitmaps do in bits (Sandes, Teodoro and Melo, 2020). The wider bitmap is folded to match.
+    bitmaps do in bits (Sandes, Teodoro and Melo, 2020). One of twice the width is folded to match.
     """
+    width = F.least(F.array_size(x), F.array_size(y))
 
-    def differing_bits(both: list[bytes]) -> int:
-        layers = np.frombuffer(b"".join(both), np.uint8).reshape(-1, min(map(len, both)))
-        return int.from_bytes(np.bitwise_xor.reduce(layers).tobytes()).bit_count()
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            differing = pa.array(map(differing_bits, batch["bitmap"].to_pylist()), pa.int64())
-            yield batch.select(["a", "b", "size"]).append_column("differing", differing)
+    def add_word(n_bits: Column, at: Column) -> Column:
+        folded = F.zeroifnull(F.coalesce(F.get(x, at + width), F.get(y, at + width)))
+        return n_bits + F.bit_count(F.get(x, at).bitwiseXOR(F.get(y, at)).bitwiseXOR(folded))
 
-    return pairs.mapInArrow(compare, "a long, b long, size array<long>, differing long")
+    differing = F.aggregate(F.sequence(F.lit(0), width - 1), F.lit(0), add_word)
+    return F.when(F.array_size(x) + F.array_size(y) <= 3 * width, differing).otherwise(0)
 
 
 def overlaps(pairs: DataFrame, similarity: Similarity) -> DataFrame:

@@ -7,6 +7,7 @@ from functools import partial
 from itertools import combinations
 from unittest.mock import patch
 
+import numpy as np
 import pytest
 
 from sunledger.concurrency import run_together
@@ -91,6 +92,24 @@ def test_a_large_family_of_near_copies_is_not_compared_pair_by_pair(spark):
     assert sum(call.args[0].count() for call in verify.call_args_list) < 4 * len(texts)
 
 
+def test_pages_of_one_template_leave_the_join_as_few_pairs_and_lose_no_link(spark):
+    rng = random.Random(6)
+    template = words(rng, 200)
+    fillings = [[rng.randrange(3) for _ in range(20)] for _ in range(1550)]
+    fillings += [[3] * n + filling[n:] for n, filling in zip([1, 3, 4, 4, 5] * 10, fillings)]
+    texts = [
+        " ".join(word + str(filling[n // 10]) * (n % 10 == 5) for n, word in enumerate(template))
+        for filling in fillings
+    ]
+    # A slot lies in 5 of the 196 shingles, so texts are similar if at most four slots differ.
+    differing = (np.array(fillings)[:, None] != np.array(fillings)).sum(axis=2)
+    expected = set(map(tuple, np.argwhere(np.triu(differing <= 4, 1)).tolist()))
+    join = JaccardJoin(documents(spark, list(enumerate(texts))))
+    with patch.object(join, "_verified", wraps=join._verified) as verify:
+        assert {tuple(sorted(pair)) for pair in bag(join.links(), "id_a", "id_b")} == expected
+    assert len(expected) >= 40 and verify.call_args.args[0].count() < 0.01 * 1600 * 1599 / 2
+
+
 def test_awkward_rows_match_the_definition(spark):
     docs = awkward_documents(spark)
     found = JaccardJoin(docs, Similarity(width=4, percent=85)).components()

@@ -23,4 +23,4 @@ def test_empty_tables_give_empty_results(spark, tmp_path):
     pages = frame(spark, "page_id bigint, url string, html string", [])
     pages.write.parquet(str(tmp_path / "pages.parquet"))
     runs = [lambda query=query: query(spark, str(tmp_path)).collect() for query in ENTRY_POINTS]
-    assert run_together(spark, *runs) == [[]] * 13
+    assert run_together(spark, *runs) == [[]] * len(ENTRY_POINTS)

@@ -185,7 +185,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "list":
         for kind, entries in (("query", QUERIES), ("job", JOBS)):
             for name, entry in entries.items():
-                print(f"{kind:6}{name:30}{entry.__doc__}")
+                print(f"{kind:6}{name:32}{entry.__doc__}")
         return
 
     args.settings = DEFAULTS

@@ -245,7 +245,8 @@ class Warehouse:
 
     def contents(self) -> list[Table | Export]:
         """All tables and exports that have been started here."""
-        tables = [*map(self.table, self.names_in("tables")), self.corrections()]
+        names = self.names_in("tables")
+        tables = [*map(self.table, names), *[self.corrections()] * (GENERATION.name in names)]
         return [*tables, *map(self.export, self.names_in("exports"))]
 
     def register_views(self) -> None:

@@ -37,7 +37,8 @@ def bumpy_run(spark, awkward_dir, tmp_path_factory):
 def test_a_stopped_run_resumes_at_the_first_unfinished_stage(spark, awkward_dir, bumpy_run):
     warehouse, last_attempt = bumpy_run
     assert last_attempt == ["losses"]
-    assert warehouse.table("data_gaps").latest.number == 1
+    # The first folder is that of the stopped attempt.
+    assert warehouse.table("data_gaps").latest.number == 2
     assert stages.run_stages(Fleet.from_folder(spark, awkward_dir), warehouse, "v1") == []
 
 

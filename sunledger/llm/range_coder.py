@@ -22,10 +22,11 @@ with little-endian numbers.
 
 import struct
 import zlib
+from collections.abc import Callable
 
 import numpy as np
 
-from sunledger.llm.batches import first_of_run, offsets_of, value_counts
+from sunledger.llm.batches import first_of_run, offsets_of
 
 MAGIC = b"CMR2"
 HEADER = "<4sIII"
@@ -34,6 +35,8 @@ LANE_IDS = 512
 ADAPT_AT_STEPS = (0, 2, 8, 32, *range(LANE_IDS // 4, LANE_IDS, LANE_IDS // 4))
 ID_BITS = 18
 ID_MASK = (1 << ID_BITS) - 1
+# The id after a pair takes one bit more, for the pairs that nothing has followed.
+NEXT_BITS, NO_NEXT = ID_BITS + 1, 1 << ID_BITS
 
 # Bits of precision: of order-0 frequencies, of their blend with order 1, and of the final mixture.
 ORDER0_BITS, BLEND_BITS, TOTAL_BITS = 19, 26, 31
@@ -54,13 +57,21 @@ class _Directory:
     before it. That leaves a search only for the rare positions in a crowded cell.
     """
 
-    def __init__(self, context: np.ndarray, start: np.ndarray, bits: int):
+    def __init__(self, sizes: np.ndarray, start: np.ndarray, bits: int):
+        """``sizes`` has the number of entries of each context, and ``start`` those entries."""
         self._bits = bits
-        self._n_cells = CELLS_PER_ENTRY * np.bincount(context)
+        self._n_cells = CELLS_PER_ENTRY * sizes
         self._first_cell = offsets_of(self._n_cells)
-        self._keys = np.append(context << bits | start, np.iinfo(np.int64).max)
-        reach = np.diff(self._cell(context, start), prepend=-1, append=self._first_cell[-1])
-        self._entries_before = np.repeat(np.arange(len(reach), dtype=np.int32), reach)
+        contexts = np.append(np.arange(len(sizes)) << bits, np.iinfo(np.int64).max)
+        self._keys = np.repeat(contexts, np.append(sizes, 1))
+        self._keys[:-1] |= start
+        cell = np.repeat(self._n_cells, sizes)
+        cell *= start
+        cell >>= bits
+        cell += np.repeat(self._first_cell[:-1], sizes)
+        self._entries_before = np.zeros(self._first_cell[-1] + 1, np.int32)
+        np.add.at(self._entries_before[1:], cell, np.int32(1))
+        np.cumsum(self._entries_before, dtype=np.int32, out=self._entries_before)
 
     def find(self, context: np.ndarray, position: np.ndarray) -> np.ndarray:
         position = position.astype(np.int64)
@@ -86,23 +97,30 @@ class _Mixture:
     """
 
     def __init__(self, history: np.ndarray, n_symbols: int, decodes: bool):
-        counts = np.bincount(history[2:].ravel(), minlength=n_symbols)
+        triples = _sorted_triples(history, n_symbols)
+        entries, seen = _run_lengths(triples >> NEXT_BITS)
+        symbol, first = entries & ID_MASK, entries.searchsorted(np.arange(n_symbols) << ID_BITS)
+        seen[first] -= 1
+        counts = np.bincount(symbol, seen, n_symbols).astype(np.int64)
         counts = counts if counts.any() else counts + 1
         base = 1 + counts * ((1 << ORDER0_BITS) - n_symbols) // counts.sum()
         base_start = offsets_of(base)[:-1]
         self._base_symbol = np.repeat(np.arange(n_symbols, dtype=np.int32), base)
 
-        pairs = history[1:-1].astype(np.int64) << ID_BITS | history[2:]
-        entries, base_weight, bonus, bonus_through = _blend_order1(pairs, n_symbols)
-        previous, symbol = entries >> ID_BITS, entries & ID_MASK
-        start = bonus_through - bonus + base_weight[previous] * base_start[symbol]
-        width = bonus + base_weight[previous] * base[symbol]
-        guess, trust = _guess_order2(pairs[:-1] << ID_BITS | history[3:], entries, width)
-
-        places = (start, BLEND_BITS) if decodes else (base_start[symbol], ORDER0_BITS)
-        self._directory, self._base_last = _Directory(previous, *places), base_start + base - 1
-        self._symbols = _records(base_start, base, base_weight)
-        self._entries = _records(symbol, bonus_through, bonus, trust, symbol[guess], start[guess])
+        novel, base_weight, bonus, bonus_through = _blend_order1(seen, first)
+        weight = np.repeat(base_weight.astype(np.int32), novel)
+        order0_start = base_start.astype(np.int32).take(symbol)
+        start = bonus_through - bonus + weight * order0_start
+
+        def width(entry: np.ndarray) -> np.ndarray:
+            return bonus[entry] + weight[entry] * base[symbol[entry]]
+
+        context, guess, trust = _guess_order2(triples, entries, width)
+        places = (start, BLEND_BITS) if decodes else (order0_start, ORDER0_BITS)
+        self._directory, self._base_last = _Directory(novel, *places), base_start + base - 1
+        self._symbols = _records(3, base_start, base, base_weight)
+        self._entries = _records(6, symbol, bonus_through, bonus)
+        self._entries[context, 3:6] = np.column_stack([trust, symbol[guess], start[guess]])
         self._weight = self._trust = self._guess = self._guess_start = 0
         latest = _last_at_or_below(entries, history[-2].astype(np.int64) << ID_BITS | history[-1])
         self._advance(_fields(self._entries, latest, 6), history[-1])
@@ -137,45 +155,63 @@ class _Mixture:
         return start.view(np.uint32), width.view(np.uint32)
 
 
-def _blend_order1(pairs: np.ndarray, n_symbols: int) -> tuple[np.ndarray, ...]:
-    """The entries, the weight of order 0 after each id, and what each entry adds to that.
+def _sorted_triples(history: np.ndarray, n_symbols: int) -> np.ndarray:
+    """Each pair of ids with the one after it, and a pair of every id with id 0.
+
+    One sort of these gives the counts of all three orders.
+    """
+    triples = np.empty(n_symbols + history[2:].size, np.int64)
+    triples[:n_symbols] = np.arange(n_symbols) << ID_BITS + NEXT_BITS | NO_NEXT
+    steps = triples[n_symbols:].reshape(history[2:].shape)
+    for step, row in enumerate(steps):
+        row[:] = (history[step + 1].astype(np.int64) << ID_BITS | history[step + 2]) << NEXT_BITS
+        row |= history[step + 3] if step + 1 < len(steps) else NO_NEXT
+    triples.sort()
+    return triples
+
+
+def _run_lengths(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    starts = np.flatnonzero(first_of_run(ordered))
+    return ordered.take(starts), np.diff(starts, append=len(ordered))
+
+
+def _blend_order1(seen: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For each id its number of entries and the weight of order 0; what each entry adds to that.
 
     The last comes twice: on its own, and summed over the entries so far of the same previous id.
     """
-    entries, seen = value_counts(np.append(pairs, np.arange(n_symbols) << ID_BITS))
-    first = np.flatnonzero(entries & ID_MASK == 0)
-    seen[first] -= 1
     total, novel = np.add.reduceat(seen, first), np.diff(first, append=len(seen))
     base_weight = -(-BLEND_SHARES * novel // (total + novel))
     per_sighting = ((BLEND_SHARES - base_weight) << ORDER0_BITS) // np.maximum(total, 1)
-    bonus = seen * np.repeat(per_sighting, novel)
-    running = offsets_of(bonus)
-    return entries, base_weight, bonus, running[1:] - np.repeat(running[first], novel)
+    bonus = seen.astype(np.int32) * np.repeat(per_sighting.astype(np.int32), novel)
+    # Taking off each id's total where the next begins lets one running sum start afresh there.
+    steps = bonus.copy()
+    steps[first[1:]] -= (total * per_sighting)[:-1]
+    return novel, base_weight, bonus, np.cumsum(steps, dtype=np.int32)
 
 
 def _guess_order2(
-    triples: np.ndarray, entries: np.ndarray, width: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each entry, the one that followed it most often, and the shares that this deserves."""
-    guess, trust = np.zeros((2, len(entries)), np.int64)
-    triples = np.sort(triples, axis=None)
-    recurring, repeats = value_counts(triples[1:][triples[1:] == triples[:-1]])
-    first = np.flatnonzero(first_of_run(recurring >> ID_BITS))
+    triples: np.ndarray, entries: np.ndarray, width: Callable[[np.ndarray], np.ndarray]
+) -> tuple[np.ndarray, ...]:
+    """The entries that the same one has followed twice, the most frequent such, and its shares."""
+    recurring, repeats = _run_lengths(triples.take(np.flatnonzero(triples[1:] == triples[:-1])))
+    followed = recurring & NO_NEXT == 0
+    recurring, repeats = recurring[followed], repeats[followed]
+    first = np.flatnonzero(first_of_run(recurring >> NEXT_BITS))
     best = np.maximum.reduceat(repeats + 1 << ID_BITS | recurring & ID_MASK, first)
-    pair = recurring[first] >> ID_BITS
-    total = triples.searchsorted(pair + 1 << ID_BITS) - triples.searchsorted(pair << ID_BITS)
-    context = np.searchsorted(entries, pair)
-    guess[context] = _last_at_or_below(entries, (pair & ID_MASK) << ID_BITS | best & ID_MASK)
-    foreseen = total * width[guess[context]]
+    pair = recurring[first] >> NEXT_BITS
+    lowest = pair << NEXT_BITS
+    total = triples.searchsorted(lowest | NO_NEXT) - triples.searchsorted(lowest)
+    guess = _last_at_or_below(entries, (pair & ID_MASK) << ID_BITS | best & ID_MASK)
+    foreseen = total * width(guess)
     surplus = (((best >> ID_BITS) - 1) << BLEND_BITS) - foreseen
     shares = GUESS_SHARES * surplus // np.maximum((total << BLEND_BITS) - foreseen, 1)
-    trust[context] = np.clip(shares, 0, GUESS_SHARES - 1)
-    return guess, trust
+    return entries.searchsorted(pair), guess, np.clip(shares, 0, GUESS_SHARES - 1)
 
 
-def _records(*fields: np.ndarray) -> np.ndarray:
-    """The fields side by side, padded to a size of record that numpy copies without a call."""
-    records = np.zeros((len(fields[0]), 1 << (len(fields) - 1).bit_length()), np.int32)
+def _records(n_fields: int, *fields: np.ndarray) -> np.ndarray:
+    """The leading fields side by side, padded to a size that numpy copies without a call."""
+    records = np.zeros((len(fields[0]), 1 << (n_fields - 1).bit_length()), np.int32)
     for first in range(0, len(records), STRIP_RECORDS):
         strip = slice(first, first + STRIP_RECORDS)
         for column, field in enumerate(fields):

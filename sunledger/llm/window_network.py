@@ -20,6 +20,8 @@ REACH = 2
 NEIGHBOURS = [offset for offset in range(-REACH, REACH + 1) if offset]
 EMBEDDING, HIDDEN = 16, 32
 BATCH = 1024
+# Up to so many rows of a table are cheaper to update by a matrix product than one by one.
+FEW_ROWS = 64
 # Step sizes per example for the rows of tables, and per batch for the shared matrices.
 ROW_RATE, MATRIX_RATE = 0.3, 0.3
 
@@ -124,8 +126,10 @@ class WindowNetwork:
         branches = self._branches
         leading, digit = np.divmod(targets // branches ** (DIGITS - 1 - level), branches)
         nodes = self._first_nodes[level] + leading
-        hidden = np.tanh(context + self._nodes.take(nodes, axis=0))
-        odds = np.exp(np.clip(hidden @ self._outputs[level], -30, 30))
+        hidden = self._nodes.take(nodes, axis=0)
+        np.tanh(np.add(hidden, context, out=hidden), out=hidden)
+        odds = hidden @ self._outputs[level]
+        np.exp(odds.clip(-30, 30, out=odds), out=odds)
         odds *= self._unigram.take(nodes, axis=0)
         chosen = np.arange(len(targets)) * branches + digit
         return nodes, chosen, hidden, odds, odds @ np.ones(branches, np.float32)
@@ -139,5 +143,13 @@ def _windows(stream: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 def _descend(table: np.ndarray, rows: np.ndarray, slopes: np.ndarray) -> None:
     """Move the rows against their slopes; one that a batch uses many times takes smaller steps."""
     rate = (ROW_RATE / (1 + np.bincount(rows)[rows] / 8)).astype(np.float32)
-    cells = rows[:, None] * table.shape[1] + np.arange(table.shape[1])
-    np.subtract.at(table.ravel(), cells.ravel(), (slopes * rate[:, None]).ravel())
+    first, end = rows.min(), rows.max() + 1
+    if end - first <= FEW_ROWS:
+        shares = np.zeros((end - first, len(rows)), np.float32)
+        shares[rows - first, np.arange(len(rows))] = rate
+        table[first:end] -= shares @ slopes
+        return
+    # Taken as complex numbers, the same cells need half as many scattered subtractions.
+    pairs, steps = table.view(np.complex64), (slopes * rate[:, None]).view(np.complex64)
+    cells = rows[:, None] * pairs.shape[1] + np.arange(pairs.shape[1])
+    np.subtract.at(pairs.ravel(), cells.ravel(), steps.ravel())

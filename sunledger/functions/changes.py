@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sunledger.functions.joins import attach
 from sunledger.functions.ranking import first_per_group
 
 BATCH = "batch"
@@ -14,3 +15,17 @@ def latest_per_key(batches: DataFrame, key: list[str]) -> DataFrame:
     """Each key's row from the last batch that has one, unless that row doesn't stand."""
     latest = first_per_group(batches, key, [F.desc(BATCH)], 1, "_age").drop("_age", BATCH)
     return latest.where(STANDS) if STANDS in latest.columns else latest
+
+
+def as_restatement(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """``rows`` as a batch that names each of the ``groups``, even one that has no rows any more."""
+    named = groups.withColumn(STANDS, F.lit(False))
+    return rows.withColumn(STANDS, F.lit(True)).unionByName(named, allowMissingColumns=True)
+
+
+def latest_per_group(batches: DataFrame, restatements: DataFrame, group: list[str]) -> DataFrame:
+    """Each group's rows from the last of the ``restatements`` that names it, else all its rows."""
+    own = [name for name in batches.columns if name not in (BATCH, STANDS)]
+    last = restatements.where(~F.col(STANDS)).groupBy(*group).agg(F.max(BATCH).alias("_last"))
+    rows = attach(batches, last, group, "left", next(name for name in own if name not in group))
+    return rows.where(f"_last IS NULL OR ({BATCH} = _last AND {STANDS})").select(*own)

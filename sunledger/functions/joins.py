@@ -81,7 +81,8 @@ def matching(
     ranges = [F.array(F.min(name), F.max(name)).alias(name) for name in others]
     spelled = [F.col(name).cast("array<string>").alias(f"{name}_text") for name in others]
     keys = wanted.select(*key).dropna()
-    groups = keys.groupBy(sorted_by).agg(*ranges).select("*", *spelled).take(MAX_LISTED_VALUES + 1)
+    values = keys.groupBy(sorted_by).agg(*ranges) if others else keys.distinct()
+    groups = values.select("*", *spelled).take(MAX_LISTED_VALUES + 1)
     if not groups:
         return stored.limit(0)
     if len(groups) <= MAX_LISTED_VALUES:

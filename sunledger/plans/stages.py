@@ -10,10 +10,14 @@ import uuid
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.concurrency import run_together
+from sunledger.functions.changes import as_restatement
+from sunledger.functions.clock import Period
+from sunledger.functions.joins import matching
 from sunledger.plans.fleet import RAW_TABLES, Fleet
+from sunledger.schemas import PLANT
 from sunledger.scratch import temporary_checkpoints
 from sunledger.settings import DEFAULTS, Settings
 from sunledger.sources import inputs
@@ -66,6 +70,21 @@ STAGES = [VALIDATION, KPIS, LOSSES]
 DERIVED_TABLES = [name for stage in STAGES for name in stage.tables]
 
 
+@dataclass(frozen=True)
+class Part:
+    """Some ``plants``, and the ``fleet`` that they make on their own."""
+
+    plants: DataFrame
+    fleet: Fleet
+
+    @classmethod
+    def of(cls, fleet: Fleet, plants: DataFrame, period: Period) -> "Part":
+        """Plants share nothing but the fleet's ``period``, in which all of them owe readings."""
+        settings = replace(fleet.settings, first_day=period.first_day, last_day=period.last_day)
+        telemetry = [matching(rows, plants, PLANT) for rows in (fleet.generation, fleet.weather)]
+        return cls(plants, Fleet(*telemetry, fleet.scale_factors, settings))
+
+
 def _label(stage: Stage, fleet: Fleet, warehouse: Warehouse, input_version: str) -> str:
     """A digest of all that a stage's tables depend on. Fails if an earlier stage is unfinished."""
     sources = [input_version, repr(fleet.settings)]
@@ -84,12 +103,16 @@ def run_stage(
     warehouse: Warehouse,
     input_version: str | None = None,
     force: bool = False,
+    part: Part | None = None,
 ) -> bool:
     """Replace a stage's tables and exports, starting from what earlier stages stored.
 
     ``input_version`` is any text that changes whenever the raw tables do. Given one, a stage that
     has already finished on the same inputs and settings is skipped, unless it is forced.
     Returns whether it ran.
+
+    Give a ``part`` if the stored rows of all other plants still hold, and the same to every stage.
+    Only its plants are then computed, and their rows are appended to supersede the stored ones.
     """
     label = _label(stage, fleet, warehouse, input_version or uuid.uuid4().hex)
     if not force and stage.is_finished(warehouse, label):
@@ -97,16 +120,22 @@ def run_stage(
         return False
 
     # On a copy, so that the caller's fleet keeps no table whose checkpoint is then removed.
-    working = replace(fleet)
-    for earlier in STAGES[: STAGES.index(stage)]:
-        earlier.hand_over(warehouse, working)
+    working = replace(part.fleet if part else fleet)
+    read = warehouse.last_restated if part else warehouse.read
+    for earlier in DERIVED_TABLES[: DERIVED_TABLES.index(stage.tables[0])]:
+        working.reuse(earlier, read(earlier))
 
     def store(chain: list[str]) -> None:
         for name in chain:
-            working.reuse(name, warehouse.table(name).replace(getattr(working, name), label))
+            table, rows = warehouse.table(name), getattr(working, name)
+            if part:
+                table.append(as_restatement(rows, part.plants), label)
+            else:
+                table.replace(rows, label)
+            working.reuse(name, read(name))
 
     def export(name: str) -> None:
-        warehouse.export(name).replace(getattr(working, name), label)
+        warehouse.export(name).replace(warehouse.read(name), label)
 
     log.info("Running stage %s", stage.name)
     with temporary_checkpoints():
@@ -121,10 +150,11 @@ def run_stages(
     input_version: str | None = None,
     last: Stage = LOSSES,
     force: bool = False,
+    part: Part | None = None,
 ) -> list[str]:
     """Run the stages from the first unfinished one up to ``last``, and return their names."""
     wanted = STAGES[: STAGES.index(last) + 1]
-    return [s.name for s in wanted if run_stage(s, fleet, warehouse, input_version, force)]
+    return [s.name for s in wanted if run_stage(s, fleet, warehouse, input_version, force, part)]
 
 
 def store_constants(fleet: Fleet, warehouse: Warehouse, names: list[str]) -> None:

@@ -1,5 +1,6 @@
 """What each job reports when it is done. Every figure is read back from the stored tables."""
 
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,9 +33,9 @@ def table_sizes(warehouse: Warehouse, names: list[str], label: str = "table_name
     return sizes(warehouse.spark, {name: warehouse.table(name) for name in names}, label)
 
 
-def _gap_totals(warehouse: Warehouse) -> DataFrame:
+def _gap_totals(gaps: DataFrame) -> DataFrame:
     totals = [F.count("*").alias("gap_events"), F.sum("n_intervals").alias("missing_intervals")]
-    return warehouse.read("data_gaps").groupBy(*PLANT).agg(*totals)
+    return gaps.groupBy(*PLANT).agg(*totals)
 
 
 def validation_summary(warehouse: Warehouse) -> DataFrame:
@@ -45,7 +46,7 @@ def validation_summary(warehouse: Warehouse) -> DataFrame:
         flags.withColumn("clean_share", F.col("clean_rows") / F.col("n_rows"))
         .withColumn("fleet_clean_share", fleet_share)
         .drop("clean_rows")
-        .join(_gap_totals(warehouse), PLANT, "left")
+        .join(_gap_totals(warehouse.read("data_gaps")), PLANT, "left")
         .fillna(0, ["gap_events", "missing_intervals"])
     )
 
@@ -75,19 +76,18 @@ def with_plant_results(
     return plants.join(figures, PLANT, "left").join(totals, PLANT, "left")
 
 
-def plant_figures(warehouse: Warehouse, summed: list[str]) -> DataFrame:
+def plant_figures(read: Callable[[str], DataFrame], summed: list[str]) -> DataFrame:
     """Each plant's numbers of readings and gaps, followed by those of ``with_plant_results``."""
     counts = F.count("*").alias("n_readings"), F.count_if("is_clean").alias("clean_readings")
-    readings = warehouse.read("generation_clean").groupBy(*PLANT).agg(*counts)
-    plants = readings.join(_gap_totals(warehouse), PLANT, "left").fillna(0)
-    results = warehouse.read("kpi_plant"), warehouse.read("expected_inverter")
-    return with_plant_results(plants, *results, summed)
+    readings = read("generation_clean").groupBy(*PLANT).agg(*counts)
+    plants = readings.join(_gap_totals(read("data_gaps")), PLANT, "left").fillna(0)
+    return with_plant_results(plants, read("kpi_plant"), read("expected_inverter"), summed)
 
 
 def plant_summary(warehouse: Warehouse) -> DataFrame:
     """One line per plant across all three stages; null where a plant has no KPIs or losses."""
     energies = ["expected_mwh", "actual_mwh", "total_loss_mwh"]
-    return plant_figures(warehouse, energies).drop("missing_intervals")
+    return plant_figures(warehouse.read, energies).drop("missing_intervals")
 
 
 def _loaded_rows(warehouse: Warehouse) -> DataFrame:

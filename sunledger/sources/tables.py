@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.files import Location
-from sunledger.functions.changes import BATCH, STANDS, latest_per_key
+from sunledger.functions.changes import BATCH, STANDS, latest_per_group, latest_per_key
 from sunledger.functions.joins import matching
-from sunledger.schemas import GENERATION, READING, UPSERT_KEYS
+from sunledger.schemas import GENERATION, PLANT, READING, UPSERT_KEYS
 from sunledger.scratch import scratch_folder
 
 # Headed CSV with standard quoting, labels and times exactly as they are and nulls as empty fields.
@@ -218,16 +218,25 @@ class Warehouse:
         return f"{self.root}/streams/{name}"
 
     def read(self, name: str, days: list[str] | None = None) -> DataFrame:
-        """A table's current rows: where jobs append new values for a key, only the latest."""
+        """A table's current rows: where jobs append new ones for a key or plant, the latest."""
+        table = self.table(name)
         if name in UPSERT_KEYS:
-            return latest_per_key(self.table(name).batches(days), UPSERT_KEYS[name]).drop(STANDS)
-        rows = self.table(name).read(days)
+            return latest_per_key(table.batches(days), UPSERT_KEYS[name]).drop(STANDS)
+        rows = table.read(days)
+        if STANDS in rows.columns:
+            restatements = table.batches(after=table.latest.first)
+            return latest_per_group(table.batches(days), restatements, PLANT)
         if name == GENERATION.name and (corrections := self.corrections()).exists():
             corrected = latest_per_key(corrections.batches(days), READING)
             others = rows.join(corrections.read(days), READING, "left_anti").select(*rows.columns)
             return others.unionByName(corrected, allowMissingColumns=True)
         return rows
 
+    def last_restated(self, name: str) -> DataFrame:
+        """The rows of those plants that a table's last batch restates."""
+        table = self.table(name)
+        return table.batches(after=table.latest.number - 1).where(STANDS).drop(STANDS, BATCH)
+
     def look_up(self, name: str, wanted: DataFrame, key: list[str]) -> DataFrame:
         """The current rows with a ``key`` of ``wanted``, read from its days and plants alone."""
         return matching(self.read(name, self.table(name).days_of(wanted)), wanted, key)

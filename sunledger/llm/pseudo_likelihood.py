@@ -20,14 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.llm.batches import (
-    Words,
-    hash_words,
-    offsets_of,
-    split_words,
-    text_chunks,
-    value_counts,
-)
+from sunledger.llm.batches import Words, offsets_of, split_words, text_chunks, value_counts
 from sunledger.llm.documents import doc_id, numbered, text
 from sunledger.llm.window_network import (
     DIGITS,
@@ -37,6 +30,7 @@ from sunledger.llm.window_network import (
     initial_weights,
     with_boundaries,
 )
+from sunledger.llm.word_hashes import hash_vocabulary
 from sunledger.scratch import checkpoint
 
 # Id 0 is the boundary, the most frequent words follow, and all other words share the last ids.
@@ -164,7 +158,7 @@ def _counts_by_text(words: Words, hashes: np.ndarray, chosen: np.ndarray) -> pa.
 
 def _hashed_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
     words = split_words(pc.ascii_lower(texts))
-    return words, hash_words(words.vocabulary).view(np.int64)
+    return words, hash_vocabulary(words.vocabulary).view(np.int64)
 
 
 def _word_totals(texts: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ biases are the corpus's unigram probabilities, so the weights only learn what co
 """
 
 from collections.abc import Iterator
+from functools import cache
 from itertools import count
 
 import numpy as np
@@ -20,6 +21,10 @@ REACH = 2
 NEIGHBOURS = [offset for offset in range(-REACH, REACH + 1) if offset]
 EMBEDDING, HIDDEN = 16, 32
 BATCH = 1024
+# Linear algebra libraries multiply so few rows at a time without first rearranging them.
+TILE = 256
+LOG2_E = np.float32(np.log2(np.e))
+MAX_LOGIT_BITS = 30 * LOG2_E
 # Up to so many rows of a table are cheaper to update by a matrix product than one by one.
 FEW_ROWS = 64
 # Step sizes per example for the rows of tables, and per batch for the shared matrices.
@@ -72,7 +77,11 @@ class WindowNetwork:
 
     def __init__(self, weights: np.ndarray, counts: np.ndarray):
         self._branches = branches = branches_for(len(counts))
-        self._first_nodes = _first_nodes(branches)
+        # For each level and id, the node that its leading digits reach, and the digit taken there.
+        ids = np.arange(len(counts), dtype=np.int32)
+        steps = [np.divmod(ids // branches**left, branches) for left in reversed(range(DIGITS))]
+        self._paths = [(first + a, b) for first, (a, b) in zip(_first_nodes(branches), steps)]
+        self._row_starts, self._ones = np.arange(BATCH) * branches, np.ones(branches, np.float32)
         self._words, self._positions, self._nodes, self._outputs = _layers(weights, branches)
         share = (counts + UNSEEN_COUNT) / (counts + UNSEEN_COUNT).sum()
         mass = np.concatenate(
@@ -100,17 +109,17 @@ class WindowNetwork:
             context_slope = np.zeros_like(context)
             for level in range(DIGITS):
                 nodes, chosen, hidden, slope, total = self._predict(context, targets, level)
-                slope *= (is_word / total)[:, None]
+                slope *= _across(is_word / total, slope)
                 slope.ravel()[chosen] -= is_word
-                hidden_slope = slope @ self._outputs[level].T
-                self._outputs[level] -= MATRIX_RATE / BATCH * (hidden.T @ slope)
-                hidden_slope *= 1 - hidden * hidden
-                _descend(self._nodes, nodes, hidden_slope)
+                hidden_slope = _times(slope, self._outputs[level].T.copy())
+                self._outputs[level] -= MATRIX_RATE / BATCH * _outer_sum(hidden, slope)
+                hidden_slope *= np.subtract(1, np.square(hidden, out=hidden), out=hidden)
                 context_slope += hidden_slope
+                _descend(self._nodes, nodes, hidden_slope)
 
             word_slope = np.zeros((len(window), EMBEDDING), np.float32)
             for offset, embedded, matrix in zip(NEIGHBOURS, neighbours, self._positions):
-                word_slope[REACH + offset :][: len(targets)] += context_slope @ matrix.T
+                word_slope[REACH + offset :][: len(targets)] += context_slope @ matrix.T.copy()
                 matrix -= MATRIX_RATE / BATCH * (embedded.T @ context_slope)
             _descend(self._words, window, word_slope)
 
@@ -119,20 +128,24 @@ class WindowNetwork:
         return [embedded[REACH + offset :][:n_targets] for offset in NEIGHBOURS]
 
     def _context(self, neighbours: list[np.ndarray]) -> np.ndarray:
-        return np.hstack(neighbours) @ self._positions.reshape(-1, HIDDEN)
+        context = neighbours[0] @ self._positions[0]
+        for embedded, matrix in zip(neighbours[1:], self._positions[1:]):
+            context += embedded @ matrix
+        return context
 
     def _predict(self, context: np.ndarray, targets: np.ndarray, level: int) -> tuple:
         """For one digit: node, flat place in the odds, hidden layer, odds and their sum."""
-        branches = self._branches
-        leading, digit = np.divmod(targets // branches ** (DIGITS - 1 - level), branches)
-        nodes = self._first_nodes[level] + leading
+        nodes, digit = (of_id.take(targets).astype(np.intp) for of_id in self._paths[level])
         hidden = self._nodes.take(nodes, axis=0)
         np.tanh(np.add(hidden, context, out=hidden), out=hidden)
-        odds = hidden @ self._outputs[level]
-        np.exp(odds.clip(-30, 30, out=odds), out=odds)
+        to_bits = self._outputs[level] * LOG2_E
+        odds = _times(hidden, to_bits)
+        # The hidden layer lies within -1 and 1, so the weights alone show that no logit is extreme.
+        if np.abs(to_bits).sum(axis=0).max() > MAX_LOGIT_BITS:
+            odds.clip(-MAX_LOGIT_BITS, MAX_LOGIT_BITS, out=odds)
+        np.exp2(odds, out=odds)
         odds *= self._unigram.take(nodes, axis=0)
-        chosen = np.arange(len(targets)) * branches + digit
-        return nodes, chosen, hidden, odds, odds @ np.ones(branches, np.float32)
+        return nodes, self._row_starts[: len(targets)] + digit, hidden, odds, odds @ self._ones
 
 
 def _windows(stream: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -140,16 +153,55 @@ def _windows(stream: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield first, stream[first : first + BATCH + 2 * REACH]
 
 
+def _tiled(rows: np.ndarray) -> np.ndarray:
+    return rows.reshape(-1, len(rows) if len(rows) % TILE else TILE, rows.shape[1])
+
+
+def _times(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """``rows @ matrix``, tile by tile."""
+    return (_tiled(rows) @ matrix).reshape(len(rows), -1)
+
+
+def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``left.T @ right``, tile by tile."""
+    return (_tiled(left).transpose(0, 2, 1) @ _tiled(right)).sum(axis=0)
+
+
+def _across(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """One value for each of the ``rows`` in all its cells; numpy broadcasts short rows slowly."""
+    return values.repeat(rows.shape[1]).reshape(rows.shape)
+
+
+@cache
+def _column_numbers(width: int) -> np.ndarray:
+    return np.tile(np.arange(width), (BATCH + 2 * REACH, 1))
+
+
+def _uses(rows: np.ndarray, n_rows: int) -> np.ndarray:
+    """How often each of the ``rows`` occurs, counted at one of its places to spare a full table."""
+    place_of = np.empty(n_rows, np.int32)
+    place_of[rows] = np.arange(len(rows))
+    places = place_of.take(rows)
+    return np.bincount(places).take(places)
+
+
 def _descend(table: np.ndarray, rows: np.ndarray, slopes: np.ndarray) -> None:
-    """Move the rows against their slopes; one that a batch uses many times takes smaller steps."""
-    rate = (ROW_RATE / (1 + np.bincount(rows)[rows] / 8)).astype(np.float32)
+    """Move the rows against their slopes; one that a batch uses many times takes smaller steps.
+
+    ``slopes`` is used up.
+    """
+    rate = ROW_RATE / (1 + _uses(rows, len(table)).astype(np.float32) / 8)
     first, end = rows.min(), rows.max() + 1
-    if end - first <= FEW_ROWS:
-        shares = np.zeros((end - first, len(rows)), np.float32)
-        shares[rows - first, np.arange(len(rows))] = rate
-        table[first:end] -= shares @ slopes
-        return
-    # Taken as complex numbers, the same cells need half as many scattered subtractions.
-    pairs, steps = table.view(np.complex64), (slopes * rate[:, None]).view(np.complex64)
-    cells = rows[:, None] * pairs.shape[1] + np.arange(pairs.shape[1])
-    np.subtract.at(pairs.ravel(), cells.ravel(), steps.ravel())
+    if end - first == 1:
+        table[first] -= rate @ slopes
+    elif end - first <= FEW_ROWS:
+        shares = np.zeros((len(rows), end - first), np.float32)
+        shares[np.arange(len(rows)), rows - first] = rate
+        table[first:end] -= _outer_sum(shares, slopes)
+    else:
+        slopes *= _across(rate, slopes)
+        # Taken as complex numbers, the same cells need half as many scattered subtractions.
+        pairs, steps = table.view(np.complex64), slopes.view(np.complex64)
+        cells = _across(rows * steps.shape[1], steps)
+        cells += _column_numbers(steps.shape[1])[: len(rows)]
+        np.subtract.at(pairs.ravel(), cells.ravel(), steps.ravel())

@@ -24,6 +24,8 @@ from sunledger.scratch import checkpoint
 MAX_COMMON_SHINGLES = 1 << 20
 COUNTING_BYTES = 1 << 24
 MIN_SIGHTINGS = 3
+# A batch reports one in so many of the shingles that it has seen less often. A power of two.
+THINNING = 256
 SKETCH_BITS = 1024
 GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
@@ -86,9 +88,10 @@ def _window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
 def common_shingles(docs: DataFrame, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
     """The shingles that many different texts share, ascending, and the log2 of about how many.
 
-    All texts are counted, batch by batch; a shingle too rare to show up a few times in any batch
-    is not common. At most ``MAX_COMMON_SHINGLES`` are returned. They only decide the order of the
-    shingles, and every order gives the same links: this one just gives few candidates.
+    All texts are counted, batch by batch. A batch reports what it holds a few times, and a share
+    of the rest that it draws by lot, so a shingle spread thinly over a large corpus is found too.
+    At most ``MAX_COMMON_SHINGLES`` are returned. They only decide the order of the shingles and
+    which buckets are salted, and every choice gives the same links: this one gives few candidates.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,11 +99,15 @@ def common_shingles(docs: DataFrame, similarity: Similarity) -> tuple[np.ndarray
             chunks = text_chunks([batch])
             distinct = {own.tobytes() for chunk in chunks for own in similarity.sets(chunk["text"])}
             shingles, n = value_counts(np.frombuffer(b"".join(distinct), np.int64))
-            yield pa.record_batch({"shingle": shingles, "n": n}).filter(n >= MIN_SIGHTINGS)
+            lot = xxhash.xxh3_64_intdigest(shingles) % THINNING
+            is_reported = (n >= MIN_SIGHTINGS) | (shingles & (THINNING - 1) == lot)
+            yield pa.record_batch({"shingle": shingles, "n": n}).filter(is_reported)
 
     sightings = docs.select(text()).mapInArrow(count, "shingle long, n long")
-    level = F.floor(F.log2(F.sum("n"))).cast("byte").alias("level")
-    levels = checkpoint(sightings.groupBy("shingle").agg(level))
+    estimate = F.sum(F.col("n") * F.when(F.col("n") < MIN_SIGHTINGS, THINNING).otherwise(1))
+    level = F.floor(F.log2(estimate)).cast("byte").alias("level")
+    totals = sightings.groupBy("shingle").agg(level, F.sum("n").alias("n"))
+    levels = checkpoint(totals.where(F.col("n") >= MIN_SIGHTINGS).drop("n"))
     fitting, total = [], 0
     for value, n in sorted(levels.groupBy("level").count().collect(), reverse=True):
         total += n

@@ -40,9 +40,9 @@ LOAD_KEY = ["target_table", "plant_id", "date_time", "device"]
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line as an array, each as it is written."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD_AND_COMMA))
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+    """The fields of a line as an array, without their quotes."""
+    written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD_AND_COMMA))
+    return F.when(line.contains('"'), F.transform(written, unquote)).otherwise(F.split(line, ","))
 
 
 def unquote(field: Column) -> Column:
@@ -51,6 +51,10 @@ def unquote(field: Column) -> Column:
     return F.when(is_quoted, inside).otherwise(field)
 
 
+def unless_null_marker(field: Column) -> Column:
+    return F.when(~F.array_contains(F.lit(NULL_MARKERS), field), field)
+
+
 def time_layout(time_format: Column) -> Column:
     """What ``parse_time`` needs of a format: its shape in zeros, and where each part starts."""
     to_scale = F.replace(time_format, F.lit("%Y"), F.lit("%Y00"))
@@ -95,7 +99,7 @@ def file_layouts(files: DataFrame) -> DataFrame:
     """Add to a manifest with each file's ``header`` whether it is usable, and what sits where."""
     names = F.transform(
         split_fields(F.col("header")),
-        lambda name: F.translate(unquote(name), ascii_uppercase, ascii_lowercase),
+        lambda name: F.translate(name, ascii_uppercase, ascii_lowercase),
     )
     known = F.coalesce(
         *[F.when(F.col("target_table") == t.name, F.lit(t.columns)) for t in TELEMETRY_TABLES]
@@ -123,7 +127,8 @@ def parse_lines(lines: DataFrame, manifest: DataFrame) -> DataFrame:
 def parse_text(lines: DataFrame, *carried: str) -> DataFrame:
     """The key, ``VALUES`` and ``fault`` of each ``line_text``, given its ``file_layouts``.
 
-    Repeated keys are not a fault of a single line and are left to the caller.
+    Repeated keys are not a fault of a single line and are left to the caller. Spark turns all that
+    is done per column into one method, which the JVM compiles only if it is under 8,000 bytes.
     """
     text = {name: F.col(f"{name}_text") for name in COLUMNS}
     fields = [F.get("fields", F.get("places", place)) for place in range(len(COLUMNS))]
@@ -148,8 +153,7 @@ def parse_text(lines: DataFrame, *carried: str) -> DataFrame:
     return (
         lines.withColumn("fields", split_fields(F.col("line_text")))
         .withColumns(as_texts(fields))
-        .withColumns(as_texts(map(unquote, text.values())))
-        .withColumns(as_texts(F.when(~own.isin(NULL_MARKERS), own) for own in text.values()))
+        .withColumns(as_texts(map(unless_null_marker, text.values())))
         .withColumns(parsed)
         .withColumns({"device": device(), "fault": fault})
         .select("file_id", *carried, "target_table", "device", *parsed, "fault")

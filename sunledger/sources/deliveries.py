@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.functions.joins import attach
@@ -85,16 +85,23 @@ def parse_files(text: DataFrame, manifest: DataFrame) -> tuple[DataFrame, DataFr
     return files, checkpoint(parse_text(lines))
 
 
+def key_hash() -> Column:
+    return F.xxhash64(*LOAD_KEY)
+
+
 def _contested_claims(rows: DataFrame, earlier_keys: DataFrame | None) -> DataFrame:
     """How many ``copies`` each file has of each key that occurs more than once anywhere.
 
-    This is the only shuffle of all keys. Those of earlier deliveries have a null ``file_id``.
+    Those of earlier deliveries have a null ``file_id``. Only a hash of every key is shuffled, and
+    the keys whose hash repeats are then compared in full. One that merely shares its hash comes
+    out with a single copy in a single file, which counts against nobody.
     """
     claims = rows.where(F.col("fault").isNull()).select(*LOAD_KEY, *FILE)
     if earlier_keys is not None:
         claims = claims.unionByName(earlier_keys.select(*LOAD_KEY), allowMissingColumns=True)
-    contested = checkpoint(claims.groupBy(*LOAD_KEY).count().where("count > 1").drop("count"))
-    involved = attach(claims, contested, LOAD_KEY, "left_semi", spread_by="file_id")
+    claims = claims.withColumn("key_hash", key_hash())
+    contested = checkpoint(claims.groupBy("key_hash").count().where("count > 1").drop("count"))
+    involved = attach(claims, contested, ["key_hash"], "left_semi", spread_by="file_id")
     return checkpoint(involved.groupBy(*LOAD_KEY, *FILE).agg(F.count("*").alias("copies")))
 
 

@@ -1,8 +1,10 @@
 """Reading and loading delivered CSV files. All file contents are made up, faults included."""
 
+import re
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from sunledger import Warehouse
 from sunledger.files import Location
@@ -11,6 +13,7 @@ from sunledger.queries.catalog import QUERIES
 from sunledger.queries.definitions import definition
 from sunledger.queries.intake import source_line_faults
 from sunledger.schemas import TELEMETRY_TABLES
+from sunledger.sources.csv_lines import parse_lines
 from sunledger.sources.deliveries import line_faults, parse_folder
 from sunledger.sources.inputs import read_input
 from sunledger.sources.landing import (
@@ -81,6 +84,15 @@ def test_faults_in_the_archived_sample(spark, sample_dir):
     assert tuples(source_line_faults(spark, sample_dir)) == expected.faults
 
 
+def test_the_parser_is_small_enough_for_the_jvm_to_compile(spark, sample_dir, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    tables = [read_input(session, sample_dir, name) for name in ("source_lines", "source_files")]
+    parse_lines(*tables).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
+
+
 def test_lines_keep_their_numbers_when_a_file_is_split_over_tasks(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "700")
@@ -112,6 +124,13 @@ def test_files_are_loaded_whole_or_not_at_all(any_spark, tmp_path):
     assert_holds_the_accepted_files(warehouse)
 
 
+def test_keys_that_only_share_a_hash_refuse_no_file(spark, warehouse, tmp_path):
+    with patch("sunledger.sources.deliveries.key_hash", return_value=F.hour("date_time") % 2):
+        report = load_files(land(tmp_path / "in", FILES), manifest_of(spark, FILES), warehouse)
+    assert tuples(report) == load_by_hand(*archive(FILES)).report
+    assert_holds_the_accepted_files(warehouse)
+
+
 def test_a_load_can_be_repeated_and_restarted(spark, warehouse, tmp_path):
     delivery = land(tmp_path / "in", FILES), manifest_of(spark, FILES)
     load_files(*delivery, warehouse)

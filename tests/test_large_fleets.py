@@ -6,6 +6,8 @@ import pytest
 
 from sunledger import Fleet
 from sunledger.functions.sizing import fits_broadcast
+from sunledger.operators import availability
+from sunledger.scratch import checkpoint
 from sunledger.sources.inputs import input_path
 from tests.frames import at
 
@@ -90,3 +92,13 @@ def test_inverter_days_that_are_small_only_in_their_files_are_not_broadcast(
     fleet = Fleet.from_folder(tight_spark, regular_dir)
     assert fits_broadcast(fleet.daily_availability)
     assert "sunny_intervals_up" not in broadcast_columns(plan_of(fleet.kpi_daily))
+
+
+def test_the_slots_of_outages_are_not_broadcast(tight_spark, regular_dir, plan_of):
+    tight_spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+    fleet = Fleet.from_folder(tight_spark, regular_dir)
+    gaps = checkpoint(fleet.data_gaps.coalesce(1))
+    assert fits_broadcast(gaps) and not fits_broadcast(fleet.weather)
+    outages = availability.sunny_outages(gaps, fleet.weather)
+    assert not broadcast_columns(plan_of(outages))
+    assert outages.count() == 4 * N_PLANTS

@@ -1,13 +1,16 @@
 """What a large fleet asks of memory, disk and network, on a small one with scaled-down limits."""
 
 import re
+import time
+from pathlib import Path
 
 import pytest
 
-from sunledger import Fleet
+from sunledger import Fleet, Warehouse
 from sunledger.functions.sizing import fits_broadcast
 from sunledger.operators import availability
-from sunledger.scratch import checkpoint
+from sunledger.plans import stages, upserts
+from sunledger.scratch import SHUFFLE_CLEANUP_KEY, checkpoint
 from sunledger.sources.inputs import input_path
 from tests.frames import at
 
@@ -102,3 +105,22 @@ def test_the_slots_of_outages_are_not_broadcast(tight_spark, regular_dir, plan_o
     outages = availability.sunny_outages(gaps, fleet.weather)
     assert not broadcast_columns(plan_of(outages))
     assert outages.count() == 4 * N_PLANTS
+
+
+def test_stored_tables_leave_no_shuffle_files_behind(tight_spark, regular_dir, tmp_path):
+    folders = tight_spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files() -> set[Path]:
+        roots = [Path(folder.getPath()) for folder in folders.localDirs()]
+        return {file for root in roots for file in root.glob("*/shuffle_*.data")}
+
+    fleet, earlier = Fleet.from_folder(tight_spark, regular_dir), shuffle_files()
+    warehouse = Warehouse.open(tight_spark, str(tmp_path))
+    upserts.stored_readings(fleet.generation, warehouse)
+    stages.run_stage(stages.VALIDATION, fleet, warehouse)
+    # Spark removes the files in the background.
+    deadline = time.monotonic() + 5
+    while shuffle_files() - earlier and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - earlier
+    assert tight_spark.conf.get(SHUFFLE_CLEANUP_KEY, None) is None

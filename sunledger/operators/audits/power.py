@@ -24,7 +24,7 @@ def power_without_sun(evidence: Evidence) -> DataFrame:
     """Output while the sensor reads zero, by clock hour: dawn is harmless, noon is not."""
     producing = evidence.plant_times.where(F.col("producing_rows") > 0)
     return (
-        with_weather(producing, evidence.weather, "inner")
+        with_weather(producing, evidence.weather, "inner", spread_by="date_time")
         .where(F.col("irradiation") == 0)
         .groupBy(*PLANT, F.hour("date_time").alias("hour"))
         .agg(

@@ -43,14 +43,16 @@ def is_counter_fault() -> Column:
     return (F.col("total_yield") == 0) | (F.col("total_yield") < F.col("previous_total_yield"))
 
 
-def with_weather(readings: DataFrame, weather: DataFrame, how: str = "left") -> DataFrame:
+def with_weather(
+    readings: DataFrame, weather: DataFrame, how: str = "left", spread_by: str = "source_key"
+) -> DataFrame:
     """Add the plant's weather at exactly the time of each reading.
 
     Over many days the time in the key spreads even the largest plant over the cluster. Over a few
-    slots, as in a live batch, it doesn't, and that plant's keys are salted.
+    slots, as in a live batch, it doesn't, and that plant's keys are salted by ``spread_by``.
     """
     measured = weather.select(*PLANT_TIME, *WEATHER.measurements)
-    return attach(readings, measured, PLANT_TIME, how, compressible=True)
+    return attach(readings, measured, PLANT_TIME, how, spread_by, compressible=True)
 
 
 def rescale_dc(rows: DataFrame, scale_factors: DataFrame, column: str = "dc_power") -> DataFrame:

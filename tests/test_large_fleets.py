@@ -7,12 +7,13 @@ from pathlib import Path
 import pytest
 
 from sunledger import Fleet, Warehouse
-from sunledger.functions.sizing import fits_broadcast
+from sunledger.functions.sizing import SAMPLE_BYTES_KEY, fits_broadcast
 from sunledger.operators import availability
 from sunledger.plans import stages, upserts
+from sunledger.queries import audits
 from sunledger.scratch import SHUFFLE_CLEANUP_KEY, checkpoint
 from sunledger.sources.inputs import input_path
-from tests.frames import at
+from tests.frames import at, tuples
 
 N_PLANTS, N_DAYS = 12, 7
 N_SLOTS = N_DAYS * 96
@@ -63,6 +64,14 @@ def tight_spark(spark):
     return session
 
 
+@pytest.fixture
+def sampling_spark(tight_spark):
+    """A session that broadcasts nothing and finds heavy keys in a sample, as for large tables."""
+    tight_spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    tight_spark.conf.set(SAMPLE_BYTES_KEY, "1000")
+    return tight_spark
+
+
 @pytest.fixture
 def plan_of(capsys):
     def explain(rows) -> str:
@@ -124,3 +133,8 @@ def test_stored_tables_leave_no_shuffle_files_behind(tight_spark, regular_dir, t
         time.sleep(0.1)
     assert not shuffle_files() - earlier
     assert tight_spark.conf.get(SHUFFLE_CLEANUP_KEY, None) is None
+
+
+def test_power_without_sun_is_found_when_keys_are_sampled(sampling_spark, regular_dir):
+    found = tuples(audits.power_without_sun(sampling_spark, regular_dir))
+    assert found == [(plant, 1, 2, 1.0) for plant in range(N_PLANTS)]

@@ -6,6 +6,7 @@ A plant has one sensor however large it is, so its weather is a single time seri
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sunledger.functions.joins import broadcast_only_if_small
 from sunledger.functions.numeric import holds
 from sunledger.functions.series import missing_runs, with_neighbours
 from sunledger.operators.audits.coverage import count_missing_slots
@@ -83,8 +84,9 @@ def frozen_sensors(evidence: Evidence) -> DataFrame:
 
 def readings_without_weather(evidence: Evidence) -> DataFrame:
     """Inverter readings with no weather row at their time, per plant that has any."""
+    measured = broadcast_only_if_small(evidence.weather.select(*PLANT_TIME))
     return (
-        evidence.plant_times.join(evidence.weather, PLANT_TIME, "left_anti")
+        evidence.plant_times.join(measured, PLANT_TIME, "left_anti")
         .groupBy(*PLANT)
         .agg(F.sum("n_rows").alias("generation_rows_without_weather"))
     )

@@ -10,7 +10,7 @@ from sunledger import Fleet, Warehouse
 from sunledger.functions.sizing import SAMPLE_BYTES_KEY, fits_broadcast
 from sunledger.operators import availability
 from sunledger.plans import stages, upserts
-from sunledger.queries import audits
+from sunledger.queries import audits, jobs
 from sunledger.scratch import SHUFFLE_CLEANUP_KEY, checkpoint
 from sunledger.sources.inputs import input_path
 from tests.frames import at, tuples
@@ -138,3 +138,8 @@ def test_stored_tables_leave_no_shuffle_files_behind(tight_spark, regular_dir, t
 def test_power_without_sun_is_found_when_keys_are_sampled(sampling_spark, regular_dir):
     found = tuples(audits.power_without_sun(sampling_spark, regular_dir))
     assert found == [(plant, 1, 2, 1.0) for plant in range(N_PLANTS)]
+
+
+def test_all_audits_are_stored_when_keys_are_sampled(sampling_spark, regular_dir, tmp_path):
+    sizes = tuples(jobs.run_quality_audits(sampling_spark, regular_dir, str(tmp_path)))
+    assert len(sizes) == 25 and ("power_without_sun", N_PLANTS, N_PLANTS) in sizes

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sunledger.functions.clock import MICROS_PER_DAY, to_micros
 from sunledger.functions.joins import attach
 from sunledger.functions.numeric import holds
 from sunledger.functions.series import has_flooded_series, with_neighbours
-from sunledger.functions.sizing import fits_broadcast
+from sunledger.functions.sizing import fits_broadcast, fits_uncompressed
 from sunledger.schemas import GENERATION, INVERTER, PLANT, PLANT_TIME, WEATHER
 from sunledger.scratch import checkpoint
 from sunledger.settings import DEFAULTS, Settings
@@ -51,8 +52,43 @@ def with_weather(
     Over many days the time in the key spreads even the largest plant over the cluster. Over a few
     slots, as in a live batch, it doesn't, and that plant's keys are salted by ``spread_by``.
     """
-    measured = weather.select(*PLANT_TIME, *WEATHER.measurements)
-    return attach(readings, measured, PLANT_TIME, how, spread_by, compressible=True)
+    return attach(readings, _measured(weather), PLANT_TIME, how, spread_by, compressible=True)
+
+
+def _measured(weather: DataFrame) -> DataFrame:
+    return weather.select(*PLANT_TIME, *WEATHER.measurements)
+
+
+def can_broadcast_weather(weather: DataFrame) -> bool:
+    return fits_uncompressed(_measured(weather))
+
+
+def during_weather(
+    readings: DataFrame, weather: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The inner ``with_weather`` for a part of the weather, such as its sunny rows.
+
+    If that part is too large to broadcast, only readings at the plant's times of day in it are
+    shuffled, and by day instead of by time. An inverter's day thus stays in one task, and sums
+    over it need no second shuffle of the readings.
+    """
+    if can_broadcast_weather(weather):
+        return with_weather(readings, weather, "inner")
+
+    micros, time = to_micros("date_time"), F.col("date_time")
+    clock = F.pmod(micros, MICROS_PER_DAY)
+    spans = [F.min(clock).alias("_earliest"), F.max(clock).alias("_latest")]
+    hours = checkpoint(weather.groupBy(*PLANT).agg(*spans))
+    if fits_broadcast(hours):
+        is_within = clock.between(F.col("_earliest"), F.col("_latest"))
+        readings = attach(readings, hours, PLANT).where(is_within).select(*readings.columns)
+
+    # Only times whole slots apart share a key, so no reading meets more than a day's slots.
+    day = (micros - clock + F.pmod(micros, settings.grid.slot_micros)).alias("_day")
+    offered = weather.select(*PLANT, day, time.alias("_time"), *WEATHER.measurements)
+    paired = attach(readings.select("*", day), offered, [*PLANT, "_day"], compressible=True)
+    # Spark would make an equality part of the join key, and shuffle by time after all.
+    return paired.where(time.between(F.col("_time"), F.col("_time"))).drop("_day", "_time")
 
 
 def rescale_dc(rows: DataFrame, scale_factors: DataFrame, column: str = "dc_power") -> DataFrame:

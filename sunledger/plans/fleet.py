@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from sunledger.concurrency import computed_once, run_together
 from sunledger.functions.clock import Period
 from sunledger.functions.series import Extent
-from sunledger.functions.sizing import fits_broadcast
 from sunledger.operators import availability, capacity, cleaning, gaps, kpis, losses, models
 from sunledger.operators.audits import Evidence
-from sunledger.schemas import INVERTER, PLANT, PLANT_TIME, TELEMETRY_TABLES
+from sunledger.schemas import INVERTER, PLANT, TELEMETRY_TABLES
 from sunledger.scratch import checkpoint
 from sunledger.settings import DEFAULTS, Settings
 from sunledger.sources.inputs import has_input, read_input
@@ -120,13 +119,11 @@ class Fleet:
             return self.generation_clean.where(is_sunny).select(*columns)
         sunshine = self.weather.where(is_sunny)
         needed = (
-            cleaning.with_weather(self.generation, sunshine, "inner")
+            cleaning.during_weather(self.generation, sunshine, self.settings)
             .transform(cleaning.flag_quality, self.settings)
             .select(*columns)
         )
-        if fits_broadcast(sunshine.select(*PLANT_TIME, "irradiation", "module_temperature")):
-            return needed
-        return checkpoint(needed.hint("rebalance", *INVERTER))
+        return needed if cleaning.can_broadcast_weather(sunshine) else checkpoint(needed)
 
     @computed_once
     def sunny_outages(self) -> DataFrame:

@@ -3,17 +3,20 @@
 import re
 import time
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from sunledger import Fleet, Warehouse
 from sunledger.functions.sizing import SAMPLE_BYTES_KEY, fits_broadcast
-from sunledger.operators import availability
+from sunledger.operators import availability, cleaning
 from sunledger.plans import stages, upserts
 from sunledger.queries import audits, jobs
+from sunledger.queries.catalog import QUERIES
 from sunledger.scratch import SHUFFLE_CLEANUP_KEY, checkpoint
 from sunledger.sources.inputs import input_path
-from tests.frames import at, tuples
+from tests.frames import at, fleet_of, tuples
 
 N_PLANTS, N_DAYS = 12, 7
 N_SLOTS = N_DAYS * 96
@@ -143,3 +146,48 @@ def test_power_without_sun_is_found_when_keys_are_sampled(sampling_spark, regula
 def test_all_audits_are_stored_when_keys_are_sampled(sampling_spark, regular_dir, tmp_path):
     sizes = tuples(jobs.run_quality_audits(sampling_spark, regular_dir, str(tmp_path)))
     assert len(sizes) == 25 and ("power_without_sun", N_PLANTS, N_PLANTS) in sizes
+
+
+def test_a_part_of_the_weather_meets_the_same_readings_by_day_as_by_time(tight_spark):
+    tight_spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    times = [at(clock, day) for clock in ("00:00", "12:00", "12:07", "23:45") for day in (0, 1)]
+    readings = [(time, plant, "a", 1.0, 1.0, 1.0, 1.0) for time in times for plant in (1, 2, None)]
+    sensors = [(time, 1, "s", None, 25.0, n / 10) for n, time in enumerate([*times[1:], None])]
+    sensors += [sensors[0], (at("12:00"), None, "s", 20.0, 25.0, 0.5)]
+    fleet = fleet_of(tight_spark, readings + readings[:6], sensors)
+    by_time = cleaning.with_weather(fleet.generation, fleet.weather, "inner")
+    by_day = cleaning.during_weather(fleet.generation, fleet.weather)
+    assert tuples(by_day, *by_time.columns) == tuples(by_time) and by_time.count() == 10
+
+
+@pytest.fixture
+def plans_stored_by(plan_of):
+    def run(query, *arguments) -> list[str]:
+        plans, write = [], DataFrameWriter.parquet
+
+        def record(writer, *paths, **options):
+            plans.append(writer._df._jdf.queryExecution().explainString(mode))
+            write(writer, *paths, **options)
+
+        modes = arguments[0]._jvm.org.apache.spark.sql.execution.ExplainMode
+        mode = modes.fromString("formatted")
+        with patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=record):
+            result = query(*arguments)
+        return [*plans, plan_of(result)]
+
+    return run
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "assumption_sensitivity",
+    ],
+)
+def test_sunny_readings_are_shuffled_once_and_without_the_night(
+    tight_spark, regular_dir, plans_stored_by, name
+):
+    plans = plans_stored_by(QUERIES[name], tight_spark, regular_dir)
+    joins = [plan for plan in plans if "generation.parquet" in plan and "is_clean" in plan]
+    assert len(joins) == 1 and "_earliest" in broadcast_columns(joins[0])
+    assert len(re.findall(r"\) Exchange\nInput .*ac_power", joins[0])) == 1

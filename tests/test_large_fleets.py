@@ -184,6 +184,7 @@ def plans_stored_by(plan_of):
         "assumption_sensitivity",
         "daily_cross_validation",
         "model_validation",
+        "model_accuracy",
     ],
 )
 def test_sunny_readings_are_shuffled_once_and_without_the_night(

@@ -185,6 +185,7 @@ def plans_stored_by(plan_of):
         "daily_cross_validation",
         "model_validation",
         "model_accuracy",
+        "holdout_days",
     ],
 )
 def test_sunny_readings_are_shuffled_once_and_without_the_night(

@@ -186,6 +186,7 @@ def plans_stored_by(plan_of):
         "model_validation",
         "model_accuracy",
         "holdout_days",
+        "power_model_fit",
     ],
 )
 def test_sunny_readings_are_shuffled_once_and_without_the_night(

@@ -187,6 +187,7 @@ def plans_stored_by(plan_of):
         "model_accuracy",
         "holdout_days",
         "power_model_fit",
+        "model_fit_points",
     ],
 )
 def test_sunny_readings_are_shuffled_once_and_without_the_night(

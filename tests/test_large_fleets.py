@@ -188,6 +188,7 @@ def plans_stored_by(plan_of):
         "holdout_days",
         "power_model_fit",
         "model_fit_points",
+        "pr_vs_plant_average",
     ],
 )
 def test_sunny_readings_are_shuffled_once_and_without_the_night(

@@ -189,6 +189,7 @@ def plans_stored_by(plan_of):
         "power_model_fit",
         "model_fit_points",
         "pr_vs_plant_average",
+        "pr_range",
     ],
 )
 def test_sunny_readings_are_shuffled_once_and_without_the_night(

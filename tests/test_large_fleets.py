@@ -190,6 +190,7 @@ def plans_stored_by(plan_of):
         "model_fit_points",
         "pr_vs_plant_average",
         "pr_range",
+        "plant_daily_pr",
     ],
 )
 def test_sunny_readings_are_shuffled_once_and_without_the_night(

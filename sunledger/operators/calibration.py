@@ -50,9 +50,11 @@ def capacity_gamma_calibration(clean: DataFrame, settings: Settings = DEFAULTS)
     For a given gamma each inverter's best capacity follows from five sums. The search for gamma
     therefore runs on one row per inverter, and the samples are read only twice: for those sums,
     and for the final error, which the sums would give too imprecisely when the fit is close.
+    They are kept in between, so that the readings are joined to their weather only once.
     """
     x1, x2 = features(settings)
-    samples = capacity_samples(clean, settings).where(F.col("module_temperature").isNotNull())
+    usable = capacity_samples(clean, settings).where(F.col("module_temperature").isNotNull())
+    samples = checkpoint(usable.select(*INVERTER, "irradiation", "module_temperature", "dc_power"))
     inverters = checkpoint(
         samples.groupBy(*INVERTER).agg(
             F.count("*").alias("n_samples"), *normal_sums(x1, x2, F.col("dc_power"))

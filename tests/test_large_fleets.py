@@ -200,3 +200,8 @@ def test_sunny_readings_are_shuffled_once_and_without_the_night(
     joins = [plan for plan in plans if "generation.parquet" in plan and "is_clean" in plan]
     assert len(joins) == 1 and "_earliest" in broadcast_columns(joins[0])
     assert len(re.findall(r"\) Exchange\nInput .*ac_power", joins[0])) == 1
+
+
+def test_the_calibration_joins_the_readings_once(tight_spark, regular_dir, plans_stored_by):
+    plans = plans_stored_by(QUERIES["capacity_gamma_calibration"], tight_spark, regular_dir)
+    assert sum("generation.parquet" in plan for plan in plans) == 1

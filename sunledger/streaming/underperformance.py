@@ -25,7 +25,7 @@ from sunledger.functions.clock import (
 )
 from sunledger.functions.numeric import holds, total
 from sunledger.operators import losses
-from sunledger.operators.cleaning import with_weather
+from sunledger.operators.cleaning import during_weather
 from sunledger.schemas import GENERATION, INVERTER, INVERTER_DAY
 from sunledger.scratch import checkpoint
 from sunledger.settings import DEFAULTS, Settings
@@ -102,7 +102,7 @@ def _day_sums(
 ) -> DataFrame:
     """Per inverter and day: its sunny readings, and actual and expected power while it ran."""
     weather_then = weather.where(Period.of(readings).contains("date_time"))
-    sunny = with_weather(readings, weather_then.where(losses.can_be_modelled(settings)), "inner")
+    sunny = during_weather(readings, weather_then.where(losses.can_be_modelled(settings)), settings)
     models = losses.plant_models(warehouse.read("kpi_plant"), warehouse.read(PLANT_PEAKS))
     reported = sunny.withColumn("from_gap", F.lit(False))
     power = losses.expected_power(reported, checkpoint(models), settings)

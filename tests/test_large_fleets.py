@@ -12,7 +12,7 @@ from sunledger import Fleet, Warehouse
 from sunledger.functions.sizing import SAMPLE_BYTES_KEY, fits_broadcast
 from sunledger.operators import availability, cleaning
 from sunledger.plans import stages, upserts
-from sunledger.queries import audits, jobs
+from sunledger.queries import audits, jobs, streams
 from sunledger.queries.catalog import QUERIES
 from sunledger.scratch import SHUFFLE_CLEANUP_KEY, checkpoint
 from sunledger.sources.inputs import input_path
@@ -205,3 +205,17 @@ def test_sunny_readings_are_shuffled_once_and_without_the_night(
 def test_the_calibration_joins_the_readings_once(tight_spark, regular_dir, plans_stored_by):
     plans = plans_stored_by(QUERIES["capacity_gamma_calibration"], tight_spark, regular_dir)
     assert sum("generation.parquet" in plan for plan in plans) == 1
+
+
+@pytest.mark.parametrize(
+    "stream",
+    [
+        streams.stream_underperformance_alerts,
+    ],
+)
+def test_a_stream_shuffles_only_the_readings_of_sunny_hours(
+    tight_spark, regular_dir, tmp_path, plans_stored_by, stream
+):
+    plans = plans_stored_by(stream, tight_spark, regular_dir, str(tmp_path))
+    joins = [plan for plan in plans if "ExistingRDD" in plan and "weather.parquet" in plan]
+    assert joins and all("_earliest" in broadcast_columns(plan) for plan in joins)

@@ -191,6 +191,7 @@ def plans_stored_by(plan_of):
         "pr_vs_plant_average",
         "pr_range",
         "plant_daily_pr",
+        "robust_power_model",
     ],
 )
 def test_sunny_readings_are_shuffled_once_and_without_the_night(

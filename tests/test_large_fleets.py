@@ -193,6 +193,7 @@ def plans_stored_by(plan_of):
         "plant_daily_pr",
         "robust_power_model",
         "inverter_capacity",
+        "plant_capacity",
     ],
 )
 def test_sunny_readings_are_shuffled_once_and_without_the_night(

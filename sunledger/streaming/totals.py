@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sunledger.functions.clock import Period, day_of, hour_start
-from sunledger.operators.cleaning import interval_energy, with_weather
+from sunledger.operators.cleaning import during_weather, interval_energy
 from sunledger.operators.kpis import completeness, energy_totals
-from sunledger.operators.losses import MODEL_CONSTANTS, with_expected_kw
+from sunledger.operators.losses import MODEL_CONSTANTS, can_be_modelled, with_expected_kw
 from sunledger.schemas import INVERTER, INVERTER_DAY, PLANT, READING, UPSERT_KEYS
 from sunledger.scratch import checkpoint
 from sunledger.settings import DEFAULTS, Settings
@@ -108,7 +108,8 @@ def follow_hourly_performance(
     def apply_batch(batch: DataFrame, label: str) -> None:
         weather_then = weather.where(Period.of(batch).contains("date_time"))
         constants = warehouse.read("kpi_plant").select(*PLANT, *MODEL_CONSTANTS)
-        modelled = with_expected_kw(with_weather(batch, weather_then, "inner"), constants, settings)
+        sunny = during_weather(batch, weather_then.where(can_be_modelled(settings)), settings)
+        modelled = with_expected_kw(sunny, constants, settings)
         sums = _hourly_sums(modelled, settings)
         _add_to_stored(sums, _add_hours, warehouse, HOURLY_PERFORMANCE, label)
 

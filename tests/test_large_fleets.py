@@ -214,6 +214,7 @@ def test_the_calibration_joins_the_readings_once(tight_spark, regular_dir, plans
     "stream",
     [
         streams.stream_underperformance_alerts,
+        streams.stream_hourly_performance,
     ],
 )
 def test_a_stream_shuffles_only_the_readings_of_sunny_hours(

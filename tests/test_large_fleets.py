@@ -194,6 +194,7 @@ def plans_stored_by(plan_of):
         "robust_power_model",
         "inverter_capacity",
         "plant_capacity",
+        "healthy_readings",
     ],
 )
 def test_sunny_readings_are_shuffled_once_and_without_the_night(

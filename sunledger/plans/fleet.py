@@ -127,7 +127,11 @@ class Fleet:
 
     @computed_once
     def sunny_outages(self) -> DataFrame:
-        return checkpoint(availability.sunny_outages(self.gap_events, self.weather, self.settings))
+        events = self.gap_events
+        # A join that isn't broadcast counts its keys first, which would find the gaps twice.
+        if self._stored.isdisjoint(["gap_events", "data_gaps"]):
+            events = checkpoint(events.where(F.col("classification") == gaps.POSSIBLE_OUTAGE))
+        return checkpoint(availability.sunny_outages(events, self.weather, self.settings))
 
     @computed_once
     def sunny_intervals(self) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from sunledger import Fleet, Warehouse
+from sunledger.functions.joins import salts_by_key
 from sunledger.functions.sizing import SAMPLE_BYTES_KEY, fits_broadcast
 from sunledger.operators import availability, cleaning
 from sunledger.plans import stages, upserts
@@ -195,6 +196,7 @@ def plans_stored_by(plan_of):
         "inverter_capacity",
         "plant_capacity",
         "healthy_readings",
+        "daily_availability",
     ],
 )
 def test_sunny_readings_are_shuffled_once_and_without_the_night(
@@ -224,3 +226,11 @@ def test_a_stream_shuffles_only_the_readings_of_sunny_hours(
     plans = plans_stored_by(stream, tight_spark, regular_dir, str(tmp_path))
     joins = [plan for plan in plans if "ExistingRDD" in plan and "weather.parquet" in plan]
     assert joins and all("_earliest" in broadcast_columns(plan) for plan in joins)
+
+
+def test_outages_take_one_search_for_gaps(tight_spark, regular_dir):
+    fleet = Fleet.from_folder(tight_spark, regular_dir)
+    with patch("sunledger.functions.joins.salts_by_key", wraps=salts_by_key) as counting:
+        assert fleet.sunny_outages.count() == 4 * N_PLANTS
+    counted = [file for call in counting.call_args_list for file in call.args[0].inputFiles()]
+    assert counted and not any("generation.parquet" in file for file in counted)

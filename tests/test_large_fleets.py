@@ -197,6 +197,7 @@ def plans_stored_by(plan_of):
         "plant_capacity",
         "healthy_readings",
         "daily_availability",
+        "inverter_reliability",
     ],
 )
 def test_sunny_readings_are_shuffled_once_and_without_the_night(

@@ -198,6 +198,7 @@ def plans_stored_by(plan_of):
         "healthy_readings",
         "daily_availability",
         "inverter_reliability",
+        "inverter_ranking",
     ],
 )
 def test_sunny_readings_are_shuffled_once_and_without_the_night(

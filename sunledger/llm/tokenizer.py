@@ -21,6 +21,9 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 ID = np.dtype("<u4")
 CHUNK_BYTES = 1 << 22
 MAX_CACHED_BYTES = 1 << 23
+SLOT_BITS = 22
+HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+LEADING_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 # The byte-level pre-tokenizer always ends a word at these marks, and never splits a plain word.
 MARKS = b".,;:!?)#$%&*"
@@ -107,6 +110,18 @@ def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
+def _slots_of(data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """A hash of SLOT_BITS bits for each word, from its first and its last eight bytes."""
+    eights = np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=(1,))
+    lengths = np.diff(cuts)
+    hashes = eights[cuts[:-1]] & LEADING_BYTES.take(lengths, mode="clip")
+    longer = np.flatnonzero(lengths > 8)
+    hashes[longer] = hashes[longer] * HASH_FACTOR ^ eights[cuts[longer + 1] - 8]
+    hashes ^= hashes >> 32
+    hashes *= HASH_FACTOR
+    return (hashes >> 64 - SLOT_BITS).view(np.int64)
+
+
 class _TextEncoder:
     """Gives the ids of several texts end to end, and the offsets between the texts."""
 
@@ -121,7 +136,11 @@ class _TextEncoder:
 
 
 class _WordEncoder:
-    """Gives the same ids several times faster, by encoding each distinct word only once."""
+    """Gives the same ids several times faster, by keeping those of the words that it has met.
+
+    A word's slot names the place of one kept word. The two are compared in full, so words that
+    share a slot may be encoded again but are never mistaken for each other.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
         self._whole = _TextEncoder(vocabulary)
@@ -131,19 +150,28 @@ class _WordEncoder:
         tokens = self._line_by_line.get_vocab()
         self._token_bytes = np.zeros(max(tokens.values()) + 1, np.int64)
         self._token_bytes[list(tokens.values())] = list(map(len, tokens))
-        self._words = self._ids = pa.array([], pa.binary())
+        # Unused slots name the first place, which holds no word.
+        self._words = self._ids = pa.array([b""], pa.binary())
+        self._places = np.zeros(1 << SLOT_BITS, np.int32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self._words.nbytes > MAX_CACHED_BYTES:
             # Frequent words tend to turn up first, so the older half is the one worth keeping.
-            half = len(self._words) // 2
+            half = len(self._words) // 2 + 1
             self._words, self._ids = self._words[:half], self._ids[:half]
+            self._places *= self._places < half
         data, offsets = text_bytes(texts)
-        cuts, n_known = _word_cuts(data, offsets), len(self._words)
-        words = pa.concat_arrays([self._words, binary_slices(data, cuts)]).dictionary_encode()
-        new_ids = self._encode_words(words.dictionary[n_known:].cast(pa.string()))
-        self._words, self._ids = words.dictionary, pa.concat_arrays([self._ids, new_ids])
-        ids, word_offsets = text_bytes(self._ids.take(words.indices[n_known:]))
+        cuts = _word_cuts(data, offsets)
+        words, slots = binary_slices(data, cuts), _slots_of(data, cuts)
+        places = self._places.take(slots)
+        is_kept = pc.equal(self._words.take(places), words).to_numpy(zero_copy_only=False)
+        missed = np.flatnonzero(~is_kept)
+        new = words.take(missed).dictionary_encode()
+        self._places[slots[missed]] = places[missed] = new.indices.to_numpy() + len(self._words)
+        new_ids = self._encode_words(new.dictionary.cast(pa.string()))
+        self._words = pa.concat_arrays([self._words, new.dictionary])
+        self._ids = pa.concat_arrays([self._ids, new_ids])
+        ids, word_offsets = text_bytes(self._ids.take(places))
         return ids.view(ID), word_offsets[np.searchsorted(cuts, offsets)] // ID.itemsize
 
     def _encode_words(self, words: pa.Array) -> pa.Array:

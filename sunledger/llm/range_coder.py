@@ -9,7 +9,7 @@ then after every further quarter of the block. It mixes
 * order 1: which ids followed the previous id, trusted more the fewer of them were new, and
 * order 2: the id that most often followed the previous two, trusted as far as it beat the others.
 
-All of it is integer arithmetic, so every machine decodes alike. A block is laid out as
+All of it is exact integer arithmetic, so every machine decodes alike. A block is laid out as
 
     magic, number of ids, bytes of alphabet, CRC-32 of the ids  4 x 4 bytes
     the alphabet: which ids occur; their ranks are coded        1 bit an id
@@ -60,31 +60,32 @@ class _Directory:
     def __init__(self, sizes: np.ndarray, start: np.ndarray, bits: int):
         """``sizes`` has the number of entries of each context, and ``start`` those entries."""
         self._bits = bits
-        self._n_cells = CELLS_PER_ENTRY * sizes
-        self._first_cell = offsets_of(self._n_cells)
+        n_cells = CELLS_PER_ENTRY * sizes
+        first_cell = offsets_of(n_cells)
+        # One look-up gives a context's first cell, above its number of cells.
+        self._cells = first_cell[:-1] << 32 | n_cells
         contexts = np.append(np.arange(len(sizes)) << bits, np.iinfo(np.int64).max)
         self._keys = np.repeat(contexts, np.append(sizes, 1))
         self._keys[:-1] |= start
-        cell = np.repeat(self._n_cells, sizes)
+        cell = np.repeat(n_cells, sizes)
         cell *= start
         cell >>= bits
-        cell += np.repeat(self._first_cell[:-1], sizes)
-        self._entries_before = np.zeros(self._first_cell[-1] + 1, np.int32)
+        cell += np.repeat(first_cell[:-1], sizes)
+        self._entries_before = np.zeros(first_cell[-1] + 1, np.int32)
         np.add.at(self._entries_before[1:], cell, np.int32(1))
         np.cumsum(self._entries_before, dtype=np.int32, out=self._entries_before)
 
     def find(self, context: np.ndarray, position: np.ndarray) -> np.ndarray:
-        position = position.astype(np.int64)
         key = context << self._bits | position
         passed = self._entries_before.take(self._cell(context, position)).astype(np.int64)
         passed += self._keys.take(passed) <= key
-        crowded = np.flatnonzero(self._keys.take(passed) <= key)
-        passed[crowded] = self._keys.searchsorted(key[crowded], side="right")
+        (crowded,) = (self._keys.take(passed) <= key).nonzero()
+        passed[crowded] = self._keys.searchsorted(key.take(crowded), side="right")
         return passed - 1
 
     def _cell(self, context: np.ndarray, position: np.ndarray) -> np.ndarray:
-        within = position * self._n_cells.take(context) >> self._bits
-        return self._first_cell.take(context) + within
+        cells = self._cells.take(context)
+        return (cells >> 32) + (position * (cells & 0xFFFFFFFF) >> self._bits)
 
 
 class _Mixture:
@@ -105,7 +106,8 @@ class _Mixture:
         counts = counts if counts.any() else counts + 1
         base = 1 + counts * ((1 << ORDER0_BITS) - n_symbols) // counts.sum()
         base_start = offsets_of(base)[:-1]
-        self._base_symbol = np.repeat(np.arange(n_symbols, dtype=np.int32), base)
+        if decodes:
+            self._base_symbol = np.repeat(np.arange(n_symbols, dtype=np.int32), base)
 
         novel, base_weight, bonus, bonus_through = _blend_order1(seen, first)
         weight = np.repeat(base_weight.astype(np.int32), novel)
@@ -115,46 +117,63 @@ class _Mixture:
         def width(entry: np.ndarray) -> np.ndarray:
             return bonus[entry] + weight[entry] * base[symbol[entry]]
 
-        context, guess, trust = _guess_order2(triples, entries, width)
+        latest = _last_at_or_below(entries, history[-2].astype(np.int64) << ID_BITS | history[-1])
+        # Nothing has followed each lane's latest pair yet.
+        np.subtract.at(seen, latest, 1)
+        context, guess, trust = _guess_order2(triples, entries, seen, width)
         places = (start, BLEND_BITS) if decodes else (order0_start, ORDER0_BITS)
-        self._directory, self._base_last = _Directory(novel, *places), base_start + base - 1
+        self._directory = _Directory(novel, *places)
         self._symbols = _records(3, base_start, base, base_weight)
         self._entries = _records(6, symbol, bonus_through, bonus)
         self._entries[context, 3:6] = np.column_stack([trust, symbol[guess], start[guess]])
-        self._weight = self._trust = self._guess = self._guess_start = 0
-        latest = _last_at_or_below(entries, history[-2].astype(np.int64) << ID_BITS | history[-1])
-        self._advance(_fields(self._entries, latest, 6), history[-1])
+        self._weight = self._rest = self._spike = self._guess = self._guess_start = 0
+        self._advance(_fields(self._entries, latest, 6), history[-1], self._order0(history[-1]))
 
     def encode(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Move on by ``symbol``, and return the start and width of its share of the total."""
-        found = self._directory.find(self._previous, self._base_last.take(symbol))
-        return self._advance(_fields(self._entries, found, 6), symbol)
+        previous = self._previous
+        base_start, base, _ = order0 = self._order0(symbol)
+        found = self._directory.find(previous, base_start + base - 1)
+        return self._advance(_fields(self._entries, found, 6), symbol, order0)
 
     def decode(self, point: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Move on by the symbol whose share holds ``point``, and return it, its start and width."""
-        rest, spike = GUESS_SHARES - self._trust, self._trust << BLEND_BITS
+        rest, spike = self._rest, self._spike
         within_spike = np.minimum(np.maximum(point - self._guess_start * rest, 0), spike)
-        point = (point - within_spike) // rest
+        point = _quotient(point - within_spike, rest)
         found = self._directory.find(self._previous, point)
         nearest, bonus_through, *_ = entry = _fields(self._entries, found, 6)
-        unseen = self._base_symbol.take((point - bonus_through) // self._weight, mode="clip")
+        unseen = self._base_symbol.take(_quotient(point - bonus_through, self._weight), mode="clip")
         symbol = np.maximum(nearest, unseen)
-        return symbol, *self._advance(entry, symbol)
+        return symbol, *self._advance(entry, symbol, self._order0(symbol))
 
-    def _advance(self, entry: np.ndarray, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        nearest, bonus_through, bonus, trust, guess, self._guess_start = entry
+    def _order0(self, symbol: np.ndarray) -> np.ndarray:
+        """The record of ``symbol``, which from now on is the previous id."""
         self._previous = symbol.astype(np.int64)
-        base_start, base, weight = _fields(self._symbols, self._previous, 3)
-        seen = nearest == symbol
+        return _fields(self._symbols, self._previous, 3)
+
+    def _advance(
+        self, entry: np.ndarray, symbol: np.ndarray, order0: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        nearest, bonus_through, bonus, trust, guess, self._guess_start = entry
+        base_start, base, weight = order0
+        seen = (nearest == symbol).astype(np.int32)
         bonus *= seen
-        rest, spike = GUESS_SHARES - self._trust, self._trust << BLEND_BITS
+        rest, spike = self._rest, self._spike
         start = rest * (bonus_through - bonus + self._weight * base_start)
         start += spike * (self._guess < symbol)
         width = rest * (bonus + self._weight * base) + spike * (self._guess == symbol)
-        self._weight, self._trust, self._guess = weight, trust * seen, guess
+        trust *= seen
+        self._rest, self._spike = GUESS_SHARES - trust, trust << BLEND_BITS
+        self._weight, self._guess = weight, guess
         return start.view(np.uint32), width.view(np.uint32)
 
 
+def _quotient(dividend: np.ndarray, divisor: np.ndarray) -> np.ndarray:
+    """Divide 32-bit integers, rounding towards zero. Doubles do that exactly, and faster."""
+    return (dividend / divisor).astype(np.int64)
+
+
 def _sorted_triples(history: np.ndarray, n_symbols: int) -> np.ndarray:
     """Each pair of ids with the one after it, and a pair of every id with id 0.
 
@@ -191,7 +210,10 @@ def _blend_order1(seen: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]
 
 
 def _guess_order2(
-    triples: np.ndarray, entries: np.ndarray, width: Callable[[np.ndarray], np.ndarray]
+    triples: np.ndarray,
+    entries: np.ndarray,
+    n_followers: np.ndarray,
+    width: Callable[[np.ndarray], np.ndarray],
 ) -> tuple[np.ndarray, ...]:
     """The entries that the same one has followed twice, the most frequent such, and its shares."""
     recurring, repeats = _run_lengths(triples.take(np.flatnonzero(triples[1:] == triples[:-1])))
@@ -200,13 +222,13 @@ def _guess_order2(
     first = np.flatnonzero(first_of_run(recurring >> NEXT_BITS))
     best = np.maximum.reduceat(repeats + 1 << ID_BITS | recurring & ID_MASK, first)
     pair = recurring[first] >> NEXT_BITS
-    lowest = pair << NEXT_BITS
-    total = triples.searchsorted(lowest | NO_NEXT) - triples.searchsorted(lowest)
+    context = entries.searchsorted(pair)
+    total = n_followers.take(context)
     guess = _last_at_or_below(entries, (pair & ID_MASK) << ID_BITS | best & ID_MASK)
     foreseen = total * width(guess)
     surplus = (((best >> ID_BITS) - 1) << BLEND_BITS) - foreseen
     shares = GUESS_SHARES * surplus // np.maximum((total << BLEND_BITS) - foreseen, 1)
-    return entries.searchsorted(pair), guess, np.clip(shares, 0, GUESS_SHARES - 1)
+    return context, guess, np.clip(shares, 0, GUESS_SHARES - 1)
 
 
 def _records(n_fields: int, *fields: np.ndarray) -> np.ndarray:
@@ -269,9 +291,10 @@ def encode_block(ids: np.ndarray) -> bytes:
         raised, span = low + unit * start, unit * width
         carry |= raised < low
         low, narrow = raised, np.flatnonzero(span < 1 << 32)
+        settled = low.take(narrow)
         writers.append(narrow)
-        words.append(carry[narrow] * np.uint64(1 << 32) | low[narrow] >> 32)
-        low[narrow], span[narrow], carry[narrow] = low[narrow] << 32, span[narrow] << 32, False
+        words.append(carry.take(narrow) * np.uint64(1 << 32) | settled >> 32)
+        low[narrow], span[narrow], carry[narrow] = settled << 32, span.take(narrow) << 32, False
     # Rounded up to its first word, the low end still lies within the final range.
     words.append((carry * np.uint64(1 << 32) | low >> 32) + (low << 32 > 0))
 
@@ -310,8 +333,9 @@ def decode_block(block: bytes) -> np.ndarray:
         grid[step + 2], start, width = model.decode((value // unit).astype(np.int32))
         value, span = value - unit * start, unit * width
         narrow = np.flatnonzero(span < 1 << 32)
-        cursor[narrow] = place = cursor[narrow] + 1
-        value[narrow], span[narrow] = value[narrow] << 32 | code[place], span[narrow] << 32
+        cursor[narrow] = place = cursor.take(narrow) + 1
+        value[narrow] = value.take(narrow) << 32 | code.take(place)
+        span[narrow] = span.take(narrow) << 32
 
     ids = alphabet.take(_transposed(grid[2:]).ravel()[:n_ids])
     if zlib.crc32(ids) != checksum:

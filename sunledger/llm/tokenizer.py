@@ -4,7 +4,7 @@ import json
 import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer, normalizers
+from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel, CharDelimiterSplit
 
 from sunledger.llm.batches import binary_slices, offsets_of, text_bytes, text_chunks
@@ -29,6 +29,9 @@ LEADING_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 MARKS = b".,;:!?)#$%&*"
 PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ž]+$"
 IS_MARK = bytes(code in MARKS for code in range(256))
+# Plain words are encoded in runs, between them a byte that UTF-8 never uses and that spells itself.
+SEPARATOR = "\xff"
+RUN_WORDS = 32
 
 
 @dataclass(frozen=True)
@@ -100,16 +103,24 @@ def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     visible = (data > 0x20) & (data < 0x7F)
     # No character from U+00C0 to U+07FF, whose two bytes begin like this, is white space.
     visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
     blank, newline = data == ord(" "), data == ord("\n")
-    mark = np.frombuffer(data.tobytes().translate(IS_MARK), bool)
+    marks = np.flatnonzero(np.frombuffer(data.tobytes().translate(IS_MARK), bool))
     cut = np.zeros(len(data) + 1, dtype=bool)
-    cut[1:-1] = visible[:-1] & (blank | newline)[1:] | letter[:-1] & mark[1:]
+    cut[1:-1] = visible[:-1] & (blank | newline)[1:]
     cut[2:-1] |= visible[:-2] & newline[1:-1] & visible[2:]
-    cut[offsets] = True
+    cut[marks[_follows_letter(data, marks)]] = cut[offsets] = True
     return np.flatnonzero(cut)
 
 
+def _follows_letter(data: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """Whether a letter of ASCII, or one from U+00C0 to U+017F, ends just before each position."""
+    lead, last = (data.take(positions - back, mode="clip") for back in (2, 1))
+    is_ascii = ((last | 0x20) >= ord("a")) & ((last | 0x20) <= ord("z"))
+    # The signs of multiplication and division lie among those letters.
+    is_sign = (lead == 0xC3) & (last | 0x20 == 0xB7)
+    return is_ascii | (lead >= 0xC3) & (lead <= 0xC5) & ~is_sign
+
+
 def _slots_of(data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     """A hash of SLOT_BITS bits for each word, from its first and its last eight bytes."""
     eights = np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=(1,))
@@ -122,6 +133,14 @@ def _slots_of(data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     return (hashes >> 64 - SLOT_BITS).view(np.int64)
 
 
+def _byte_spelling() -> np.ndarray:
+    """The character that stands for each byte in a byte-level vocabulary, as UTF-16."""
+    alphabet = np.array(sorted(map(ord, ByteLevel.alphabet())))
+    spelling = np.arange(256, dtype="<u2")
+    spelling[~np.isin(spelling, alphabet)] = alphabet[alphabet >= 256]
+    return spelling
+
+
 class _TextEncoder:
     """Gives the ids of several texts end to end, and the offsets between the texts."""
 
@@ -144,10 +163,12 @@ class _WordEncoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self._whole = _TextEncoder(vocabulary)
-        self._line_by_line = Tokenizer(self._whole.tokenizer.model)
-        self._line_by_line.normalizer = as_bytes = normalizers.ByteLevel()
-        self._line_by_line.pre_tokenizer = CharDelimiterSplit(as_bytes.normalize_str("\n"))
-        tokens = self._line_by_line.get_vocab()
+        self._bare, self._spelling = Tokenizer(self._whole.tokenizer.model), _byte_spelling()
+        tokens = self._bare.get_vocab()
+        self._separator = tokens[SEPARATOR]
+        # A separator that merges with nothing keeps the words apart without a split.
+        if self._bare.model.ignore_merges or sum(SEPARATOR in token for token in tokens) > 1:
+            self._bare.pre_tokenizer = CharDelimiterSplit(SEPARATOR)
         self._token_bytes = np.zeros(max(tokens.values()) + 1, np.int64)
         self._token_bytes[list(tokens.values())] = list(map(len, tokens))
         # Unused slots name the first place, which holds no word.
@@ -164,14 +185,14 @@ class _WordEncoder:
         cuts = _word_cuts(data, offsets)
         words, slots = binary_slices(data, cuts), _slots_of(data, cuts)
         places = self._places.take(slots)
-        is_kept = pc.equal(self._words.take(places), words).to_numpy(zero_copy_only=False)
-        missed = np.flatnonzero(~is_kept)
+        kept = pc.take(self._words, places, boundscheck=False)
+        missed = np.flatnonzero(pc.not_equal(kept, words).to_numpy(zero_copy_only=False))
         new = words.take(missed).dictionary_encode()
         self._places[slots[missed]] = places[missed] = new.indices.to_numpy() + len(self._words)
         new_ids = self._encode_words(new.dictionary.cast(pa.string()))
         self._words = pa.concat_arrays([self._words, new.dictionary])
         self._ids = pa.concat_arrays([self._ids, new_ids])
-        ids, word_offsets = text_bytes(self._ids.take(places))
+        ids, word_offsets = text_bytes(pc.take(self._ids, places, boundscheck=False))
         return ids.view(ID), word_offsets[np.searchsorted(cuts, offsets)] // ID.itemsize
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
@@ -182,9 +203,13 @@ class _WordEncoder:
 
     def _encode_plain(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Encode words that the costly pre-tokenizer would leave whole anyway."""
-        lines = map("\n".join, np.array_split(np.asarray(words), len(words) // 128 + 1))
-        ids, _ = _ids_of(self._line_by_line, list(lines))
-        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), text_bytes(words)[1])
+        data, offsets = text_bytes(words)
+        separated = np.insert(data, offsets[1:], ord(SEPARATOR))
+        spelled = self._spelling.take(separated).tobytes().decode("utf-16-le")
+        starts = (offsets + np.arange(len(offsets)))[:-1:RUN_WORDS].tolist()
+        ids, _ = _ids_of(self._bare, [spelled[a:b] for a, b in pairwise([*starts, None])])
+        ids = ids[ids != self._separator]
+        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
 
 
 def _ids_of(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:

@@ -1,10 +1,12 @@
 """Tokenising, range coding and storing must give back exactly the tokenizer's ids."""
 
+import json
 import os
 import random
 import zlib
 from itertools import accumulate
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,7 @@ from sunledger.llm import queries
 from sunledger.llm.documents import read_table
 from sunledger.llm.range_coder import ID_MASK, LANE_IDS, CorruptBlock, decode_block, encode_block
 from sunledger.llm.token_store import read_tokens, write_tokens
-from sunledger.llm.tokenizer import ID, Vocabulary
+from sunledger.llm.tokenizer import ID, SEPARATOR, Vocabulary, _ids_of
 from tests.frames import tuples
 from tests.llm.corpora import awkward_documents, awkward_rows, documents, prose, token_ids
 
@@ -59,6 +61,49 @@ def test_a_word_cache_left_by_earlier_tasks_changes_no_id(spark, monkeypatch, ma
     assert len(encoders) == 1
 
 
+def test_plain_words_are_merged_in_runs_that_need_no_normalising_or_splitting():
+    rng = random.Random(3)
+    words = ["".join(rng.choices("taeníàßž", k=rng.randint(1, 9))) for _ in range(200)]
+    texts = [" ".join(words[n::10]) for n in range(10)]
+    with patch("sunledger.llm.tokenizer._ids_of", wraps=_ids_of) as encoding:
+        assert encode(Vocabulary.load(0), texts) == [token_ids(text, 0) for text in texts]
+    used = [call.args[0] for call in encoding.call_args_list if any(call.args[1])]
+    assert used and all(one.normalizer is None and one.pre_tokenizer is None for one in used)
+
+
+@pytest.mark.parametrize(("token", "is_merged"), [(f"a{SEPARATOR}", True), ("Ġzqzq", False)])
+def test_words_stay_apart_in_any_vocabulary(tmp_path, token, is_merged):
+    definition = json.loads(Tokenizer.from_str(Vocabulary.load(0).definition).to_str())
+    model, path = definition["model"], tmp_path / "tokenizer.json"
+    model["vocab"][token], model["ignore_merges"] = len(model["vocab"]), not is_merged
+    if is_merged:
+        model["merges"].insert(0, list(token))
+    path.write_text(json.dumps(definition))
+    texts, tokenizer = ["a sofa zqzq a"] * 8, Tokenizer.from_file(str(path))
+    expected = [[*tokenizer.encode(text, add_special_tokens=False).ids, 0] for text in texts]
+    assert encode(Vocabulary.load(0, str(path)), texts) == expected
+
+
+def test_a_mark_ends_a_word_after_any_latin_letter_and_after_no_sign():
+    texts = [f"{chr(code)}. a{chr(code)},{chr(code)}*" for code in range(0x20, 0x200)]
+    with patch("sunledger.llm.tokenizer._ids_of", wraps=_ids_of) as encoding:
+        assert encode(Vocabulary.load(0), texts) == [token_ids(text, 0) for text in texts]
+    pieces = {piece for call in encoding.call_args_list for piece in call.args[1]}
+    assert {"×.", "÷."} <= pieces and not {"é.", "ß.", "ž."} & pieces
+
+
+def test_words_that_share_a_slot_keep_their_own_ids(monkeypatch):
+    monkeypatch.setattr("sunledger.llm.tokenizer.SLOT_BITS", 2)
+    rng = random.Random(4)
+    texts = [prose(rng, 30) for _ in range(14)]
+    assert encode(Vocabulary.load(0), texts) == [token_ids(text, 0) for text in texts]
+
+
+def test_the_bytes_of_a_block_stay_as_stored_ones_have_them():
+    ids = np.arange(60_000) ** 2 // 97 % 41 + np.arange(60_000) ** 3 // 1009 % 3
+    assert zlib.crc32(encode_block(ids)[:-4]) == 3019009306
+
+
 @settings(max_examples=25, deadline=None)
 @given(st.lists(st.integers(0, 5) | st.integers(0, ID_MASK), max_size=40), st.integers(1, 90))
 def test_any_block_survives_the_round_trip(pattern, repeats):

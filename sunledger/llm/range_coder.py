@@ -22,7 +22,9 @@ with little-endian numbers.
 
 import struct
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 
@@ -35,14 +37,14 @@ LANE_IDS = 512
 ADAPT_AT_STEPS = (0, 2, 8, 32, *range(LANE_IDS // 4, LANE_IDS, LANE_IDS // 4))
 ID_BITS = 18
 ID_MASK = (1 << ID_BITS) - 1
-# The id after a pair takes one bit more, for the pairs that nothing has followed.
-NEXT_BITS, NO_NEXT = ID_BITS + 1, 1 << ID_BITS
+NO_ENTRY = -1
 
 # Bits of precision: of order-0 frequencies, of their blend with order 1, and of the final mixture.
 ORDER0_BITS, BLEND_BITS, TOTAL_BITS = 19, 26, 31
 BLEND_SHARES = 1 << (BLEND_BITS - ORDER0_BITS)
 GUESS_SHARES = 1 << (TOTAL_BITS - BLEND_BITS)
 CELLS_PER_ENTRY = 4
+HASH_FACTORS = np.uint32(0x9E3779B1), np.uint32(0x85EBCA6B)
 STRIP_RECORDS = 8192
 
 
@@ -50,143 +52,247 @@ class CorruptBlock(ValueError):
     """The bytes are not a block as it was written."""
 
 
-class _Directory:
-    """Finds the last entry of a context that starts at or below a position of so many ``bits``.
+class _Counts:
+    """The pairs and triples of ids coded so far. Each step of a block is sorted only once.
 
-    Each context's range is cut into a few cells per entry, and a cell knows how many entries come
-    before it. That leaves a search only for the rare positions in a crowded cell.
+    There is an entry for each pair of neighbouring ids seen, in ascending order, and one for id 0
+    after every id. An entry is both an order-1 event and an order-2 context.
     """
 
-    def __init__(self, sizes: np.ndarray, start: np.ndarray, bits: int):
-        """``sizes`` has the number of entries of each context, and ``start`` those entries."""
-        self._bits = bits
-        n_cells = CELLS_PER_ENTRY * sizes
-        first_cell = offsets_of(n_cells)
-        # One look-up gives a context's first cell, above its number of cells.
-        self._cells = first_cell[:-1] << 32 | n_cells
-        contexts = np.append(np.arange(len(sizes)) << bits, np.iinfo(np.int64).max)
-        self._keys = np.repeat(contexts, np.append(sizes, 1))
-        self._keys[:-1] |= start
-        cell = np.repeat(n_cells, sizes)
-        cell *= start
-        cell >>= bits
-        cell += np.repeat(first_cell[:-1], sizes)
-        self._entries_before = np.zeros(first_cell[-1] + 1, np.int32)
-        np.add.at(self._entries_before[1:], cell, np.int32(1))
-        np.cumsum(self._entries_before, dtype=np.int32, out=self._entries_before)
-
-    def find(self, context: np.ndarray, position: np.ndarray) -> np.ndarray:
-        key = context << self._bits | position
-        passed = self._entries_before.take(self._cell(context, position)).astype(np.int64)
-        passed += self._keys.take(passed) <= key
-        (crowded,) = (self._keys.take(passed) <= key).nonzero()
-        passed[crowded] = self._keys.searchsorted(key.take(crowded), side="right")
-        return passed - 1
-
-    def _cell(self, context: np.ndarray, position: np.ndarray) -> np.ndarray:
-        cells = self._cells.take(context)
-        return (cells >> 32) + (position * (cells & 0xFFFFFFFF) >> self._bits)
+    def __init__(self, n_symbols: int, lanes: int):
+        self.n_symbols, self.entries = n_symbols, np.arange(n_symbols) << ID_BITS
+        self.seen = self.n_followers = np.zeros(n_symbols, np.int64)
+        self.latest, self.triples = np.zeros(lanes, np.int64), np.empty(0, np.int64)
+
+    def add(self, history: np.ndarray, places: np.ndarray) -> None:
+        """Count the steps of ``history``. ``places`` has each pair's entry, or NO_ENTRY."""
+        runs, latest = self._sorted_triples(history, places[:-1].ravel()), _pairs(*history[-2:])
+        # Nothing has followed each lane's latest pair yet.
+        counted = [(self.entries, self.n_followers), (np.sort(latest), np.zeros_like(latest))]
+        counted += [_run_lengths(run >> ID_BITS) for run in runs]
+        pairs, n_followers = map(np.concatenate, zip(*counted))
+        # A stable sort has only to merge runs that are already in order.
+        order = np.argsort(pairs, kind="stable")
+        pairs = pairs.take(order)
+        first = np.flatnonzero(first_of_run(pairs))
+        self.entries = pairs.take(first)
+        self.n_followers = np.diff(offsets_of(n_followers.take(order))[np.append(first, -1)])
+        self.latest = _last_at_or_below(self.entries, latest)
+        self.seen = self.n_followers + np.bincount(self.latest, minlength=len(first))
+        self.triples = np.concatenate([self.triples, *runs])
+        self.triples.sort(kind="stable")
+
+    def _sorted_triples(self, history: np.ndarray, places: np.ndarray) -> list[np.ndarray]:
+        """The triples whose first pair has an entry, and the others, both in ascending order."""
+        first, second, third = history.ravel(), history[1:].ravel(), history[2:].ravel()
+        at = np.flatnonzero(places == NO_ENTRY)
+        new = _pairs(first.take(at), second.take(at)) << ID_BITS | third.take(at)
+        # An entry's place takes fewer bits than its pair, and 32-bit numbers sort much faster.
+        bits = (self.n_symbols - 1).bit_length()
+        keys = places.astype(np.uint32 if len(self.entries) << bits <= 1 << 32 else np.int64)
+        keys <<= bits
+        keys |= third
+        # The highest key sends the new ones to the end.
+        keys[at] = np.iinfo(keys.dtype).max
+        keys.sort()
+        keys = keys[: len(keys) - len(at)]
+        known = (self.entries << ID_BITS).take(keys >> bits)
+        known |= keys & (1 << bits) - 1
+        return [known, np.sort(new)]
 
 
 class _Mixture:
-    """Cumulative frequencies of each lane's next id, estimated from the steps in ``history``.
+    """The model estimated from ``counts``, as 32-bit integers for each id and for each entry.
 
-    There is an entry for each pair of neighbouring ids seen, in ascending order, and one for id 0
-    after every id. An entry is both an order-1 event and an order-2 context. The tables are
-    records of 32-bit integers, so that a step touches little memory. The encoder looks entries up
-    by their id's place in order 0, and the decoder by their place in the blend.
+    An entry's id has ``start`` and ``width`` in the blend of orders 0 and 1 after the id before it.
+    The id after the entry is guessed, with ``trust``, to be the one that starts at ``guess``.
     """
 
-    def __init__(self, history: np.ndarray, n_symbols: int, decodes: bool):
-        triples = _sorted_triples(history, n_symbols)
-        entries, seen = _run_lengths(triples >> NEXT_BITS)
-        symbol, first = entries & ID_MASK, entries.searchsorted(np.arange(n_symbols) << ID_BITS)
-        seen[first] -= 1
-        counts = np.bincount(symbol, seen, n_symbols).astype(np.int64)
-        counts = counts if counts.any() else counts + 1
-        base = 1 + counts * ((1 << ORDER0_BITS) - n_symbols) // counts.sum()
-        base_start = offsets_of(base)[:-1]
-        if decodes:
-            self._base_symbol = np.repeat(np.arange(n_symbols, dtype=np.int32), base)
-
-        novel, base_weight, bonus, bonus_through = _blend_order1(seen, first)
-        weight = np.repeat(base_weight.astype(np.int32), novel)
-        order0_start = base_start.astype(np.int32).take(symbol)
-        start = bonus_through - bonus + weight * order0_start
-
-        def width(entry: np.ndarray) -> np.ndarray:
-            return bonus[entry] + weight[entry] * base[symbol[entry]]
-
-        latest = _last_at_or_below(entries, history[-2].astype(np.int64) << ID_BITS | history[-1])
-        # Nothing has followed each lane's latest pair yet.
-        np.subtract.at(seen, latest, 1)
-        context, guess, trust = _guess_order2(triples, entries, seen, width)
-        places = (start, BLEND_BITS) if decodes else (order0_start, ORDER0_BITS)
-        self._directory = _Directory(novel, *places)
-        self._symbols = _records(3, base_start, base, base_weight)
-        self._entries = _records(6, symbol, bonus_through, bonus)
-        self._entries[context, 3:6] = np.column_stack([trust, symbol[guess], start[guess]])
-        self._weight = self._rest = self._spike = self._guess = self._guess_start = 0
-        self._advance(_fields(self._entries, latest, 6), history[-1], self._order0(history[-1]))
-
-    def encode(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Move on by ``symbol``, and return the start and width of its share of the total."""
-        previous = self._previous
-        base_start, base, _ = order0 = self._order0(symbol)
-        found = self._directory.find(previous, base_start + base - 1)
-        return self._advance(_fields(self._entries, found, 6), symbol, order0)
-
-    def decode(self, point: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Move on by the symbol whose share holds ``point``, and return it, its start and width."""
-        rest, spike = self._rest, self._spike
-        within_spike = np.minimum(np.maximum(point - self._guess_start * rest, 0), spike)
-        point = _quotient(point - within_spike, rest)
-        found = self._directory.find(self._previous, point)
-        nearest, bonus_through, *_ = entry = _fields(self._entries, found, 6)
-        unseen = self._base_symbol.take(_quotient(point - bonus_through, self._weight), mode="clip")
-        symbol = np.maximum(nearest, unseen)
-        return symbol, *self._advance(entry, symbol, self._order0(symbol))
-
-    def _order0(self, symbol: np.ndarray) -> np.ndarray:
-        """The record of ``symbol``, which from now on is the previous id."""
-        self._previous = symbol.astype(np.int64)
-        return _fields(self._symbols, self._previous, 3)
-
-    def _advance(
-        self, entry: np.ndarray, symbol: np.ndarray, order0: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        nearest, bonus_through, bonus, trust, guess, self._guess_start = entry
-        base_start, base, weight = order0
-        seen = (nearest == symbol).astype(np.int32)
-        bonus *= seen
-        rest, spike = self._rest, self._spike
-        start = rest * (bonus_through - bonus + self._weight * base_start)
-        start += spike * (self._guess < symbol)
-        width = rest * (bonus + self._weight * base) + spike * (self._guess == symbol)
-        trust *= seen
-        self._rest, self._spike = GUESS_SHARES - trust, trust << BLEND_BITS
-        self._weight, self._guess = weight, guess
-        return start.view(np.uint32), width.view(np.uint32)
+    def __init__(self, counts: _Counts):
+        entries, seen, n_symbols = counts.entries, counts.seen, counts.n_symbols
+        self.symbol = symbol = entries & ID_MASK
+        first = entries.searchsorted(np.arange(n_symbols) << ID_BITS)
+        order0 = np.bincount(symbol, seen, n_symbols).astype(np.int64)
+        order0 = order0 if order0.any() else order0 + 1
+        base = 1 + order0 * ((1 << ORDER0_BITS) - n_symbols) // order0.sum()
+        self.base, self._base_start = base.astype(np.int32), offsets_of(base)[:-1].astype(np.int32)
 
+        self.novel, weight, bonus, self._bonus_through = _blend_order1(seen, first)
+        self._weight = np.repeat(weight.astype(np.int32), self.novel)
+        self.start = self._bonus_through - bonus + self._weight * self._base_start.take(symbol)
+        self.width = bonus + self._weight * self.base.take(symbol)
 
-def _quotient(dividend: np.ndarray, divisor: np.ndarray) -> np.ndarray:
-    """Divide 32-bit integers, rounding towards zero. Doubles do that exactly, and faster."""
-    return (dividend / divisor).astype(np.int64)
+        context, guess, trust = _guess_order2(counts, self.width)
+        self.trust, self.guess = np.zeros((2, len(entries)), np.int32)
+        self.trust[context], self.guess[context] = trust, self.start.take(guess)
 
+    def unseen(self, nearest: np.ndarray, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The start and width of ids that have no entry, and come after the entry ``nearest``."""
+        weight = self._weight.take(nearest)
+        start = self._bonus_through.take(nearest) + weight * self._base_start.take(symbol)
+        return start, weight * self.base.take(symbol)
 
-def _sorted_triples(history: np.ndarray, n_symbols: int) -> np.ndarray:
-    """Each pair of ids with the one after it, and a pair of every id with id 0.
+    def order0_point(self, nearest: np.ndarray, point: np.ndarray) -> np.ndarray:
+        """Where the points of such ids lie in order 0."""
+        beyond_bonus = point.view(np.int32) - self._bonus_through.take(nearest)
+        return beyond_bonus // self._weight.take(nearest)
 
-    One sort of these gives the counts of all three orders.
+
+class _Encoder:
+    """Looks up the shares of all ids that one model codes, most of them in a hash table.
+
+    A slot names one entry. Pairs that find another entry there are searched for.
     """
-    triples = np.empty(n_symbols + history[2:].size, np.int64)
-    triples[:n_symbols] = np.arange(n_symbols) << ID_BITS + NEXT_BITS | NO_NEXT
-    steps = triples[n_symbols:].reshape(history[2:].shape)
-    for step, row in enumerate(steps):
-        row[:] = (history[step + 1].astype(np.int64) << ID_BITS | history[step + 2]) << NEXT_BITS
-        row |= history[step + 3] if step + 1 < len(steps) else NO_NEXT
-    triples.sort()
-    return triples
+
+    def __init__(self, counts: _Counts, history: np.ndarray):
+        """``history`` has two rows of context, and then one for each step."""
+        model, entries = _Mixture(counts), counts.entries
+        bits = (CELLS_PER_ENTRY * len(entries)).bit_length()
+        slots = _slots((entries >> ID_BITS).astype(np.uint32), model.symbol.astype(np.uint32), bits)
+        table = np.zeros(1 << bits, np.int32)
+        # Entries that share a slot leave it to one that has recurred.
+        for chosen in np.arange(len(entries)), np.flatnonzero(counts.seen > 1):
+            table[slots.take(chosen)] = chosen
+        self.places = table.take(_slots(history[:-1], history[1:], bits))
+        pairs, places = _pairs(history[:-1], history[1:]).ravel(), self.places.ravel()
+        missed = np.flatnonzero(entries.take(places) != pairs)
+        pairs = pairs.take(missed)
+        places[missed] = nearest = _last_at_or_below(entries, pairs)
+
+        unseen = np.flatnonzero(entries.take(nearest) != pairs)
+        start, width = model.unseen(nearest.take(unseen), pairs.take(unseen) & ID_MASK)
+        none, at = np.zeros_like(start), missed.take(unseen)
+        known = model.start, model.width, model.trust, model.guess
+        self._records = _records(*map(np.append, known, (start, width, none, none)))
+        # The records of the unseen pairs come after those of the entries.
+        self._rows = self.places.copy()
+        self._rows.ravel()[at], places[at] = len(entries) + np.arange(len(at)), NO_ENTRY
+
+    def __iter__(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each step, the start and width of each lane's share of the total."""
+        fields = (np.ascontiguousarray(self._records.take(row, axis=0).T) for row in self._rows)
+        for (_, _, trust, guess), (start, width, _, _) in pairwise(fields):
+            yield _with_guess(start, width, GUESS_SHARES - trust, trust << BLEND_BITS, guess)
+
+
+class _Decoder:
+    """Finds the id whose share holds a point, in most lanes with two look-ups.
+
+    The blend after each id is cut into a few cells per entry, and a cell names the entry at its
+    middle. An entry's record holds all that a step needs, also where the next step's cells lie.
+    Only points that miss that entry are searched for.
+    """
+
+    def __init__(self, counts: _Counts, history: np.ndarray):
+        """``history`` has two rows of context, and then one for each step to fill."""
+        self._model = model = _Mixture(counts)
+        self._history = history
+        # With a power of two of cells after each id, a shift finds a point's cell.
+        cell_bits = np.frexp(CELLS_PER_ENTRY * model.novel - 1)[1]
+        first_cell, shift = offsets_of(1 << cell_bits), BLEND_BITS - cell_bits
+        previous = counts.entries >> ID_BITS
+        own_shift = shift.take(previous)
+        cell = first_cell.take(previous) + (model.start + (1 << own_shift - 1) - 1 >> own_shift)
+        n_cells = np.diff(cell, append=first_cell[-1])
+        self._entry_of_cell = np.repeat(np.arange(len(cell), dtype=np.int32), n_cells)
+
+        self._keys = np.append(previous << BLEND_BITS | model.start, counts.n_symbols << BLEND_BITS)
+        shares = model.start, model.width, model.trust, model.guess
+        cells = first_cell.take(model.symbol), shift.take(model.symbol)
+        self._entries = _records(*shares, model.symbol, *cells)
+        symbols, none = np.arange(counts.n_symbols), np.zeros_like(shift)
+        self._symbols = _records(none, none, none, none, symbols, first_cell[:-1], shift)
+        self._base_symbol = np.repeat(symbols.astype(np.min_scalar_type(symbols[-1])), model.base)
+        self.places = np.empty(history[1:].shape, np.int32)
+        self.places[0] = counts.latest
+        self._state = self._entries.take(counts.latest, axis=0).T[:-1]
+
+    def __iter__(self) -> Iterator[Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]]:
+        """For each step, the function that decodes it."""
+        return (partial(self._decode, step) for step in range(len(self._history) - 2))
+
+    def _decode(self, step: int, point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Move on by the id whose share holds ``point``; return that share's start and width."""
+        _, _, trust, guess, previous, first_cell, shift = self._state
+        rest, spike = GUESS_SHARES - trust, trust << BLEND_BITS
+        spike_start = guess * rest
+        point = (point - np.minimum(np.maximum(point, spike_start) - spike_start, spike)) // rest
+        found = self._entry_of_cell.take(first_cell + (point >> shift))
+        records = self._entries.take(found, axis=0)
+        missed = _outside(point, records)
+        found[missed], _items(records)[missed] = self._search(
+            previous.take(missed), point.take(missed), found.take(missed)
+        )
+        self._state = start, width, _, _, symbol, _, _ = np.ascontiguousarray(records.T[:-1])
+        self.places[step + 1], self._history[step + 2] = found, symbol
+        return _with_guess(start, width, rest, spike, guess)
+
+    def _search(
+        self, previous: np.ndarray, point: np.ndarray, found: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The entries and records of points in another entry than ``found``, or between entries."""
+        key, found = previous.astype(np.int64) << BLEND_BITS | point, found.astype(np.int64)
+        starts, ends = self._keys, self._keys[1:]
+        # Most are in a neighbouring entry, which leaves a search only for crowded cells.
+        found += ends.take(found) <= key
+        found -= starts.take(found) > key
+        (crowded,) = ((starts.take(found) > key) | (ends.take(found) <= key)).nonzero()
+        found[crowded] = ends.searchsorted(key.take(crowded), side="right")
+        records = self._entries.take(found, axis=0)
+
+        unseen = _outside(point, records)
+        nearest = found.take(unseen)
+        in_order0 = self._model.order0_point(nearest, point.take(unseen))
+        symbol = self._base_symbol.take(in_order0, mode="clip").astype(np.int64)
+        made = self._symbols.take(symbol, axis=0)
+        made[:, 0], made[:, 1] = self._model.unseen(nearest, symbol)
+        found[unseen], _items(records)[unseen] = NO_ENTRY, _items(made)
+        return found, _items(records)
+
+
+def _steps(coder_type: type[_Encoder | _Decoder], grid: np.ndarray, n_symbols: int) -> Iterator:
+    """What the coder gives for each step of ``grid``, with a new model where one is due."""
+    steps, lanes = grid[2:].shape
+    counts = _Counts(n_symbols, lanes)
+    for first, end in pairwise([*(step for step in ADAPT_AT_STEPS if step < steps), steps]):
+        history = grid[first : end + 2]
+        coder = coder_type(counts, history)
+        yield from coder
+        if end < steps:
+            # The two rows of starting context are no pair of the block.
+            skipped = int(first == 0)
+            counts.add(history[skipped:], coder.places[skipped:])
+
+
+def _with_guess(
+    start: np.ndarray, width: np.ndarray, rest: np.ndarray, spike: np.ndarray, guess: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Turn shares of the blend into shares of the total, of which the guess has ``spike`` more."""
+    return rest * start + spike * (guess < start), rest * width + spike * (guess == start)
+
+
+def _pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    pairs = first.astype(np.int64)
+    pairs <<= ID_BITS
+    pairs |= second
+    return pairs
+
+
+def _slots(first: np.ndarray, second: np.ndarray, bits: int) -> np.ndarray:
+    """A hash of so many ``bits`` for each pair of ids."""
+    slots = first << 16
+    slots += second
+    slots *= HASH_FACTORS[0]
+    slots ^= slots >> 15
+    slots *= HASH_FACTORS[1]
+    slots >>= 32 - bits
+    return slots
+
+
+def _outside(point: np.ndarray, records: np.ndarray) -> np.ndarray:
+    """Where a point lies outside the start and width that its record begins with."""
+    # Below its start an unsigned difference wraps round, so one comparison tests both ends.
+    return (point - records[:, 0] >= records[:, 1]).nonzero()[0]
 
 
 def _run_lengths(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -209,31 +315,28 @@ def _blend_order1(seen: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]
     return novel, base_weight, bonus, np.cumsum(steps, dtype=np.int32)
 
 
-def _guess_order2(
-    triples: np.ndarray,
-    entries: np.ndarray,
-    n_followers: np.ndarray,
-    width: Callable[[np.ndarray], np.ndarray],
-) -> tuple[np.ndarray, ...]:
+def _guess_order2(counts: _Counts, width: np.ndarray) -> tuple[np.ndarray, ...]:
     """The entries that the same one has followed twice, the most frequent such, and its shares."""
-    recurring, repeats = _run_lengths(triples.take(np.flatnonzero(triples[1:] == triples[:-1])))
-    followed = recurring & NO_NEXT == 0
-    recurring, repeats = recurring[followed], repeats[followed]
-    first = np.flatnonzero(first_of_run(recurring >> NEXT_BITS))
-    best = np.maximum.reduceat(repeats + 1 << ID_BITS | recurring & ID_MASK, first)
-    pair = recurring[first] >> NEXT_BITS
+    entries, triples = counts.entries, counts.triples
+    is_repeat = np.zeros(len(triples) + 1, bool)
+    np.equal(triples[1:], triples[:-1], out=is_repeat[1:-1])
+    begin, last = np.flatnonzero(is_repeat[1:] != is_repeat[:-1]).reshape(-1, 2).T
+    recurring = triples.take(begin)
+    first = np.flatnonzero(first_of_run(recurring >> ID_BITS))
+    best = np.maximum.reduceat(last - begin + 1 << ID_BITS | recurring & ID_MASK, first)
+    pair = recurring[first] >> ID_BITS
     context = entries.searchsorted(pair)
-    total = n_followers.take(context)
+    total = counts.n_followers.take(context)
     guess = _last_at_or_below(entries, (pair & ID_MASK) << ID_BITS | best & ID_MASK)
-    foreseen = total * width(guess)
+    foreseen = total * width.take(guess)
     surplus = (((best >> ID_BITS) - 1) << BLEND_BITS) - foreseen
     shares = GUESS_SHARES * surplus // np.maximum((total << BLEND_BITS) - foreseen, 1)
     return context, guess, np.clip(shares, 0, GUESS_SHARES - 1)
 
 
-def _records(n_fields: int, *fields: np.ndarray) -> np.ndarray:
-    """The leading fields side by side, padded to a size that numpy copies without a call."""
-    records = np.zeros((len(fields[0]), 1 << (n_fields - 1).bit_length()), np.int32)
+def _records(*fields: np.ndarray) -> np.ndarray:
+    """The fields side by side, padded to a size that numpy copies without a call."""
+    records = np.zeros((len(fields[0]), 1 << (len(fields) - 1).bit_length()), np.uint32)
     for first in range(0, len(records), STRIP_RECORDS):
         strip = slice(first, first + STRIP_RECORDS)
         for column, field in enumerate(fields):
@@ -241,8 +344,9 @@ def _records(n_fields: int, *fields: np.ndarray) -> np.ndarray:
     return records
 
 
-def _fields(records: np.ndarray, rows: np.ndarray, n_fields: int) -> np.ndarray:
-    return np.ascontiguousarray(records.take(rows, axis=0).T[:n_fields])
+def _items(records: np.ndarray) -> np.ndarray:
+    """A view with each record as one item, which numpy assigns faster than a row."""
+    return records.view(f"V{records.strides[0]}")[:, 0]
 
 
 def _transposed(matrix: np.ndarray) -> np.ndarray:
@@ -255,7 +359,9 @@ def _transposed(matrix: np.ndarray) -> np.ndarray:
 
 def _last_at_or_below(table: np.ndarray, values: np.ndarray) -> np.ndarray:
     # Searching in ascending order saves more in cache misses than the sort costs.
-    order = np.argsort(values)
+    # Each value carries its own place through the sort, which is faster than ``argsort``.
+    bits = len(values).bit_length()
+    order = np.sort(values << bits | np.arange(len(values))) & (1 << bits) - 1
     found = np.empty_like(order)
     found[order] = np.searchsorted(table[1:], values.take(order), side="right")
     return found
@@ -264,7 +370,7 @@ def _last_at_or_below(table: np.ndarray, values: np.ndarray) -> np.ndarray:
 def _empty_grid(n_ids: int) -> np.ndarray:
     """One column per lane, and one row per step after two rows of starting context."""
     lanes = max(1, -(-n_ids // LANE_IDS))
-    return np.zeros((2 + -(-n_ids // lanes), lanes), np.int32)
+    return np.zeros((2 + -(-n_ids // lanes), lanes), np.uint32)
 
 
 def encode_block(ids: np.ndarray) -> bytes:
@@ -274,7 +380,7 @@ def encode_block(ids: np.ndarray) -> bytes:
         raise ValueError(f"Token ids must be below {1 << ID_BITS}")
     occurs = np.bincount(ids, minlength=1) > 0
     occurs[0] = True  # the last lanes are filled up with it
-    ranks, alphabet = np.cumsum(occurs, dtype=np.int32) - 1, np.packbits(occurs).tobytes()
+    ranks, alphabet = np.cumsum(occurs, dtype=np.uint32) - 1, np.packbits(occurs).tobytes()
     n_symbols = int(ranks[-1]) + 1
     grid = _empty_grid(len(ids))
     steps, lanes = grid[2:].shape
@@ -283,14 +389,11 @@ def encode_block(ids: np.ndarray) -> bytes:
     low, span = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
     carry = np.zeros(lanes, bool)
     writers, words = [], []
-    for step in range(steps):
-        if step in ADAPT_AT_STEPS:
-            model = _Mixture(grid[: step + 2], n_symbols, decodes=False)
-        start, width = model.encode(grid[step + 2])
+    for start, width in _steps(_Encoder, grid, n_symbols):
         unit = span >> TOTAL_BITS
-        raised, span = low + unit * start, unit * width
+        raised, span = low + unit * start.astype(np.uint64), unit * width.astype(np.uint64)
         carry |= raised < low
-        low, narrow = raised, np.flatnonzero(span < 1 << 32)
+        low, (narrow,) = raised, (span < 1 << 32).nonzero()
         settled = low.take(narrow)
         writers.append(narrow)
         words.append(carry.take(narrow) * np.uint64(1 << 32) | settled >> 32)
@@ -318,7 +421,7 @@ def decode_block(block: bytes) -> np.ndarray:
     alphabet, body = np.flatnonzero(occurs).astype("<u4"), body[HEADER_BYTES + alphabet_bytes :]
     n_symbols = len(alphabet)
     grid = _empty_grid(n_ids)
-    steps, lanes = grid[2:].shape
+    lanes = grid.shape[1]
     lane_offsets = offsets_of(np.frombuffer(body, "<u2", lanes))
     code = np.frombuffer(body, "<u4", offset=2 * lanes)
     code = np.insert(code, lane_offsets[1:], 0)
@@ -326,13 +429,11 @@ def decode_block(block: bytes) -> np.ndarray:
     cursor = lane_offsets[:-1] + np.arange(lanes) + 1
     value = code[cursor - 1].astype(np.uint64) << 32 | code[cursor]
     span = np.full(lanes, 2**64 - 1, np.uint64)
-    for step in range(steps):
-        if step in ADAPT_AT_STEPS:
-            model = _Mixture(grid[: step + 2], n_symbols, decodes=True)
+    for decode in _steps(_Decoder, grid, n_symbols):
         unit = span >> TOTAL_BITS
-        grid[step + 2], start, width = model.decode((value // unit).astype(np.int32))
-        value, span = value - unit * start, unit * width
-        narrow = np.flatnonzero(span < 1 << 32)
+        start, width = decode((value // unit).astype(np.uint32))
+        value, span = value - unit * start.astype(np.uint64), unit * width.astype(np.uint64)
+        (narrow,) = (span < 1 << 32).nonzero()
         cursor[narrow] = place = cursor.take(narrow) + 1
         value[narrow] = value.take(narrow) << 32 | code.take(place)
         span[narrow] = span.take(narrow) << 32

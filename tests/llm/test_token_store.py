@@ -3,6 +3,7 @@
 import json
 import os
 import random
+import sys
 import zlib
 from itertools import accumulate
 from pathlib import Path
@@ -104,6 +105,45 @@ def test_the_bytes_of_a_block_stay_as_stored_ones_have_them():
     assert zlib.crc32(encode_block(ids)[:-4]) == 3019009306
 
 
+@pytest.mark.parametrize(
+    ("n_ids", "n_symbols", "checksum"),
+    [
+        (2, 9, 1840560449),
+        (3, 9, 318690354),
+        (33, 5, 607817334),
+        (513, 300, 2062588924),
+        (150_000, 3_000, 4003359947),
+        (250_000, ID_MASK + 1, 3022524721),
+    ],
+)
+def test_stored_bytes_stay_for_short_blocks_and_wide_alphabets(n_ids, n_symbols, checksum):
+    places = np.arange(n_ids) % (n_ids * 2 // 5 + 1)
+    ids = (places**2 // 7 + places**3 // 1009) % n_symbols
+    block = encode_block(ids)
+    assert zlib.crc32(block[:-4]) == checksum
+    assert np.array_equal(decode_block(block), ids)
+
+
+@pytest.mark.parametrize("decodes", [False, True])
+def test_adapting_the_model_does_not_sort_earlier_ids_again(decodes):
+    ids, descents = np.random.default_rng(0).integers(16, size=100_000), []
+    block = encode_block(ids)
+
+    def watch(_, event, function):
+        if event == "c_call" and function.__qualname__ == "ndarray.sort":
+            values = function.__self__
+            descents.append(np.count_nonzero(values[1:] < values[:-1]))
+
+    profiler = sys.getprofile()
+    sys.setprofile(watch)
+    try:
+        decode_block(block) if decodes else encode_block(ids)
+    finally:
+        sys.setprofile(profiler)
+    # Every other neighbour descends in random order, so this is less than one sort of the block.
+    assert 0 < sum(descents) < len(ids) / 2
+
+
 @settings(max_examples=25, deadline=None)
 @given(st.lists(st.integers(0, 5) | st.integers(0, ID_MASK), max_size=40), st.integers(1, 90))
 def test_any_block_survives_the_round_trip(pattern, repeats):
